@@ -1,0 +1,55 @@
+"""A Parquet table that grows by numbered batches, one folder each."""
+
+import math
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from farehouse.sources.storage import Storage
+
+COMPLETE_BATCHES = "batch-*/_SUCCESS"
+
+
+class BatchLog:
+    """Writing a batch again replaces it, so a batch repeated after a stop is never doubled.
+
+    Readers see only batches whose write has finished.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        numbered = rows.select(*self._schema.names, F.lit(batch).cast("long").alias("_batch"))
+        numbered.write.parquet(self._folder(batch), mode="overwrite")
+
+    def batches(self, before: float = math.inf) -> list[int]:
+        """The numbers of the complete batches, ascending."""
+        markers = Storage(self._spark).matching(self._path, COMPLETE_BATCHES)
+        numbers = (int(marker.removeprefix("batch-").partition("/")[0]) for marker in markers)
+        return [number for number in numbers if number < before]
+
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given batches, or of all."""
+        return self._scan(self.batches() if batches is None else batches).drop("_batch")
+
+    def latest(self, keys: Sequence[str]) -> DataFrame:
+        """For a log of updates with one row per key and batch: the last version of each key."""
+        values = [name for name in self._schema.names if name not in keys]
+        return (
+            self._scan(self.batches())
+            .groupBy(*keys)
+            .agg(*(F.max_by(name, "_batch").alias(name) for name in values))
+            .select(*self._schema.names)
+        )
+
+    def _folder(self, batch: int) -> str:
+        return f"{self._path}/batch-{batch:010d}"
+
+    def _scan(self, batches: Iterable[int]) -> DataFrame:
+        stored = T.StructType([*self._schema, T.StructField("_batch", T.LongType())])
+        return self._spark.read.schema(stored).parquet(*map(self._folder, batches))

@@ -1,0 +1,43 @@
+"""Scratch space in the cluster's shared checkpoint folder.
+
+Results stored here outlive any executor, so losing one never forces their inputs to be computed
+again. They are removed when the application ends.
+"""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farehouse.sources.storage import OwnFolder, Storage
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="farehouse-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new empty folder that lasts as long as the application."""
+    folder = OwnFolder(Storage(spark), shared_folder(spark), f"farehouse-{purpose}")
+    folder.remove_at_exit()
+    return folder.path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, store them, and return the stored copy.
+
+    This cuts the lineage like a checkpoint, and later steps also get column pruning and a true size
+    for choosing their joins.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

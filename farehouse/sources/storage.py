@@ -1,0 +1,75 @@
+"""Folders and small files on any file system that the Spark session can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Storage:
+    """The few Hadoop file operations that Spark's readers and writers do not offer."""
+
+    def __init__(self, spark: SparkSession):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def _locate(self, path: str):
+        target = self._path(path)
+        return target.getFileSystem(self._settings), target
+
+    def qualify(self, path: str) -> str:
+        """The absolute form of a path, with its scheme."""
+        system, target = self._locate(path)
+        return system.makeQualified(target).toString()
+
+    def exists(self, path: str) -> bool:
+        system, target = self._locate(path)
+        return system.exists(target)
+
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The sorted paths, relative to ``folder``, that match a glob pattern."""
+        system, target = self._locate(f"{folder}/{pattern}")
+        depth = pattern.count("/") + 1
+        found = (status.getPath().toString() for status in system.globStatus(target) or [])
+        return sorted("/".join(path.split("/")[-depth:]) for path in found)
+
+    def touch(self, path: str) -> bool:
+        """Create an empty file; false if it was there already."""
+        system, target = self._locate(path)
+        return system.createNewFile(target)
+
+    def read_text(self, path: str) -> str:
+        system, target = self._locate(path)
+        stream = system.open(target)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Write a new file, which appears under its name only when it is complete."""
+        system, target = self._locate(path)
+        if system.exists(target):
+            raise FileExistsError(path)
+        draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not system.rename(draft, target):
+            raise OSError(f"could not create {path}")
+
+
+class OwnFolder:
+    """A new, uniquely named folder. It is the only kind of path that this library removes."""
+
+    def __init__(self, storage: Storage, parent: str, purpose: str):
+        self.path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        self._system, self._target = storage._locate(self.path)
+        self._system.mkdirs(self._target)
+
+    def remove(self) -> None:
+        self._system.delete(self._target, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._target)
