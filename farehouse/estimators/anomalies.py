@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.geo import straight_miles
 from farehouse.functions.numeric import doubles, is_finite
+from farehouse.functions.rules import names_where
 from farehouse.functions.trips import TARIFFS, distance_band, tariff
 from farehouse.operators.frames import as_rows, named
 from farehouse.operators.quantiles import exact_quantiles
@@ -55,7 +56,8 @@ def anomaly_scores(silver: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
     """Every trip with how far each check finds it from similar trips, and the worst of these.
 
     Normal is learned from the trips themselves, as the median and quartiles of each peer group, so
-    the faults being looked for do not shift it. ``reason`` names the worst check and its direction.
+    the faults being looked for do not shift it. ``reasons`` names every check beyond the threshold
+    with its direction, such as "high_fare", and is null for a normal trip.
     """
     wanted = checks()
     described = silver.select(
@@ -74,18 +76,17 @@ def anomaly_scores(silver: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
         f"{name}_deviation": _deviation(name, norms[name], check.least_spread)
         for name, check in wanted.items()
     }
-    score = F.col("anomaly_score")
-    reasons = [
-        F.when(F.col(f"{name}_deviation") * sign == score, f"{direction}_{name}")
+    beyond = {
+        f"{direction}_{name}": F.col(f"{name}_deviation") * sign > threshold
         for name in wanted
         for sign, direction in ((1, "high"), (-1, "low"))
-    ]
+    }
+    flagged = F.col("anomaly_score") > threshold
     return (
         described.withColumns(deviations)
         .drop(*(f"{name}_{part}" for name in wanted for part in ("measure", "peers")))
         .withColumn("anomaly_score", F.greatest(*map(F.abs, deviations), F.lit(0.0)))
-        .withColumn("is_anomaly", score > threshold)
-        .withColumn("reason", F.when(F.col("is_anomaly"), F.coalesce(*reasons)))
+        .withColumns({"is_anomaly": flagged, "reasons": F.when(flagged, names_where(beyond))})
     )
 
 

@@ -13,12 +13,12 @@ _COARSE_UNIT = 2.0**20
 
 def is_number(value: Column) -> Column:
     """True unless the value is null or NaN."""
-    return value.isNotNull() & ~F.isnan(value)
+    return (value <= math.inf).eqNullSafe(True)
 
 
 def is_finite(value: Column) -> Column:
     """True unless the value is null, NaN or infinite."""
-    return value.isNotNull() & (F.abs(value) < math.inf)
+    return (F.abs(value) < math.inf).eqNullSafe(True)
 
 
 def rounded_steps(value: Column, places: int) -> Column:

@@ -32,6 +32,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionAll, frames)
 
 
+def spread_over_cores(scan: DataFrame) -> DataFrame:
+    """Share out a scan that has fewer splits than there are cores, ahead of costly parsing.
+
+    Texts compress so well that one split can hold minutes of work. Larger scans are not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from farehouse.functions.numeric import reassembled_sum, reversible_parts
 from farehouse.operators.frames import named, summed, union_all
 from farehouse.operators.joins import fits_broadcast
 from farehouse.operators.selection import newest_revisions
-from farehouse.sources.batch_log import BatchLog
+from farehouse.sources.batch_log import BatchLog, UpdateLog
 
 
 class RevisableTotals:
@@ -28,9 +28,9 @@ class RevisableTotals:
         self._parts = {"trips": F.lit(1).cast("long")}
         for amount in amounts:
             self._parts |= reversible_parts(amount)
-        accepted = layout.withColumn("replaced", F.struct(*layout.columns))
-        self._accepted = BatchLog(layout.sparkSession, f"{folder}/accepted", accepted.schema)
-        self._totals = BatchLog(layout.sparkSession, f"{folder}/totals", self._split(layout).schema)
+        spark, accepted = layout.sparkSession, layout.withColumn("replaced", F.struct("*"))
+        self._accepted = UpdateLog(spark, f"{folder}/accepted", accepted.schema, ["trip_id"])
+        self._totals = BatchLog(spark, f"{folder}/totals", self._split(layout).schema)
 
     def steps(self) -> list[int]:
         """The finished steps, ascending."""
@@ -46,9 +46,8 @@ class RevisableTotals:
         What the trip had added is taken back: its earlier report, or its rows in ``history`` if the
         totals were opened with one.
         """
-        booked = self._accepted.read(self._accepted.batches(before=step))
-        known = newest_revisions(_narrowed_to(booked, reports))
-        known = known.select("trip_id", F.struct(*reports.columns).alias("replaced"))
+        booked = self._accepted.read(step, narrow=lambda stored: _narrowed_to(stored, reports))
+        known = booked.select("trip_id", F.struct(*reports.columns).alias("replaced"))
         self._accepted.write(
             newest_revisions(reports)
             .join(known, "trip_id", "left")
@@ -56,7 +55,7 @@ class RevisableTotals:
             step,
         )
 
-        accepted = self._accepted.read([step])
+        accepted = self._accepted.changes(step)
         taken_back = [self._split(accepted.select("replaced.*").where("counts"))]
         if history is not None:
             first_reports = accepted.where("replaced IS NULL")

@@ -12,7 +12,7 @@ from farehouse.operators.frames import union_all
 from farehouse.plans.silver import SILVER
 from farehouse.pricing.lookup import pricing_lookup
 from farehouse.schemas import FACT_COLUMNS, FACT_PARTITIONS
-from farehouse.session import side_by_side
+from farehouse.session import overridden_settings, side_by_side
 from farehouse.sources.warehouse import Warehouse
 
 FACT_TABLE = "gold_fact_table"
@@ -22,6 +22,9 @@ LOOKUP_TABLE = "gold_pricing_lookup"
 HOUR_SLOT = ("pickup_year", "pickup_month", "pickup_dayofweek", "pickup_hour")
 HOURLY_MEASURES = ("total_trips", "avg_distance", "avg_fare", "total_revenue", "avg_passengers")
 
+# Beyond 128 groups with a sketch, Spark sorts all rows of a task. A year has only 2,016 hour slots.
+_SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "25000"}
+
 
 def by_hour(silver: DataFrame) -> DataFrame:
     """Demand, revenue and median duration per year, month, day of week and hour."""
@@ -97,7 +100,8 @@ def publish(
         table = GOLD_TABLES[name]
         warehouse.replace_rows(name, table.build(silver), table.partition_by)
 
-    side_by_side(warehouse.spark, write, tables)
+    with overridden_settings(warehouse.spark, _SKETCH_SETTINGS):
+        side_by_side(warehouse.spark, write, tables)
 
 
 def publish_pricing_lookup(warehouse: Warehouse, silver_table: str | None = None) -> None:

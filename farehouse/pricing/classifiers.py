@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.bands import FARE_LABELS
+from farehouse.functions.rules import all_of
+from farehouse.operators.joins import look_up
 from farehouse.operators.selection import DEFAULT_SEED
 from farehouse.schemas import FEATURES
 from farehouse.session import side_by_side
@@ -44,11 +46,11 @@ class LinearClassifier:
 
     def predict(self, features: Sequence[Column]) -> Column:
         """The class for features given in weight order; null if one of them is null."""
-        scores = (
+        scores = [
             sum(value * weight for value, weight in zip(features, weights, strict=True)) + intercept
             for intercept, weights in zip(self.intercepts, self.weights, strict=True)
-        )
-        return _best_class(F.array(*scores))
+        ]
+        return F.when(all_of(value.isNotNull() for value in features), _best_class(scores))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows that have the seven coded features."""
@@ -62,13 +64,18 @@ class TreeClassifier:
     ensembles: PipelineModel
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` to rows that have the seven coded features."""
+        """Add ``prediction`` to rows that have the seven coded features.
+
+        The trees are walked once per distinct case, and the rows look their class up.
+        """
+        cases = _with_vector(rows.select(*FEATURES).dropna().distinct())
         votes = [vector_to_array(F.col(m.getRawPredictionCol())) for m in self.ensembles.stages]
-        scores = votes[0] if len(votes) == 1 else F.array(*(vote[1] for vote in votes))
-        voted = self.ensembles.transform(_with_vector(rows)).withColumn("_scores", scores)
-        complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURES))
-        prediction = F.when(complete, _best_class(F.col("_scores")))
-        return voted.select(*rows.columns, prediction.alias("prediction"))
+        if len(votes) == 1:
+            scores = [F.get(votes[0], label) for label in FARE_LABELS]
+        else:
+            scores = [vote[1] for vote in votes]
+        prediction = _best_class(scores).alias("prediction")
+        return look_up(rows, self.ensembles.transform(cases).select(*FEATURES, prediction), FEATURES)
 
 
 Classifier = LinearClassifier | TreeClassifier
@@ -190,13 +197,17 @@ class Boosted(Learner):
         return TreeClassifier(PipelineModel(ensembles))
 
 
-def _best_class(scores: Column) -> Column:
-    """The position of the highest score in an array; a tie goes to the lowest class."""
-    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+def _best_class(scores: Sequence[Column]) -> Column:
+    """The position of the highest score; a tie goes to the lowest class."""
+    ranked = (
+        F.struct(score.alias("score"), F.lit(-label).alias("negated"))
+        for label, score in enumerate(scores)
+    )
+    return -F.greatest(*ranked)["negated"]
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("vector", array_to_vector(F.array(*map(F.zeroifnull, FEATURES))))
+    return rows.withColumn("vector", array_to_vector(F.array(*FEATURES)))
 
 
 def _trips_per_class(cases: DataFrame) -> dict[int, int]:

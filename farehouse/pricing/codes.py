@@ -27,8 +27,10 @@ class ListedCodes:
         return rows.withColumns({name: self._code(name) for name in CODED_FEATURES})
 
     def _code(self, feature: str) -> Column:
-        listed = F.lit(list(self.categories[feature])).cast("array<string>")
-        return (F.nullifzero(F.array_position(listed, F.col(feature))) - 1).cast("int")
+        listed = list(self.categories[feature])
+        positions = F.lit(list(range(len(listed)))).cast("array<int>")
+        codes = F.map_from_arrays(F.lit(listed).cast("array<string>"), positions)
+        return F.try_element_at(codes, F.col(feature))
 
 
 @dataclass(frozen=True)

@@ -56,9 +56,9 @@ class Bands:
 
 def model_rows(silver: DataFrame) -> DataFrame:
     """The trips with a fare per mile and all features. Fare statistics and models use these."""
-    return silver.where(
-        F.isnotnull("vendor_id") & F.isnotnull("payment_type") & is_number(F.col(FARE))
-    )
+    # Testing the bare quotient spares a pushed-down filter from rounding every fare a second time.
+    has_fare = is_number(F.try_divide("fare_amount", "trip_distance"))
+    return silver.where(F.isnotnull("vendor_id") & F.isnotnull("payment_type") & has_fare)
 
 
 def fare_bands(rows: DataFrame) -> DataFrame:

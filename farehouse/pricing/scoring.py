@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.rules import all_of, names_where
+from farehouse.operators.frames import spread_over_cores
 from farehouse.pricing.classifiers import LinearClassifier
 from farehouse.pricing.fares import FARE
 from farehouse.pricing.model import PricingModel
@@ -90,6 +91,6 @@ def worded_answers(classified: DataFrame, model: PricingModel) -> DataFrame:
 
 
 def answer_requests(requests: DataFrame, model: PricingModel) -> DataFrame:
-    """One answer per ``request_id``. Only the classes are shuffled, never payloads or texts."""
-    classified = classify_requests(requests.select("request_id", "payload"), model)
-    return worded_answers(classified.distinct(), model)
+    """One answer per ``request_id``. Copies are dropped while they are just a few classes."""
+    payloads = spread_over_cores(requests.select("request_id", "payload"))
+    return worded_answers(classify_requests(payloads, model).distinct(), model)

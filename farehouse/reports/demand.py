@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.clock import hour_start
+from farehouse.functions.clock import hour_start, whole_seconds
 from farehouse.functions.geo import (
     PICKUP_ZONE,
     cell_coordinates,
@@ -17,7 +17,6 @@ from farehouse.functions.measures import measures
 from farehouse.operators.components import merge_connected
 from farehouse.operators.frames import as_rows, summed
 from farehouse.operators.joins import join_matching_nulls
-from farehouse.operators.running import with_running_total
 from farehouse.operators.selection import top_rows
 from farehouse.plans.gold import by_zone
 from farehouse.sources.scratch import materialize
@@ -91,27 +90,38 @@ def surge_index(silver: DataFrame, weeks: int = 4) -> DataFrame:
 def peak_concurrent_trips(silver: DataFrame) -> DataFrame:
     """Per vendor and day: the most trips under way at a pickup, and when that first happened.
 
-    The trips under way are the running total of starts minus ends. It is carried from one quarter
-    hour to the next, so a trip costs two events however many days it lasts.
+    The trips under way are the running total of starts minus ends, so a trip costs two events
+    however long it lasts. Each quarter hour is swept on its own and shrinks to one row; only those
+    rows, 35,000 to a year, meet to carry the total from one quarter hour to the next.
     """
     events = [
-        {"instant": F.col("pickup_datetime"), "starts": 1, "ends": 0},
-        {"instant": F.col("dropoff_datetime"), "starts": 0, "ends": 1},
+        {"instant": F.col("pickup_datetime"), "pickups": 1, "change": 1},
+        {"instant": F.col("dropoff_datetime"), "pickups": 0, "change": -1},
     ]
-    instants = (
+    within_block = Window.partitionBy("vendor_id", "block").orderBy("instant")
+    over_blocks = Window.partitionBy("vendor_id").orderBy("block")
+    peak = F.min_by(
+        F.struct("under_way", "instant"),
+        F.when(F.col("pickups") > 0, F.struct(-F.col("under_way"), "instant")),
+    )
+    blocks = (
         silver.select("vendor_id", as_rows(events))
         .groupBy("vendor_id", "instant")
-        .agg(*summed(["starts", "ends"]))
+        .agg(*summed(["pickups", "change"]))
+        .withColumn("block", F.floor(whole_seconds(F.col("instant")) / _SWEEP_BLOCK_SECONDS))
+        .withColumn("under_way", F.sum("change").over(within_block))
+        .groupBy("vendor_id", "block")
+        .agg(*summed(["pickups", "change"]), peak.alias("peak"))
+        .select("*", "peak.*")
     )
-    block = F.floor(F.unix_timestamp("instant") / _SWEEP_BLOCK_SECONDS)
-    swept = with_running_total(instants, F.expr("starts - ends"), "instant", block, ["vendor_id"])
-    peak = F.min(F.struct((-F.col("running_total")).alias("negated"), "instant"))
+    carried_in = F.sum("change").over(over_blocks) - F.col("change")
     return (
-        swept.where("starts > 0")
+        blocks.withColumn("under_way", carried_in + F.col("under_way"))
+        .where("pickups > 0")
         .groupBy("vendor_id", F.to_date("instant").alias("pickup_date"))
         .agg(
-            F.sum("starts").alias("pickups"),
-            (-peak["negated"]).alias("peak_trips"),
+            *summed(["pickups"]),
+            peak["under_way"].alias("peak_trips"),
             peak["instant"].alias("peak_at"),
         )
     )

@@ -1,7 +1,7 @@
-"""A Parquet table that grows by numbered batches, one folder each."""
+"""Parquet tables that grow by numbered batches, one folder each."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from farehouse.sources.storage import Storage
 
 COMPLETE_BATCHES = "batch-*/_SUCCESS"
+SNAPSHOT_EVERY = 100
 
 
 class BatchLog:
@@ -24,8 +25,8 @@ class BatchLog:
         self._schema = schema
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        numbered = rows.select(*self._schema.names, F.lit(batch).cast("long").alias("_batch"))
-        numbered.write.parquet(self._folder(batch), mode="overwrite")
+        """Store the rows as this batch, in place of any earlier attempt at it."""
+        rows.select(*self._schema.names).write.parquet(self._folder(batch), mode="overwrite")
 
     def batches(self, before: float = math.inf) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -35,21 +36,62 @@ class BatchLog:
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        return self._scan(self.batches() if batches is None else batches).drop("_batch")
-
-    def latest(self, keys: Sequence[str]) -> DataFrame:
-        """For a log of updates with one row per key and batch: the last version of each key."""
-        values = [name for name in self._schema.names if name not in keys]
-        return (
-            self._scan(self.batches())
-            .groupBy(*keys)
-            .agg(*(F.max_by(name, "_batch").alias(name) for name in values))
-            .select(*self._schema.names)
-        )
+        folders = map(self._folder, self.batches() if batches is None else batches)
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _folder(self, batch: int) -> str:
         return f"{self._path}/batch-{batch:010d}"
 
-    def _scan(self, batches: Iterable[int]) -> DataFrame:
-        stored = T.StructType([*self._schema, T.StructField("_batch", T.LongType())])
-        return self._spark.read.schema(stored).parquet(*map(self._folder, batches))
+
+class UpdateLog:
+    """A keyed table to which each batch adds only the rows that it changed, one per key.
+
+    After every ``snapshot_every`` batches the whole table is written out once. A reader needs the
+    last snapshot and the batches after it, so reading does not slow down as a stream grows old.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        keys: Sequence[str],
+        snapshot_every: int = SNAPSHOT_EVERY,
+    ):
+        numbered = T.StructType([*schema, T.StructField("_batch", T.LongType())])
+        self._changes = BatchLog(spark, f"{path}/changes", numbered)
+        self._snapshots = BatchLog(spark, f"{path}/snapshots", numbered)
+        self._keys = list(keys)
+        self._snapshot_every = snapshot_every
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Store the rows that this batch changed, in place of any earlier attempt at it."""
+        number = F.lit(batch).cast("long")
+        self._changes.write(rows.withColumn("_batch", number), batch)
+        if (batch + 1) % self._snapshot_every == 0:
+            table = self._versions(before=batch).union(self._changes.read([batch]))
+            self._snapshots.write(self._newest(table).withColumn("_batch", number), batch)
+
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that one batch changed."""
+        return self._changes.read([batch]).drop("_batch")
+
+    def read(
+        self, before: float = math.inf, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The table as the batches below ``before`` left it.
+
+        ``narrow`` picks the wanted keys from the stored rows before any of them is shuffled.
+        """
+        versions = self._versions(before)
+        return self._newest(narrow(versions) if narrow else versions)
+
+    def _versions(self, before: float) -> DataFrame:
+        snapshot = self._snapshots.batches(before)[-1:]
+        later = [n for n in self._changes.batches(before) if n > max(snapshot, default=-1)]
+        return self._snapshots.read(snapshot).union(self._changes.read(later))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        columns = versions.drop("_batch").columns
+        values = [F.max_by(name, "_batch").alias(name) for name in columns if name not in self._keys]
+        return versions.groupBy(*self._keys).agg(*values).select(*columns)

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farehouse.functions.rules import all_of
+from farehouse.operators.frames import spread_over_cores
 from farehouse.operators.joins import look_up
 from farehouse.operators.running import with_running_total, with_sorted_blocks
 from farehouse.schemas import TRIP_SCHEMA
@@ -55,9 +57,9 @@ class Delivery:
     def from_texts(cls, files: DataFrame) -> "Delivery":
         """From a table with one row per file: ``file_path`` and the whole ``file_text``."""
         large = F.octet_length("file_text") > LARGE_TEXT_BYTES
-        spread = _split_texts(files.where(large)).repartition("file_path", "line_no")
-        lines = _split_texts(files.where(~large.eqNullSafe(True))).unionByName(spread)
-        return cls(_judged(_parsed(lines), is_header=F.col("line_no") == 0))
+        by_file = _split_texts(spread_over_cores(files.where(~large.eqNullSafe(True))))
+        by_line = _split_texts(files.where(large)).repartition("file_path", "line_no")
+        return cls(_judged(_parsed(by_file.union(by_line)), is_header=F.col("line_no") == 0))
 
     @classmethod
     def from_scan(cls, scan: DataFrame) -> "Delivery":
@@ -139,14 +141,12 @@ def _split_texts(files: DataFrame) -> DataFrame:
 def _parsed(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by its ``field_count`` and by either ``trip`` or ``malformed_line``."""
     line, fields, trip = F.col("line"), F.col("fields"), F.col("trip")
-    texts = [F.nullif(F.get(fields, index), F.lit("")) for index in range(len(TRIP_SCHEMA))]
-    typed = [text.try_cast(to.dataType).alias(to.name) for text, to in zip(texts, TRIP_SCHEMA)]
+    typed = (_typed(F.get(fields, index), field) for index, field in enumerate(TRIP_SCHEMA))
     # A well-spelled field can still overflow its type or name a day that does not exist.
-    nothing_lost = F.expr(
-        " AND ".join(
-            f"(trip.{name} IS NOT NULL OR get(fields, {index}) = '')"
-            for index, name in enumerate(TRIP_SCHEMA.names)
-        )
+    nothing_lost = all_of(
+        trip[field.name].isNotNull() | (F.get(fields, index) == "")
+        for index, field in enumerate(TRIP_SCHEMA)
+        if isinstance(field.dataType, (T.IntegralType, T.TimestampNTZType))
     )
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return (
@@ -165,6 +165,13 @@ def _parsed(lines: DataFrame) -> DataFrame:
     )
 
 
+def _typed(text: Column, field: T.StructField) -> Column:
+    """The text as a value of the field; an empty text is null."""
+    is_text = field.dataType == T.StringType()
+    value = F.nullif(text, F.lit("")) if is_text else text.try_cast(field.dataType)
+    return value.alias(field.name)
+
+
 def _judged(lines: DataFrame, is_header: Column) -> DataFrame:
     """Blank out headers and the lines of unreadable files, given each file's ``header_fields``."""
     found, wanted = F.col("header_fields"), len(TRIP_SCHEMA)

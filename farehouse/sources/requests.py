@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.frames import spread_over_cores
 from farehouse.schemas import FEATURES
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ENVELOPE = "array<struct<dataframe_records: array<string>, _end_mark: string>>"
 
 
 def parse_records(payload: Column, fields: Sequence[str] = FEATURES) -> Column:
@@ -18,42 +18,53 @@ def parse_records(payload: Column, fields: Sequence[str] = FEATURES) -> Column:
     or quoted, that fit 32 bits; any other value makes that one field null. An element that is not
     an object gives a record of nulls.
     """
-    as_written = ", ".join(f"{name} string" for name in fields)
-    records = F.transform(
-        _record_texts(payload), lambda text: F.from_json(text, as_written, _STRICT_JSON)
-    )
-    return F.transform(
-        records, lambda record: F.struct(*(_integer(record[name]).alias(name) for name in fields))
-    )
+    return F.transform(_as_written(payload, fields), lambda texts: F.struct(*_typed(texts, fields)))
 
 
 def request_records(requests: DataFrame, fields: Sequence[str] = FEATURES) -> DataFrame:
     """One row per requested trip: ``request_id``, ``position`` from 0, and the integer fields.
 
-    A request that was logged several times counts once. Copies are dropped after parsing, when they
-    are a few integers that each task collapses before the shuffle.
+    Values are read as in ``parse_records``. A request that was logged several times counts once.
+    Copies are dropped after parsing, when they are a few integers that each task collapses before
+    the shuffle.
     """
-    records = F.posexplode(parse_records(F.col("payload"), fields)).alias("position", "record")
+    records = F.posexplode(_as_written(F.col("payload"), fields)).alias("position", "texts")
     return (
-        requests.select("request_id", records).select("request_id", "position", "record.*").distinct()
+        spread_over_cores(requests.select("request_id", "payload"))
+        .select("request_id", records)
+        .select("request_id", "position", *_typed(F.col("texts"), fields))
+        .distinct()
+    )
+
+
+def _as_written(payload: Column, fields: Sequence[str]) -> Column:
+    """The records with each field as text; null if the payload is not a request.
+
+    Spark gives up on a whole array when one element is not an object. Only then is the payload read
+    again, element by element, which takes twice as long.
+    """
+    record = "struct<{}>".format(", ".join(f"{name}: string" for name in fields))
+    one_by_one = F.transform(
+        _elements(_without_inner_quotes(payload), "string"),
+        lambda text: F.from_json(text, record, _STRICT_JSON),
     )
+    return F.coalesce(_elements(payload, record), one_by_one)
 
 
-def _record_texts(payload: Column) -> Column:
-    """The JSON text of each element of ``dataframe_records``; null unless all of it is valid."""
+def _elements(payload: Column, element_type: str) -> Column:
+    """The ``dataframe_records`` array; null unless the whole payload is valid JSON."""
     # Spark stops reading after the first JSON value. To notice text after it, the payload is read
     # as the first item of a list whose second item, a mark the sender cannot know, must be reached.
     mark = F.xxhash64(payload).cast("string")
-    listed = F.concat(
-        F.lit("["), _without_inner_quotes(payload), F.lit(',{"_end_mark":"'), mark, F.lit('"}]')
-    )
+    listed = F.concat(F.lit("["), payload, F.lit(',{"_end_mark":"'), mark, F.lit('"}]'))
+    layout = f"array<struct<dataframe_records: array<{element_type}>, _end_mark: string>>"
 
     def records_if_whole(items: Column) -> Column:
         whole = (F.size(items) == 2) & (F.get(items, 1)["_end_mark"] == mark)
         return F.when(whole, F.get(items, 0)["dataframe_records"])
 
     # Passing the parsed list through a lambda lets it be read three times but parsed once.
-    parsed = F.array(F.from_json(listed, _ENVELOPE, _STRICT_JSON))
+    parsed = F.array(F.from_json(listed, layout, _STRICT_JSON))
     return F.get(F.transform(parsed, records_if_whole), 0)
 
 
@@ -64,5 +75,8 @@ def _without_inner_quotes(payload: Column) -> Column:
     return payload
 
 
-def _integer(text: Column) -> Column:
-    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("int"))
+def _typed(texts: Column, fields: Sequence[str]) -> list[Column]:
+    return [
+        F.when(texts[name].rlike(r"\A-?[0-9]+\z"), texts[name].try_cast("int")).alias(name)
+        for name in fields
+    ]

@@ -1,10 +1,13 @@
 """Scratch space in the cluster's shared checkpoint folder.
 
 Results stored here outlive any executor, so losing one never forces their inputs to be computed
-again. They are removed when the application ends.
+again. They are removed when the application ends, or sooner inside ``short_lived_scratch``.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from farehouse.sources.storage import OwnFolder, Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_clean_up: ContextVar[ExitStack | None] = ContextVar("scratch_clean_up", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -27,10 +32,24 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new empty folder that lasts as long as the application."""
     folder = OwnFolder(Storage(spark), shared_folder(spark), f"farehouse-{purpose}")
-    folder.remove_at_exit()
+    if clean_up := _clean_up.get():
+        clean_up.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     return folder.path
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block when the block ends.
+
+    For work that is repeated without end, such as the batches of a stream.
+    """
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them, and return the stored copy.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farehouse.session import overridden_settings
-from farehouse.sources.batch_log import BatchLog
+from farehouse.sources.batch_log import UpdateLog
 from farehouse.sources.warehouse import Warehouse
 
 # No row may be dropped for coming late, so state is never evicted. RocksDB keeps it off the heap
@@ -59,9 +59,9 @@ def appending(warehouse: Warehouse, table: str, rows: DataFrame) -> StreamJob:
 
 def updating(warehouse: Warehouse, table: str, totals: DataFrame, keys: Sequence[str]) -> StreamJob:
     """A job that stores, after each batch, only the rows of an aggregation that it changed."""
-    changes = BatchLog(warehouse.spark, warehouse.path_of(f"{table}_changes"), totals.schema)
-    writer = totals.writeStream.outputMode("update").foreachBatch(changes.write)
-    return StreamJob(warehouse, table, writer, lambda: changes.latest(keys))
+    stored = UpdateLog(warehouse.spark, warehouse.path_of(table), totals.schema, keys)
+    writer = totals.writeStream.outputMode("update").foreachBatch(stored.write)
+    return StreamJob(warehouse, table, writer, stored.read)
 
 
 def without_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from farehouse.plans.silver import SILVER, clean_trips
 from farehouse.sources.batch_log import BatchLog
 from farehouse.sources.deliveries import Delivery
 from farehouse.sources.landing import LandingFolder
+from farehouse.sources.scratch import short_lived_scratch
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming.job import StreamJob, appending, updating
 
@@ -35,6 +36,7 @@ def bronze_job(
         for table, rows_of in outputs.items()
     }
 
+    @short_lived_scratch()
     def load(lines: DataFrame, batch: int) -> None:
         delivery = Delivery.from_scan(lines)
         for table, rows_of in outputs.items():

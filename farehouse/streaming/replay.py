@@ -9,6 +9,7 @@ from farehouse.sources.inputs import scan_path
 from farehouse.sources.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
+_ROWS_WORTH_A_TASK = 10_000
 
 
 def watch_parquet(
@@ -27,9 +28,15 @@ def replay(spark: SparkSession, path: str, batches: int = REPLAY_BATCHES) -> Dat
     The table is read where it lies. Only one with too few files to divide is copied into more.
     """
     table = scan_path(spark, path)
-    files = table.select("_metadata.file_path").distinct().count()
+    files = _count_files(table)
     if files < batches:
         path = f"{scratch_folder(spark, 'replay')}/rows"
-        files = batches * max(table.rdd.getNumPartitions(), 1)
-        table.repartition(files).write.parquet(path)
+        batch_rows = math.ceil(table.count() / batches)
+        tasks = min(spark.sparkContext.defaultParallelism, 1 + batch_rows // _ROWS_WORTH_A_TASK)
+        table.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks)).parquet(path)
+        files = _count_files(spark.read.schema(table.schema).parquet(path))
     return watch_parquet(spark, path, table.schema, math.ceil(files / batches))
+
+
+def _count_files(table: DataFrame) -> int:
+    return table.select("_metadata.file_path").distinct().count()

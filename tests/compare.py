@@ -44,7 +44,7 @@ def _same(got, wanted) -> bool:
 
 
 def _sort_key(row) -> tuple[list[str], list[str]]:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["float" if isinstance(value, float) else repr(value) for value in row]
     # The odd offset keeps values in cents away from the points where eight digits tip over.
     blurred = [f"{value + math.pi / 1e4:.8g}" for value in row if isinstance(value, float)]
     return exact, blurred
