@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.geo import straight_miles
 from farehouse.functions.numeric import doubles, is_finite
 from farehouse.functions.rules import names_where
-from farehouse.functions.trips import TARIFFS, distance_band, tariff
+from farehouse.functions.trips import TARIFFS, distance_band, speed_mph, tariff
 from farehouse.operators.frames import as_rows, named
 from farehouse.operators.quantiles import exact_quantiles
 
@@ -41,12 +41,13 @@ def checks() -> dict[str, Check]:
     """What is compared, by name."""
     miles, fare = F.col("trip_distance"), F.col("fare_amount")
     same_length = distance_band(miles, per_doubling=4, bands=24) * TARIFFS + tariff()
-    speed = 60 * miles / F.col("trip_duration_minutes")
-    detour = (miles + 0.25) / (straight_miles() + 0.25)
+    # The extra mile stands for the flag drop. It keeps a length without peers comparable with all.
+    rate = F.try_divide(fare, miles + 1)
+    detour = F.try_divide(miles + 0.25, straight_miles() + 0.25)
     surcharges = F.col("total_amount") - fare - F.col("tip_amount") - F.col("tolls_amount")
     return {
-        "fare": Check(F.asinh(fare), same_length, 0.08),
-        "speed": Check(F.ln(speed), distance_band(miles, per_doubling=1, bands=5), 0.2),
+        "fare": Check(F.asinh(rate), same_length, 0.08),
+        "speed": Check(F.ln(speed_mph()), distance_band(miles, per_doubling=1, bands=5), 0.2),
         "detour": Check(F.ln(detour), tariff(), 0.1),
         "surcharge": Check(F.asinh(surcharges), F.col("pickup_hour"), 0.3),
     }

@@ -32,6 +32,12 @@ def trip_duration_minutes() -> Column:
     return trip_seconds() / 60
 
 
+def speed_mph() -> Column:
+    """The mean speed of a silver trip."""
+    # A caller's filter on this may be evaluated ahead of the rule that excludes a zero duration.
+    return F.try_divide(60 * F.col("trip_distance"), "trip_duration_minutes")
+
+
 def picked_up_before(day: date) -> Column:
     """Whether the pickup was before the start of the day; a filter that reaches the file scan."""
     return F.col("pickup_datetime") < F.lit(day).cast("timestamp_ntz")

@@ -13,48 +13,63 @@ from farehouse.operators.joins import broadcast_if_small
 from farehouse.operators.revisable_totals import RevisableTotals
 from farehouse.operators.selection import newest_revisions
 from farehouse.plans.gold import ZONE_TABLE
-from farehouse.plans.silver import clean_trips
+from farehouse.plans.silver import SILVER, clean_trips
 from farehouse.schemas import FACT_COLUMNS, FACT_PARTITIONS
+from farehouse.sources.batch_log import UpdateLog
 from farehouse.sources.partitions import Partition, PartitionedTable
-from farehouse.sources.scratch import materialize
+from farehouse.sources.scratch import materialize, short_lived_scratch
 from farehouse.sources.warehouse import Warehouse
 
 KEYED_FACT_TABLE = "gold_fact_table_by_trip"
 KEYED_FACT_COLUMNS = ("trip_id", *FACT_COLUMNS)
 
 
+def apply_feed(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Apply a feed to the keyed facts and the zone table; both restart when silver is rebuilt."""
+    silver = warehouse.read(SILVER)
+    facts_written = _beside_silver(warehouse, "keyed_facts_written")
+    if not warehouse.storage.exists(facts_written):
+        write_keyed_facts(warehouse, silver)
+        warehouse.storage.touch(facts_written)
+    merge_into_facts(warehouse, feed)
+    update_zone_table(warehouse, silver, feed)
+
+
 def write_keyed_facts(warehouse: Warehouse, silver: DataFrame) -> None:
     """Replace the form of the fact table that keeps ``trip_id`` and so can take corrections."""
     warehouse.replace_rows(KEYED_FACT_TABLE, silver.select(*KEYED_FACT_COLUMNS), FACT_PARTITIONS)
 
 
+@short_lived_scratch()
 def merge_into_facts(warehouse: Warehouse, feed: DataFrame) -> list[Partition]:
     """Insert, replace and delete trips by ``trip_id``; returns the (year, month) pairs rewritten.
 
-    Only ``trip_id`` is read from the whole table. Months whose rows would come out the same keep
-    their files, so merging a feed a second time writes nothing.
+    Only ``trip_id`` is read from the whole table, and months without a reported trip keep their
+    files. Merged revisions are recorded with the table, so neither the same feed again nor a lower
+    revision in a later feed changes anything. They are recorded last: a merge that stops before
+    that is simply done once more.
     """
     table = PartitionedTable(warehouse, KEYED_FACT_TABLE, FACT_PARTITIONS)
     stored = table.read()
-    newest = materialize(newest_revisions(feed))
-    reported = broadcast_if_small(newest.select("trip_id"))
-
-    incoming = clean_trips(newest).select(*stored.columns)
-    outgoing = stored.join(reported, "trip_id", "left_semi")
-    outgoing = outgoing.where(_in_months(_months_of(outgoing)))
-    changed = _months_of(_unmatched_rows(incoming, outgoing))
+    revisions = feed.select("trip_id", "revision")
+    folder = f"{warehouse.path_of(KEYED_FACT_TABLE)}/_revisions"
+    merged = UpdateLog(warehouse.spark, folder, revisions.schema, ["trip_id"])
+
+    fresh = materialize(
+        newest_revisions(feed)
+        .join(merged.read().toDF("trip_id", "merged_revision"), "trip_id", "left")
+        .where("merged_revision IS NULL OR revision > merged_revision")
+    )
+    reported = broadcast_if_small(fresh.select("trip_id"))
+    incoming = clean_trips(fresh).select(*stored.columns)
+    changed = _months_of(incoming.unionByName(stored.join(reported, "trip_id", "left_semi")))
     if changed:
         kept = stored.where(_in_months(changed)).join(reported, "trip_id", "left_anti")
         table.replace_partitions(changed, kept.unionByName(incoming))
+    merged.append(fresh.select(*revisions.columns))
     return changed
 
 
-def _unmatched_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The distinct rows that the two sides do not hold equally often."""
-    signed = left.withColumn("sign", F.lit(1)).unionByName(right.withColumn("sign", F.lit(-1)))
-    return signed.groupBy(*left.columns).agg(F.sum("sign").alias("surplus")).where("surplus != 0")
-
-
 def _months_of(facts: DataFrame) -> list[Partition]:
     """The partitions that the rows lie in; there are twelve to a year."""
     return sorted(map(tuple, facts.select(*FACT_PARTITIONS).distinct().collect()))
@@ -64,18 +79,24 @@ def _in_months(months: list[Partition]) -> Column:
     return F.expr("pickup_year * 12 + pickup_month").isin([y * 12 + m for y, m in months])
 
 
+def _beside_silver(warehouse: Warehouse, name: str) -> str:
+    """A path that readers of silver pass over, and that is gone once silver has been replaced."""
+    return f"{warehouse.path_of(SILVER)}/_{name}"
+
+
 def update_zone_table(warehouse: Warehouse, history: DataFrame, feed: DataFrame) -> DataFrame:
     """Apply a feed to the zone table and return the table with each cell's ``count_change``.
 
-    ``history`` is the silver that the feed corrects and must be the same in every call. The first
-    call builds the zone table from it; after that only the rows of reported trips are aggregated.
-    Revisions that were applied before change nothing, in whatever order feeds arrive.
+    ``history`` is the silver that the feed corrects. The first call after silver was built makes
+    the zone table from it; after that only the rows of reported trips are aggregated. Revisions
+    that were applied before change nothing, in whatever order feeds arrive.
     """
     amounts = ("trip_distance", "total_amount")
     booked = ("trip_id", *zone_columns(), *amounts)
     reports = feed.select(*booked, "revision", (~is_rejected()).alias("counts"))
     history = history.select(*booked)
-    totals = RevisableTotals(warehouse.path_of("_zone_totals"), reports, PICKUP_ZONE, amounts)
+    folder = _beside_silver(warehouse, "zone_totals")
+    totals = RevisableTotals(folder, reports, PICKUP_ZONE, amounts)
     if not totals.steps():
         totals.open_with(history)
         warehouse.replace_rows(ZONE_TABLE, _as_zone_table(totals.read()))

@@ -11,12 +11,13 @@ LAYERS = ("bronze", "silver", "gold")
 
 
 def refresh(
-    warehouse: Warehouse, source_path: str | None, layers: Collection[str] = LAYERS
+    warehouse: Warehouse, source_path: str | None, layers: Collection[str] = LAYERS, **loading
 ) -> DataFrame:
     """Rebuild the given layers in order and return the size of every table written.
 
     Each layer reads the table that the one before it stored, and a failure stops the later ones.
-    Every write replaces its table, so after a stop the job is simply run again.
+    Every write replaces its table, so after a stop the job is simply run again. ``loading`` takes
+    the options of ``bronze.ingest_table``.
     """
     if not layers or set(layers) - set(LAYERS):
         raise ValueError(f"choose layers from {LAYERS}, not {layers}")
@@ -24,7 +25,7 @@ def refresh(
     if "bronze" in layers:
         if source_path is None:
             raise ValueError("the bronze layer needs a source path")
-        bronze.ingest_table(warehouse, source_path)
+        bronze.ingest_table(warehouse, source_path, **loading)
         written.append(bronze.BRONZE)
     if "silver" in layers:
         silver.build_silver(warehouse)

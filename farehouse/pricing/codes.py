@@ -69,8 +69,11 @@ def fit_codes(rows: DataFrame) -> CategoryCodes:
         for feature, category in first:
             listed[feature].append(category)
         return ListedCodes(listed)
+    return TabledCodes(materialize(with_codes(categories)))
+
+
+def with_codes(categories: DataFrame) -> DataFrame:
+    """Add ``code`` to distinct rows of ``feature`` and ``category``, however many there are."""
     blocks = with_sorted_blocks(categories, "category")
     numbered = with_running_total(blocks, F.lit(1), "category", F.col("block"), ["feature"])
-    return TabledCodes(
-        materialize(numbered.selectExpr("feature", "category", "int(running_total - 1) AS code"))
-    )
+    return numbered.selectExpr(*categories.columns, "int(running_total - 1) AS code")

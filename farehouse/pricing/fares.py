@@ -10,6 +10,7 @@ from farehouse.functions.bands import FARE_LABELS, band_texts, fare_label, text_
 from farehouse.functions.clock import month_start
 from farehouse.functions.geo import PICKUP_ZONE, straight_miles, zone_columns
 from farehouse.functions.numeric import is_number
+from farehouse.functions.trips import speed_mph
 from farehouse.operators.frames import as_rows, named
 from farehouse.operators.joins import look_up
 from farehouse.operators.quantiles import exact_quantiles, quantile, value_ranks
@@ -130,7 +131,7 @@ def outlier_trips(rows: DataFrame, cut_off: float = OUTLIER_CUT_OFFS[0]) -> Data
         "fare_amount",
         "trip_distance",
         FARE,
-        F.expr("60 * trip_distance / trip_duration_minutes AS speed_mph"),
+        speed_mph().alias("speed_mph"),
         straight_miles().alias("straight_miles"),
     )
 

@@ -13,6 +13,7 @@ from farehouse.pricing.fares import Bands
 from farehouse.schemas import CODED_FEATURES, FEATURES
 
 PRODUCTION = "Production"
+CHALLENGER = "Challenger"
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from farehouse.functions.bands import FARE_LABELS
 from farehouse.functions.clock import month_start
 from farehouse.operators.frames import as_rows, local_frame, union_all
 from farehouse.operators.joins import broadcast_if_small
+from farehouse.pricing.codes import with_codes
 from farehouse.pricing.fares import FARE
 from farehouse.pricing.metrics import classification_metrics
 from farehouse.pricing.model import PricingModel
@@ -122,6 +123,18 @@ def feature_drift(rows: DataFrame, records: DataFrame, request_codes: DataFrame)
     )
 
 
+def code_book(rows: DataFrame, request_codes: DataFrame) -> DataFrame:
+    """The code that training on these rows gives each category, beside the one callers are told."""
+    documented = request_codes.groupBy("feature", "category").agg(
+        F.min("code").alias("documented_code")
+    )
+    return (
+        with_codes(category_counts(rows, CODED_FEATURES))
+        .join(documented, ["feature", "category"], "left")
+        .select("feature", "category", "code", "trip_count", "documented_code")
+    )
+
+
 def code_mismatch(records: DataFrame, request_codes: DataFrame, model: PricingModel) -> DataFrame:
     """Valid records by the class they get as sent and the class they would get if translated.
 

@@ -10,7 +10,7 @@ from farehouse.functions.bands import FARE_LABELS, class_name
 from farehouse.operators import selection
 from farehouse.operators.frames import local_frame, temporary_view
 from farehouse.plans.silver import read_clean_trips
-from farehouse.pricing import fares, lookup, monitoring, scoring, training, tuning
+from farehouse.pricing import fares, lookup, monitoring, promotion, scoring, training, tuning
 from farehouse.pricing.classifiers import Boosted, Forest, Learner, Logistic
 from farehouse.pricing.model import PRODUCTION, PricingModel, model_by_alias, models_in_table
 from farehouse.pricing.store import ModelStore
@@ -83,6 +83,12 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.feature_table(_training_rows(spark, data_dir))
 
 
+def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code that training gives each category, beside the one that callers are told to send."""
+    codes = read_input(spark, data_dir, "request_codes")
+    return monitoring.code_book(_model_rows(spark, data_dir), codes)
+
+
 def sample_rows(
     spark: SparkSession,
     data_dir: str,
@@ -149,6 +155,13 @@ def publish_and_serve_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_records(_requests(spark, data_dir), store.load(PRODUCTION))
 
 
+def challenge_production_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Production model against a retrained one on held-out trips, and which is then served."""
+    store = _scratch_store(spark)
+    store.set_alias(store.save(_production(spark, data_dir)), PRODUCTION)
+    return promotion.promote_if_better(store, _trained(store, data_dir, Logistic()))
+
+
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row for each trip asked about in the request log."""
     return request_records(_requests(spark, data_dir))

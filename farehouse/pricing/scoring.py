@@ -9,6 +9,7 @@ from farehouse.pricing.classifiers import LinearClassifier
 from farehouse.pricing.fares import FARE
 from farehouse.pricing.model import PricingModel
 from farehouse.sources.requests import parse_records, request_records
+from farehouse.sources.scratch import materialize
 
 # The documented values of each request field, bounds included.
 REQUEST_DOMAINS = {
@@ -71,7 +72,7 @@ def classify_requests(requests: DataFrame, model: PricingModel) -> DataFrame:
     ``classes`` is null for an unreadable payload and holds a null for an incomplete record.
     """
     if not isinstance(model.classifier, LinearClassifier):
-        raise TypeError("whole requests are answered by linear models; use score_records for trees")
+        raise TypeError("only linear models can answer row by row; answer_requests takes any model")
     classes = F.transform(
         parse_records(F.col("payload"), list(model.signature)),
         lambda record: model.classifier.predict([record[name] for name in model.signature]),
@@ -93,4 +94,22 @@ def worded_answers(classified: DataFrame, model: PricingModel) -> DataFrame:
 def answer_requests(requests: DataFrame, model: PricingModel) -> DataFrame:
     """One answer per ``request_id``. Copies are dropped while they are just a few classes."""
     payloads = spread_over_cores(requests.select("request_id", "payload"))
-    return worded_answers(classify_requests(payloads, model).distinct(), model)
+    if isinstance(model.classifier, LinearClassifier):
+        return worded_answers(classify_requests(payloads, model).distinct(), model)
+    return worded_answers(_classified_record_by_record(payloads, model), model)
+
+
+def _classified_record_by_record(payloads: DataFrame, model: PricingModel) -> DataFrame:
+    """``classes`` per request from a model that scores rows. A group is one payload's records."""
+    records = parse_records(F.col("payload"), list(model.signature)).alias("records")
+    requests = materialize(payloads.select("request_id", records).distinct())
+    listed = requests.select("request_id", F.posexplode("records").alias("position", "record"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "prediction")))["prediction"]
+    classified = (
+        model.classifier.transform(listed.select("request_id", "position", "record.*"))
+        .groupBy("request_id")
+        .agg(in_order.alias("classes"))
+    )
+    no_classes = F.when(F.isnotnull("records"), F.array().cast("array<int>"))
+    without_records = requests.where("records IS NULL OR size(records) = 0")
+    return classified.union(without_records.select("request_id", no_classes))

@@ -15,8 +15,9 @@ from dataclasses import asdict, replace
 from itertools import count
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.operators.frames import local_frame
 from farehouse.pricing.classifiers import LinearClassifier, TreeClassifier
 from farehouse.pricing.codes import ListedCodes, TabledCodes
 from farehouse.pricing.fares import Bands
@@ -24,6 +25,7 @@ from farehouse.pricing.model import PRODUCTION, PricingModel
 from farehouse.sources.storage import Storage
 
 _RECORDED = ("parameters", "metrics", "signature", "examples")
+_OVERVIEW = "model_version long, aliases string, model string, accuracy double, f1 double"
 
 
 class ModelStore:
@@ -62,18 +64,35 @@ class ModelStore:
         move = max(self._numbers_in(folder), default=0) + 1
         self._storage.create_text(f"{folder}/{move}", str(version))
 
+    def aliases(self) -> dict[str, int]:
+        """The version that each alias points at now."""
+        pointed = {}
+        for alias in self._storage.matching(f"{self.root}/aliases", "*"):
+            folder = f"{self.root}/aliases/{alias}"
+            if moves := self._numbers_in(folder):
+                pointed[alias] = int(self._storage.read_text(f"{folder}/{moves[-1]}"))
+        return pointed
+
+    def overview(self) -> DataFrame:
+        """One row per version: its aliases, its kind, and its metrics on held-out trips."""
+        aliases, rows = self.aliases(), []
+        for version in self.versions():
+            card = self._card(version)
+            names = ", ".join(alias for alias in aliases if aliases[alias] == version)
+            metrics = map(card["metrics"].get, ("accuracy", "f1"))
+            rows.append((version, names, card["parameters"].get("model"), *metrics))
+        return local_frame(self.spark, rows, _OVERVIEW)
+
     def load(self, alias: str = PRODUCTION) -> PricingModel:
         """The version that the alias points at."""
-        folder = f"{self.root}/aliases/{alias}"
-        moves = self._numbers_in(folder)
-        if not moves:
+        version = self.aliases().get(alias)
+        if version is None:
             raise LookupError(f"{self.root} has no model with the alias {alias}")
-        version = int(self._storage.read_text(f"{folder}/{moves[-1]}"))
         return replace(self.load_version(version), alias=alias)
 
     def load_version(self, version: int) -> PricingModel:
-        folder = self._folder(version)
-        card = json.loads(self._storage.read_text(f"{folder}/card.json"))
+        """The model as it was saved under this number."""
+        folder, card = self._folder(version), self._card(version)
         if "categories" in card:
             codes = ListedCodes(card["categories"])
         else:
@@ -88,6 +107,9 @@ class ModelStore:
     def _folder(self, version: int) -> str:
         return f"{self.root}/versions/{version}"
 
+    def _card(self, version: int) -> dict:
+        return json.loads(self._storage.read_text(f"{self._folder(version)}/card.json"))
+
     def _claim_version(self) -> int:
         """The next number that neither an unfinished save nor another writer has taken."""
         first = max(self._numbers_in(f"{self.root}/versions"), default=0) + 1

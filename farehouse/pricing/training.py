@@ -37,6 +37,13 @@ class TrainingRun:
     model: PricingModel
     trips: DataFrame
 
+    def saved_in(self, store: ModelStore, alias: str | None = None) -> "TrainingRun":
+        """Save the model as a new version, and give it ``alias`` if one is named."""
+        version = store.save(self.model)
+        if alias:
+            store.set_alias(version, alias)
+        return replace(self, model=replace(self.model, version=version, alias=alias))
+
     def predictions(self, *metrics: str) -> DataFrame:
         """Every trip with its features, side and predicted class, beside the named test metrics."""
         scored = self.model.classifier.transform(self.model.codes.encode(self.trips))
@@ -117,12 +124,5 @@ def train(
 def train_and_save(
     store: ModelStore, silver_table: str, learner: Learner, alias: str | None = None, **options
 ) -> TrainingRun:
-    """Train on the named silver table, save a new version, and give it ``alias`` if one is named.
-
-    ``options`` are those of ``train``.
-    """
-    run = train(store.spark.table(silver_table), learner, **options)
-    version = store.save(run.model)
-    if alias:
-        store.set_alias(version, alias)
-    return replace(run, model=replace(run.model, version=version, alias=alias))
+    """Train on the named silver table and save the model. ``options`` are those of ``train``."""
+    return train(store.spark.table(silver_table), learner, **options).saved_in(store, alias)

@@ -26,6 +26,23 @@ TRIP_SCHEMA = T.StructType(
     ]
 )
 
+# The tables that can arrive as streams: the trip history, the feed of revisions, and requests.
+HISTORY_SCHEMA = T.StructType([*TRIP_SCHEMA, T.StructField("store_and_fwd_flag", T.StringType())])
+FEED_SCHEMA = T.StructType(
+    [
+        *TRIP_SCHEMA,
+        T.StructField("revision", T.IntegerType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+    ]
+)
+REQUEST_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("payload", T.StringType()),
+    ]
+)
+
 # The amounts that should add up to total_amount.
 CHARGE_COLUMNS = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount")
 

@@ -72,6 +72,10 @@ class UpdateLog:
             table = self._versions(before=batch).union(self._changes.read([batch]))
             self._snapshots.write(self._newest(table).withColumn("_batch", number), batch)
 
+    def append(self, rows: DataFrame) -> None:
+        """Store changed rows as the batch after the last complete one."""
+        self.write(rows, max(self._changes.batches(), default=-1) + 1)
+
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch changed."""
         return self._changes.read([batch]).drop("_batch")

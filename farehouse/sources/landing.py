@@ -14,7 +14,7 @@ from farehouse.sources.storage import Storage
 
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 # A stream ignores files that are much older than the newest it has seen, unless told otherwise.
-_ANY_AGE = "36500d"
+ANY_AGE = "36500d"
 # File systems that Hadoop and Arrow know under different schemes.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Folders down to this depth are shared out among tasks when the landing folder is listed.
@@ -44,7 +44,7 @@ class LandingFolder:
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of ``scan`` as a stream in which every path appears once."""
-        reader = self.spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=_ANY_AGE)
+        reader = self.spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._lines(reader.format("text").load(self.root))

@@ -73,6 +73,10 @@ class Warehouse:
     def has(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name_of(table)) or self._register(table)
 
+    def was_replaced(self, table: str) -> bool:
+        """Whether the table was last written whole, rather than by a stream or not at all."""
+        return self.storage.exists(f"{self.path_of(table)}/_SUCCESS")
+
     def read(self, table: str) -> DataFrame:
         """The table as it is stored now, read by its catalog name."""
         name = self.name_of(table)

@@ -11,9 +11,11 @@ from farehouse.streaming.job import StreamJob, appending, without_repeats
 ANSWERS_TABLE = "fare_answers"
 
 
-def answers_job(warehouse: Warehouse, requests: DataFrame, model: PricingModel) -> StreamJob:
+def answers_job(
+    warehouse: Warehouse, requests: DataFrame, model: PricingModel, remember: str | None = None
+) -> StreamJob:
     """Append one answer per ``request_id``, with the version of the model that gave it."""
-    once = without_repeats(classify_requests(requests, model), ["request_id"])
+    once = without_repeats(classify_requests(requests, model), ["request_id"], remember)
     version = F.lit(model.version).cast("long").alias("model_version")
     answers = worded_answers(once, model).select(
         "request_id", "received_at", version, "status", "predictions"

@@ -44,14 +44,18 @@ def vendor_totals_job(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
 
 
 def zone_demand_job(
-    warehouse: Warehouse, feed: DataFrame, length: str = "60 minutes", every: str = "15 minutes"
+    warehouse: Warehouse,
+    feed: DataFrame,
+    length: str = "60 minutes",
+    every: str = "15 minutes",
+    remember: str | None = None,
 ) -> StreamJob:
     """Pickups and revenue per cell in sliding windows, from each trip's first valid report."""
     first_reports = feed.where((F.col("revision") == 0) & passes_rules()).select(
         "trip_id", *zone_columns(), "pickup_datetime", "total_amount"
     )
     windows = (
-        without_repeats(first_reports, ["trip_id"])
+        without_repeats(first_reports, ["trip_id"], remember)
         .groupBy(*PICKUP_ZONE, F.window("pickup_datetime", length, every))
         .agg(*measures("pickups", "revenue"))
         .selectExpr(
@@ -65,7 +69,9 @@ def zone_demand_job(
     return updating(warehouse, ZONE_DEMAND_TABLE, windows, [*PICKUP_ZONE, "window_start"])
 
 
-def feed_health_job(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
+def feed_health_job(
+    warehouse: Warehouse, feed: DataFrame, remember: str | None = None
+) -> StreamJob:
     """Per hour of arrival and vendor: rows, distinct reports, corrections, rejects and delay."""
     keys = ["received_hour", "vendor_id"]
     received = F.col("received_at")
@@ -79,7 +85,7 @@ def feed_health_job(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
         F.when((F.col("revision") == 0) & passes_rules(), delay).alias("delay"),
     )
     # Every row enters once with its keys alone, and every distinct report once more in full.
-    reports = without_repeats(rows, ["trip_id", "revision"])
+    reports = without_repeats(rows, ["trip_id", "revision"], remember)
     figures = (
         reports.unionByName(rows.select(*keys), allowMissingColumns=True)
         .groupBy(*keys)

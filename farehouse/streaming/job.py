@@ -11,8 +11,8 @@ from farehouse.session import overridden_settings
 from farehouse.sources.batch_log import UpdateLog
 from farehouse.sources.warehouse import Warehouse
 
-# No row may be dropped for coming late, so state is never evicted. RocksDB keeps it off the heap
-# and uploads only what each batch changed.
+# No row may be dropped for coming late, so state grows large. RocksDB keeps it off the heap and
+# uploads only what each batch changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,6 +37,9 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume with a Spark trigger, such as ``processingTime="1 minute"``."""
+        if self.warehouse.was_replaced(self.table):
+            name = self.warehouse.name_of(self.table)
+            raise ValueError(f"{name} belongs to a batch job; stream into another warehouse")
         progress = self.warehouse.path_of(f"_checkpoints/{self.table}")
         writer = self.writer.trigger(**trigger) if trigger else self.writer
         with overridden_settings(self.warehouse.spark, _STATE_SETTINGS):
@@ -64,15 +67,19 @@ def updating(warehouse: Warehouse, table: str, totals: DataFrame, keys: Sequence
     return StreamJob(warehouse, table, writer, stored.read)
 
 
-def without_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_repeats(rows: DataFrame, keys: Sequence[str], remember: str | None = None) -> DataFrame:
     """The first row with each key, however many batches later a copy arrives.
 
+    With ``remember``, such as "30 days", a key is forgotten that long after it was first processed.
+    That bounds the state. A copy that comes later still counts again, but no row is ever lost.
+
     A streaming ``dropDuplicates`` sends all copies of a key to one task. Thinning them first per
     input partition keeps a storm of retries of one report from stalling that task.
     """
-    return (
-        rows.withColumn("_partition", F.spark_partition_id())
-        .dropDuplicates([*keys, "_partition"])
-        .drop("_partition")
-        .dropDuplicates(list(keys))
-    )
+    marked = rows.withColumn("_partition", F.spark_partition_id())
+    if remember:
+        marked = marked.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", remember)
+    for same in ([*keys, "_partition"], list(keys)):
+        drop_copies = marked.dropDuplicatesWithinWatermark if remember else marked.dropDuplicates
+        marked = drop_copies(same)
+    return marked.select(*rows.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from farehouse.sources.inputs import scan_path
+from farehouse.sources.landing import ANY_AGE
 from farehouse.sources.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
@@ -16,7 +17,7 @@ def watch_parquet(
     spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the files in a folder, and of those added later, as a stream."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -1,9 +1,11 @@
 """Comparing results whose row order is open and whose sums differ in the last digits."""
 
 import math
+from decimal import ROUND_HALF_UP, Context, Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 
@@ -11,6 +13,16 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in frame.toArrow().to_pylist()]
 
 
+def in_pandas(frame: DataFrame) -> pd.DataFrame:
+    return frame.toArrow().to_pandas()
+
+
+def rounded(value: float, places: int = 2) -> float:
+    """The value as it is printed, rounded with halves going away from zero."""
+    step = Decimal(1).scaleb(-places)
+    return float(Decimal(repr(float(value))).quantize(step, ROUND_HALF_UP, Context(400))) + 0.0
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for every table of the data folder."""
     connection = duckdb.connect()

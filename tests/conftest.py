@@ -1,3 +1,5 @@
+"""One Spark session for all tests, and the data folders that they share."""
+
 import os
 from pathlib import Path
 
@@ -11,7 +13,10 @@ from tests import samples
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, to show that wall-clock times do not depend on it.
         "spark.sql.session.timeZone": "America/New_York",

@@ -1,4 +1,4 @@
-"""Small inputs for the tests. All trips, files and payloads here are made up, the broken ones too."""
+"""Small inputs. All trips, files and payloads are made up for the tests, the broken ones too."""
 
 import json
 import random
@@ -11,15 +11,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from farehouse.schemas import FEATURES, TRIP_SCHEMA
+from farehouse.schemas import FEATURES, FEED_SCHEMA, HISTORY_SCHEMA, REQUEST_SCHEMA, TRIP_SCHEMA
 
-_TRIP = list(to_arrow_schema(TRIP_SCHEMA))
 _TIME = pa.timestamp("us")
 SCHEMAS = {
-    "trips": pa.schema([*_TRIP, ("store_and_fwd_flag", pa.string())]),
-    "trip_feed": pa.schema([*_TRIP, ("revision", pa.int32()), ("received_at", _TIME)]),
+    "trips": to_arrow_schema(HISTORY_SCHEMA),
+    "trip_feed": to_arrow_schema(FEED_SCHEMA),
     "trip_files": pa.schema({"file_path": "string", "delivered_at": _TIME, "file_text": "string"}),
-    "fare_requests": pa.schema({"request_id": "int64", "received_at": _TIME, "payload": "string"}),
+    "fare_requests": to_arrow_schema(REQUEST_SCHEMA),
 }
 
 SUNDAY_MORNING = datetime(2024, 1, 7, 8)
@@ -78,6 +77,17 @@ def payload(*records) -> str:
     return json.dumps({"dataframe_records": records})
 
 
+def request(request_id: int, body: str | None) -> dict:
+    """A row of the request log."""
+    return {"request_id": request_id, "received_at": SUNDAY_MORNING, "payload": body}
+
+
+def write_table(path: Path, rows: list[dict], table: str = "trips") -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, SCHEMAS.get(table)), path)
+    return str(path)
+
+
 def ordinary_trips(count: int, seed: int = 1, days: int = 540) -> list[dict]:
     """Valid trips whose fares follow a meter, from July 2023 on."""
     rng = random.Random(seed)
@@ -255,10 +265,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         {"file_path": path, "delivered_at": SUNDAY_MORNING - timedelta(age), "file_text": text}
         for age, (path, text) in enumerate(awkward_files().items())
     ]
-    requests = [
-        {"request_id": number, "received_at": SUNDAY_MORNING, "payload": body}
-        for number, body in enumerate(awkward_payloads())
-    ]
+    requests = [request(number, body) for number, body in enumerate(awkward_payloads())]
     return {
         "trips": awkward_trips(),
         "trip_feed": awkward_feed(),
@@ -313,5 +320,5 @@ def write_data_folder(folder: Path, **tables: list[dict]) -> str:
     """Write all six input tables; those of trips, files and requests are empty unless given."""
     fixed = {"pricing_models": saved_models(), "request_codes": documented_codes()}
     for name, rows in (dict.fromkeys(SCHEMAS, []) | fixed | tables).items():
-        pq.write_table(pa.Table.from_pylist(rows, SCHEMAS.get(name)), folder / f"{name}.parquet")
+        write_table(folder / f"{name}.parquet", rows, name)
     return str(folder)

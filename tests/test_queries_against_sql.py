@@ -1,6 +1,9 @@
 """Every query that has SQL returns what that SQL returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from farehouse.catalog import all_queries, all_sql
 from tests.compare import assert_matches_sql
@@ -9,20 +12,32 @@ QUERIES = all_queries()
 SQL = all_sql()
 
 
-def test_all_sql_belongs_to_a_query():
-    assert set(SQL) <= set(QUERIES)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, started side by side because each is too small to fill the cores."""
 
+    @inheritable_thread_target(spark)
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_realistic_data(spark, city_data, name):
-    assert_matches_sql(QUERIES[name](spark, city_data), SQL[name], city_data)
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, data): pool.submit(compare, name, request.getfixturevalue(data))
+        for name, data in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_awkward_data(spark, awkward_data, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_data), SQL[name], awkward_data)
+def test_all_sql_belongs_to_a_query():
+    assert set(SQL) <= set(QUERIES)
 
 
+@pytest.mark.parametrize("data", ["city_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", SQL)
-def test_on_empty_tables(spark, empty_data, name):
-    assert_matches_sql(QUERIES[name](spark, empty_data), SQL[name], empty_data)
+def test_query_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
