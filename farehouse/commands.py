@@ -1,4 +1,4 @@
-"""The commands of the command line. Each runs one job and returns a DataFrame that reports on it."""
+"""What the command line does. Each command runs one job and returns a DataFrame that reports it."""
 
 from argparse import Namespace
 
@@ -41,7 +41,7 @@ def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def ingest_files(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace bronze from a folder of delivered CSV files."""
-    warehouse, files = _warehouse(spark, options), LandingFolder(spark, options.input).read()
+    warehouse, files = _warehouse(spark, options), LandingFolder(spark, options.input)
     bronze.ingest_files(warehouse, files, row_limit=options.row_limit, max_files=options.max_files)
     return warehouse.summary([bronze.BRONZE, bronze.DELIVERED_FILES, bronze.MALFORMED_LINES])
 

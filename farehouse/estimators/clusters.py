@@ -58,7 +58,8 @@ def _city_pickups(silver: DataFrame) -> DataFrame:
     """``lat`` and ``lng`` of the pickups near the median point, which leaves out faulty fixes."""
     points = silver.selectExpr("pickup_latitude AS lat", "pickup_longitude AS lng")
     values = points.select(as_rows({"axis": axis, "value": points[axis]} for axis in range(2)))
-    for row in exact_quantiles(values, "value", {"median": 0.5}, ["axis"]).collect():
+    medians = exact_quantiles(values, "value", {"median": 0.5}, ["axis"], block_width=_SQUARE / 10)
+    for row in medians.collect():
         points = points.where(F.abs(points[row.axis] - row.median) <= CITY_REACH)
     return points
 

@@ -8,7 +8,6 @@ from farehouse.functions.numeric import rounded_steps
 EARTH_RADIUS_MILES = 3958.8
 ZONE_PLACES = 2
 PICKUP_ZONE = ("pickup_zone_lat", "pickup_zone_lng")
-DROPOFF_ZONE = ("dropoff_zone_lat", "dropoff_zone_lng")
 
 
 def zone_columns(end: str = "pickup", places: int = ZONE_PLACES) -> list[Column]:

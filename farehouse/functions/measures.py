@@ -1,4 +1,4 @@
-"""The published measures over silver rows, defined once so that a name means the same everywhere."""
+"""The published measures over silver rows, defined once so that a name has one meaning."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -1,30 +1,32 @@
 """Connected components by repeated contraction."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.frames import as_rows
 from farehouse.sources.scratch import materialize
 
+_ENDS = ("node", "neighbour")
+
 
 def merge_connected(nodes: DataFrame, edges: DataFrame, merges: Sequence[Column]) -> DataFrame:
     """One row per connected set of nodes, with their other columns combined by ``merges``.
 
-    ``nodes`` has a unique ``node`` column; ``edges`` has ``node`` and ``neighbour``, in either
-    direction. Each aggregate in ``merges`` must be named after the column it reads and must accept
-    its own results again, as sums and extremes do.
+    ``nodes`` has a unique whole number ``node``; ``edges`` has ``node`` and ``neighbour``, in
+    either direction. Each aggregate in ``merges`` must be named after the column it reads and must
+    accept its own results again, as sums and extremes do.
 
-    In every pass a node takes the name with the smallest hash among itself and its neighbours, and
-    nodes with the same name merge (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). The number of passes grows with the logarithm of the largest component, also
-    for a long chain, and a large component shrinks instead of becoming a hot join key.
+    In every pass a node takes the name with the smallest hash among the nodes that it can reach
+    within one Arrow batch of edges, and nodes with the same name merge. That reach includes its
+    neighbours, so the passes grow at worst with the logarithm of the largest component (Bögeholz,
+    Brand and Todor, "In-database connected component analysis", 2020). Where neighbours have close
+    numbers, two or three do. A large component shrinks instead of becoming a hot join key.
     """
-    ends = F.col("node"), F.col("neighbour")
-    both_ways = as_rows({"node": a, "neighbour": b} for a, b in (ends, reversed(ends)))
-    edges = materialize(edges.select(both_ways))
+    edges = materialize(edges.select(*_ENDS).orderBy("node"))
     for attempt in count():
         if edges.isEmpty():
             break
@@ -39,12 +41,26 @@ def merge_connected(nodes: DataFrame, edges: DataFrame, merges: Sequence[Column]
 
 
 def _new_names(edges: DataFrame, attempt: int) -> DataFrame:
-    choices = edges.select("node", F.explode(F.array("node", "neighbour")).alias("name"))
-    lowest = F.min_by("name", F.xxhash64(F.lit(attempt), "name"))
-    return choices.groupBy("node").agg(lowest.alias("name"))
+    # Nested, so that it is sent to the workers by value and they need not import this package.
+    def lowest_within_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends, end_hashes = np.array(batch.columns).reshape(2, -1)
+            hashes, first, numbered = np.unique(end_hashes, return_index=True, return_inverse=True)
+            pairs, root = numbered.reshape(2, -1), np.arange(len(hashes))
+            while (root[pairs[0]] != root[pairs[1]]).any():
+                np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            found = ends[first]
+            yield pa.record_batch({"node": found, "name": found[root], "hash": hashes[root]})
+
+    # On a single 64-bit number this hash is one to one, so no two nodes share a value.
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(attempt), end) for end in _ENDS})
+    choices = hashed.mapInArrow(lowest_within_reach, "node long, name long, hash long")
+    return choices.groupBy("node").agg(F.min_by("name", "hash").alias("name"))
 
 
 def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
-    for end in ("node", "neighbour"):
+    for end in _ENDS:
         edges = edges.join(names.toDF(end, "name"), end).drop(end).withColumnRenamed("name", end)
     return edges.where("node != neighbour").distinct()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.sources.scratch import materialize
@@ -44,10 +44,11 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return join_matching_nulls(rows, broadcast_if_small(materialize(table)), keys, how)
 
 
-def with_group_total(rows: DataFrame, amount: str, by: Sequence[str], name: str) -> DataFrame:
-    """Add each group's sum of ``amount`` to its rows.
+def with_group_totals(rows: DataFrame, by: Sequence[str], **amounts: Column | str) -> DataFrame:
+    """Add each group's sum of every amount to its rows, under the amount's keyword.
 
     Unlike a window this never brings a whole group to one task. ``rows`` is used twice, so pass a
     stored table or the direct result of an aggregation, whose shuffle Spark reuses.
     """
-    return join_matching_nulls(rows, rows.groupBy(*by).agg(F.sum(amount).alias(name)), by)
+    totals = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    return join_matching_nulls(rows, rows.groupBy(*by).agg(*totals), by)

@@ -18,13 +18,20 @@ _BLOCKS_PER_LOG_UNIT = 32
 
 
 def value_ranks(
-    rows: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None
+    rows: DataFrame,
+    column: str,
+    by: Sequence[str] = (),
+    weight: str | None = None,
+    block_width: float | None = None,
 ) -> DataFrame:
     """One row per group and distinct value of ``column``.
 
     ``copies`` counts the value's rows, ``running_total`` the rows at or below it and
     ``group_total`` all ranked rows of the group. Null and NaN share a row with a null value, which
     has copies but takes no rank. A row stands for ``weight`` rows if that is given.
+
+    Blocks widen with the size of the values, which suits amounts. For values that crowd into a
+    narrow range, such as the coordinates of one city, give a fixed ``block_width``.
     """
     value = F.col(column)
     copies = F.sum(weight) if weight else F.count("*")
@@ -32,7 +39,8 @@ def value_ranks(
         copies.alias("copies")
     )
     ranked = F.when(value.isNotNull(), F.col("copies")).otherwise(0)
-    block = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BLOCKS_PER_LOG_UNIT)
+    magnitude = F.signum(value) * F.log1p(F.abs(value)) * _BLOCKS_PER_LOG_UNIT
+    block = F.floor(value / block_width if block_width else magnitude)
     return with_running_total(counts, ranked, column, block, by)
 
 
@@ -53,6 +61,7 @@ def exact_quantiles(
     probabilities: Mapping[str, float],
     by: Sequence[str] = (),
     weight: str | None = None,
+    block_width: float | None = None,
 ) -> DataFrame:
     """One row per group: its ``row_count`` and a column for each named probability.
 
@@ -60,7 +69,7 @@ def exact_quantiles(
     """
     quantiles = {name: quantile(column, p) for name, p in probabilities.items()}
     return (
-        value_ranks(rows, column, by, weight)
+        value_ranks(rows, column, by, weight, block_width)
         .groupBy(*by)
         .agg(F.zeroifnull(F.sum("copies")).alias("row_count"), *named(quantiles))
     )

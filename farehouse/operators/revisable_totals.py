@@ -16,9 +16,9 @@ class RevisableTotals:
     """Trips counted and ``amounts`` summed per ``keys``, moved forward one numbered step at a time.
 
     A report has ``trip_id``, ``revision``, ``counts`` (false voids the trip), the keys and the
-    amounts. Two logs are kept under ``folder``: the accepted reports, each with the one it replaced,
-    and the totals after every step. A step reads only what earlier steps wrote, so one that was cut
-    short can be run again.
+    amounts. Two logs are kept under ``folder``: the accepted reports, each with the one that it
+    replaced, and the totals after every step. A step reads only what earlier steps wrote, so one
+    that was cut short can be run again.
     """
 
     def __init__(self, folder: str, layout: DataFrame, keys: Sequence[str], amounts: Sequence[str]):

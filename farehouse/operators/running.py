@@ -6,7 +6,7 @@ one place, and every block then continues from the sum of the blocks before it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from farehouse.sources.scratch import materialize
@@ -44,4 +44,15 @@ def with_sorted_blocks(rows: DataFrame, order_by: str) -> DataFrame:
 
     Spark picks the block boundaries from a sample, so the result is stored to keep them fixed.
     """
-    return materialize(rows.repartitionByRange(order_by).withColumn("block", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(order_by)
+    return materialize(ranges.withColumn("block", F.spark_partition_id()))
+
+
+def first_reaching(rows: DataFrame, amount: str, order_by: str, target: int) -> Row | None:
+    """The row, with its ``running_total``, at which the amounts add up to ``target``, if any does.
+
+    The amounts must not be negative.
+    """
+    blocks = with_sorted_blocks(rows, order_by)
+    totals = with_running_total(blocks, F.col(amount), order_by, F.col("block"))
+    return totals.where(F.col("running_total") >= target).orderBy(order_by).first()

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.operators.running import with_running_total, with_sorted_blocks
+from farehouse.operators.running import first_reaching
 
 DEFAULT_SEED = 42
 SAMPLE_FRACTION = 0.82
@@ -60,16 +60,12 @@ def limit_scan(scan: DataFrame, limit: int) -> DataFrame:
     if limit < 0:
         raise ValueError(f"a row limit cannot be negative: {limit}")
     file, index = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    files = with_sorted_blocks(scan.groupBy(file.alias("file")).count(), "file")
-    crossing = (
-        with_running_total(files, F.col("count"), "file", F.col("block"))
-        .withColumn("room", limit - F.col("running_total") + F.col("count"))
-        .where("room >= 0 AND room < count")
-        .first()
-    )
-    if crossing is None:
+    files = scan.groupBy(file.alias("file")).agg(F.count("*").alias("rows"))
+    last = first_reaching(files, "rows", "file", limit)
+    if last is None:
         return scan
-    return scan.where((file <= crossing.file) & ((file < crossing.file) | (index < crossing.room)))
+    room = limit - last.running_total + last.rows
+    return scan.where((file <= last.file) & ((file < last.file) | (index < room)))
 
 
 def top_rows(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.selection import limit_scan
-from farehouse.sources.deliveries import Delivery, NoReadableFile, manifest_of
+from farehouse.sources.deliveries import Delivery, FileSource, NoReadableFile, read_enough
 from farehouse.sources.inputs import scan_path
 from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Warehouse
@@ -59,7 +59,7 @@ def ingest_table(
 
 def ingest_files(
     warehouse: Warehouse,
-    delivery: Delivery,
+    source: FileSource,
     *,
     row_limit: int | None = None,
     max_files: int | None = None,
@@ -68,9 +68,10 @@ def ingest_files(
 
     Unreadable files are reported and skipped, and malformed lines go to a table of their own.
     """
+    delivery = source.read() if row_limit is None else read_enough(source, row_limit)
     files = report_files(warehouse, delivery)
     if row_limit is not None:
-        delivery = delivery.up_to_limit(manifest_of(files), row_limit)
+        delivery = delivery.up_to_limit(files, row_limit)
     warehouse.replace(MALFORMED_LINES, delivery.malformed_lines())
     return write_bronze(warehouse, delivery.trips(), max_files)
 

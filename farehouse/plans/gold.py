@@ -72,22 +72,24 @@ class GoldTable:
 
     build: Callable[[DataFrame], DataFrame]
     trips: str
-    revenue: str
+    revenue: str = "sum(total_revenue)"
     partition_by: Sequence[str] = ()
 
 
 GOLD_TABLES = {
-    "gold_by_hour": GoldTable(by_hour, "sum(total_trips)", "sum(total_revenue)"),
-    ZONE_TABLE: GoldTable(by_zone, "sum(pickup_count)", "sum(total_revenue)"),
-    "gold_by_vendor": GoldTable(by_vendor, "sum(total_trips)", "sum(total_revenue)"),
+    "gold_by_hour": GoldTable(by_hour, "sum(total_trips)"),
+    ZONE_TABLE: GoldTable(by_zone, "sum(pickup_count)"),
+    "gold_by_vendor": GoldTable(by_vendor, "sum(total_trips)"),
     "gold_temporal_patterns": GoldTable(temporal_patterns, "sum(trip_count)", "sum(revenue)"),
-    "gold_payment_analysis": GoldTable(payment_analysis, "sum(payment_count)", "sum(total_revenue)"),
+    "gold_payment_analysis": GoldTable(payment_analysis, "sum(payment_count)"),
     FACT_TABLE: GoldTable(fact_rows, "count(*)", "sum(total_amount)", FACT_PARTITIONS),
 }
 
 
 def publish(
-    warehouse: Warehouse, tables: Sequence[str] = tuple(GOLD_TABLES), silver_table: str | None = None
+    warehouse: Warehouse,
+    tables: Sequence[str] = tuple(GOLD_TABLES),
+    silver_table: str | None = None,
 ) -> None:
     """Replace the rows of the given gold tables, all from the same state of silver.
 

@@ -16,7 +16,8 @@ from farehouse.plans import bronze, corrections, gold, silver
 from farehouse.plans.refresh import refresh
 from farehouse.plans.silver import read_clean_trips
 from farehouse.schemas import FACT_COLUMNS, FACT_PARTITIONS, LINEAGE_COLUMNS
-from farehouse.sources.deliveries import Delivery, manifest_of
+from farehouse.sources.archive import FileArchive
+from farehouse.sources.deliveries import manifest_of, read_enough
 from farehouse.sources.inputs import input_path, read_input
 from farehouse.sources.landing import LandingFolder
 from farehouse.sources.scratch import materialize, scratch_folder
@@ -39,18 +40,18 @@ def bronze_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = LandingFolder(spark, scratch_folder(spark, "landing"), escaped_names=True)
     landing.unpack(read_input(spark, data_dir, "trip_files"))
     warehouse = Warehouse.scratch(spark)
-    bronze.ingest_files(warehouse, landing.read())
+    bronze.ingest_files(warehouse, landing)
     return warehouse.read(bronze.BRONZE)
 
 
 def scan_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file with its rows and the running total, or why it cannot be read."""
-    return manifest_of(_archived_delivery(spark, data_dir).files())
+    return manifest_of(_archive(spark, data_dir).read().files())
 
 
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that a load sets aside, with their files, to be sent back for mending."""
-    return _archived_delivery(spark, data_dir).malformed_lines()
+    return _archive(spark, data_dir).read().malformed_lines()
 
 
 def read_to_limit(
@@ -59,9 +60,9 @@ def read_to_limit(
     row_limits: tuple[int, ...] = (bronze.FILE_ROW_LIMIT, TRIAL_ROW_LIMIT),
 ) -> DataFrame:
     """For each row limit, the trips of whole files taken in path order until it is reached."""
-    delivery = _archived_delivery(spark, data_dir)
-    manifest = manifest_of(bronze.report_files(Warehouse.scratch(spark), delivery))
-    loads = {limit: delivery.up_to_limit(manifest, limit).trips() for limit in row_limits}
+    delivery = read_enough(_archive(spark, data_dir), max(row_limits))
+    files = bronze.report_files(Warehouse.scratch(spark), delivery)
+    loads = {limit: delivery.up_to_limit(files, limit).trips() for limit in row_limits}
     return union_all(
         trips.select(F.lit(limit).alias("row_limit"), "file_path", F.expr("* EXCEPT (file_path)"))
         for limit, trips in loads.items()
@@ -184,8 +185,8 @@ def update_gold_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.update_zone_table(Warehouse.scratch(spark), history, feed)
 
 
-def _archived_delivery(spark: SparkSession, data_dir: str) -> Delivery:
-    return Delivery.from_texts(read_input(spark, data_dir, "trip_files"))
+def _archive(spark: SparkSession, data_dir: str) -> FileArchive:
+    return FileArchive(read_input(spark, data_dir, "trip_files"))
 
 
 def _load_silver(warehouse: Warehouse, trips: DataFrame) -> None:

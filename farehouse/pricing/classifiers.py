@@ -74,8 +74,8 @@ class TreeClassifier:
             scores = [F.get(votes[0], label) for label in FARE_LABELS]
         else:
             scores = [vote[1] for vote in votes]
-        prediction = _best_class(scores).alias("prediction")
-        return look_up(rows, self.ensembles.transform(cases).select(*FEATURES, prediction), FEATURES)
+        voted = self.ensembles.transform(cases).withColumn("prediction", _best_class(scores))
+        return look_up(rows, voted.select(*FEATURES, "prediction"), FEATURES)
 
 
 Classifier = LinearClassifier | TreeClassifier

@@ -46,12 +46,15 @@ class Bands:
 
     @property
     def thresholds(self) -> Sequence[float | None]:
+        """The two edges that divide the classes."""
         return self.edges[1:3]
 
     def label(self, fare: Column) -> Column:
+        """The class of a fare."""
         return fare_label(fare, *self.thresholds)
 
     def text(self, label: Column) -> Column:
+        """The band text of a class."""
         return text_of_class(self.texts, label)
 
 

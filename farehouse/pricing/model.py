@@ -15,6 +15,9 @@ from farehouse.schemas import CODED_FEATURES, FEATURES
 PRODUCTION = "Production"
 CHALLENGER = "Challenger"
 
+# Every loaded model becomes a part of the query that applies it.
+_MOST_MODELS = 1_000
+
 
 @dataclass(frozen=True)
 class PricingModel:
@@ -34,7 +37,10 @@ class PricingModel:
 def models_in_table(table: DataFrame) -> list[PricingModel]:
     """The linear models of a table such as ``pricing_models``, which has one short row for each."""
     edges = [F.col(name) for name in ("p_min", "p33", "p66", "p_max")]
-    rows = table.withColumns({"edges": F.array(*edges), "texts": band_texts(edges)}).collect()
+    worded = table.withColumns({"edges": F.array(*edges), "texts": band_texts(edges)})
+    rows = worded.take(_MOST_MODELS + 1)
+    if len(rows) > _MOST_MODELS:
+        raise ValueError(f"filter the table down to at most {_MOST_MODELS} models")
     return sorted(map(_from_row, rows), key=lambda model: model.version)
 
 

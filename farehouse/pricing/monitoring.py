@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.bands import FARE_LABELS
 from farehouse.functions.clock import month_start
-from farehouse.operators.frames import as_rows, local_frame, union_all
-from farehouse.operators.joins import broadcast_if_small
+from farehouse.operators.frames import as_rows, local_frame, summed, union_all
+from farehouse.operators.joins import broadcast_if_small, with_group_totals
 from farehouse.pricing.codes import with_codes
 from farehouse.pricing.fares import FARE
 from farehouse.pricing.metrics import classification_metrics
@@ -109,18 +109,20 @@ def feature_drift(rows: DataFrame, records: DataFrame, request_codes: DataFrame)
     requested = _with_categories(records.where(is_valid_record()), request_codes)
     trips = category_counts(rows, FEATURES).withColumnRenamed("trip_count", "trips")
     requests = category_counts(requested, FEATURES).withColumnRenamed("trip_count", "requests")
-    feature = Window.partitionBy("feature")
-
-    def share(side: str) -> Column:
-        return F.zeroifnull(F.try_divide(F.sum(side), F.sum(F.sum(side)).over(feature)))
-
-    gap = F.abs(F.col("trip_share") - F.col("request_share"))
-    return (
+    counts = materialize(
         trips.unionByName(requests, allowMissingColumns=True)
-        .groupBy("feature", F.col("category").alias("feature_value"))
-        .agg(share("trips").alias("trip_share"), share("requests").alias("request_share"))
-        .withColumn("feature_distance", F.sum(gap).over(feature) / 2)
+        .groupBy("feature", "category")
+        .agg(*summed(["trips", "requests"]))
+    )
+    totalled = with_group_totals(counts, ["feature"], all_trips="trips", all_requests="requests")
+    shares = totalled.selectExpr(
+        "feature",
+        "category AS feature_value",
+        "zeroifnull(trips / all_trips) AS trip_share",
+        "zeroifnull(requests / all_requests) AS request_share",
     )
+    half_gap = F.abs(F.col("trip_share") - F.col("request_share")) / 2
+    return with_group_totals(shares, ["feature"], feature_distance=half_gap)
 
 
 def code_book(rows: DataFrame, request_codes: DataFrame) -> DataFrame:

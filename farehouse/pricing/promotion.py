@@ -29,6 +29,7 @@ def promote_if_better(store: ModelStore, run: TrainingRun) -> DataFrame:
 
     rows = report.collect()
     winner = max(rows, key=lambda row: (row.hit_rate, row.model_alias == PRODUCTION))
-    store.set_alias(run.model.version, PRODUCTION if winner.model_alias == CHALLENGER else CHALLENGER)
+    promoted = winner.model_alias == CHALLENGER
+    store.set_alias(run.model.version, PRODUCTION if promoted else CHALLENGER)
     served = F.col("model_version") == winner.model_version
     return local_frame(store.spark, rows, report.schema).withColumn("is_served", served)

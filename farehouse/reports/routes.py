@@ -7,7 +7,7 @@ from farehouse.functions.clock import month_start
 from farehouse.functions.geo import PICKUP_ZONE, cell_number, zone_columns
 from farehouse.functions.measures import measures
 from farehouse.operators.frames import summed
-from farehouse.operators.joins import with_group_total
+from farehouse.operators.joins import with_group_totals
 from farehouse.sources.scratch import materialize
 
 COVERAGE_TABLE = "route_coverage_sketches"
@@ -16,6 +16,7 @@ COVERAGE_TABLE = "route_coverage_sketches"
 _DURATION_ACCURACY = 1_000
 # 2 ** 14 buckets: about 16 KB per sketch and a standard error below 1%.
 _SKETCH_BITS = 14
+_SKETCHED = ("pickup_cells", "routes")
 
 
 def flows(silver: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def flows(silver: DataFrame) -> DataFrame:
     routes = silver.groupBy(*zone_columns("pickup"), *zone_columns("dropoff")).agg(
         *measures("trip_count", "avg_distance", "avg_duration", "total_revenue")
     )
-    return with_group_total(materialize(routes), "trip_count", PICKUP_ZONE, "origin_trips").select(
+    return with_group_totals(materialize(routes), PICKUP_ZONE, origin_trips="trip_count").select(
         *routes.columns, F.expr("trip_count / origin_trips AS origin_share")
     )
 
@@ -40,12 +41,14 @@ def duration_quantiles(silver: DataFrame) -> DataFrame:
 
 def monthly_sketches(silver: DataFrame) -> DataFrame:
     """One row of bounded size per month: its trips and HyperLogLog sketches of cells and routes."""
-    route = F.shiftleft(cell_number("pickup"), 32) + cell_number("dropoff")
-    return silver.groupBy(month_start(F.col("pickup_datetime")).alias("month_start")).agg(
-        *measures("trip_count"),
-        F.hll_sketch_agg(cell_number("pickup"), _SKETCH_BITS).alias("pickup_cells"),
-        F.hll_sketch_agg(route, _SKETCH_BITS).alias("routes"),
+    # Spark interprets the argument of a sketch row by row, so the numbers are worked out before.
+    numbered = silver.select(
+        month_start(F.col("pickup_datetime")).alias("month_start"),
+        cell_number("pickup").alias("pickup_cells"),
+        (F.shiftleft(cell_number("pickup"), 32) + cell_number("dropoff")).alias("routes"),
     )
+    sketches = [F.hll_sketch_agg(name, _SKETCH_BITS).alias(name) for name in _SKETCHED]
+    return numbered.groupBy("month_start").agg(*measures("trip_count"), *sketches)
 
 
 def coverage(sketches: DataFrame) -> DataFrame:
@@ -54,10 +57,7 @@ def coverage(sketches: DataFrame) -> DataFrame:
     periods = F.array(
         F.substring_index(month, "-", 2), F.substring_index(month, "-", 1), F.lit("All")
     )
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
-        for name in ("pickup_cells", "routes")
-    ]
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHED]
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("period")

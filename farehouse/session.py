@@ -11,15 +11,21 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every column expression triples the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """The session used by the command line. Library functions accept any session."""
-    builder = SparkSession.builder.appName("farehouse").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("farehouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map=_DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()
 
 
 @contextmanager

@@ -97,5 +97,5 @@ class UpdateLog:
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         columns = versions.drop("_batch").columns
-        values = [F.max_by(name, "_batch").alias(name) for name in columns if name not in self._keys]
-        return versions.groupBy(*self._keys).agg(*values).select(*columns)
+        last = [F.max_by(name, "_batch").alias(name) for name in columns if name not in self._keys]
+        return versions.groupBy(*self._keys).agg(*last).select(*columns)

@@ -1,10 +1,11 @@
 """Trips delivered as CSV files: unquoted, one header line, columns matched by position.
 
 A file is readable if its first line has as many fields as a trip has columns; the wording of that
-line does not matter. Files may come from a folder (see ``landing``) or from a table of texts.
+line does not matter. Files may come from a folder (see ``landing``) or a table (``archive``).
 """
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,16 @@ from pyspark.sql import types as T
 from farehouse.functions.rules import all_of
 from farehouse.operators.frames import spread_over_cores
 from farehouse.operators.joins import look_up
-from farehouse.operators.running import with_running_total, with_sorted_blocks
+from farehouse.operators.running import first_reaching, with_running_total, with_sorted_blocks
 from farehouse.schemas import TRIP_SCHEMA
 from farehouse.sources.scratch import materialize
 
 EMPTY_FILE = "the file is empty"
 # The lines of a text above this size are spread over all tasks before they are parsed.
 LARGE_TEXT_BYTES = 8 * 2**20
+# A generous guess at the length of a line, and how much further to look whenever it was too low.
+_LINE_BYTES = 256
+_WIDENING = 8
 
 # How a value of each type is written. Spark's casts alone would also let "1d" or " 7" through.
 _SPELLINGS = {
@@ -29,7 +33,8 @@ _SPELLINGS = {
     T.DoubleType(): r"[-+]?(?:(?:\d++\.?\d*|\.\d+)(?:[eE][-+]?\d+)?|(?i:nan|inf(?:inity)?))",
     T.TimestampNTZType(): r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d+)?",
 }
-_TRIP_LINE = r"\A" + ",".join(f"(?:{_SPELLINGS[field.dataType]})?+" for field in TRIP_SCHEMA) + r"\z"
+_TRIP_FIELDS = ",".join(f"(?:{_SPELLINGS[field.dataType]})?+" for field in TRIP_SCHEMA)
+_TRIP_LINE = rf"\A{_TRIP_FIELDS}\z"
 
 
 class NoReadableFile(ValueError):
@@ -92,7 +97,7 @@ class Delivery:
         return self.lines.select(F.inline(found), "file_path")
 
     def malformed_lines(self) -> DataFrame:
-        """The lines of readable files that are not trips, as delivered, with their ``file_path``."""
+        """The lines of readable files that are not trips, with their ``file_path``."""
         found = F.when(F.col("malformed_line").isNotNull(), F.array("malformed_line"))
         return self.lines.select("file_path", F.explode(found).alias("line"))
 
@@ -110,11 +115,44 @@ class Delivery:
             )
         )
 
-    def up_to_limit(self, manifest: DataFrame, row_limit: int) -> "Delivery":
-        """Whole files in path order until they hold ``row_limit`` rows; the last may overshoot."""
-        taken = manifest.where(F.col("running_rows") - F.col("row_count") < row_limit)
-        (last_path,) = taken.agg(F.max("file_path")).first()
-        return Delivery(self.lines.where(F.col("file_path") <= F.lit(last_path)))
+    def up_to_limit(self, files: DataFrame, row_limit: int) -> "Delivery":
+        """Whole files in path order until they hold ``row_limit`` rows; the last may overshoot.
+
+        ``files`` is a stored copy of ``files()``, so that no line is parsed to find the last one.
+        """
+        last = first_reaching(files, "row_count", "file_path", row_limit)
+        return self if last is None else Delivery(paths_through(self.lines, last.file_path))
+
+
+class FileSource(Protocol):
+    """A place where delivered files lie."""
+
+    def read(self, through: str | None = None) -> Delivery:
+        """All files, or those whose paths sort no later than ``through``."""
+
+    def sizes(self) -> DataFrame:
+        """The ``file_path`` and ``bytes`` of every file."""
+
+
+def paths_through(rows: DataFrame, last_path: str | None) -> DataFrame:
+    """The rows whose ``file_path`` sorts no later than ``last_path``; all if there is none."""
+    return rows if last_path is None else rows.where(F.col("file_path") <= last_path)
+
+
+def read_enough(source: FileSource, rows: int) -> Delivery:
+    """Enough of the first files, in path order, to hold so many rows; or all if they hold fewer.
+
+    The sizes of the files tell how far to read, so a small load does not open a large backlog.
+    """
+    if rows < 1:
+        raise ValueError(f"a load of whole files needs a row limit of at least 1, not {rows}")
+    sizes, reach = source.sizes(), rows * _LINE_BYTES
+    while last := first_reaching(sizes, "bytes", "file_path", reach):
+        delivery = source.read(through=last.file_path)
+        if delivery.trips().count() >= rows:
+            return delivery
+        reach = last.running_total * _WIDENING
+    return source.read()
 
 
 def manifest_of(files: DataFrame) -> DataFrame:
@@ -133,9 +171,9 @@ def manifest_of(files: DataFrame) -> DataFrame:
 def _split_texts(files: DataFrame) -> DataFrame:
     text = F.col("file_text")
     header_fields = F.when(text != "", F.size(F.split(F.substring_index(text, "\n", 1), ",")))
-    return files.withColumn("header_fields", header_fields).select(
-        "file_path", "header_fields", F.posexplode_outer(F.split(text, "\n")).alias("line_no", "line")
-    )
+    lines = F.posexplode_outer(F.split(text, "\n")).alias("line_no", "line")
+    with_header = files.withColumn("header_fields", header_fields)
+    return with_header.select("file_path", "header_fields", lines)
 
 
 def _parsed(lines: DataFrame) -> DataFrame:

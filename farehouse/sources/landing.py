@@ -1,5 +1,6 @@
 """The folder in which trip files are delivered."""
 
+import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.operators.frames import local_frame
-from farehouse.sources.deliveries import Delivery
+from farehouse.sources.deliveries import Delivery, paths_through
 from farehouse.sources.storage import Storage
 
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
@@ -19,6 +20,8 @@ ANY_AGE = "36500d"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Folders down to this depth are shared out among tasks when the landing folder is listed.
 _LISTING_DEPTH = 2
+# The names that Spark passes over when it reads a folder.
+_HIDDEN_NAME = r"(^|/)[._]|\._COPYING_$"
 
 
 class LandingFolder:
@@ -34,9 +37,10 @@ class LandingFolder:
         self.root = Storage(spark).qualify(root)
         self.escaped_names = escaped_names
 
-    def read(self) -> Delivery:
-        """Everything that lies in the folder now."""
-        return Delivery.from_scan(self.scan()).with_empty_files(self.empty_files())
+    def read(self, through: str | None = None) -> Delivery:
+        """The files in the folder now. None whose path sorts after ``through`` is opened."""
+        delivery = Delivery.from_scan(paths_through(self.scan(), through))
+        return delivery.with_empty_files(paths_through(self.empty_files(), through))
 
     def scan(self) -> DataFrame:
         """One row per line: ``file_path``, ``line`` and whether its split ``starts_file``."""
@@ -49,37 +53,24 @@ class LandingFolder:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._lines(reader.format("text").load(self.root))
 
-    def empty_files(self) -> DataFrame:
-        """The ``file_path`` of every file of size zero. The folder is listed inside tasks."""
+    def sizes(self) -> DataFrame:
+        """The ``file_path`` and ``bytes`` of every file. The folder is listed inside tasks."""
         system, base = self._arrow_location()
-
-        def lister(recursive: bool):
-            def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    for entry in batch.to_pylist():
-                        found = [entry]
-                        if entry["is_folder"]:
-                            inside = arrow_fs.FileSelector(entry["path"], recursive=recursive)
-                            found = [
-                                {"path": info.path, "is_folder": not info.is_file}
-                                for info in system.get_file_info(inside)
-                                if not info.size
-                            ]
-                        yield pa.RecordBatch.from_pylist(found, batch.schema)
-
-            return list_folders
-
-        entries = local_frame(self.spark, [(base, True)], "path string, is_folder boolean")
+        entries = local_frame(self.spark, [(base, None)], "path string, bytes long")
         for _ in range(_LISTING_DEPTH):
-            entries = entries.mapInArrow(lister(recursive=False), entries.schema)
-        entries = entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
+            entries = _opened(entries, system, recursive=False)
+        shared_out = entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
         stored_path = F.substr("path", F.lit(len(base) + 2))
         return (
-            entries.mapInArrow(lister(recursive=True), entries.schema)
-            .where(~F.col("is_folder") & ~stored_path.rlike(r"(^|/)[._]|\._COPYING_$"))
-            .select(self._file_path(stored_path))
+            _opened(shared_out, system, recursive=True)
+            .where(F.isnotnull("bytes") & ~stored_path.rlike(_HIDDEN_NAME))
+            .select(self._file_path(stored_path), "bytes")
         )
 
+    def empty_files(self) -> DataFrame:
+        """The ``file_path`` of every file of size zero."""
+        return self.sizes().where("bytes = 0").select("file_path")
+
     def unpack(self, files: DataFrame) -> int:
         """Write each ``file_text`` of a table to its ``file_path``; returns the number of files.
 
@@ -91,8 +82,6 @@ class LandingFolder:
         system, base = self._arrow_location()
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            import uuid
-
             for batch in batches:
                 for path, content in zip(batch["path"], batch["content"]):
                     target = f"{base}/{path.as_py()}"
@@ -130,6 +119,22 @@ class LandingFolder:
         return arrow_fs.FileSystem.from_uri(uri)
 
 
+def _opened(entries: DataFrame, system: arrow_fs.FileSystem, recursive: bool) -> DataFrame:
+    """Replace each folder, which is an entry without ``bytes``, by the entries inside it."""
+
+    def inside(folder: str) -> list[dict]:
+        found = system.get_file_info(arrow_fs.FileSelector(folder, recursive=recursive))
+        return [{"path": info.path, "bytes": info.size if info.is_file else None} for info in found]
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.drop_null()
+            for folder in batch["path"].filter(batch["bytes"].is_null()).to_pylist():
+                yield pa.RecordBatch.from_pylist(inside(folder), batch.schema)
+
+    return entries.mapInArrow(list_folders, entries.schema)
+
+
 def _escaped(path: Column) -> Column:
     """Percent-encode a path, keeping single slashes between names as folder separators."""
     nested = F.regexp_replace(F.url_encode(path), "(?<!^)(?<!%2F)%2F(?!$)", "/")

@@ -22,6 +22,7 @@ class Storage:
         return system.makeQualified(target).toString()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         system, target = self._locate(path)
         return system.exists(target)
 
@@ -38,6 +39,7 @@ class Storage:
         return system.createNewFile(target)
 
     def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
         system, target = self._locate(path)
         stream = system.open(target)
         try:
@@ -69,7 +71,9 @@ class OwnFolder:
         self._system.mkdirs(self._target)
 
     def remove(self) -> None:
+        """Delete the folder with all that is in it."""
         self._system.delete(self._target, True)
 
     def remove_at_exit(self) -> None:
+        """Have the folder deleted when the application ends."""
         self._system.deleteOnExit(self._target)

@@ -65,12 +65,15 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, schema), private, source_name=schema)
 
     def name_of(self, table: str) -> str:
+        """The name of the table in the catalog."""
         return f"{self.schema}.{table}"
 
     def path_of(self, table: str) -> str:
+        """The folder in which the table is stored."""
         return f"{self.location}/{table}"
 
     def has(self, table: str) -> bool:
+        """Whether the table has been written completely."""
         return self.spark.catalog.tableExists(self.name_of(table)) or self._register(table)
 
     def was_replaced(self, table: str) -> bool:
@@ -92,7 +95,7 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace the table's rows and its columns. No earlier partition remains."""
         if partition_by:
-            # Unlike repartition, a rebalance splits a busy partition over as many tasks as it needs.
+            # Unlike repartition, a rebalance splits a busy partition over several tasks.
             rows = rows.hint("rebalance", *partition_by)
         rows.write.saveAsTable(
             self.name_of(table),

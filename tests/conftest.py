@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, to show that wall-clock times do not depend on it.
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = start_session("local[*]", settings)

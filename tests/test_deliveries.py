@@ -39,7 +39,7 @@ def test_skipped_files_and_malformed_lines_are_reported(spark, warehouse, tmp_pa
         "a/b/c/empty.csv": "",
         "day 1/.upload_in_progress": csv_text(9),
     }
-    assert bronze.ingest_files(warehouse, landing_with(spark, tmp_path, files).read()) == 2
+    assert bronze.ingest_files(warehouse, landing_with(spark, tmp_path, files)) == 2
     assert_same_rows(
         warehouse.read(bronze.DELIVERED_FILES),
         [
@@ -55,16 +55,26 @@ def test_skipped_files_and_malformed_lines_are_reported(spark, warehouse, tmp_pa
 
 def test_whole_files_are_taken_until_the_limit_is_reached(spark, warehouse, tmp_path):
     files = {f"{size}.csv": csv_text(*range(size)) for size in (3, 4, 5)} | {"3b.csv": "broken"}
-    delivery = landing_with(spark, tmp_path, files).read()
-    loaded = [bronze.ingest_files(warehouse, delivery, row_limit=limit) for limit in (3, 5, 100)]
+    landing = landing_with(spark, tmp_path, files)
+    loaded = [bronze.ingest_files(warehouse, landing, row_limit=limit) for limit in (3, 5, 100)]
     assert loaded == [3, 7, 12]
 
 
+def test_a_limited_load_looks_past_junk_but_leaves_the_backlog_unopened(spark, warehouse, tmp_path):
+    files = {
+        "1.csv": "<html>Export failed</html>" * 30,
+        "2.csv": csv_text(1, 2),
+        "3.csv": csv_text(*range(100)),
+        "4.csv.gz": "Opening this file fails, because it is not compressed.",
+    }
+    assert bronze.ingest_files(warehouse, landing_with(spark, tmp_path, files), row_limit=2) == 2
+
+
 def test_a_load_without_a_readable_file_fails_and_keeps_bronze(spark, warehouse, tmp_path):
     bronze.write_bronze(warehouse, spark.range(4))
     landing = landing_with(spark, tmp_path, {"a.csv": HEADER.replace(",", ";"), "b.csv": ""})
     with pytest.raises(NoReadableFile):
-        bronze.ingest_files(warehouse, landing.read())
+        bronze.ingest_files(warehouse, landing)
     assert warehouse.read(bronze.BRONZE).count() == 4
 
 

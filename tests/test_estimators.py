@@ -33,7 +33,7 @@ def silver(spark, data) -> pd.DataFrame:
 
 
 def test_quotes_for_later_trips_beat_a_flat_rate_per_mile(spark, data, silver):
-    priced = silver[np.isfinite(silver.trip_distance * silver.fare_amount) & (silver.fare_amount > 0)]
+    priced = silver.query("trip_distance < inf and 0 < fare_amount < inf")
     earlier = priced.pickup_datetime < CUT_OVER
     quotes = in_pandas(queries.fit_fare_estimator(spark, data))
     assert sorted(quotes.trip_id) == sorted(priced.trip_id[~earlier])
@@ -50,14 +50,15 @@ def test_the_forecast_covers_every_slot_and_is_no_worse_than_the_mean(spark, dat
         pickup_date=silver.pickup_datetime.dt.date,
     )
     last_year = trips[(trips.pickup_datetime - FORECAST_START).dt.days.between(-364, -1)]
+    dated = [*SLOT, "pickup_date"]
     forecast = (
         in_pandas(queries.forecast_zone_demand(spark, data))
         .join((last_year.groupby(SLOT).size() / 364).rename("plain"), on=SLOT)
-        .join(trips.groupby([*SLOT, "pickup_date"]).size().rename("seen"), on=[*SLOT, "pickup_date"])
+        .join(trips.groupby(dated).size().rename("seen"), on=dated)
         .fillna({"plain": 0, "seen": 0})
     )
     assert len(forecast) == len(last_year.groupby(SLOT[:2])) * 28 * 4
-    assert not forecast.duplicated([*SLOT, "pickup_date"]).any()
+    assert not forecast.duplicated(dated).any()
     assert forecast.actual_pickups.eq(forecast.seen).all()
     assert forecast.forecast_pickups.between(0, np.inf, inclusive="left").all()
     errors = forecast[["forecast_pickups", "plain"]].sub(forecast.seen, axis=0).pow(2).sum()
@@ -128,7 +129,8 @@ def test_fares_are_raised_only_where_riders_stayed_after_a_rise(spark, elasticit
     for day in range(540):
         price = 1.2 if day >= 305 else 1.0
         at = datetime(2023, 7, 1, 8) + timedelta(day)
-        trips += [trip(at=at, fare_amount=10 * price)] * round(40 * price**elasticity + rng.random())
+        riders = round(40 * price**elasticity + rng.random())
+        trips += [trip(at=at, fare_amount=10 * price)] * riders
     [advice] = recommend_adjustments(clean_trips(frame(spark, trips))).collect()
     assert advice.elasticity == pytest.approx(elasticity, abs=0.2)
     assert 0 < advice.fare_change * direction <= 0.1

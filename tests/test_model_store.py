@@ -34,7 +34,8 @@ def store(spark, tmp_path) -> ModelStore:
 def test_a_linear_model_comes_back_with_its_whole_record(store, run):
     loaded = store.load_version(store.save(run.model))
     assert loaded == replace(run.model, version=1)
-    assert loaded.parameters.items() >= {("model", "LogisticRegression"), ("C", 5), ("max_iter", 500)}
+    recorded = {"model": "LogisticRegression", "C": 5, "max_iter": 500}
+    assert recorded.items() <= loaded.parameters.items()
     assert set(loaded.metrics) == {"accuracy", "f1"}
     assert [tuple(example) for example in loaded.examples] == [FEATURES] * 5
 

@@ -16,6 +16,7 @@ from farehouse.operators.quantiles import exact_quantiles
 from farehouse.operators.running import with_running_total, with_sorted_blocks
 from farehouse.plans import queries as plans
 from farehouse.pricing import queries as pricing
+from farehouse.session import overridden_settings
 from farehouse.sources.inputs import read_input
 from tests.compare import assert_same_rows, in_pandas, rows_of
 
@@ -54,18 +55,20 @@ def test_running_totals_carry_over_between_blocks(spark):
     assert_same_rows(got.select("name", "running_total", "group_total"), expected)
 
 
-def test_a_long_chain_a_star_and_a_lone_node_are_three_components(spark):
+@pytest.mark.parametrize("batch_rows", ["10000", "7"])
+def test_a_long_chain_a_star_and_a_lone_node_are_three_components(spark, batch_rows):
     chain = [(n, n + 1) for n in range(199)]
     star = [(leaf, 200) for leaf in range(201, 500)]
     nodes = spark.range(501).selectExpr("id AS node", "1L AS size", "id AS lowest")
     edges = local_frame(spark, chain + star, "node long, neighbour long")
-    merged = merge_connected(nodes, edges, [*summed(["size"]), F.min("lowest").alias("lowest")])
+    with overridden_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        merged = merge_connected(nodes, edges, [*summed(["size"]), F.min("lowest").alias("lowest")])
     assert_same_rows(merged.select("lowest", "size"), [(0, 200), (200, 300), (500, 1)])
 
 
-@pytest.mark.parametrize("allowed_bytes, join", [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_if_it_fits(spark, monkeypatch, capsys, allowed_bytes, join):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", allowed_bytes)
+@pytest.mark.parametrize("room, join", [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_if_it_fits(spark, monkeypatch, capsys, room, join):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", room)
     rows = local_frame(spark, [("a",), (None,), ("z",)], "key string")
     table = local_frame(spark, [("a", 1), (None, 2)], "key string, found int")
     joined = joins.look_up(rows, table, ["key"])

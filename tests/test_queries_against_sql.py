@@ -1,11 +1,13 @@
 """Every query that has SQL returns what that SQL returns in DuckDB."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 from pyspark import inheritable_thread_target
 
 from farehouse.catalog import all_queries, all_sql
+from farehouse.sources.deliveries import NoReadableFile
 from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
@@ -14,7 +16,7 @@ SQL = all_sql()
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
-    """The selected comparisons, started side by side because each is too small to fill the cores."""
+    """The selected comparisons, run side by side because each is too small to fill the cores."""
 
     @inheritable_thread_target(spark)
     def compare(name: str, data_dir: str) -> None:
@@ -40,4 +42,6 @@ def test_all_sql_belongs_to_a_query():
 @pytest.mark.parametrize("data", ["city_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", SQL)
 def test_query_matches_its_sql(comparisons, name, data):
-    comparisons[name, data].result()
+    no_file_to_load = (name, data) == ("read_to_limit", "empty_data")
+    with pytest.raises(NoReadableFile) if no_file_to_load else nullcontext():
+        comparisons[name, data].result()

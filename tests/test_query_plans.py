@@ -14,13 +14,13 @@ from farehouse.sources.inputs import read_input
 QUERIES = all_queries()
 # The JVM never compiles a longer method, which makes a stage about five times slower.
 JIT_LIMIT_BYTES = 8000
+WHOLE_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "9999"}
 
 
 @pytest.fixture
 def plan_of(spark, capsys):
     def explain(rows, mode: str = "simple") -> str:
-        settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "9999"}
-        with overridden_settings(spark, settings):
+        with overridden_settings(spark, WHOLE_PLANS):
             rows.select("*").explain(mode)
         return capsys.readouterr().out
 

@@ -106,7 +106,8 @@ def test_a_copy_counts_again_only_after_its_id_is_forgotten(
         samples.write_table(tmp_path / f"{number}.parquet", rows, "trip_feed")
         arriving = watch_parquet(spark, str(tmp_path), FEED_SCHEMA)
         health = feed.feed_health_job(warehouse, arriving, remember).catch_up()
-    assert_same_rows(health.where("vendor_id = 'V1'").select("row_count", "reports"), [(2, reports)])
+    resent = health.where("vendor_id = 'V1'")
+    assert_same_rows(resent.select("row_count", "reports"), [(2, reports)])
 
 
 def test_a_table_in_one_file_is_replayed_in_several_batches(spark, awkward_data, tmp_path):
