@@ -17,27 +17,32 @@ from farehouse.operators.running import with_running_total
 _BLOCKS_PER_LOG_UNIT = 32
 
 
-def value_ranks(
+def value_counts(
     rows: DataFrame,
     column: str,
     by: Sequence[str] = (),
     weight: str | None = None,
-    block_width: float | None = None,
+    **aggregates: Column,
 ) -> DataFrame:
-    """One row per group and distinct value of ``column``.
+    """One row per group and distinct value of ``column``, with its ``copies`` and ``aggregates``.
+
+    Null and NaN share a row with a null value. A row stands for ``weight`` rows if that is given.
+    """
+    value = F.when(~F.isnan(column), F.col(column)).alias(column)
+    copies = F.sum(weight) if weight else F.count("*")
+    return rows.groupBy(*by, value).agg(copies.alias("copies"), *named(aggregates))
 
-    ``copies`` counts the value's rows, ``running_total`` the rows at or below it and
-    ``group_total`` all ranked rows of the group. Null and NaN share a row with a null value, which
-    has copies but takes no rank. A row stands for ``weight`` rows if that is given.
 
-    Blocks widen with the size of the values, which suits amounts. For values that crowd into a
-    narrow range, such as the coordinates of one city, give a fixed ``block_width``.
+def with_ranks(
+    counts: DataFrame, column: str, by: Sequence[str] = (), block_width: float | None = None
+) -> DataFrame:
+    """Add to ``value_counts`` the ``running_total`` of rows at or below each value.
+
+    ``group_total`` counts all ranked rows of the group; the null value takes no rank. Blocks widen
+    with the size of the values, which suits amounts. For values that crowd into a narrow range,
+    such as the coordinates of one city, give a fixed ``block_width``.
     """
     value = F.col(column)
-    copies = F.sum(weight) if weight else F.count("*")
-    counts = rows.groupBy(*by, F.when(~F.isnan(value), value).alias(column)).agg(
-        copies.alias("copies")
-    )
     ranked = F.when(value.isNotNull(), F.col("copies")).otherwise(0)
     magnitude = F.signum(value) * F.log1p(F.abs(value)) * _BLOCKS_PER_LOG_UNIT
     block = F.floor(value / block_width if block_width else magnitude)
@@ -45,7 +50,7 @@ def value_ranks(
 
 
 def quantile(column: str, probability: float) -> Column:
-    """Aggregate over ``value_ranks``: the value at position ``(n - 1) * p``, interpolated."""
+    """Aggregate over ``with_ranks``: the value at position ``(n - 1) * p``, interpolated."""
     position = (F.col("group_total") - 1) * float(probability)
     lower, upper = (
         F.min(F.when(F.col("running_total") > index, F.col(column)))
@@ -69,7 +74,7 @@ def exact_quantiles(
     """
     quantiles = {name: quantile(column, p) for name, p in probabilities.items()}
     return (
-        value_ranks(rows, column, by, weight, block_width)
+        with_ranks(value_counts(rows, column, by, weight), column, by, block_width)
         .groupBy(*by)
         .agg(F.zeroifnull(F.sum("copies")).alias("row_count"), *named(quantiles))
     )

@@ -52,8 +52,8 @@ class LinearClassifier:
         ]
         return F.when(all_of(value.isNotNull() for value in features), _best_class(scores))
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` to rows that have the seven coded features."""
+    def transform(self, rows: DataFrame, cases: DataFrame | None = None) -> DataFrame:
+        """Add ``prediction`` to rows that have the seven coded features; needs no ``cases``."""
         return rows.withColumn("prediction", self.predict([F.col(name) for name in FEATURES]))
 
 
@@ -63,19 +63,21 @@ class TreeClassifier:
 
     ensembles: PipelineModel
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def transform(self, rows: DataFrame, cases: DataFrame | None = None) -> DataFrame:
         """Add ``prediction`` to rows that have the seven coded features.
 
-        The trees are walked once per distinct case, and the rows look their class up.
+        The trees are walked once per distinct case, and the rows look their class up. If the
+        ``cases`` that occur in the rows are at hand, passing them saves a scan.
         """
-        cases = _with_vector(rows.select(*FEATURES).dropna().distinct())
+        cases = (rows if cases is None else cases).select(*FEATURES).dropna().distinct()
         votes = [vector_to_array(F.col(m.getRawPredictionCol())) for m in self.ensembles.stages]
         if len(votes) == 1:
             scores = [F.get(votes[0], label) for label in FARE_LABELS]
         else:
             scores = [vote[1] for vote in votes]
-        voted = self.ensembles.transform(cases).withColumn("prediction", _best_class(scores))
-        return look_up(rows, voted.select(*FEATURES, "prediction"), FEATURES)
+        voted = self.ensembles.transform(_with_vector(cases))
+        classes = voted.select(*FEATURES, _best_class(scores).alias("prediction"))
+        return look_up(rows, classes, FEATURES)
 
 
 Classifier = LinearClassifier | TreeClassifier

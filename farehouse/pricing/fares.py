@@ -13,7 +13,7 @@ from farehouse.functions.numeric import is_number
 from farehouse.functions.trips import speed_mph
 from farehouse.operators.frames import as_rows, named
 from farehouse.operators.joins import look_up
-from farehouse.operators.quantiles import exact_quantiles, quantile, value_ranks
+from farehouse.operators.quantiles import exact_quantiles, quantile, value_counts, with_ranks
 from farehouse.sources.scratch import materialize
 
 FARE = "fare_per_mile"
@@ -58,16 +58,27 @@ class Bands:
         return text_of_class(self.texts, label)
 
 
-def model_rows(silver: DataFrame) -> DataFrame:
-    """The trips with a fare per mile and all features. Fare statistics and models use these."""
+def is_model_row() -> Column:
+    """Whether a silver trip has a fare per mile and all features."""
     # Testing the bare quotient spares a pushed-down filter from rounding every fare a second time.
     has_fare = is_number(F.try_divide("fare_amount", "trip_distance"))
-    return silver.where(F.isnotnull("vendor_id") & F.isnotnull("payment_type") & has_fare)
+    return F.isnotnull("vendor_id") & F.isnotnull("payment_type") & has_fare
+
+
+def model_rows(silver: DataFrame) -> DataFrame:
+    """The trips that fare statistics and models use."""
+    return silver.where(is_model_row())
 
 
-def fare_bands(rows: DataFrame) -> DataFrame:
+def fare_bands(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """The low, middle and high range of the fare per mile, with their texts."""
-    return _band_table(rows, FARE, FARE_EDGES)
+    return _band_table(rows, FARE, FARE_EDGES, weight)
+
+
+def counted_fares(rows: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, Bands]:
+    """From one scan: the stored ``copies`` of each fare per group, and the bands of all groups."""
+    counts = materialize(value_counts(rows, FARE, by))
+    return counts, Bands.of(fare_bands(counts, weight="copies"))
 
 
 def total_amount_bands(silver: DataFrame) -> DataFrame:
@@ -102,11 +113,10 @@ def fare_profile(rows: DataFrame) -> DataFrame:
 
 def label_distribution(rows: DataFrame) -> DataFrame:
     """Trips per fare class, beside the two thresholds that divide the classes."""
-    counts = materialize(rows.groupBy(FARE).count())
-    bands = Bands.of(_band_table(counts, FARE, FARE_EDGES, weight="count"))
+    counts, bands = counted_fares(rows)
     p33, p66 = (F.lit(threshold).cast("double") for threshold in bands.thresholds)
     return counts.groupBy(bands.label(F.col(FARE)).alias("fare_label")).agg(
-        F.sum("count").alias("trip_count"), p33.alias("p33"), p66.alias("p66")
+        F.sum("copies").alias("trip_count"), p33.alias("p33"), p66.alias("p66")
     )
 
 
@@ -144,13 +154,14 @@ def percentile_ranks(rows: DataFrame) -> DataFrame:
 
     Only the distinct fares are ranked; the trips look their shares up and are never sorted.
     """
-    counts = materialize(rows.groupBy("trip_type", FARE).count())
+    by_type = materialize(value_counts(rows, FARE, ["trip_type"]))
+    overall = value_counts(by_type, FARE, weight="copies")
 
-    def shares(name: str, *by: str) -> DataFrame:
-        ranks = value_ranks(counts, FARE, by, weight="count")
+    def shares(counts: DataFrame, name: str, *by: str) -> DataFrame:
+        ranks = with_ranks(counts, FARE, by)
         return ranks.selectExpr(*by, FARE, f"running_total / group_total AS {name}")
 
-    table = shares("overall_share").join(shares("type_share", "trip_type"), FARE)
+    table = shares(overall, "overall_share").join(shares(by_type, "type_share", "trip_type"), FARE)
     return look_up(rows.select("trip_id", "trip_type", FARE), table, ["trip_type", FARE])
 
 
@@ -172,11 +183,11 @@ def sketched_quantiles(rows: DataFrame, percents: Sequence[int] = (1, 33, 66, 99
 
 def band_mix_by_zone(rows: DataFrame) -> DataFrame:
     """Per pickup cell and time period: trips in each citywide band, and the median fare."""
-    bands = Bands.of(fare_bands(rows))
     keys = [*PICKUP_ZONE, "time_period"]
+    counts, bands = counted_fares(rows.select(*zone_columns(), "time_period", FARE), keys)
     trips = {f"{level}_trips": count for level, count in _copies_by_level(bands).items()}
     return (
-        value_ranks(rows.select(*zone_columns(), "time_period", FARE), FARE, keys)
+        with_ranks(counts, FARE, keys)
         .groupBy(*keys)
         .agg(*named(trips), quantile(FARE, 0.5).alias("median_fare_per_mile"))
     )
@@ -188,7 +199,7 @@ def monthly_thresholds(rows: DataFrame, served: Bands) -> DataFrame:
     trips = F.sum("copies")
     shares = {f"{level}_share": count / trips for level, count in _copies_by_level(served).items()}
     return (
-        value_ranks(months, FARE, ["month_start"])
+        with_ranks(value_counts(months, FARE, ["month_start"]), FARE, ["month_start"])
         .groupBy("month_start")
         .agg(
             trips.alias("trip_count"),
@@ -200,7 +211,7 @@ def monthly_thresholds(rows: DataFrame, served: Bands) -> DataFrame:
 
 
 def _copies_by_level(bands: Bands) -> dict[str, Column]:
-    """Aggregates over ``value_ranks`` that count the trips in each band."""
+    """Aggregates over ``value_counts`` that count the trips in each band."""
     label = bands.label(F.col(FARE))
     return {
         level: F.sum(F.when(label == number, F.col("copies")).otherwise(0))

@@ -10,30 +10,31 @@ from farehouse.functions.measures import measures
 from farehouse.functions.numeric import is_finite
 from farehouse.functions.trips import picked_up_before, time_period
 from farehouse.operators.joins import look_up
-from farehouse.operators.quantiles import exact_quantiles
-from farehouse.pricing.fares import FARE, Bands, fare_bands, model_rows
+from farehouse.operators.quantiles import quantile, value_counts, with_ranks
+from farehouse.pricing.fares import FARE, Bands, fare_bands, is_model_row
+from farehouse.sources.scratch import materialize
 
 LOOKUP_KEYS = ("pickup_dayofweek", "pickup_hour", "trip_type", "vendor_id")
 RECOMMENDED = "recommended_fare_per_mile"
 
 
-def median_fares(silver: DataFrame) -> DataFrame:
-    """The lookup keys with their ``row_count`` and exact median fare per mile."""
-    return exact_quantiles(silver, FARE, {RECOMMENDED: 0.5}, LOOKUP_KEYS)
-
-
 def pricing_lookup(silver: DataFrame) -> DataFrame:
-    """The median fare per mile, and its class, by day of week, hour, trip type and vendor."""
-    bands = Bands.of(fare_bands(model_rows(silver)))
+    """The median fare per mile, and its class, by day of week, hour, trip type and vendor.
+
+    One scan counts the fares for both the medians and the thresholds of the classes.
+    """
+    in_model = F.count_if(is_model_row())
+    counts = materialize(value_counts(silver, FARE, LOOKUP_KEYS, model_copies=in_model))
+    bands = Bands.of(fare_bands(counts, weight="model_copies"))
     # Both sides are interpolated; at six places a median that equals a threshold compares as equal.
     p33, p66 = (F.round(F.lit(threshold).cast("double"), 6) for threshold in bands.thresholds)
-    return median_fares(silver).select(
+    return _medians(counts).select(
         "pickup_dayofweek",
         "pickup_hour",
         time_period(F.col("pickup_hour")).alias("time_period"),
         "trip_type",
         "vendor_id",
-        F.col("row_count").alias("trip_count"),
+        "trip_count",
         RECOMMENDED,
         fare_label(F.round(RECOMMENDED, 6), p33, p66).alias("fare_label"),
     )
@@ -42,7 +43,7 @@ def pricing_lookup(silver: DataFrame) -> DataFrame:
 def backtest(silver: DataFrame, cut_over: date) -> DataFrame:
     """Quote the trips from ``cut_over`` on from a lookup of the earlier ones; sum up the errors."""
     earlier, fare = picked_up_before(cut_over), F.col("fare_amount")
-    lookup = median_fares(silver.where(earlier)).drop("row_count")
+    lookup = _medians(value_counts(silver.where(earlier), FARE, LOOKUP_KEYS)).drop("trip_count")
     quote = F.col("trip_distance") * F.col(RECOMMENDED)
     return (
         look_up(silver.where(~earlier & is_finite(fare)), lookup, LOOKUP_KEYS)
@@ -55,3 +56,12 @@ def backtest(silver: DataFrame, cut_over: date) -> DataFrame:
             F.avg(F.abs(quote - fare)).alias("mean_abs_error"),
         )
     )
+
+
+def _medians(counts: DataFrame) -> DataFrame:
+    """The lookup keys with their ``trip_count`` and exact median fare per mile."""
+    return (
+        with_ranks(counts, FARE, LOOKUP_KEYS)
+        .groupBy(*LOOKUP_KEYS)
+        .agg(F.sum("copies").alias("trip_count"), quantile(FARE, 0.5).alias(RECOMMENDED))
+    )

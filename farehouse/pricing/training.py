@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from farehouse.operators.selection import DEFAULT_SEED, TEST_SHARE, sample_rows, split_train_test
 from farehouse.pricing.classifiers import Learner
 from farehouse.pricing.codes import CategoryCodes, fit_codes
-from farehouse.pricing.fares import FARE, Bands, fare_bands, model_rows
+from farehouse.pricing.fares import FARE, Bands, counted_fares, fare_bands, model_rows
 from farehouse.pricing.metrics import classification_metrics
 from farehouse.pricing.model import PricingModel
 from farehouse.pricing.store import ModelStore
-from farehouse.schemas import FEATURES
+from farehouse.schemas import CODED_FEATURES, FEATURES
 from farehouse.sources.scratch import materialize
 
 # What a model knows of a trip, with the id that keeps its repeats on one side of a split.
@@ -28,14 +28,17 @@ TRAINING_COLUMNS = (
     "passenger_count",
 )
 EXAMPLE_ROWS = 5
+# A fit makes dozens of passes. With fewer cases than this a task is all start-up cost.
+_CASES_PER_TASK = 40_000
 
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """A fitted model, and the labelled trips it was made from with their ``split``."""
+    """A fitted model, the labelled trips it was made from with their ``split``, and their cases."""
 
     model: PricingModel
     trips: DataFrame
+    cases: DataFrame
 
     def saved_in(self, store: ModelStore, alias: str | None = None) -> "TrainingRun":
         """Save the model as a new version, and give it ``alias`` if one is named."""
@@ -46,7 +49,7 @@ class TrainingRun:
 
     def predictions(self, *metrics: str) -> DataFrame:
         """Every trip with its features, side and predicted class, beside the named test metrics."""
-        scored = self.model.classifier.transform(self.model.codes.encode(self.trips))
+        scored = self.model.classifier.transform(self.model.codes.encode(self.trips), self.cases)
         return scored.select(
             "trip_id",
             F.array(*FEATURES).alias("features"),
@@ -73,14 +76,15 @@ def coded_cases(trips: DataFrame, *keys: str) -> tuple[DataFrame, CategoryCodes]
     alike = trips.groupBy(*FEATURES, "fare_label", *keys)
     cases = materialize(alike.agg(F.count("*").alias("weight")))
     codes = fit_codes(cases)
-    return codes.encode(cases), codes
+    return codes.encode(cases.coalesce(1 + cases.count() // _CASES_PER_TASK)), codes
 
 
 def feature_table(rows: DataFrame) -> DataFrame:
     """Every training row as its fare, its class and the array of its seven numeric features."""
-    trips, _ = labelled(rows)
+    counts, bands = counted_fares(rows, CODED_FEATURES)
+    label = bands.label(F.col(FARE)).alias("fare_label")
     features = F.array(*FEATURES).alias("features")
-    return fit_codes(rows).encode(trips).select("trip_id", FARE, "fare_label", features)
+    return fit_codes(counts).encode(rows).select("trip_id", FARE, label, features)
 
 
 def train(
@@ -118,7 +122,7 @@ def train(
         parameters=learner.parameters() | settings,
         metrics=metrics,
     )
-    return TrainingRun(model, trips)
+    return TrainingRun(model, trips, cases)
 
 
 def train_and_save(

@@ -98,31 +98,45 @@ def peak_concurrent_trips(silver: DataFrame) -> DataFrame:
         {"instant": F.col("pickup_datetime"), "pickups": 1, "change": 1},
         {"instant": F.col("dropoff_datetime"), "pickups": 0, "change": -1},
     ]
-    within_block = Window.partitionBy("vendor_id", "block").orderBy("instant")
-    over_blocks = Window.partitionBy("vendor_id").orderBy("block")
-    peak = F.min_by(
-        F.struct("under_way", "instant"),
-        F.when(F.col("pickups") > 0, F.struct(-F.col("under_way"), "instant")),
-    )
-    blocks = (
+    instants = (
         silver.select("vendor_id", as_rows(events))
         .groupBy("vendor_id", "instant")
         .agg(*summed(["pickups", "change"]))
-        .withColumn("block", F.floor(whole_seconds(F.col("instant")) / _SWEEP_BLOCK_SECONDS))
-        .withColumn("under_way", F.sum("change").over(within_block))
-        .groupBy("vendor_id", "block")
-        .agg(*summed(["pickups", "change"]), peak.alias("peak"))
-        .select("*", "peak.*")
     )
-    carried_in = F.sum("change").over(over_blocks) - F.col("change")
+    so_far = Window.partitionBy("vendor_id").orderBy("block")
+    carried_in = F.sum("change").over(so_far) - F.col("change")
     return (
-        blocks.withColumn("under_way", carried_in + F.col("under_way"))
+        _swept_blocks(instants)
+        .withColumn("under_way", carried_in + F.col("rise"))
         .where("pickups > 0")
         .groupBy("vendor_id", F.to_date("instant").alias("pickup_date"))
         .agg(
             *summed(["pickups"]),
-            peak["under_way"].alias("peak_trips"),
-            peak["instant"].alias("peak_at"),
+            F.max("under_way").alias("peak_trips"),
+            F.min_by("instant", F.struct(-F.col("under_way"), "instant")).alias("peak_at"),
+        )
+    )
+
+
+def _swept_blocks(instants: DataFrame) -> DataFrame:
+    """Per vendor and quarter hour: its sums, and the highest ``rise`` at a pickup with its time."""
+    block = F.floor(whole_seconds(F.col("instant")) / _SWEEP_BLOCK_SECONDS)
+    in_order = Window.partitionBy("block", "vendor_id").orderBy("instant")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = {
+        "rise": F.when(F.col("pickups") > 0, F.sum("change").over(so_far)),
+        "step": F.row_number().over(so_far),
+    }
+    # One number, where a struct would keep Spark from compiling the aggregation.
+    highest_then_earliest = F.shiftleft("rise", 31) - F.col("step")
+    return (
+        instants.withColumn("block", block)
+        .withColumns(swept)
+        .groupBy("vendor_id", "block")
+        .agg(
+            *summed(["pickups", "change"]),
+            F.max("rise").alias("rise"),
+            F.max_by("instant", highest_then_earliest).alias("instant"),
         )
     )
 

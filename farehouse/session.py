@@ -16,6 +16,7 @@ _DEFAULT_SETTINGS = {
     # Recording the Python line of every column expression triples the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_LEAST_LISTING_TASKS = 32
 
 
 def start_session(
@@ -44,6 +45,12 @@ def overridden_settings(spark: SparkSession, settings: Mapping[str, str]) -> Ite
                 spark.conf.set(key, value)
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which Spark lists many paths in a few tasks per core, not in one task each."""
+    tasks = max(4 * spark.sparkContext.defaultParallelism, _LEAST_LISTING_TASKS)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 6
 ) -> list[Result]:

@@ -146,7 +146,7 @@ def read_enough(source: FileSource, rows: int) -> Delivery:
     """
     if rows < 1:
         raise ValueError(f"a load of whole files needs a row limit of at least 1, not {rows}")
-    sizes, reach = source.sizes(), rows * _LINE_BYTES
+    sizes, reach = materialize(source.sizes()), rows * _LINE_BYTES
     while last := first_reaching(sizes, "bytes", "file_path", reach):
         delivery = source.read(through=last.file_path)
         if delivery.trips().count() >= rows:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.operators.frames import local_frame
+from farehouse.session import listing_settings, overridden_settings
 from farehouse.sources.deliveries import Delivery, paths_through
 from farehouse.sources.storage import Storage
 
@@ -44,7 +45,8 @@ class LandingFolder:
 
     def scan(self) -> DataFrame:
         """One row per line: ``file_path``, ``line`` and whether its split ``starts_file``."""
-        return self._lines(self.spark.read.options(**_TEXT_OPTIONS).format("text").load(self.root))
+        with overridden_settings(self.spark, listing_settings(self.spark)):
+            return self._lines(self.spark.read.load(self.root, "text", **_TEXT_OPTIONS))
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of ``scan`` as a stream in which every path appears once."""

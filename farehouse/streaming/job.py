@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from farehouse.session import overridden_settings
+from farehouse.session import listing_settings, overridden_settings
 from farehouse.sources.batch_log import UpdateLog
 from farehouse.sources.warehouse import Warehouse
 
@@ -47,7 +47,9 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
-        self.start(availableNow=True).awaitTermination()
+        spark = self.warehouse.spark
+        with overridden_settings(spark, listing_settings(spark)):
+            self.start(availableNow=True).awaitTermination()
         return self.read()
 
 
