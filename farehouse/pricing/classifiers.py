@@ -46,16 +46,24 @@ class LinearClassifier:
 
     def predict(self, features: Sequence[Column]) -> Column:
         """The class for features given in weight order; null if one of them is null."""
-        scores = [
-            sum(value * weight for value, weight in zip(features, weights, strict=True)) + intercept
-            for intercept, weights in zip(self.intercepts, self.weights, strict=True)
-        ]
-        return F.when(all_of(value.isNotNull() for value in features), _best_class(scores))
+        complete = all_of(value.isNotNull() for value in features)
+        return F.when(complete, _best_class(self._scores(features)))
+
+    def confidence(self, features: Sequence[Column]) -> Column:
+        """The probability that the model gives to the class that it predicts."""
+        scores = self._scores(features)
+        return 1 / sum(F.exp(score - F.greatest(*scores)) for score in scores)
 
     def transform(self, rows: DataFrame, cases: DataFrame | None = None) -> DataFrame:
         """Add ``prediction`` to rows that have the seven coded features; needs no ``cases``."""
         return rows.withColumn("prediction", self.predict([F.col(name) for name in FEATURES]))
 
+    def _scores(self, features: Sequence[Column]) -> list[Column]:
+        return [
+            sum(value * weight for value, weight in zip(features, weights, strict=True)) + intercept
+            for intercept, weights in zip(self.intercepts, self.weights, strict=True)
+        ]
+
 
 @dataclass(frozen=True)
 class TreeClassifier:

@@ -74,6 +74,51 @@ def confusion(silver: DataFrame, model: PricingModel) -> DataFrame:
     return matrix
 
 
+def calibration(silver: DataFrame, model: PricingModel, steps: int = 10) -> DataFrame:
+    """Per predicted class and step of confidence: how sure a linear model was, and how right.
+
+    Where ``accuracy`` falls short of ``mean_confidence``, the model promises more than it keeps.
+    """
+    label = model.bands.label(F.col(FARE)).alias("fare_label")
+    cases = materialize(silver.groupBy(*FEATURES, label).count())
+    confidence, trips = F.col("confidence"), F.col("count")
+    step = F.least(F.floor(confidence * steps), F.lit(steps - 1))
+    return (
+        model.classifier.transform(model.codes.encode(cases).dropna())
+        .withColumn("confidence", model.classifier.confidence([F.col(name) for name in FEATURES]))
+        .groupBy("prediction", (step / steps).alias("confidence_from"))
+        .agg(
+            F.sum(trips).alias("trip_count"),
+            (F.sum(trips * confidence) / F.sum(trips)).alias("mean_confidence"),
+            F.expr("sum(count * int(fare_label = prediction)) / sum(count) AS accuracy"),
+        )
+    )
+
+
+def unknown_categories(silver: DataFrame, model: PricingModel) -> DataFrame:
+    """The categories, null included, that leave trips without a prediction, and when they occur."""
+    combinations = silver.groupBy(*CODED_FEATURES).agg(
+        F.count("*").alias("trip_count"),
+        F.min("pickup_datetime").alias("first_seen"),
+        F.max("pickup_datetime").alias("last_seen"),
+    )
+    coded = model.codes.encode(combinations.withColumn("written", F.struct(*CODED_FEATURES)))
+    categories = as_rows(
+        {"feature": name, "category": F.col("written")[name], "code": F.col(name)}
+        for name in CODED_FEATURES
+    )
+    return (
+        coded.select("*", categories)
+        .where("code IS NULL")
+        .groupBy("feature", "category")
+        .agg(
+            *summed(["trip_count"]),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
+
+
 def compare_versions(
     records: DataFrame, served: PricingModel, others: Sequence[PricingModel]
 ) -> DataFrame:

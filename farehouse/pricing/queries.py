@@ -209,6 +209,17 @@ def model_accuracy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.accuracy_by_month(silver, _production(spark, data_dir))
 
 
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the Production model is right at each level of its own confidence."""
+    return monitoring.calibration(read_clean_trips(spark, data_dir), _production(spark, data_dir))
+
+
+def unknown_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendors and payment types that the Production model cannot score, with their trips."""
+    silver = read_clean_trips(spark, data_dir)
+    return monitoring.unknown_categories(silver, _production(spark, data_dir))
+
+
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the logged records' classes would change if another saved model were served."""
     table = read_input(spark, data_dir, "pricing_models")

@@ -64,6 +64,12 @@ def fact_quarter_comparison(
     return revenue.quarter_comparison(facts, year, quarter)
 
 
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips and revenue that the feed takes out of, and puts into, each vendor's months."""
+    feed = read_input(spark, data_dir, "trip_feed")
+    return revenue.restatement(read_clean_trips(spark, data_dir), feed)
+
+
 def top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five busiest pickup cells and their share of all trips."""
     return demand.top_zones(read_clean_trips(spark, data_dir))

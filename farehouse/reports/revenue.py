@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from farehouse.functions.clock import month_start
 from farehouse.functions.measures import measures
 from farehouse.functions.numeric import is_finite
+from farehouse.functions.rules import passes_rules
 from farehouse.functions.trips import payment_method
 from farehouse.operators.frames import named, summed
+from farehouse.operators.joins import broadcast_if_small
+from farehouse.operators.selection import newest_revisions
+from farehouse.sources.scratch import materialize
 
 CUBE_DIMENSIONS = ("vendor_id", "payment_type", "trip_type", "time_period")
 
@@ -99,3 +103,27 @@ def quarter_comparison(facts: DataFrame, year: int, quarter: int) -> DataFrame:
         .agg(*named(figures))
         .withColumn("revenue_ratio", F.try_divide("revenue", "prior_revenue"))
     )
+
+
+def restatement(silver: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per month and vendor: the trips and revenue that applying the feed would remove and add.
+
+    Shows which published months will change, and by how much, before any table is touched.
+    """
+    newest = materialize(newest_revisions(feed))
+    reported = broadcast_if_small(newest.select("trip_id"))
+    sides = {
+        "removed": silver.join(reported, "trip_id", "left_semi"),
+        "added": newest.where(passes_rules()),
+    }
+    month = month_start(F.col("pickup_datetime")).alias("month_start")
+    entries, figures = [], {}
+    for side, trips in sides.items():
+        entries.append(trips.select(month, "vendor_id", F.col("total_amount").alias(side)))
+        figures |= {f"{side}_trips": F.count(side), f"{side}_revenue": F.zeroifnull(F.sum(side))}
+    return (
+        DataFrame.unionByName(*entries, allowMissingColumns=True)
+        .groupBy("month_start", "vendor_id")
+        .agg(*named(figures))
+        .withColumn("revenue_change", F.col("added_revenue") - F.col("removed_revenue"))
+    )

@@ -1,5 +1,6 @@
 """Parquet tables that grow by numbered batches, one folder each."""
 
+import json
 import math
 from collections.abc import Callable, Iterable, Sequence
 
@@ -11,6 +12,7 @@ from farehouse.sources.storage import Storage
 
 COMPLETE_BATCHES = "batch-*/_SUCCESS"
 SNAPSHOT_EVERY = 100
+_LAYOUT_FILE = "_layout.json"
 
 
 class BatchLog:
@@ -64,6 +66,25 @@ class UpdateLog:
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
 
+    @classmethod
+    def create(
+        cls, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]
+    ) -> "UpdateLog":
+        """A log whose columns and keys are stored with it, so that others can ``find`` it."""
+        storage, layout = Storage(spark), f"{path}/{_LAYOUT_FILE}"
+        if not storage.exists(layout):
+            storage.create_text(layout, json.dumps({"schema": schema.jsonValue(), "keys": keys}))
+        return cls(spark, path, schema, keys)
+
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> "UpdateLog | None":
+        """The log that was created at this path, if there is one."""
+        storage, layout = Storage(spark), f"{path}/{_LAYOUT_FILE}"
+        if not storage.exists(layout):
+            return None
+        stored = json.loads(storage.read_text(layout))
+        return cls(spark, path, T.StructType.fromJson(stored["schema"]), stored["keys"])
+
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store the rows that this batch changed, in place of any earlier attempt at it."""
         number = F.lit(batch).cast("long")

@@ -45,12 +45,13 @@ class NoReadableFile(ValueError):
 class Delivery:
     """The parsed lines of a set of files.
 
-    ``lines`` has at least one row per file. Its ``error`` says why the file is unreadable. In
-    readable files a line has either a ``trip`` or a ``malformed_line``, or neither if it is the
-    header or blank.
+    A row of ``lines`` has an ``error`` if its file is unreadable. In readable files it has either a
+    ``trip`` or a ``malformed_line``, or neither if it is the header or blank. ``empty_files`` holds
+    the ``file_path`` of files without a single byte, for which a scan returns no line.
     """
 
     lines: DataFrame
+    empty_files: DataFrame | None = None
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "Delivery":
@@ -86,9 +87,8 @@ class Delivery:
         return cls(_judged(lines, is_header=F.col("line_no") == F.col("header_no")))
 
     def with_empty_files(self, paths: DataFrame) -> "Delivery":
-        """Also account for files without a single byte, which no scan returns."""
-        empty = paths.select("file_path", F.lit(EMPTY_FILE).alias("error"))
-        return Delivery(self.lines.unionByName(empty, allowMissingColumns=True))
+        """Also account for these files, which have no content."""
+        return Delivery(self.lines, paths)
 
     def trips(self) -> DataFrame:
         """One row per well-formed line, with its ``file_path``."""
@@ -103,8 +103,12 @@ class Delivery:
 
     def files(self) -> DataFrame:
         """One row per file: whether it is readable, what it holds, or else the ``error``."""
+        lines = self.lines
+        if self.empty_files is not None:
+            empty = self.empty_files.select("file_path", F.lit(EMPTY_FILE).alias("error"))
+            lines = lines.unionByName(empty, allowMissingColumns=True)
         return (
-            self.lines.groupBy("file_path", "error")
+            lines.groupBy("file_path", "error")
             .agg(F.count("trip").alias("row_count"), F.count("malformed_line").alias("malformed"))
             .select(
                 "file_path",

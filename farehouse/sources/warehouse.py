@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farehouse.operators.frames import union_all
-from farehouse.sources.batch_log import COMPLETE_BATCHES
+from farehouse.sources.batch_log import COMPLETE_BATCHES, UpdateLog
 from farehouse.sources.scratch import scratch_folder
 from farehouse.sources.storage import Storage
 
@@ -48,7 +48,7 @@ class Warehouse:
         self.storage = Storage(spark)
         self.location = self.storage.qualify(location)
         self.schema = schema
-        self.source_name = source_name or schema
+        self.source_name = source_name or schema.rpartition(".")[2]
         self.file_format = file_format
         spark.sql(
             "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION :location",
@@ -73,7 +73,7 @@ class Warehouse:
         return f"{self.location}/{table}"
 
     def has(self, table: str) -> bool:
-        """Whether the table has been written completely."""
+        """Whether the catalog has the table, after looking for a complete one in storage."""
         return self.spark.catalog.tableExists(self.name_of(table)) or self._register(table)
 
     def was_replaced(self, table: str) -> bool:
@@ -81,12 +81,14 @@ class Warehouse:
         return self.storage.exists(f"{self.path_of(table)}/_SUCCESS")
 
     def read(self, table: str) -> DataFrame:
-        """The table as it is stored now, read by its catalog name."""
+        """The table as it is stored now: by its catalog name, or from a stream's log of updates."""
         name = self.name_of(table)
-        if not self.has(table):
-            raise LookupError(f"{name} has not been written to {self.location}")
-        self.spark.catalog.refreshTable(name)
-        return self.spark.table(name)
+        if self.has(table):
+            self.spark.catalog.refreshTable(name)
+            return self.spark.table(name)
+        if updates := UpdateLog.find(self.spark, self.path_of(table)):
+            return updates.read()
+        raise LookupError(f"{name} has not been written to {self.location}")
 
     def read_upstream(self, table: str, stand_in: str | None) -> DataFrame:
         """A job's input: this warehouse's ``table``, or else the table or view named instead."""

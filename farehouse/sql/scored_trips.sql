@@ -18,5 +18,6 @@ WITH paired AS (
 SELECT trip_id, pickup_datetime, trip_type, model.model_version, model.model_alias,
     CASE WHEN NOT isnan(fare_per_mile)
         THEN (fare_per_mile > model.p33)::INT + (fare_per_mile > model.p66)::INT END AS fare_label,
-    CASE WHEN list_count(x) = 7 THEN list_position(scores, list_max(scores)) - 1 END AS prediction
+    CASE WHEN list_count(x) = 7 THEN list_position(scores, list_max(scores)) - 1 END AS prediction,
+    1 / list_sum([exp(score - list_max(scores)) FOR score IN scores]) AS confidence
 FROM scored

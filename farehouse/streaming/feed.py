@@ -28,10 +28,10 @@ def vendor_totals_job(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
         (F.col("revision") > 0).cast("double").alias("corrected"),
         "total_amount",
     )
-    folder = warehouse.path_of(VENDOR_TOTALS_TABLE)
+    folder = warehouse.path_of(f"_state/{VENDOR_TOTALS_TABLE}")
     totals = RevisableTotals(folder, reports, keys, ["corrected", "total_amount"])
 
-    def read() -> DataFrame:
+    def current() -> DataFrame:
         return totals.read().selectExpr(
             *keys,
             "trips AS trip_count",
@@ -39,8 +39,12 @@ def vendor_totals_job(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
             "total_amount AS revenue",
         )
 
-    writer = reports.writeStream.foreachBatch(totals.apply)
-    return StreamJob(warehouse, VENDOR_TOTALS_TABLE, writer, read)
+    def book(batch_reports: DataFrame, batch: int) -> None:
+        totals.apply(batch_reports, batch)
+        warehouse.replace(VENDOR_TOTALS_TABLE, current())
+
+    writer = reports.writeStream.foreachBatch(book)
+    return StreamJob(warehouse, VENDOR_TOTALS_TABLE, writer, current)
 
 
 def zone_demand_job(

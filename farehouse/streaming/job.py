@@ -37,9 +37,6 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume with a Spark trigger, such as ``processingTime="1 minute"``."""
-        if self.warehouse.was_replaced(self.table):
-            name = self.warehouse.name_of(self.table)
-            raise ValueError(f"{name} belongs to a batch job; stream into another warehouse")
         progress = self.warehouse.path_of(f"_checkpoints/{self.table}")
         writer = self.writer.trigger(**trigger) if trigger else self.writer
         with overridden_settings(self.warehouse.spark, _STATE_SETTINGS):
@@ -53,8 +50,16 @@ class StreamJob:
         return self.read()
 
 
+def refuse_batch_table(warehouse: Warehouse, table: str) -> None:
+    """Raise if a batch job wrote the table, because appending to it would hide or double rows."""
+    if warehouse.was_replaced(table):
+        name = warehouse.name_of(table)
+        raise ValueError(f"{name} belongs to a batch job; stream into another warehouse")
+
+
 def appending(warehouse: Warehouse, table: str, rows: DataFrame) -> StreamJob:
     """A job that adds a stream's rows to a table, exactly once, through Spark's file sink."""
+    refuse_batch_table(warehouse, table)
     path, file_format = warehouse.path_of(table), warehouse.file_format
     writer = rows.writeStream.format(file_format).option("path", path)
     return StreamJob(
@@ -64,7 +69,7 @@ def appending(warehouse: Warehouse, table: str, rows: DataFrame) -> StreamJob:
 
 def updating(warehouse: Warehouse, table: str, totals: DataFrame, keys: Sequence[str]) -> StreamJob:
     """A job that stores, after each batch, only the rows of an aggregation that it changed."""
-    stored = UpdateLog(warehouse.spark, warehouse.path_of(table), totals.schema, keys)
+    stored = UpdateLog.create(warehouse.spark, warehouse.path_of(table), totals.schema, keys)
     writer = totals.writeStream.outputMode("update").foreachBatch(stored.write)
     return StreamJob(warehouse, table, writer, stored.read)
 

@@ -6,12 +6,13 @@ from farehouse.functions.measures import measures
 from farehouse.plans import bronze
 from farehouse.plans.gold import HOUR_SLOT, HOURLY_MEASURES
 from farehouse.plans.silver import SILVER, clean_trips
+from farehouse.session import side_by_side
 from farehouse.sources.batch_log import BatchLog
 from farehouse.sources.deliveries import Delivery
 from farehouse.sources.landing import LandingFolder
 from farehouse.sources.scratch import short_lived_scratch
 from farehouse.sources.warehouse import Warehouse
-from farehouse.streaming.job import StreamJob, appending, updating
+from farehouse.streaming.job import StreamJob, appending, refuse_batch_table, updating
 
 LIVE_HOURLY_TABLE = "live_by_hour"
 EMPTY_FILES = "bronze_empty_files"
@@ -25,6 +26,7 @@ def bronze_job(
     Each batch also appends its verdict on every file and its malformed lines to their own tables.
     Files of size zero never reach a batch; ``report_empty_files`` lists those.
     """
+    refuse_batch_table(warehouse, bronze.BRONZE)
     outputs = {
         bronze.DELIVERED_FILES: Delivery.files,
         bronze.MALFORMED_LINES: Delivery.malformed_lines,
@@ -39,8 +41,9 @@ def bronze_job(
     @short_lived_scratch()
     def load(lines: DataFrame, batch: int) -> None:
         delivery = Delivery.from_scan(lines)
-        for table, rows_of in outputs.items():
-            logs[table].write(rows_of(delivery), batch)
+        side_by_side(
+            warehouse.spark, lambda table: logs[table].write(outputs[table](delivery), batch), logs
+        )
         verdicts = logs[bronze.DELIVERED_FILES].read([batch])
         bronze.log_skipped_files(verdicts, warehouse.name_of(bronze.DELIVERED_FILES))
 

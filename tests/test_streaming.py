@@ -53,10 +53,11 @@ def test_a_crash_neither_loses_nor_doubles_rows(
         samples.write_table(tmp_path / f"{part}.parquet", rows[part::2], table)
         arriving = watch_parquet(spark, str(tmp_path), schema)
         job = make_job(warehouse, arriving, *(needs if table == "fare_requests" else []))
-        stored = job.catch_up()
+        job.catch_up()
         forget_last_commit(job)
 
-    assert_matches_sql(stored.drop(*LINEAGE_COLUMNS), all_sql()[query], awkward_data)
+    stored = warehouse.read(job.table).drop(*LINEAGE_COLUMNS)
+    assert_matches_sql(stored, all_sql()[query], awkward_data)
 
 
 def test_late_files_reach_bronze_once_and_leave_no_scratch_behind(spark, warehouse, tmp_path):
@@ -92,9 +93,8 @@ def test_gold_can_be_published_from_a_streamed_silver(spark, warehouse, tmp_path
 
 def test_a_stream_does_not_append_to_the_table_of_a_batch_job(spark, warehouse, tmp_path):
     warehouse.replace(silver.SILVER, spark.range(3))
-    job = layers.silver_job(warehouse, watch_parquet(spark, str(tmp_path), HISTORY_SCHEMA))
     with pytest.raises(ValueError, match="batch job"):
-        job.catch_up()
+        layers.silver_job(warehouse, watch_parquet(spark, str(tmp_path), HISTORY_SCHEMA))
 
 
 @pytest.mark.parametrize("remember, reports", [("1 day", 1), ("1 millisecond", 2)])

@@ -1,10 +1,9 @@
 """How tables are replaced, and that a refresh can be run again after any stop."""
 
-from pathlib import Path
-
 import pytest
+from pyspark.sql import functions as F
 
-from farehouse.operators.frames import local_frame
+from farehouse.operators.frames import local_frame, temporary_view
 from farehouse.plans import bronze, gold, queries, silver
 from farehouse.plans.refresh import refresh
 from farehouse.schemas import LINEAGE_COLUMNS
@@ -53,6 +52,20 @@ def test_other_columns_or_types_are_refused_and_the_old_rows_stay(spark, warehou
     assert rows_of(warehouse.read("t")) == [(7, 8)]
 
 
+@pytest.mark.parametrize("table", ["gold_by_vendor", gold.FACT_TABLE])
+def test_a_failure_while_silver_is_read_leaves_the_gold_table_as_it_was(spark, warehouse, table):
+    bronze.write_bronze(warehouse, frame(spark, [trip()]))
+    silver.build_silver(warehouse)
+    gold.publish(warehouse, [table])
+    published = rows_of(warehouse.read(table))
+
+    failure = F.raise_error(F.lit("made-up disk fault")).cast("double")
+    failing = warehouse.read(silver.SILVER).withColumn("total_amount", failure)
+    with temporary_view(failing, "silver") as view, pytest.raises(Exception, match="disk fault"):
+        gold.publish(warehouse, [table], view)
+    assert rows_of(warehouse.read(table)) == published
+
+
 def test_no_stale_partition_remains_whatever_the_session_prefers(spark, warehouse):
     layout = "n int, month int"
     with overridden_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
@@ -106,4 +119,4 @@ def test_scratch_results_go_to_the_shared_folder_and_only_they_are_removed(spark
                 stored = scratch.materialize(spark.range(3))
                 assert all(str(tmp_path) in file for file in stored.inputFiles())
                 assert stored.count() == 3
-    assert list(tmp_path.iterdir()) == [Path(tmp_path / "someone_elses")]
+    assert list(tmp_path.iterdir()) == [tmp_path / "someone_elses"]
