@@ -29,6 +29,11 @@ def start_session(
     return builder.config(map=_DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process on this machine, rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def overridden_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside the block and put the earlier values back afterwards."""

@@ -113,7 +113,7 @@ class LandingFolder:
         )
 
     def _file_path(self, stored_path: Column) -> Column:
-        return (F.url_decode(stored_path) if self.escaped_names else stored_path).alias("file_path")
+        return (_unescaped(stored_path) if self.escaped_names else stored_path).alias("file_path")
 
     def _arrow_location(self) -> tuple[arrow_fs.FileSystem, str]:
         scheme, _, rest = self.root.partition(":")
@@ -138,7 +138,16 @@ def _opened(entries: DataFrame, system: arrow_fs.FileSystem, recursive: bool) ->
 
 
 def _escaped(path: Column) -> Column:
-    """Percent-encode a path, keeping single slashes between names as folder separators."""
-    nested = F.regexp_replace(F.url_encode(path), "(?<!^)(?<!%2F)%2F(?!$)", "/")
-    without_dots = F.regexp_replace(nested, r"(^|/)\.", "$1%2E")
-    return F.regexp_replace(without_dots, "(^|/)_", "$1%5F")
+    """Percent-encode a path, keeping single slashes between names as folder separators.
+
+    A name too long for a file system goes on in a subfolder, after a comma. The closing tilde keeps
+    a file from clashing with a folder of the same name and from being taken for a compressed one.
+    """
+    nested = F.regexp_replace(F.url_encode(path), "(?<!^)(?<!%2F)%2F", "/")
+    shortened = F.regexp_replace(nested, "[^/]{200}(?=[^/])", "$0,/")
+    without_dots = F.regexp_replace(shortened, r"(^|/)\.", "$1%2E")
+    return F.concat(F.regexp_replace(without_dots, "(^|/)_", "$1%5F"), F.lit("~"))
+
+
+def _unescaped(stored_path: Column) -> Column:
+    return F.url_decode(F.regexp_replace(stored_path, ",/|~", ""))

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ class Warehouse:
             "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION :location",
             {"schema": schema, "location": self.location},
         )
-        registered = self.storage.qualify(spark.catalog.getDatabase(schema).locationUri)
+        registered = self.storage.qualify(unquote(spark.catalog.getDatabase(schema).locationUri))
         if registered != self.location:
             raise ValueError(f"schema {schema} is kept in {registered}, not in {self.location}")
 

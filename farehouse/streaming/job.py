@@ -3,11 +3,11 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from farehouse.session import listing_settings, overridden_settings
+from farehouse.session import is_local, listing_settings, overridden_settings
 from farehouse.sources.batch_log import UpdateLog
 from farehouse.sources.warehouse import Warehouse
 
@@ -39,7 +39,7 @@ class StreamJob:
         """Start or resume with a Spark trigger, such as ``processingTime="1 minute"``."""
         progress = self.warehouse.path_of(f"_checkpoints/{self.table}")
         writer = self.writer.trigger(**trigger) if trigger else self.writer
-        with overridden_settings(self.warehouse.spark, _STATE_SETTINGS):
+        with overridden_settings(self.warehouse.spark, _state_settings(self.warehouse.spark)):
             return writer.start(checkpointLocation=progress)
 
     def catch_up(self) -> DataFrame:
@@ -90,3 +90,12 @@ def without_repeats(rows: DataFrame, keys: Sequence[str], remember: str | None =
         drop_copies = marked.dropDuplicatesWithinWatermark if remember else marked.dropDuplicates
         marked = drop_copies(same)
     return marked.select(*rows.columns)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every batch opens a store per shuffle partition, so one machine gets just one per core."""
+    if not is_local(spark):
+        return _STATE_SETTINGS
+    setting = "spark.sql.shuffle.partitions"
+    stores = min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism)
+    return _STATE_SETTINGS | {setting: str(stores)}

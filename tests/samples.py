@@ -221,6 +221,9 @@ def awkward_files() -> dict[str, str | None]:
         "in/Z/é+%41 [1]:*.csv": csv_text(5),
         "in/_hidden/.name.csv": csv_text(6),
         "../outside.csv": csv_text(7),
+        "in/plain.csv.gz": csv_text(7),
+        "in/Z": csv_text(7),
+        f"/in//{'é' * 120}_/": csv_text(7),
         "in/header_only.csv": HEADER,
         "in/no_header.csv": "\n".join([csv_line(8), csv_line(8)]),
         "in/blank_first.csv": "\n" + csv_text(9),

@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows
 
 @pytest.fixture
 def target(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"), f"cli_{uuid.uuid4().hex}")
+    return Warehouse(spark, str(tmp_path / "trip warehouse"), f"cli_{uuid.uuid4().hex}")
 
 
 def run_in(warehouse: Warehouse, command: str) -> None:
