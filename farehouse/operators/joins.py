@@ -16,18 +16,22 @@ def fits_broadcast(rows: int, columns: int, text_bytes: int = 0) -> bool:
     return rows * (columns + 1) * _FIELD_BYTES + text_bytes <= BROADCAST_BYTES
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a flat table and mark it for a broadcast join if it fits, else for a shuffle join.
-
-    In the shuffle join, adaptive execution splits the partitions of hot keys. The table is read
-    once more for the measurement, so pass one that is stored.
-    """
+def is_small(table: DataFrame) -> bool:
+    """Measure whether a flat table fits a broadcast. It is read for this, so pass a stored one."""
     lengths = [
         F.zeroifnull(F.sum(F.octet_length(name))) for name, kind in table.dtypes if kind == "string"
     ]
     rows, *text_bytes = table.agg(F.count("*"), *lengths).first()
-    small = fits_broadcast(rows, len(table.columns), sum(text_bytes))
-    return table.hint("broadcast" if small else "merge")
+    return fits_broadcast(rows, len(table.columns), sum(text_bytes))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for a broadcast join if it ``is_small``, else for a shuffle join.
+
+    In the shuffle join, adaptive execution splits the partitions of hot keys, provided that the
+    next step does not group by the same key.
+    """
+    return table.hint("broadcast" if is_small(table) else "merge")
 
 
 def join_matching_nulls(

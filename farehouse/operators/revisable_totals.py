@@ -83,7 +83,8 @@ def _narrowed_to(stored: DataFrame, reports: DataFrame) -> DataFrame:
     """The stored rows of the reported trips.
 
     The range of ids lets the scan skip files, and few enough ids are broadcast, so that the stored
-    rows are not shuffled.
+    rows are not shuffled. More ids get a shuffle of their own, without which adaptive execution
+    could not split the stored rows of a hot id.
     """
     ids = reports.select("trip_id")
     count, lowest, highest = ids.agg(F.count("*"), F.min("trip_id"), F.max("trip_id")).first()

@@ -13,7 +13,7 @@ from farehouse.functions.clock import month_start
 from farehouse.functions.measures import measures
 from farehouse.functions.numeric import is_finite, rounded_steps
 from farehouse.operators.frames import as_rows, local_frame, named
-from farehouse.operators.joins import broadcast_if_small
+from farehouse.operators.joins import is_small
 from farehouse.schemas import CHARGE_COLUMNS
 from farehouse.sources.scratch import materialize
 
@@ -116,22 +116,22 @@ def _slots(index: int, field: T.StructField) -> dict[str, Column | int]:
 def repeated_trips(trips: DataFrame) -> DataFrame:
     """Ids with several valid rows: how many differ, and the revenue that is counted too often.
 
-    Repeated ids are found by shuffling the id alone, and only their rows are compared in full.
+    Repeated ids are found by shuffling the id alone. If they fit a broadcast, only their rows are
+    compared in full. Otherwise all rows are, because a join would gather a hot id in one task.
     """
     valid = trips.where(rules.passes_rules())
     repeated = materialize(valid.groupBy("trip_id").count().where("count > 1").select("trip_id"))
-    variants = (
-        valid.join(broadcast_if_small(repeated), "trip_id", "left_semi")
-        .groupBy(*trips.columns)
-        .agg(F.count("*").alias("copies"))
-    )
+    if is_small(repeated):
+        valid = valid.join(F.broadcast(repeated), "trip_id", "left_semi")
+    variants = valid.groupBy(*trips.columns).agg(F.count("*").alias("copies"))
     amount, copies = F.col("total_amount"), F.col("copies")
-    return variants.groupBy("trip_id").agg(
-        F.sum(copies).alias("row_count"),
-        F.count("*").alias("variant_count"),
-        F.sum(amount * copies).alias("counted_revenue"),
-        _sum_without_largest(amount, copies).alias("excess_revenue"),
-    )
+    figures = {
+        "row_count": F.sum(copies),
+        "variant_count": F.count("*"),
+        "counted_revenue": F.sum(amount * copies),
+        "excess_revenue": _sum_without_largest(amount, copies),
+    }
+    return variants.groupBy("trip_id").agg(*named(figures)).where("row_count > 1")
 
 
 def _sum_without_largest(amount: Column, copies: Column) -> Column:

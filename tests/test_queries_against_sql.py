@@ -7,7 +7,9 @@ import pytest
 from pyspark import inheritable_thread_target
 
 from farehouse.catalog import all_queries, all_sql
-from farehouse.sources.deliveries import NoReadableFile
+from farehouse.operators import joins
+from farehouse.session import overridden_settings
+from farehouse.sources import deliveries
 from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
@@ -43,5 +45,25 @@ def test_all_sql_belongs_to_a_query():
 @pytest.mark.parametrize("name", SQL)
 def test_query_matches_its_sql(comparisons, name, data):
     no_file_to_load = (name, data) == ("read_to_limit", "empty_data")
-    with pytest.raises(NoReadableFile) if no_file_to_load else nullcontext():
+    with pytest.raises(deliveries.NoReadableFile) if no_file_to_load else nullcontext():
         comparisons[name, data].result()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "scan_manifest",
+        "repeated_trips_audit",
+        "revenue_restatement",
+        "upsert_fact_table",
+        "update_gold_incrementally",
+        "fare_percentile_ranks",
+        "lookup_backtest",
+        "request_code_mismatch",
+    ],
+)
+def test_the_paths_for_large_inputs_give_the_same_rows(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(deliveries, "LARGE_TEXT_BYTES", 500)
+    with overridden_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(QUERIES[name](spark, awkward_data), SQL[name], awkward_data)
