@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farehouse.catalog import all_queries
 from farehouse.plans import bronze, corrections, gold, silver
 from farehouse.plans.refresh import refresh as refresh_layers
-from farehouse.pricing import promotion, scoring, training
+from farehouse.pricing import lookup, promotion, scoring, training
 from farehouse.pricing.classifiers import Boosted, Forest, Logistic
 from farehouse.pricing.model import PRODUCTION
 from farehouse.pricing.store import ModelStore
@@ -56,8 +56,8 @@ def quarantine(spark: SparkSession, options: Namespace) -> DataFrame:
 def publish_lookup(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace the table of recommended fares."""
     warehouse = _warehouse(spark, options)
-    gold.publish_pricing_lookup(warehouse)
-    return warehouse.summary([gold.LOOKUP_TABLE])
+    lookup.publish_lookup(warehouse)
+    return warehouse.summary([lookup.LOOKUP_TABLE])
 
 
 def apply_feed(spark: SparkSession, options: Namespace) -> DataFrame:

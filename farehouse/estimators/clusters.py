@@ -8,10 +8,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.files.scratch import materialize
 from farehouse.operators.frames import as_rows, local_frame
 from farehouse.operators.quantiles import exact_quantiles
 from farehouse.operators.selection import DEFAULT_SEED
-from farehouse.sources.scratch import materialize
 
 Point = tuple[float, float]
 

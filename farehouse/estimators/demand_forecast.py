@@ -11,11 +11,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.files.scratch import materialize
 from farehouse.functions.geo import PICKUP_ZONE, zone_columns
 from farehouse.functions.numeric import doubles
 from farehouse.functions.trips import TIME_PERIODS, picked_up_before
 from farehouse.operators.frames import as_rows
-from farehouse.sources.scratch import materialize
 
 WEEKS = 52
 YEAR = 7 * WEEKS

@@ -9,10 +9,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.files.scratch import materialize
 from farehouse.functions.numeric import clamp, doubles, is_finite
 from farehouse.functions.trips import TARIFFS, distance_band, picked_up_before, tariff
 from farehouse.operators.frames import named
-from farehouse.sources.scratch import materialize
 
 _DISTANCE_BANDS = 24
 _LONGEST_MILES = 250.0

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from farehouse.estimators.fare_quotes import priced_trips
+from farehouse.files.scratch import materialize
 from farehouse.functions.geo import PICKUP_ZONE, zone_columns
 from farehouse.functions.numeric import doubles
 from farehouse.functions.trips import METERED_TARIFF, distance_band, tariff
 from farehouse.operators.frames import summed
-from farehouse.sources.scratch import materialize
 
 # At this elasticity a fare change leaves revenue as it is, so no evidence means no change.
 NEUTRAL_ELASTICITY = -1.0

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farehouse.sources.storage import Storage
+from farehouse.files.storage import Storage
 
 COMPLETE_BATCHES = "batch-*/_SUCCESS"
 SNAPSHOT_EVERY = 100
@@ -30,6 +30,10 @@ class BatchLog:
         """Store the rows as this batch, in place of any earlier attempt at it."""
         rows.select(*self._schema.names).write.parquet(self._folder(batch), mode="overwrite")
 
+    def has(self, batch: int) -> bool:
+        """Whether this batch has been written completely."""
+        return Storage(self._spark).exists(f"{self._folder(batch)}/_SUCCESS")
+
     def batches(self, before: float = math.inf) -> list[int]:
         """The numbers of the complete batches, ascending."""
         markers = Storage(self._spark).matching(self._path, COMPLETE_BATCHES)
@@ -49,7 +53,7 @@ class UpdateLog:
     """A keyed table to which each batch adds only the rows that it changed, one per key.
 
     After every ``snapshot_every`` batches the whole table is written out once. A reader needs the
-    last snapshot and the batches after it, so reading does not slow down as a stream grows old.
+    last snapshot and the batches after it, so old versions of a row are never read again.
     """
 
     def __init__(

@@ -11,8 +11,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.files.storage import OwnFolder, Storage
 from farehouse.session import is_local
-from farehouse.sources.storage import OwnFolder, Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.sources.scratch import materialize
+from farehouse.files.scratch import materialize
 
 _ENDS = ("node", "neighbour")
 

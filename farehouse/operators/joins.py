@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.sources.scratch import materialize
+from farehouse.files.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
 _FIELD_BYTES = 8

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.files.batch_log import BatchLog, UpdateLog
 from farehouse.functions.numeric import reassembled_sum, reversible_parts
 from farehouse.operators.frames import named, summed, union_all
 from farehouse.operators.joins import fits_broadcast
 from farehouse.operators.selection import newest_revisions
-from farehouse.sources.batch_log import BatchLog, UpdateLog
 
 
 class RevisableTotals:
@@ -62,7 +62,7 @@ class RevisableTotals:
             taken_back.append(self._split(_narrowed_to(history, first_reports)))
         negated = union_all(taken_back).withColumns({part: -F.col(part) for part in self._parts})
         added = self._split(accepted.where("counts"))
-        carried = self._totals.read(self._totals.batches(before=step)[-1:])
+        carried = self._totals.read([step - 1] if step else [])
         self._write_totals([carried, added, negated], step)
 
     def read(self, step: int | None = None) -> DataFrame:

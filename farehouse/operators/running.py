@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from farehouse.sources.scratch import materialize
+from farehouse.files.scratch import materialize
 
 
 def with_running_total(

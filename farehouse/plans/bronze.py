@@ -6,10 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.files.scratch import materialize
 from farehouse.operators.selection import limit_scan
 from farehouse.sources.deliveries import Delivery, FileSource, NoReadableFile, read_enough
 from farehouse.sources.inputs import scan_path
-from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -7,6 +7,8 @@ In the feed a trip's highest ``revision`` is the truth. It replaces every stored
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.files.batch_log import UpdateLog
+from farehouse.files.scratch import materialize, short_lived_scratch
 from farehouse.functions.geo import PICKUP_ZONE, zone_columns
 from farehouse.functions.rules import is_rejected
 from farehouse.operators.joins import broadcast_if_small
@@ -15,9 +17,7 @@ from farehouse.operators.selection import newest_revisions
 from farehouse.plans.gold import ZONE_TABLE
 from farehouse.plans.silver import SILVER, clean_trips
 from farehouse.schemas import FACT_COLUMNS, FACT_PARTITIONS
-from farehouse.sources.batch_log import UpdateLog
 from farehouse.sources.partitions import Partition, PartitionedTable
-from farehouse.sources.scratch import materialize, short_lived_scratch
 from farehouse.sources.warehouse import Warehouse
 
 KEYED_FACT_TABLE = "gold_fact_table_by_trip"

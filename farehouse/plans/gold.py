@@ -10,14 +10,12 @@ from farehouse.functions.geo import zone_columns
 from farehouse.functions.measures import measures
 from farehouse.operators.frames import union_all
 from farehouse.plans.silver import SILVER
-from farehouse.pricing.lookup import pricing_lookup
 from farehouse.schemas import FACT_COLUMNS, FACT_PARTITIONS
 from farehouse.session import overridden_settings, side_by_side
 from farehouse.sources.warehouse import Warehouse
 
 FACT_TABLE = "gold_fact_table"
 ZONE_TABLE = "gold_by_zone"
-LOOKUP_TABLE = "gold_pricing_lookup"
 
 HOUR_SLOT = ("pickup_year", "pickup_month", "pickup_dayofweek", "pickup_hour")
 HOURLY_MEASURES = ("total_trips", "avg_distance", "avg_fare", "total_revenue", "avg_passengers")
@@ -106,12 +104,6 @@ def publish(
         side_by_side(warehouse.spark, write, tables)
 
 
-def publish_pricing_lookup(warehouse: Warehouse, silver_table: str | None = None) -> None:
-    """Replace the table of recommended fares."""
-    silver = warehouse.read_upstream(SILVER, silver_table)
-    warehouse.replace_rows(LOOKUP_TABLE, pricing_lookup(silver))
-
-
 def published_summary(warehouse: Warehouse) -> DataFrame:
     """Rows, trips and revenue of each stored gold table. Trips and revenue agree in all of them."""
     return union_all(

@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.files.scratch import materialize, scratch_folder
 from farehouse.functions.measures import measures
 from farehouse.operators.frames import temporary_view, union_all
 from farehouse.operators.selection import limit_scan
@@ -20,7 +21,6 @@ from farehouse.sources.archive import FileArchive
 from farehouse.sources.deliveries import manifest_of, read_enough
 from farehouse.sources.inputs import input_path, read_input
 from farehouse.sources.landing import LandingFolder
-from farehouse.sources.scratch import materialize, scratch_folder
 from farehouse.sources.warehouse import SchemaMismatch, Warehouse
 
 log = logging.getLogger(__name__)
@@ -131,14 +131,6 @@ def gold_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, data_dir, gold.FACT_TABLE).select(*FACT_COLUMNS)
 
 
-def gold_pricing_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommended fares per mile by day of week, hour, trip type and vendor."""
-    warehouse = Warehouse.scratch(spark)
-    with temporary_view(read_clean_trips(spark, data_dir), "silver") as silver_table:
-        gold.publish_pricing_lookup(warehouse, silver_table)
-    return warehouse.read(gold.LOOKUP_TABLE)
-
-
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, trips and revenue of the six gold tables, published from one stored silver table."""
     warehouse = Warehouse.scratch(spark)

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.files.scratch import materialize
 from farehouse.operators.frames import as_rows
 from farehouse.operators.joins import broadcast_if_small
 from farehouse.operators.running import with_running_total, with_sorted_blocks
 from farehouse.schemas import CODED_FEATURES
-from farehouse.sources.scratch import materialize
 
 # Up to this many categories are written into the query itself; more are kept in a table.
 MAX_LISTED_CATEGORIES = 256

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.files.scratch import materialize
 from farehouse.functions.bands import FARE_LABELS, band_texts, fare_label, text_of_class
 from farehouse.functions.clock import month_start
 from farehouse.functions.geo import PICKUP_ZONE, straight_miles, zone_columns
@@ -14,7 +15,6 @@ from farehouse.functions.trips import speed_mph
 from farehouse.operators.frames import as_rows, named
 from farehouse.operators.joins import look_up
 from farehouse.operators.quantiles import exact_quantiles, quantile, value_counts, with_ranks
-from farehouse.sources.scratch import materialize
 
 FARE = "fare_per_mile"
 

@@ -5,15 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.files.scratch import materialize
 from farehouse.functions.bands import fare_label
 from farehouse.functions.measures import measures
 from farehouse.functions.numeric import is_finite
 from farehouse.functions.trips import picked_up_before, time_period
 from farehouse.operators.joins import look_up
 from farehouse.operators.quantiles import quantile, value_counts, with_ranks
+from farehouse.plans.silver import SILVER
 from farehouse.pricing.fares import FARE, Bands, fare_bands, is_model_row
-from farehouse.sources.scratch import materialize
+from farehouse.sources.warehouse import Warehouse
 
+LOOKUP_TABLE = "gold_pricing_lookup"
 LOOKUP_KEYS = ("pickup_dayofweek", "pickup_hour", "trip_type", "vendor_id")
 RECOMMENDED = "recommended_fare_per_mile"
 
@@ -40,6 +43,12 @@ def pricing_lookup(silver: DataFrame) -> DataFrame:
     )
 
 
+def publish_lookup(warehouse: Warehouse, silver_table: str | None = None) -> None:
+    """Replace the table of recommended fares, from silver or the table or view named instead."""
+    silver = warehouse.read_upstream(SILVER, silver_table)
+    warehouse.replace_rows(LOOKUP_TABLE, pricing_lookup(silver))
+
+
 def backtest(silver: DataFrame, cut_over: date) -> DataFrame:
     """Quote the trips from ``cut_over`` on from a lookup of the earlier ones; sum up the errors."""
     earlier, fare = picked_up_before(cut_over), F.col("fare_amount")

@@ -6,6 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.files.scratch import materialize
 from farehouse.functions.bands import FARE_LABELS
 from farehouse.functions.clock import month_start
 from farehouse.operators.frames import as_rows, local_frame, summed, union_all
@@ -17,7 +18,6 @@ from farehouse.pricing.model import PricingModel
 from farehouse.pricing.scoring import is_valid_record, score_trips
 from farehouse.reports.quality import category_counts
 from farehouse.schemas import CODED_FEATURES, FEATURES
-from farehouse.sources.scratch import materialize
 
 
 def evaluate_models(silver: DataFrame, models: Sequence[PricingModel]) -> DataFrame:

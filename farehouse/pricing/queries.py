@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.files.scratch import scratch_folder
 from farehouse.functions.bands import FARE_LABELS, class_name
 from farehouse.operators import selection
 from farehouse.operators.frames import local_frame, temporary_view
@@ -17,7 +18,7 @@ from farehouse.pricing.store import ModelStore
 from farehouse.schemas import FEATURES
 from farehouse.sources.inputs import read_input
 from farehouse.sources.requests import request_records
-from farehouse.sources.scratch import scratch_folder
+from farehouse.sources.warehouse import Warehouse
 
 
 def fare_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +72,14 @@ def monthly_fare_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.monthly_thresholds(_model_rows(spark, data_dir), served)
 
 
+def gold_pricing_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommended fares per mile by day of week, hour, trip type and vendor."""
+    warehouse = Warehouse.scratch(spark)
+    with temporary_view(read_clean_trips(spark, data_dir), "silver") as silver_table:
+        lookup.publish_lookup(warehouse, silver_table)
+    return warehouse.read(lookup.LOOKUP_TABLE)
+
+
 def lookup_backtest(
     spark: SparkSession, data_dir: str, cut_over: date = date(2024, 10, 1)
 ) -> DataFrame:
@@ -96,7 +105,8 @@ def sample_rows(
     seed: int = selection.DEFAULT_SEED,
 ) -> DataFrame:
     """A repeatable random sample of the training rows."""
-    return selection.sample_rows(_training_rows(spark, data_dir), fraction, seed)
+    rows = _training_rows(spark, data_dir)
+    return selection.sample_rows(rows, fraction, seed, training.SAMPLE_KEYS)
 
 
 def split_train_test(

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.files.scratch import materialize
 from farehouse.functions.rules import all_of, names_where
 from farehouse.operators.frames import spread_over_cores
 from farehouse.pricing.classifiers import LinearClassifier
 from farehouse.pricing.fares import FARE
 from farehouse.pricing.model import PricingModel
 from farehouse.sources.requests import parse_records, request_records
-from farehouse.sources.scratch import materialize
 
 # The documented values of each request field, bounds included.
 REQUEST_DOMAINS = {

@@ -6,7 +6,8 @@ WITH paired AS (
     SELECT pickup_datetime,
         unnest(['time_period', 'trip_type', 'vendor_id', 'payment_type']) AS feature,
         unnest([time_period, trip_type, vendor_id, payment_type]) AS category,
-        unnest([model.time_periods, model.trip_types, model.vendor_ids, model.payment_types]) AS known
+        unnest([model.time_periods, model.trip_types, model.vendor_ids, model.payment_types])
+            AS known
     FROM paired
 )
 SELECT feature, category, count(*) AS trip_count,

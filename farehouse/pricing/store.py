@@ -17,12 +17,12 @@ from itertools import count
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.files.storage import Storage
 from farehouse.operators.frames import local_frame
 from farehouse.pricing.classifiers import LinearClassifier, TreeClassifier
 from farehouse.pricing.codes import ListedCodes, TabledCodes
 from farehouse.pricing.fares import Bands
 from farehouse.pricing.model import PRODUCTION, PricingModel
-from farehouse.sources.storage import Storage
 
 _RECORDED = ("parameters", "metrics", "signature", "examples")
 _OVERVIEW = "model_version long, aliases string, model string, accuracy double, f1 double"

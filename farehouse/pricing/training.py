@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.files.scratch import materialize
 from farehouse.operators.selection import DEFAULT_SEED, TEST_SHARE, sample_rows, split_train_test
 from farehouse.pricing.classifiers import Learner
 from farehouse.pricing.codes import CategoryCodes, fit_codes
@@ -12,8 +13,7 @@ from farehouse.pricing.fares import FARE, Bands, counted_fares, fare_bands, mode
 from farehouse.pricing.metrics import classification_metrics
 from farehouse.pricing.model import PricingModel
 from farehouse.pricing.store import ModelStore
-from farehouse.schemas import CODED_FEATURES, FEATURES
-from farehouse.sources.scratch import materialize
+from farehouse.schemas import CODED_FEATURES, FEATURES, PLAIN_FEATURES
 
 # What a model knows of a trip, with the id that keeps its repeats on one side of a split.
 TRAINING_COLUMNS = (
@@ -27,6 +27,8 @@ TRAINING_COLUMNS = (
     "payment_type",
     "passenger_count",
 )
+# What decides whether a row is sampled: enough to part rows that share an id, and cheap to compute.
+SAMPLE_KEYS = ("trip_id", *PLAIN_FEATURES)
 EXAMPLE_ROWS = 5
 # A fit makes dozens of passes. With fewer cases than this a task is all start-up cost.
 _CASES_PER_TASK = 40_000
@@ -102,7 +104,7 @@ def train(
     """
     rows = training_rows(silver)
     if sample_fraction is not None:
-        rows = sample_rows(rows, sample_fraction, seed)
+        rows = sample_rows(rows, sample_fraction, seed, SAMPLE_KEYS)
     trips, bands = labelled(split_train_test(rows, test_share, seed))
     shard = F.pmod(F.xxhash64(F.lit(seed), "trip_id"), learner.shards)
     cases, codes = coded_cases(trips.withColumn("shard", shard), "split", "shard")

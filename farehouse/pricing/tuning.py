@@ -10,13 +10,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.files.scratch import materialize
 from farehouse.functions.bands import FARE_LABELS
 from farehouse.operators.frames import local_frame
 from farehouse.pricing.classifiers import Logistic, MissingClass
 from farehouse.pricing.training import coded_cases, labelled
 from farehouse.schemas import CODED_FEATURES, FEATURES, PLAIN_FEATURES
 from farehouse.session import side_by_side
-from farehouse.sources.scratch import materialize
 
 ENCODINGS = ("codes", "one_hot")
 _RESULT = "encoding string, c double, fold int, test_rows long, log_loss double, is_best boolean"

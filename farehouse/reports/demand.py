@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.files.scratch import materialize
 from farehouse.functions.clock import hour_start, whole_seconds
 from farehouse.functions.geo import (
     PICKUP_ZONE,
@@ -19,7 +20,6 @@ from farehouse.operators.frames import as_rows, summed
 from farehouse.operators.joins import join_matching_nulls
 from farehouse.operators.selection import top_rows
 from farehouse.plans.gold import by_zone
-from farehouse.sources.scratch import materialize
 
 _SWEEP_BLOCK_SECONDS = 900
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farehouse.files.scratch import materialize
 from farehouse.functions import rules
 from farehouse.functions.clock import month_start
 from farehouse.functions.measures import measures
@@ -15,7 +16,6 @@ from farehouse.functions.numeric import is_finite, rounded_steps
 from farehouse.operators.frames import as_rows, local_frame, named
 from farehouse.operators.joins import is_small
 from farehouse.schemas import CHARGE_COLUMNS
-from farehouse.sources.scratch import materialize
 
 # The profile stacks all columns into one frame. A value goes into the slot that holds it exactly.
 _SLOT_TYPES = {"whole": "long", "real": "double", "time": "timestamp_ntz", "text": "string"}

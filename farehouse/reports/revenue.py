@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.files.scratch import materialize
 from farehouse.functions.clock import month_start
 from farehouse.functions.measures import measures
 from farehouse.functions.numeric import is_finite
@@ -11,7 +12,6 @@ from farehouse.functions.trips import payment_method
 from farehouse.operators.frames import named, summed
 from farehouse.operators.joins import broadcast_if_small
 from farehouse.operators.selection import newest_revisions
-from farehouse.sources.scratch import materialize
 
 CUBE_DIMENSIONS = ("vendor_id", "payment_type", "trip_type", "time_period")
 

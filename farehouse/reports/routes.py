@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.files.scratch import materialize
 from farehouse.functions.clock import month_start
 from farehouse.functions.geo import PICKUP_ZONE, cell_number, zone_columns
 from farehouse.functions.measures import measures
 from farehouse.operators.frames import summed
 from farehouse.operators.joins import with_group_totals
-from farehouse.sources.scratch import materialize
 
 COVERAGE_TABLE = "route_coverage_sketches"
 

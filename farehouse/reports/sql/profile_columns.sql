@@ -10,11 +10,11 @@ WITH cells AS (
     FROM cells
 )
 SELECT column_name,
-    count(*) AS row_count,
-    count(*) - count(text) AS null_count,
+    (SELECT count(*) FROM trips) AS row_count,
+    (SELECT count(*) FROM trips) - count(text) AS null_count,
     count(*) FILTER (is_nan) AS nan_count,
     count(DISTINCT if(number = 0, '0', text)) FILTER (NOT is_nan) AS distinct_count,
     min(number) AS min_number, max(number) AS max_number,
     min(moment) AS min_time, max(moment) AS max_time
-FROM typed
-GROUP BY ALL
+FROM (SELECT column_name FROM (DESCRIBE trips)) LEFT JOIN typed USING (column_name)
+GROUP BY column_name

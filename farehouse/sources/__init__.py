@@ -1 +1 @@
-"""Where data comes from and where it is kept: inputs, named tables and scratch space."""
+"""Where data comes from and where it is kept: inputs, deliveries, requests and named tables."""

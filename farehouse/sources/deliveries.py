@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farehouse.files.scratch import materialize
 from farehouse.functions.rules import all_of
 from farehouse.operators.frames import spread_over_cores
 from farehouse.operators.joins import look_up
 from farehouse.operators.running import first_reaching, with_running_total, with_sorted_blocks
 from farehouse.schemas import TRIP_SCHEMA
-from farehouse.sources.scratch import materialize
 
 EMPTY_FILE = "the file is empty"
 # The lines of a text above this size are spread over all tasks before they are parsed.

@@ -9,10 +9,10 @@ import pyarrow.fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.files.storage import Storage
 from farehouse.operators.frames import local_frame
 from farehouse.session import listing_settings, overridden_settings
 from farehouse.sources.deliveries import Delivery, paths_through
-from farehouse.sources.storage import Storage
 
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 # A stream ignores files that are much older than the newest it has seen, unless told otherwise.

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from farehouse.sources.storage import OwnFolder
+from farehouse.files.storage import OwnFolder
 from farehouse.sources.warehouse import Warehouse
 
 Partition = Sequence[int]

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farehouse.files.batch_log import COMPLETE_BATCHES, UpdateLog
+from farehouse.files.scratch import scratch_folder
+from farehouse.files.storage import Storage
 from farehouse.operators.frames import union_all
-from farehouse.sources.batch_log import COMPLETE_BATCHES, UpdateLog
-from farehouse.sources.scratch import scratch_folder
-from farehouse.sources.storage import Storage
 
 DEFAULT_SCHEMA = "taxis"
 

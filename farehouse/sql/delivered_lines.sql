@@ -1,4 +1,4 @@
--- The non-empty lines after the header of every readable file, typed, and whether that lost nothing.
+-- The non-empty lines after the header of every readable file, typed, and whether nothing was lost.
 WITH lines AS (
     SELECT file_path, unnest(regexp_split_to_array(file_text, '\r?\n')[2:]) AS line
     FROM trip_files

@@ -31,8 +31,8 @@ def vendor_totals_job(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     folder = warehouse.path_of(f"_state/{VENDOR_TOTALS_TABLE}")
     totals = RevisableTotals(folder, reports, keys, ["corrected", "total_amount"])
 
-    def current() -> DataFrame:
-        return totals.read().selectExpr(
+    def published(batch: int | None = None) -> DataFrame:
+        return totals.read(batch).selectExpr(
             *keys,
             "trips AS trip_count",
             "bigint(corrected) AS corrected_trips",
@@ -41,10 +41,10 @@ def vendor_totals_job(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
 
     def book(batch_reports: DataFrame, batch: int) -> None:
         totals.apply(batch_reports, batch)
-        warehouse.replace(VENDOR_TOTALS_TABLE, current())
+        warehouse.replace(VENDOR_TOTALS_TABLE, published(batch))
 
     writer = reports.writeStream.foreachBatch(book)
-    return StreamJob(warehouse, VENDOR_TOTALS_TABLE, writer, current)
+    return StreamJob(warehouse, VENDOR_TOTALS_TABLE, writer, published)
 
 
 def zone_demand_job(

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from farehouse.files.batch_log import UpdateLog
 from farehouse.session import is_local, listing_settings, overridden_settings
-from farehouse.sources.batch_log import UpdateLog
 from farehouse.sources.warehouse import Warehouse
 
 # No row may be dropped for coming late, so state grows large. RocksDB keeps it off the heap and

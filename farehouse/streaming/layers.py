@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from farehouse.files.batch_log import BatchLog
+from farehouse.files.scratch import short_lived_scratch
 from farehouse.functions.measures import measures
 from farehouse.plans import bronze
 from farehouse.plans.gold import HOUR_SLOT, HOURLY_MEASURES
 from farehouse.plans.silver import SILVER, clean_trips
 from farehouse.session import side_by_side
-from farehouse.sources.batch_log import BatchLog
 from farehouse.sources.deliveries import Delivery
 from farehouse.sources.landing import LandingFolder
-from farehouse.sources.scratch import short_lived_scratch
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming.job import StreamJob, appending, refuse_batch_table, updating
 
@@ -41,9 +41,13 @@ def bronze_job(
     @short_lived_scratch()
     def load(lines: DataFrame, batch: int) -> None:
         delivery = Delivery.from_scan(lines)
-        side_by_side(
-            warehouse.spark, lambda table: logs[table].write(outputs[table](delivery), batch), logs
-        )
+
+        def append_to(table: str) -> None:
+            # When a batch is repeated after a stop, what readers may have seen already stays.
+            if not logs[table].has(batch):
+                logs[table].write(outputs[table](delivery), batch)
+
+        side_by_side(warehouse.spark, append_to, logs)
         verdicts = logs[bronze.DELIVERED_FILES].read([batch])
         bronze.log_skipped_files(verdicts, warehouse.name_of(bronze.DELIVERED_FILES))
 

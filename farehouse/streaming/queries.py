@@ -6,11 +6,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.files.scratch import scratch_folder
 from farehouse.pricing.model import PRODUCTION, model_by_alias
 from farehouse.schemas import LINEAGE_COLUMNS
 from farehouse.sources.inputs import input_path, read_input
 from farehouse.sources.landing import LandingFolder
-from farehouse.sources.scratch import scratch_folder
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming import answers, feed, layers
 from farehouse.streaming.replay import REPLAY_BATCHES, replay

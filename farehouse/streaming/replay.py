@@ -5,9 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from farehouse.files.scratch import scratch_folder
 from farehouse.sources.inputs import scan_path
 from farehouse.sources.landing import ANY_AGE
-from farehouse.sources.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
 _ROWS_WORTH_A_TASK = 10_000

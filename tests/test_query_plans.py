@@ -59,6 +59,7 @@ def test_leaders_are_picked_before_the_shuffle(spark, city_data, plan_of):
         "sample_rows",
         "split_train_test",
         "fit_pricing_model",
+        "fit_sampled_pricing_model",
         "fit_fare_estimator",
         "fare_percentile_ranks",
         "fare_outlier_trips",

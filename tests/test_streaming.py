@@ -7,14 +7,14 @@ from urllib.parse import urlparse
 import pytest
 
 from farehouse.catalog import all_sql
+from farehouse.files.batch_log import UpdateLog
+from farehouse.files.scratch import shared_folder
 from farehouse.operators.frames import local_frame
 from farehouse.plans import bronze, gold, silver
 from farehouse.pricing.model import model_by_alias
 from farehouse.schemas import FEED_SCHEMA, HISTORY_SCHEMA, LINEAGE_COLUMNS
-from farehouse.sources.batch_log import UpdateLog
 from farehouse.sources.inputs import read_input
 from farehouse.sources.landing import LandingFolder
-from farehouse.sources.scratch import shared_folder
 from farehouse.streaming import answers, feed, layers
 from farehouse.streaming.job import StreamJob
 from farehouse.streaming.replay import replay, watch_parquet
@@ -67,11 +67,12 @@ def test_late_files_reach_bronze_once_and_leave_no_scratch_behind(spark, warehou
         {"b.csv": samples.csv_text(1, 1) + "made-up broken line\n", "c.csv": "made-up error page"},
         {"a.csv": samples.csv_text(1, 2), "d.csv": ""},
     ]
+    stored_files = []
     for wave in waves:
         for name, text in wave.items():
             (tmp_path / name).write_text(text)
         job = layers.bronze_job(warehouse, landing)
-        job.catch_up()
+        stored_files.append(set(job.catch_up().inputFiles()))
         forget_last_commit(job)
     layers.report_empty_files(warehouse, landing)
 
@@ -80,6 +81,7 @@ def test_late_files_reach_bronze_once_and_leave_no_scratch_behind(spark, warehou
     assert_same_rows(warehouse.read(bronze.MALFORMED_LINES), [("b.csv", "made-up broken line")])
     files = warehouse.read(bronze.DELIVERED_FILES).union(warehouse.read(layers.EMPTY_FILES))
     assert_same_rows(files.where("NOT readable").select("file_path"), [("c.csv",), ("d.csv",)])
+    assert stored_files[0] < stored_files[1]
     assert set(scratch.iterdir()) == scratch_before
 
 
