@@ -185,7 +185,11 @@ class Boosted(Learner):
     seed: int = DEFAULT_SEED
 
     def fit(self, cases: DataFrame) -> TreeClassifier:
-        cases = _with_vector(cases).withColumn("held_back", F.col("shard") == 0)
+        held_back = F.col("shard") == 0
+        if cases.select(held_back).distinct().count() < 2:
+            # Too few trips to spare any: all of them serve both to learn and to tell when to stop.
+            held_back = F.explode(F.lit([False, True]))
+        cases = _with_vector(cases).withColumn("held_back", held_back)
         leaf_share = _weight_share(self.min_leaf_weight, cases.where("NOT held_back"))
 
         def against_the_rest(label: int) -> Ensemble:

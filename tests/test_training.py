@@ -6,7 +6,7 @@ import pytest
 
 from farehouse.plans.silver import clean_trips, read_clean_trips
 from farehouse.pricing import codes, queries, training
-from farehouse.pricing.classifiers import Logistic, MissingClass
+from farehouse.pricing.classifiers import Boosted, Forest, Logistic, MissingClass
 from farehouse.schemas import FEATURES
 from tests import softmax
 from tests.compare import assert_same_rows, in_pandas, rows_of
@@ -118,6 +118,14 @@ def test_a_class_without_rows_is_an_error(spark):
         training.train(same_fare, Logistic())
 
 
+@pytest.mark.parametrize("learner", [Forest(min_leaf_weight=1), Boosted()])
+def test_trees_learn_from_the_rows_of_a_single_trip_id(spark, learner):
+    short, long = trip(trip_distance=0.5), trip(trip_distance=10.0)
+    trips = [row | {"passenger_count": riders} for row in (short, long) for riders in range(1, 9)]
+    run = training.train(clean_trips(frame(spark, trips)), learner, test_share=0)
+    assert run.predictions().where("prediction = fare_label").count() == len(trips)
+
+
 def test_a_flood_of_categories_gets_the_same_codes_from_a_table(spark, awkward_data, monkeypatch):
     rows = training.training_rows(read_clean_trips(spark, awkward_data))
     listed = rows_of(codes.fit_codes(rows).encode(rows))
