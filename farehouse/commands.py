@@ -145,7 +145,9 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 def _stream_job(warehouse: Warehouse, options: Namespace) -> StreamJob:
     spark, folder, remember = warehouse.spark, options.input, options.remember
     if options.job == "bronze":
-        return layers.bronze_job(warehouse, LandingFolder(spark, folder))
+        landing = LandingFolder(spark, folder)
+        layers.report_empty_files(warehouse, landing)
+        return layers.bronze_job(warehouse, landing)
     if options.job == "silver":
         return layers.silver_job(warehouse, watch_parquet(spark, folder, HISTORY_SCHEMA))
     if options.job == "hourly":

@@ -154,6 +154,9 @@ class Forest(Learner):
     seed: int = DEFAULT_SEED
 
     def fit(self, cases: DataFrame) -> TreeClassifier:
+        # Left to count the classes, MLlib may find two. Such a forest holds on to the session, and
+        # cannot be sent to tasks once that session has observed metrics, as the silver job does.
+        all_classes = {"ml_attr": {"type": "nominal", "num_vals": len(FARE_LABELS)}}
         forest = RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
@@ -161,7 +164,7 @@ class Forest(Learner):
             featureSubsetStrategy=str(self.feature_share),
             seed=self.seed,
             **_COLUMNS,
-        ).fit(_with_vector(cases))
+        ).fit(_with_vector(cases).withMetadata("fare_label", all_classes))
         return TreeClassifier(PipelineModel([_voting_only(forest, "_votes")]))
 
 

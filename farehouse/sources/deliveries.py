@@ -68,22 +68,24 @@ class Delivery:
         return cls(_judged(_parsed(by_file.union(by_line)), is_header=F.col("line_no") == 0))
 
     @classmethod
-    def from_scan(cls, scan: DataFrame) -> "Delivery":
+    def from_scan(cls, scan: DataFrame, file_path: Column) -> "Delivery":
         """From ``LandingFolder.scan``, where a large file is split over many tasks.
 
         Lines are numbered in reading order and parsed once. A file's header is the line with the
-        lowest number in the split that starts the file.
+        lowest number in the split that starts the file. ``file_path`` is an expression over
+        ``uri``, and is worked out once per file.
         """
         lines = materialize(_parsed(scan.withColumn("line_no", F.monotonically_increasing_id())))
         headers = (
             lines.where("starts_file")
-            .groupBy("file_path")
+            .groupBy("uri")
             .agg(
+                file_path.alias("file_path"),
                 F.min("line_no").alias("header_no"),
                 F.min_by("field_count", "line_no").alias("header_fields"),
             )
         )
-        lines = look_up(lines, headers, ["file_path"])
+        lines = look_up(lines, headers, ["uri"])
         return cls(_judged(lines, is_header=F.col("line_no") == F.col("header_no")))
 
     def with_empty_files(self, paths: DataFrame) -> "Delivery":

@@ -40,20 +40,24 @@ class LandingFolder:
 
     def read(self, through: str | None = None) -> Delivery:
         """The files in the folder now. None whose path sorts after ``through`` is opened."""
-        delivery = Delivery.from_scan(paths_through(self.scan(), through))
-        return delivery.with_empty_files(paths_through(self.empty_files(), through))
+        lines = self.scan() if through is None else self.scan().where(self._uri_path() <= through)
+        return self.parse(lines).with_empty_files(paths_through(self.empty_files(), through))
+
+    def parse(self, lines: DataFrame) -> Delivery:
+        """The files whose lines came from ``scan``, or from one batch of ``watch``."""
+        return Delivery.from_scan(lines, self._uri_path())
 
     def scan(self) -> DataFrame:
-        """One row per line: ``file_path``, ``line`` and whether its split ``starts_file``."""
+        """One row per ``line``, with its file's ``uri`` and whether its split ``starts_file``."""
         with overridden_settings(self.spark, listing_settings(self.spark)):
-            return self._lines(self.spark.read.load(self.root, "text", **_TEXT_OPTIONS))
+            return _lines(self.spark.read.load(self.root, "text", **_TEXT_OPTIONS))
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of ``scan`` as a stream in which every path appears once."""
         reader = self.spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._lines(reader.format("text").load(self.root))
+        return _lines(reader.format("text").load(self.root))
 
     def sizes(self) -> DataFrame:
         """The ``file_path`` and ``bytes`` of every file. The folder is listed inside tasks."""
@@ -66,7 +70,7 @@ class LandingFolder:
         return (
             _opened(shared_out, system, recursive=True)
             .where(F.isnotnull("bytes") & ~stored_path.rlike(_HIDDEN_NAME))
-            .select(self._file_path(stored_path), "bytes")
+            .select(self._file_path(stored_path).alias("file_path"), "bytes")
         )
 
     def empty_files(self) -> DataFrame:
@@ -101,19 +105,14 @@ class LandingFolder:
         )
         return contents.mapInArrow(write_files, "files long").agg(F.sum("files")).first()[0] or 0
 
-    def _lines(self, texts: DataFrame) -> DataFrame:
-        # Spark reports each file as a URI; dropping the root's levels leaves the relative path.
+    def _uri_path(self) -> Column:
+        """The ``file_path`` behind a ``uri``: what is left once the root's levels are dropped."""
         levels = len([level for level in self.root.split("/") if level])
-        relative = F.regexp_replace("_metadata.file_path", rf"^(?:[^/]+/+){{{levels}}}", "")
-        stored_path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-        return texts.select(
-            self._file_path(stored_path),
-            (F.col("_metadata.file_block_start") == 0).alias("starts_file"),
-            F.col("value").alias("line"),
-        )
+        relative = F.regexp_replace("uri", rf"^(?:[^/]+/+){{{levels}}}", "")
+        return self._file_path(F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))))
 
     def _file_path(self, stored_path: Column) -> Column:
-        return (_unescaped(stored_path) if self.escaped_names else stored_path).alias("file_path")
+        return _unescaped(stored_path) if self.escaped_names else stored_path
 
     def _arrow_location(self) -> tuple[arrow_fs.FileSystem, str]:
         scheme, _, rest = self.root.partition(":")
@@ -121,6 +120,14 @@ class LandingFolder:
         return arrow_fs.FileSystem.from_uri(uri)
 
 
+def _lines(texts: DataFrame) -> DataFrame:
+    return texts.select(
+        F.col("_metadata.file_path").alias("uri"),
+        (F.col("_metadata.file_block_start") == 0).alias("starts_file"),
+        F.col("value").alias("line"),
+    )
+
+
 def _opened(entries: DataFrame, system: arrow_fs.FileSystem, recursive: bool) -> DataFrame:
     """Replace each folder, which is an entry without ``bytes``, by the entries inside it."""
 

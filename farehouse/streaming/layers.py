@@ -40,7 +40,7 @@ def bronze_job(
 
     @short_lived_scratch()
     def load(lines: DataFrame, batch: int) -> None:
-        delivery = Delivery.from_scan(lines)
+        delivery = landing.parse(lines)
 
         def append_to(table: str) -> None:
             # When a batch is repeated after a stop, what readers may have seen already stays.

@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from farehouse.plans.silver import clean_trips, read_clean_trips
+from farehouse.plans.bronze import write_bronze
+from farehouse.plans.silver import SILVER, build_silver, clean_trips, read_clean_trips
 from farehouse.pricing import codes, queries, training
 from farehouse.pricing.classifiers import Boosted, Forest, Logistic, MissingClass
 from farehouse.schemas import FEATURES
@@ -119,10 +120,12 @@ def test_a_class_without_rows_is_an_error(spark):
 
 
 @pytest.mark.parametrize("learner", [Forest(min_leaf_weight=1), Boosted()])
-def test_trees_learn_from_the_rows_of_a_single_trip_id(spark, learner):
+def test_trees_learn_from_a_silver_of_one_trip_id_and_two_classes(spark, warehouse, learner):
     short, long = trip(trip_distance=0.5), trip(trip_distance=10.0)
     trips = [row | {"passenger_count": riders} for row in (short, long) for riders in range(1, 9)]
-    run = training.train(clean_trips(frame(spark, trips)), learner, test_share=0)
+    write_bronze(warehouse, frame(spark, trips))
+    build_silver(warehouse)
+    run = training.train(warehouse.read(SILVER), learner, test_share=0)
     assert run.predictions().where("prediction = fare_label").count() == len(trips)
 
 

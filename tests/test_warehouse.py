@@ -3,12 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from farehouse.files import scratch
 from farehouse.operators.frames import local_frame, temporary_view
 from farehouse.plans import bronze, gold, queries, silver
 from farehouse.plans.refresh import refresh
 from farehouse.schemas import LINEAGE_COLUMNS
 from farehouse.session import overridden_settings
-from farehouse.sources import scratch
 from farehouse.sources.inputs import read_input
 from farehouse.sources.warehouse import SchemaMismatch, Warehouse
 from tests.compare import assert_same_rows, rows_of
