@@ -5,16 +5,18 @@ again. They are removed when the application ends, or sooner inside ``short_live
 """
 
 import tempfile
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.files.storage import OwnFolder, Storage
-from farehouse.session import is_local
+from farehouse.session import is_local, overridden_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _clean_up: ContextVar[ExitStack | None] = ContextVar("scratch_clean_up", default=None)
 
@@ -57,7 +59,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint, and later steps also get column pruning and a true size
     for choosing their joins.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    return _stored(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For jobs of many steps, which should hold the disk of one step at a time.
+
+    Inside the block Spark releases the shuffle files of each action as soon as it has ended, and
+    scratch is short-lived. The function yielded materializes a result that outlasts the block.
+    """
+    lasting = scratch_folder(spark, "result")
+    with short_lived_scratch(), overridden_settings(spark, _RELEASE_SHUFFLES):
+        yield lambda rows: _stored(rows, lasting)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.files.scratch import materialize
+from farehouse.operators.joins import look_up
 
 _ENDS = ("node", "neighbour")
 
@@ -19,6 +20,30 @@ def merge_connected(nodes: DataFrame, edges: DataFrame, merges: Sequence[Column]
     ``nodes`` has a unique whole number ``node``; ``edges`` has ``node`` and ``neighbour``, in
     either direction. Each aggregate in ``merges`` must be named after the column it reads and must
     accept its own results again, as sums and extremes do.
+    """
+    for names in _contractions(edges):
+        nodes = (
+            nodes.join(names, "node", "left")
+            .groupBy(F.coalesce("name", "node").alias("node"))
+            .agg(*merges)
+        )
+    return nodes
+
+
+def lowest_connected(edges: DataFrame) -> DataFrame:
+    """Every ``node`` that has an edge, with the ``lowest`` node that it is connected to."""
+    passes = _contractions(edges)
+    named = next(passes, edges.select("node", F.col("node").alias("name")).limit(0))
+    for names in passes:
+        renamed = named.join(names.toDF("name", "newer"), "name", "left")
+        named = renamed.select("node", F.coalesce("newer", "name").alias("name"))
+    named = materialize(named)
+    lowest = named.groupBy("name").agg(F.min("node").alias("lowest"))
+    return look_up(named, lowest, ["name"]).select("node", "lowest")
+
+
+def _contractions(edges: DataFrame) -> Iterator[DataFrame]:
+    """The new ``name`` of each linked ``node``, pass after pass, until no edge is left.
 
     In every pass a node takes the name with the smallest hash among the nodes that it can reach
     within one Arrow batch of edges, and nodes with the same name merge. That reach includes its
@@ -26,18 +51,13 @@ def merge_connected(nodes: DataFrame, edges: DataFrame, merges: Sequence[Column]
     Brand and Todor, "In-database connected component analysis", 2020). Where neighbours have close
     numbers, two or three do. A large component shrinks instead of becoming a hot join key.
     """
-    edges = materialize(edges.select(*_ENDS).orderBy("node"))
+    edges = materialize(edges.select(*_ENDS).orderBy(*_ENDS))
     for attempt in count():
         if edges.isEmpty():
-            break
+            return
         names = materialize(_new_names(edges, attempt))
-        nodes = (
-            nodes.join(names, "node", "left")
-            .groupBy(F.coalesce("name", "node").alias("node"))
-            .agg(*merges)
-        )
+        yield names
         edges = materialize(_renamed(edges, names))
-    return nodes
 
 
 def _new_names(edges: DataFrame, attempt: int) -> DataFrame:
