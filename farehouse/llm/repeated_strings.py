@@ -99,8 +99,9 @@ def _fragments_with_repeated_anchors(corpus: Corpus, length: int) -> DataFrame:
     anchor_length = _anchor_lengths(length)[0]
 
     def extract(doc_ids: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        rows, starts, ends, anchors = _fragments_of(texts, length, anchor_length)
-        return anchors, np.rec.fromarrays([doc_ids[rows], starts, ends], dtype=_PLACE)
+        rows, starts, ends, anchors, recurs = _fragments_of(texts, length, anchor_length)
+        places = np.rec.fromarrays([doc_ids[rows], starts, ends], dtype=_PLACE)
+        return anchors.repeat(1 + recurs), places.repeat(1 + recurs)
 
     features = Features(extract, _PLACE, per_byte=2 / (length - anchor_length + 2))
     schema = "doc_id long, places array<struct<start: int, end: int, anchor: long>>"
@@ -109,14 +110,19 @@ def _fragments_with_repeated_anchors(corpus: Corpus, length: int) -> DataFrame:
 
 
 def _fragments_of(texts: pa.Array, length: int, anchor_length: int) -> tuple[np.ndarray, ...]:
-    """Row, start, end and anchor of fragments that hold every window of the texts once."""
+    """Row, start, end and anchor of fragments that hold every window of the texts once.
+
+    Last comes whether the anchor recurs within the fragment, which may then repeat itself.
+    """
     data, offsets = unpacked(texts, np.uint8)
     windows = max(len(data) - length + 1, 0)
     byte_hashes, anchors = scrambled(np.arange(256)), np.empty(windows, np.uint64)
+    ends_in_anchor = np.empty(windows, bool)
     for block in blocks(windows):
         hashes = byte_hashes.take(data[block.start : block.stop + length - 1])
         grams = sliding_hashes(hashes, anchor_length)
         anchors[block] = sliding_minima(grams, length - anchor_length + 1)
+        ends_in_anchor[block] = grams[length - anchor_length :] == anchors[block]
     last_starts = np.maximum(offsets[1:] - length + 1, offsets[:-1])
     changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
     cuts = np.sort(np.concatenate([changes, offsets, last_starts]))
@@ -126,8 +132,9 @@ def _fragments_of(texts: pa.Array, length: int, anchor_length: int) -> tuple[np.
     run = owners_of(pieces)
     starts = cuts[run] + length * ranges(np.zeros_like(pieces), pieces)
     ends = np.minimum(starts + length, cuts[run + 1]) + length - 1
-    origins = offsets[rows[run]]
-    return rows[run], starts - origins, ends - origins, scrambled(anchors[starts])
+    origins, arrivals = offsets[rows[run]], np.flatnonzero(ends_in_anchor)
+    recurs = arrivals.searchsorted(starts, "right") < arrivals.searchsorted(ends - length, "right")
+    return rows[run], starts - origins, ends - origins, scrambled(anchors[starts]), recurs
 
 
 def _places_per_document(repeats: np.ndarray) -> pa.Table:
@@ -191,7 +198,7 @@ def _without_hot_anchors(
 
 def _cut_again(batches: Batches, length: int, anchor_length: int) -> Batches:
     for batch in small_batches(batches, "bytes"):
-        rows, starts, ends, anchors = _fragments_of(batch["bytes"], length, anchor_length)
+        rows, starts, ends, anchors, _ = _fragments_of(batch["bytes"], length, anchor_length)
         for part in bounded_slices(ends - starts, 4 * SLICE_BYTES):
             yield pa.record_batch(
                 {
