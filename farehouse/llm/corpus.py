@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.files.scratch import materialize
-from farehouse.operators.joins import broadcast_if_small
 
 
 def text_or_empty() -> Column:
@@ -45,13 +44,16 @@ class Corpus:
         return self.docs.select(F.col("doc_id").cast("long"), text_or_empty())
 
     def texts_with(self, findings: DataFrame, how: str = "inner") -> DataFrame:
-        """``texts`` joined with a stored table about some of the documents."""
-        return self.texts.join(broadcast_if_small(findings), "doc_id", how)
+        """``texts`` joined with a stored table about some of the documents.
+
+        Findings grow with the corpus, so they are never broadcast; texts stream past them unsorted.
+        """
+        return self.texts.join(findings.hint("shuffle_hash"), "doc_id", how)
 
     def docs_with(self, findings: DataFrame) -> DataFrame:
         """All documents with the columns of a stored table, which replace any of the same name."""
         docs = self.docs.drop(*findings.drop("doc_id").columns)
-        return docs.join(broadcast_if_small(findings), "doc_id", "left")
+        return docs.join(findings.hint("shuffle_hash"), "doc_id", "left")
 
     def shards_for(self, amount: float, per_shard: int) -> int:
         """Enough shards to keep each within ``per_shard``, and all cores busy."""

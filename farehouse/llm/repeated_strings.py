@@ -220,7 +220,7 @@ def _repeated_runs(fragments: DataFrame, length: int, shards: int) -> DataFrame:
         .mapInArrow(partial(_search_shard, length=length), "digest binary, low long, high long")
     )
     places = fragments.select(_digest(), "doc_id", "start")
-    return places.join(broadcast_if_small(materialize(runs)), "digest").selectExpr(
+    return places.join(materialize(runs).hint("merge"), "digest").selectExpr(
         "doc_id", "start + low AS start", "start + high AS end"
     )
 
