@@ -1,13 +1,26 @@
 """Each corpus operator with its production settings, over the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.llm import bpe, jaccard_join, packing, repeated_strings, url_filter
+from farehouse.llm import (
+    bpe,
+    impact_search,
+    jaccard_join,
+    packing,
+    permutation_index,
+    pii,
+    repeated_strings,
+    similar_passages,
+    toxicity,
+    url_filter,
+)
 from farehouse.operators.frames import local_frame
 from farehouse.sources.inputs import read_input
 
 END_OF_DOCUMENT = 2
+RESULTS_PER_QUERY = 5
+QUERY_EVERY = 50
 # The standing URL rules: host, path and verdict.
 URL_RULES = [
     ("com", "/", "allow"),
@@ -18,11 +31,62 @@ URL_RULES = [
 ]
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the base formats."""
+    docs = read_input(spark, data_dir, "documents")
+
+    def spelled(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    found = pii.PiiModel.fit(docs).find(docs)
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS),
+        F.sha2(spelled(of_kinds(*pii.BASE_KINDS)), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's passages that nearly repeat earlier ones, their sources, and what is left."""
+    cut = similar_passages.remove_similar_passages(read_input(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        F.size("passages").cast("long").alias("n_passages"),
+        (F.zeroifnull(F.length("text")) - F.length("kept_text")).cast("long").alias("n_removed"),
+        F.sort_array(F.array_distinct("passages.source_id")).alias("source_doc_ids"),
+        "passages",
+        F.col("kept_text").alias("text"),
+    )
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, exactly the five others with the highest integer scores."""
+    vectors = read_input(spark, data_dir, "embeddings")
+    return impact_search.top_inner_products(vectors, _search_queries(vectors), RESULTS_PER_QUERY)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity with its evidence; the labels of a third are held out."""
+    scored = toxicity_model(spark, data_dir).score(read_input(spark, data_dir, "documents"))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "evidence")
+
+
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near duplicates and its number of links."""
     return jaccard_join.link_similar(read_input(spark, data_dir, "documents"))
 
 
+def cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five nearest by cosine that a permutation index finds."""
+    vectors = read_input(spark, data_dir, "embeddings")
+    return permutation_index.nearest_by_cosine(vectors, _search_queries(vectors), RESULTS_PER_QUERY)
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 200-byte repeats, and a digest of the rest."""
     cut = repeated_strings.remove_repeated_strings(read_input(spark, data_dir, "documents"))
@@ -65,3 +129,17 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     """The pieces of training sequences, with their token ids, in the production vocabulary."""
     vocabulary = bpe.Vocabulary.load(docs.sparkSession, bpe.tokenizer_file())
     return packing.pack(docs, vocabulary, END_OF_DOCUMENT)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model that a data folder's documents give, with the labels that are not held out."""
+    labels = read_input(spark, data_dir, "labels").where(~_is_held_out())
+    return toxicity.ToxicityModel.fit(read_input(spark, data_dir, "documents"), labels)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def _search_queries(vectors: DataFrame) -> DataFrame:
+    return vectors.where(F.col("vec_id") % QUERY_EVERY == 0)

@@ -58,7 +58,7 @@ def judge_urls(
         .agg(F.max(precedence).alias("best"))
         .select("host", "path", "best.rule", "best.verdict")
     )
-    judged = pages.join(broadcast_if_small(materialize(winners)), ["host", "path"], "left")
+    judged = pages.join(materialize(winners).hint("shuffle_hash"), ["host", "path"], "left")
     verdict = F.coalesce("verdict", F.lit(default)).alias("verdict")
     return judged.select(pages["*"], "rule", verdict)
 
