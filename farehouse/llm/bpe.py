@@ -162,7 +162,7 @@ class _WordEncoder:
 
     def _unusual(self, runs: pa.Array) -> np.ndarray:
         data, offsets = unpacked(runs, np.uint8)
-        unusual = np.maximum.reduceat(data, offsets[:-1]) >= _BEYOND_LATIN
+        unusual = np.diff(np.flatnonzero(data >= _BEYOND_LATIN).searchsorted(offsets)) > 0
         for special in self._tables["specials"]:
             unusual |= np.asarray(pc.match_substring(runs, special))
         return unusual
