@@ -139,6 +139,7 @@ def _fragments_of(texts: pa.Array, length: int, anchor_length: int) -> tuple[np.
 
 def _places_per_document(repeats: np.ndarray) -> pa.Table:
     repeats = repeats.take(np.lexsort((repeats["own"]["start"], repeats["own"]["doc_id"])))
+    repeats = repeats[run_starts(repeats["own"]["doc_id"], repeats["own"]["start"])]
     own = repeats["own"]
     firsts = np.flatnonzero(run_starts(own["doc_id"]))
     places = {"start": own["start"], "end": own["end"], "anchor": repeats["key"]}
