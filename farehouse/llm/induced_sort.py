@@ -15,7 +15,7 @@ task, like Spark's own spills; a task that is run again makes them anew.
 import mmap
 import os
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -33,13 +33,11 @@ class Suffixes(NamedTuple):
     common: np.ndarray
 
 
-def sort_suffixes(text: Iterable[bytes], depth: int) -> Suffixes:
-    """Sort all suffixes of a text that arrives in pieces. Common prefixes count up to ``depth``."""
-    with spill_file() as file:
-        file.writelines(text)
-        length = file.tell()
-        file.write(bytes(depth))
-        padded = mapped(file, np.uint8)
+def sort_suffixes(text: BinaryIO, depth: int) -> Suffixes:
+    """Sort all suffixes of a ``spill_file``. Common prefixes count up to ``depth``."""
+    length = text.seek(0, os.SEEK_END)
+    text.write(bytes(depth))
+    padded = mapped(text, np.uint8)
     if not length:
         return Suffixes(np.zeros(0, np.int64), np.zeros(0, np.int64))
     return _Level(_Prefixes(padded, depth), padded[:length], 256, None).sort()

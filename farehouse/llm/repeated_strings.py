@@ -8,14 +8,13 @@ fragments are sorted once. Each shard is then suffix-sorted on disk: a window is
 suffix shares ``length`` bytes with that of another window.
 """
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.files.scratch import materialize, working_space
@@ -50,6 +49,7 @@ SHARD_BYTES = 4 * 2**20
 _PLACE = np.dtype([("doc_id", "i8"), ("start", "i4"), ("end", "i4")])
 _FRAGMENT = "doc_id long, start long, anchor long, bytes binary"
 _SPANS = "array<struct<start: long, end: long>>"
+_CONTENTS = pa.schema({"digest": pa.binary(), "size": pa.int64()})
 _SEPARATOR = b"\xff"
 _NO_WINDOW, _SEEN_ONCE, _REPEATED = range(3)
 
@@ -182,10 +182,15 @@ def _without_hot_anchors(
     """
     settled, n_bytes = fragments.limit(0), 0
     for longer in [*_anchor_lengths(length)[1:], None]:
-        distinct = fragments.select("anchor", F.xxhash64("bytes"), F.length("bytes").alias("size"))
-        loads = materialize(distinct.distinct().groupBy("anchor").agg(F.sum("size").alias("load")))
+        loads = materialize(
+            fragments.groupBy("anchor", F.xxhash64("bytes"), F.length("bytes").alias("size"))
+            .count()
+            .groupBy("anchor")
+            .agg(F.sum("size").alias("load"), (F.min("count") == 1).alias("is_open"))
+        )
         is_hot = (F.col("load") > shard_bytes) & F.lit(longer is not None)
-        n_hot, fitting = loads.agg(F.count_if(is_hot), F.sum(F.when(~is_hot, loads.load))).first()
+        to_sort = F.when(~is_hot & loads.is_open, loads.load)
+        n_hot, fitting = loads.agg(F.count_if(is_hot), F.sum(to_sort)).first()
         n_bytes += fitting or 0
         if not n_hot:
             break
@@ -213,11 +218,14 @@ def _cut_again(batches: Batches, length: int, anchor_length: int) -> Batches:
 
 def _repeated_runs(fragments: DataFrame, length: int, shards: int) -> DataFrame:
     """Stretches of documents that are covered by repeated windows; they may overlap."""
+    # Where every fragment of an anchor has a copy, sorting could not find anything more.
+    is_open = F.min("copies").over(Window.partitionBy("shard", "anchor")) == 1
     runs = (
         fragments.groupBy("anchor", "bytes")
         .agg(F.count("*").alias("copies"))
-        .repartitionById(shards, F.pmod(F.xxhash64("anchor"), shards).cast("int"))
-        .select(_digest(), "bytes", "copies")
+        .withColumn("shard", F.pmod(F.xxhash64("anchor"), shards).cast("int"))
+        .repartitionById(shards, "shard")
+        .select(_digest(), "bytes", "copies", is_open.alias("is_open"))
         .mapInArrow(partial(_search_shard, length=length), "digest binary, low long, high long")
     )
     places = fragments.select(_digest(), "doc_id", "start")
@@ -227,17 +235,18 @@ def _repeated_runs(fragments: DataFrame, length: int, shards: int) -> DataFrame:
 
 
 def _search_shard(fragments: Batches, length: int) -> Batches:
-    """Suffix-sort the fragments of a shard, and report the runs of repeated windows in each."""
-    if (first := next(fragments, None)) is None:
-        return
-    with spill_file() as states_file, spill_file() as contents_file:
-        schema = pa.schema([first.schema.field("digest"), ("size", pa.int64())])
-        with pa.ipc.new_stream(contents_file, schema) as contents:
-            text = _spooled(chain([first], fragments), length, states_file, contents)
-            suffixes = sort_suffixes(text, length)
+    """Suffix-sort the open fragments of a shard, and report every fragment's repeated runs."""
+    with spill_file() as text_file, spill_file() as states_file, spill_file() as contents_file:
+        with pa.ipc.new_stream(contents_file, _CONTENTS) as contents:
+            for batch in fragments:
+                copied = batch.filter(pc.invert(batch["is_open"]))
+                sizes = byte_lengths(copied["bytes"]).astype(np.int64)
+                yield pa.record_batch({"digest": copied["digest"], "low": 0 * sizes, "high": sizes})
+                contents.write(_spool(batch.filter(batch["is_open"]), length, text_file, states_file))
+        if not states_file.tell():
+            return
         states = mapped(states_file, np.uint8)
-        _mark_repeats(*suffixes, length, states)
-        del suffixes
+        _mark_repeats(*sort_suffixes(text_file, length), length, states)
         contents_file.seek(0)
         for listed in pa.ipc.open_stream(contents_file):
             offsets = offsets_of(listed["size"].to_numpy())
@@ -247,16 +256,15 @@ def _search_shard(fragments: Batches, length: int) -> Batches:
             yield pa.record_batch({"digest": listed["digest"].take(rows), "low": low, "high": high})
 
 
-def _spooled(fragments: Batches, length: int, states_file, contents) -> Iterator[bytes]:
-    """The text of a shard. The state of each byte and a list of the fragments go to disk."""
-    for batch in fragments:
-        sizes = byte_lengths(batch["bytes"]).astype(np.int64) + len(_SEPARATOR)
-        states = np.full((len(batch), 2), _NO_WINDOW, np.uint8)
-        states[:, 0] = np.where(batch["copies"].to_numpy() > 1, _REPEATED, _SEEN_ONCE)
-        counts = np.column_stack([sizes - length, np.full(len(batch), length)])
-        states_file.write(np.repeat(states.ravel(), counts.ravel()))
-        contents.write(pa.record_batch({"digest": batch["digest"], "size": sizes}))
-        yield _SEPARATOR.join([*batch["bytes"].to_numpy(zero_copy_only=False), b""])
+def _spool(batch: pa.RecordBatch, length: int, text: BinaryIO, states: BinaryIO) -> pa.RecordBatch:
+    """Append fragments to the text of a shard and the state of each byte; return their listing."""
+    sizes = byte_lengths(batch["bytes"]).astype(np.int64) + len(_SEPARATOR)
+    kinds = np.full((len(batch), 2), _NO_WINDOW, np.uint8)
+    kinds[:, 0] = np.where(batch["copies"].to_numpy() > 1, _REPEATED, _SEEN_ONCE)
+    counts = np.column_stack([sizes - length, np.full(len(batch), length)])
+    states.write(np.repeat(kinds.ravel(), counts.ravel()))
+    text.write(_SEPARATOR.join([*batch["bytes"].to_numpy(zero_copy_only=False), b""]))
+    return pa.record_batch([batch["digest"], sizes], _CONTENTS)
 
 
 def _mark_repeats(starts: np.ndarray, common: np.ndarray, length: int, states: np.ndarray) -> None:

@@ -16,6 +16,12 @@ from farehouse.llm.repeated_strings import remove_repeated_strings
 from tests.llm.texts import by_id, edited, frame, prose, with_odd_ids
 
 
+def sorted_suffixes(text: bytes, depth: int, block: int) -> induced_sort.Suffixes:
+    with induced_sort.spill_file() as file, patch.object(induced_sort, "BLOCK", block):
+        file.write(text)
+        return induced_sort.sort_suffixes(file, depth)
+
+
 @settings(deadline=None, max_examples=150)
 @given(
     st.lists(st.sampled_from(b"ab\x00\xff"), max_size=40).map(bytes),
@@ -25,8 +31,7 @@ from tests.llm.texts import by_id, edited, frame, prose, with_odd_ids
 )
 def test_suffixes_and_common_prefixes_match_plain_sorting(unit, repeats, depth, block):
     text = unit * repeats
-    with patch.object(induced_sort, "BLOCK", block):
-        starts, common = induced_sort.sort_suffixes([unit] * repeats, depth)
+    starts, common = sorted_suffixes(text, depth, block)
     order = sorted(range(len(text)), key=lambda start: text[start:])
     shared = [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in pairwise(order)]
     assert starts.tolist() == order
@@ -34,16 +39,15 @@ def test_suffixes_and_common_prefixes_match_plain_sorting(unit, repeats, depth,
 
 
 def test_a_larger_shard_takes_no_more_memory():
-    def peak(pieces: int) -> int:
-        text = (prose(number, 1500).encode() for number in range(pieces))
+    def peak(words: int) -> int:
+        text = prose(words, words).encode()
         tracemalloc.start()
-        with patch.object(induced_sort, "BLOCK", 2**10):
-            induced_sort.sort_suffixes(text, 200)
+        sorted_suffixes(text, 200, 2**10)
         most = tracemalloc.get_traced_memory()[1]
         tracemalloc.stop()
         return most
 
-    assert peak(24) < 1.5 * peak(3)
+    assert peak(36_000) < 1.5 * peak(4500)
 
 
 def brute_force(texts: list[str | None], length: int) -> list[tuple[list, bytes]]:
