@@ -17,7 +17,7 @@ from farehouse.sources.inputs import read_input
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the folder's labelled examples score 0.7 or more. Null texts score as empty ones."""
+    """Drop what scores 0.7 or more by the folder's labels. Null texts score as empty ones."""
     return toxicity_model(spark, sf_dir).keep_clean(docs)
 
 

@@ -76,7 +76,8 @@ class BlockMaxIndex(NamedTuple):
             if not len(active):
                 break
             found = self._score_blocks(queries.take(active), blocks[active])
-            met = np.hstack([rows[active], blocks[active, None] * BLOCK_ROWS + np.arange(BLOCK_ROWS)])
+            visited = blocks[active, None] * BLOCK_ROWS + np.arange(BLOCK_ROWS)
+            met = np.hstack([rows[active], visited])
             found = np.hstack([scores[active], found])
             best = np.lexsort((met, -found), axis=1)[:, :k]
             rows[active] = np.take_along_axis(met, best, axis=1)

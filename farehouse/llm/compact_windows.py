@@ -47,7 +47,8 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Wind
         origin, left, right = origin[is_wide], left[is_wide], right[is_wide]
         least = _range_minima(minima, left, right, width)
         centre = origin + (least * pow(_TIE_FACTOR, -1, 2**32) & _LOW_BITS).astype(np.int64)
-        found.append((np.maximum(left, centre - width + 1), np.minimum(centre, right - width), centre))
+        first, last = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
+        found.append((first, last, centre))
         origin = origin.repeat(2)
         left, right = _interleaved(left, centre + 1), _interleaved(centre, right)
     return Windows(*map(np.concatenate, zip(*found)))
@@ -86,7 +87,7 @@ def merge_within(groups: tuple[np.ndarray, ...], starts: np.ndarray, ends: np.nd
 
 
 def sliding_jaccard(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
-    """The exact Jaccard similarity of two sequences of 32-bit tokens over every ``width`` places."""
+    """The exact Jaccard similarity of two sequences of 32-bit tokens in each ``width`` places."""
     union = _sliding_distinct(_interleaved(left, right), 2 * width)[::2]
     return (_sliding_distinct(left, width) + _sliding_distinct(right, width) - union) / union
 

@@ -1,8 +1,8 @@
 """Exact top-k inner products, score at a time over an impact-ordered index.
 
 After Anh and Moffat, "Pruned query evaluation using pre-computed impacts" (2006). Each component of
-a vector is quantised to an impact, and the vectors with the same impact and sign in a dimension form
-a posting segment. Segments are added to the accumulators from the highest impact down.
+a vector is quantised to an impact, and the vectors with the same impact and sign in a dimension
+form a posting segment. Segments are added to the accumulators from the highest impact down.
 
 What a vector can still gain or lose is its inner product with the part not yet processed, rounding
 included, and so at most the product of two norms. A vector whose accumulator stays below the k-th
@@ -63,7 +63,8 @@ def _index(shard: Block) -> Arrays:
     is_negative = shard.matrix[rows, dimensions] < 0
     segments = (_IMPACTS - impacts[rows, dimensions]) * width + 2 * dimensions + is_negative
     left = [
-        np.abs(shard.matrix) - step * impacts * (impacts >= impact) for impact in _PROOF_AFTER_IMPACTS
+        np.abs(shard.matrix) - step * impacts * (impacts >= impact)
+        for impact in _PROOF_AFTER_IMPACTS
     ]
     return {
         "postings": rows[np.argsort(segments, kind="stable")],
@@ -92,7 +93,8 @@ def _search(shard: Block, index: Arrays, queries: Block, k: int) -> Hits:
         stops = (possible.sum(axis=0) <= _FEW_PER_RESULT * k) | (impact == 1)
         for column in np.flatnonzero(stops):
             rows = np.flatnonzero(possible[:, column])
-            hits.append((np.full(len(rows), active[column]), rows, shard.matrix[rows] @ asked[column]))
+            scores = shard.matrix[rows] @ asked[column]
+            hits.append((np.full(len(rows), active[column]), rows, scores))
         active, totals = active[~stops], np.ascontiguousarray(totals[:, ~stops])
         if not len(active):
             break

@@ -6,8 +6,8 @@ After Wang, Qin, Lin, Zhang and Chang, "Leveraging set relations in exact set si
 - Highly similar sets form a family of bounded size, stored as a leader and each member's changes to
   it. A member's overlaps are derived from the leader's (``set_families``).
 - Families meet through inverted lists over the rarest shingles of their members. A list is cut into
-  blocks by set size and sorted by position, and a probe skips the rest of a block at the first entry
-  that stands too late in its set to reach the threshold.
+  blocks by set size and sorted by position, and a probe skips the rest of a block at the first
+  entry that stands too late in its set to reach the threshold.
 
 Before that, sets that share too few shingles with the whole corpus are set aside, and equal sets
 are collapsed. Links are counted and reduced to a spanning forest where they are found, so no pair

@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by cosine, through a permutation index.
 
 After Amato, Gennaro and Savino, "MI-File: using inverted files for scalable approximate similarity
-search" (2014). A vector is represented by its nearest pivots in order, and posted with that position
-in the inverted file of each of them. A query reads the files of its own nearest pivots, ranks the
-vectors by Spearman's footrule between the two orders, and reranks the best by their exact cosine.
+search" (2014). A vector is represented by its nearest pivots in order, and posted with that
+position in the inverted file of each of them. A query reads the files of its own nearest pivots,
+ranks the vectors by Spearman's footrule between the two orders, and reranks the best by their exact
+cosine.
 
 How many must be reranked depends on the data: a few where it is clustered, many where it is not. So
 that share is not a constant but measured, against brute force on the sample that gives the pivots.
@@ -48,8 +49,8 @@ def nearest_by_cosine(
     fewer than ``k`` candidates give fewer rows.
 
     Rows take no part if the id or vector is null, the vector is zero, or a component is null or not
-    finite. Rows that share an id count once, and shorter vectors are filled up with zeros. If either
-    table is empty there are no rows.
+    finite. Rows that share an id count once, and shorter vectors are filled up with zeros. If
+    either table is empty there are no rows.
     """
 
     def with_direction(vector: Column) -> Column:

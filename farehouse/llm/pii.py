@@ -1,9 +1,9 @@
 """Personal data in texts, found by weak supervision with DataFrame expressions alone.
 
 Strict matches of the base formats (e-mail, IP address, card, international phone) always count. For
-looser candidates, such as secrets, names and addresses, nobody has labelled examples. Instead regex,
-gazetteer and context labelers vote on each. Expectation-maximisation estimates how reliable each
-labeler is from their agreement across the corpus (Dawid and Skene, 1979; Ratner et al., "Data
+looser candidates, such as secrets, names and addresses, nobody has labelled examples. Instead
+regex, gazetteer and context labelers vote on each. Expectation-maximisation estimates how reliable
+each labeler is from their agreement across the corpus (Dawid and Skene, 1979; Ratner et al., "Data
 programming", 2016), and the soft labels that result train a logistic span classifier.
 
 Fitting is one scan that counts the candidates per pattern of votes and traits, a table of fixed
@@ -44,7 +44,7 @@ class PiiModel:
 
         def described(form: Format, found: Column) -> Column:
             kind = F.lit(CANDIDATE_FORMATS.index(form)).alias("kind")
-            return F.transform(found, lambda span: F.struct(kind, _signs(form, span).alias("signs")))
+            return F.transform(found, lambda s: F.struct(kind, _signs(form, s).alias("signs")))
 
         candidates = docs.select(F.inline_outer(_in_each_format(CANDIDATE_FORMATS, described)))
         counted = candidates.groupBy("kind", "signs").count().collect()
@@ -73,9 +73,9 @@ class PiiModel:
         """Add ``spans``, in place of any column of that name: all personal data of each ``text``.
 
         A span has ``start`` and ``end`` in code points, ``kind`` and ``confidence``, which is 1 for
-        the base formats. Spans may overlap; they are ordered by start, then as in ``KINDS``. Null and
-        empty texts have none. Rows are judged on their own, so repeated rows stay and an empty table
-        stays empty.
+        the base formats. Spans may overlap; they are ordered by start, then as in ``KINDS``. Null
+        and empty texts have none. Rows are judged on their own, so repeated rows stay and an empty
+        table stays empty.
         """
         return docs.withColumn("spans", self._spans())
 
@@ -123,7 +123,8 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     for _ in range(_MOST_ROUNDS):
         truth = _chance_of_truth(votes, reliabilities)[:, None]
         right = counts @ ((votes > 0) * truth + (votes < 0) * (1 - truth))
-        shares = (right + _PRIOR_VOTES * _PRIOR_RELIABILITY) / (counts @ np.abs(votes) + _PRIOR_VOTES)
+        cast = counts @ np.abs(votes)
+        shares = (right + _PRIOR_VOTES * _PRIOR_RELIABILITY) / (cast + _PRIOR_VOTES)
         earlier, reliabilities = reliabilities, shares.clip(*_RELIABILITY_RANGE)
         if np.abs(reliabilities - earlier).max() < 1e-9:
             break

@@ -10,11 +10,12 @@ Test = Callable[[Column], Column]
 
 # Common given names in English, German, French and Spanish.
 GIVEN_NAMES = """
-    Alice Ana Andrea Andrew Anna Anne Antonio Barbara Bob Camille Carlos Carmen Charles Claire Daniel
-    David Elena Elizabeth Emily Emma Francisco George Hans Isabel James Jane Javier Jean Jennifer
-    Jessica John José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Lisa Louis Lucía Luis Lukas
-    Manuel Maria María Marie Mark Martin Mary Michael Michel Monika Nicolas Olivia Patricia Paul Pedro
-    Peter Petra Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang
+    Alice Ana Andrea Andrew Anna Anne Antonio Barbara Bob Camille Carlos Carmen Charles Claire
+    Daniel David Elena Elizabeth Emily Emma Francisco George Hans Isabel James Jane Javier Jean
+    Jennifer Jessica John José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Lisa Louis Lucía
+    Luis Lukas Manuel Maria María Marie Mark Martin Mary Michael Michel Monika Nicolas Olivia
+    Patricia Paul Pedro Peter Petra Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas
+    Ursula William Wolfgang
 """.split()
 # Common family names in the same languages.
 FAMILY_NAMES = """
@@ -26,8 +27,8 @@ FAMILY_NAMES = """
 # Capitalised words that mark an organisation, a place or a document rather than a person.
 NOT_NAMES = """
     Agreement Airport Avenue Bank Church City College Commons Company Corporation County Foundation
-    Hospital Inc Institute License Ltd Museum Park Policy Public River Road School Software Street The
-    University
+    Hospital Inc Institute License Ltd Museum Park Policy Public River Road School Software Street
+    The University
 """.split()
 # Kinds of street.
 STREET_WORDS = "Street St Avenue Ave Road Rd Boulevard Blvd Lane Ln Drive Court Place Way".split()
@@ -44,7 +45,7 @@ CUE_WORDS = {
     "person": "mr|mrs|ms|dr|prof|herr|frau|mme|sr|sra|name|dear|signed|contact|patient",
 }
 # Words that announce a harmless identifier.
-HARMLESS_WORDS = "sha\\d*|md5|hash|checksum|digest|commit|version|isbn|order|invoice|serial|sku|ticket"
+HARMLESS_WORDS = r"sha\d*|md5|hash|checksum|digest|commit|version|isbn|order|invoice|serial|ticket"
 
 
 class Format(NamedTuple):
@@ -70,8 +71,9 @@ def _is_card(value: Column) -> Column:
 def _is_iban(value: Column) -> Column:
     """The ISO 13616 check: read as a number with the first four characters last, 1 modulo 97."""
     turned = F.regexp_replace(F.translate(value, " ", ""), "^(.{4})(.*)$", "$2$1")
-    numbers = F.transform(F.split(turned, ""), lambda letter: F.conv(letter, 36, 10).cast("int"))
-    rest = F.aggregate(numbers, F.lit(0), lambda r, n: (r * F.when(n > 9, 100).otherwise(10) + n) % 97)
+    numbers = F.transform(F.split(turned, ""), lambda letter: F.conv(letter, 36, 10))
+    digits = F.split(F.array_join(numbers, ""), "")
+    rest = F.aggregate(digits, F.lit(0), lambda rest, digit: (rest * 10 + digit.cast("int")) % 97)
     return rest == 1
 
 
@@ -83,12 +85,17 @@ _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _LABEL = "[A-Za-z0-9-]++"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
+_EMAIL = rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@{_LABEL}(?:\.{_LABEL})++"
+_DOTTED_QUAD = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
+_IBAN = r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
+_PLACEHOLDER = r"(?i)(\w)\1{9}|x{4}|your_"
+_KNOWN_KEY = f"^({'|'.join(KEY_PREFIXES)})"
 
 # A strict match of these is personal data without a vote. Quantifiers are possessive, and a match
 # starts only where a run does, so that neither time nor stack grows on a very long run.
 BASE_FORMATS = [
-    Format("email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@{_LABEL}(?:\.{_LABEL})++", _like(".*"), "@"),
-    Format("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _like(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), "digit"),
+    Format("email", _EMAIL, _like(".*"), "@"),
+    Format("ip", _DOTTED_QUAD, _like(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), "digit"),
     Format("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card, "digit"),
     Format("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _like("(?:[^0-9]*+[0-9]){10,15}"), "+"),
 ]
@@ -114,10 +121,11 @@ CANDIDATE_FORMATS = [
         _like("(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}"),
         "digit",
     ),
-    Format("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b", _is_iban, "digit"),
+    Format("iban", _IBAN, _is_iban, "digit"),
     Format(
         "spelled_email",
-        rf"(?<!{_MAILBOX}){_MAILBOX}++ ?[(\[]at[)\]] ?{_LABEL}(?:(?: ?[(\[]dot[)\]] ?|\.){_LABEL})++",
+        rf"(?<!{_MAILBOX}){_MAILBOX}++ ?[(\[]at[)\]] ?{_LABEL}"
+        rf"(?:(?: ?[(\[]dot[)\]] ?|\.){_LABEL})++",
         _like(r".*\W[a-z]{2,6}"),
         "bracket",
     ),
@@ -161,16 +169,17 @@ def _has_word(words: list[str]) -> Callable[[Format, Column], Column]:
 
 def _follows(span: Column, words: str) -> Column:
     """Whether one of the words stands at most two short words before the span, on its line."""
-    return span.before.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?:[^\p{{L}}\n]++\p{{L}}{{1,6}}){{0,2}}[^\p{{L}}\n]*+\z")
+    short_words = r"(?:[^\p{L}\n]++\p{L}{1,6}){0,2}[^\p{L}\n]*+"
+    return span.before.rlike(rf"(?iu)(?<!\p{{L}})(?:{words}){short_words}\z")
 
 
 LABELERS = [
     Labeler("regex: strict form", 1, lambda form, span: form.is_strict(span.value)),
-    Labeler("regex: placeholder", -1, lambda _, span: span.value.rlike(r"(?i)(\w)\1{9}|x{4}|your_")),
+    Labeler("regex: placeholder", -1, lambda _, span: span.value.rlike(_PLACEHOLDER)),
     Labeler("gazetteer: given name", 1, _has_word(GIVEN_NAMES)),
     Labeler("gazetteer: family name", 1, _has_word(FAMILY_NAMES)),
     Labeler("gazetteer: not a name", -1, _has_word(NOT_NAMES)),
-    Labeler("gazetteer: key prefix", 1, lambda _, span: span.value.rlike(f"^({'|'.join(KEY_PREFIXES)})")),
+    Labeler("gazetteer: key prefix", 1, lambda _, span: span.value.rlike(_KNOWN_KEY)),
     Labeler("context: announced", 1, lambda form, span: _follows(span, CUE_WORDS[form.kind])),
     Labeler("context: harmless", -1, lambda _, span: _follows(span, HARMLESS_WORDS)),
 ]

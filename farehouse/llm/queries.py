@@ -36,7 +36,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_input(spark, data_dir, "documents")
 
     def spelled(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -51,7 +52,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's passages that nearly repeat earlier ones, their sources, and what is left."""
+    """Every document's passages that nearly repeat earlier ones, their sources, and the rest."""
     cut = similar_passages.remove_similar_passages(read_input(spark, data_dir, "documents"))
     return cut.select(
         "doc_id",
@@ -90,7 +91,8 @@ def cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 200-byte repeats, and a digest of the rest."""
     cut = repeated_strings.remove_repeated_strings(read_input(spark, data_dir, "documents"))
-    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start)
+    sizes = F.transform("removed", lambda run: run.end - run.start)
+    n_removed = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
     return cut.select(
         "doc_id",
         F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),

@@ -242,7 +242,8 @@ def _search_shard(fragments: Batches, length: int) -> Batches:
                 copied = batch.filter(pc.invert(batch["is_open"]))
                 sizes = byte_lengths(copied["bytes"]).astype(np.int64)
                 yield pa.record_batch({"digest": copied["digest"], "low": 0 * sizes, "high": sizes})
-                contents.write(_spool(batch.filter(batch["is_open"]), length, text_file, states_file))
+                to_sort = batch.filter(batch["is_open"])
+                contents.write(_spool(to_sort, length, text_file, states_file))
         if not states_file.tell():
             return
         states = mapped(states_file, np.uint8)
@@ -282,7 +283,8 @@ def _mark_repeats(starts: np.ndarray, common: np.ndarray, length: int, states: n
 def _merge_runs(batches: Batches) -> Batches:
     for batch in batches:
         runs, rows = flat_records(batch["runs"])
-        starts, ends = merge_intervals(*(rows << 32 | at for at in columns_of(runs, "start", "end")))
+        starts, ends = columns_of(runs, "start", "end")
+        starts, ends = merge_intervals(rows << 32 | starts, rows << 32 | ends)
         spans = {"start": starts & 0xFFFFFFFF, "end": ends & 0xFFFFFFFF}
         offsets = np.searchsorted(starts >> 32, np.arange(len(batch) + 1))
         yield pa.record_batch({"doc_id": batch["doc_id"], "removed": as_lists(spans, offsets)})

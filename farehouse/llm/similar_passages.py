@@ -51,8 +51,9 @@ from farehouse.llm.repeated_keys import Features, map_repeats
 from farehouse.llm.words import SHINGLE_WORDS, WORD, shingle_sequences
 
 _WINDOW = np.dtype([("doc_id", "i8"), ("centre", "i4"), ("first", "u2"), ("last", "u2")])
-_CANDIDATE = "doc_id long, start long, count long, source_id long, source_start long, unanimous binary"
-_CHECKED = "doc_id long, start long, count long, source_id long, source_start long, words long"
+_MATCH = "doc_id long, start long, count long, source_id long, source_start long"
+_CANDIDATE = f"{_MATCH}, unanimous binary"
+_CHECKED = f"{_MATCH}, words long"
 _PASSAGES = "array<struct<start: long, end: long, source_id: long, source_start: long>>"
 _STARTS_PER_CANDIDATE = 1024
 
@@ -86,10 +87,10 @@ def remove_similar_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
       ``source_id`` and ``source_start`` that it repeats; those of different sources may overlap;
     - ``kept_text``: the text without these words and the white space after them.
 
-    The earliest document keeps its passage, also among exact copies, and repeats within one document
-    stay. Null texts count as empty, and texts shorter than a passage stay whole. Rows without
-    ``doc_id`` are left out, and rows that share one count once (see ``Corpus.of``). An empty table
-    gives an empty result.
+    The earliest document keeps its passage, also among exact copies, and repeats within one
+    document stay. Null texts count as empty, and texts shorter than a passage stay whole. Rows
+    without ``doc_id`` are left out, and rows that share one count once (see ``Corpus.of``). An
+    empty table gives an empty result.
     """
     corpus = Corpus.of(docs)
     with working_space(docs.sparkSession) as keep:
@@ -99,7 +100,9 @@ def remove_similar_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
         passages = keep(
             matches.groupBy("doc_id")
             .agg(listed.alias("matches"))
-            .mapInArrow(partial(_passages, words=likeness.words), f"doc_id long, passages {_PASSAGES}")
+            .mapInArrow(
+                partial(_passages, words=likeness.words), f"doc_id long, passages {_PASSAGES}"
+            )
         )
     marked = corpus.docs_with(passages).withColumn(
         "passages", F.coalesce("passages", F.array().cast(_PASSAGES))
@@ -135,7 +138,8 @@ def _join_intervals(repeats: np.ndarray, likeness: Likeness) -> pa.Table:
     repeats = repeats.take(np.flatnonzero(repeats["own"]["doc_id"] != repeats["first"]["doc_id"]))
     own, source = repeats["own"], repeats["first"]
     centre = own["centre"].astype(np.int64)
-    starts, ends, shifts = centre - own["first"], centre - own["last"] + 1, source["centre"] - centre
+    starts, ends = centre - own["first"], centre - own["last"] + 1
+    shifts = source["centre"] - centre
     # Each document gets a stretch of its own on one line.
     origins = np.unique(own["doc_id"], return_inverse=True)[1] << 32
     enough = covered_at_least(origins + starts, origins + ends, likeness.agreeing)
@@ -165,10 +169,11 @@ def _join_intervals(repeats: np.ndarray, likeness: Likeness) -> pa.Table:
 
 
 def _verified(corpus: Corpus, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """Runs of verified passages, and with a hash of their ``words`` the unanimous ones that failed."""
+    """Runs of verified passages, and unanimous ones that failed, with a hash of their ``words``."""
     own, source = ["doc_id", "start", "count"], ["source_id", "source_start", "count"]
     wanted = candidates.select(own).union(candidates.select(source))
-    per_doc = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("start", "count")).alias("wanted"))
+    runs = F.collect_set(F.struct("start", "count"))
+    per_doc = wanted.groupBy("doc_id").agg(runs.alias("wanted"))
     cut = partial(_cut_excerpts, likeness=likeness)
     schema = "doc_id long, start long, count long, tokens binary"
     excerpts = materialize(corpus.texts_with(materialize(per_doc)).mapInArrow(cut, schema))
@@ -198,7 +203,8 @@ def _verify(batches: Batches, likeness: Likeness) -> Batches:
         tokens, offsets = unpacked(batch["tokens"], np.uint32)
         source_tokens, _ = unpacked(batch["source_tokens"], np.uint32)
         starts = ranges(offsets[:-1], batch["count"].to_numpy())
-        passes = sliding_jaccard(tokens, source_tokens, likeness.width)[starts] >= likeness.threshold
+        similarities = sliding_jaccard(tokens, source_tokens, likeness.width)
+        passes = similarities[starts] >= likeness.threshold
         verified = np.zeros(len(tokens), bool)
         verified[starts] = passes
         low, high = true_runs(verified)
@@ -241,7 +247,8 @@ def _passages(batches: Batches, words: int) -> Batches:
         matches, docs = flat_records(batch["matches"])
         starts, counts, sources, source_starts = columns_of(matches, *matches.column_names)
         shifts = source_starts - starts
-        rows, starts, ends = merge_within((docs, sources, shifts), starts, starts + counts + words - 1)
+        ends = starts + counts + words - 1
+        rows, starts, ends = merge_within((docs, sources, shifts), starts, ends)
         order = np.lexsort((starts, docs[rows]))
         rows, starts = rows[order], starts[order]
         found = {
@@ -257,7 +264,8 @@ def _passages(batches: Batches, words: int) -> Batches:
 def _kept_text(texts: pa.Array, passages: pa.Array) -> pa.Array:
     is_cut, word, kept = pc.greater(pc.list_value_length(passages), 0), f"({WORD})".encode(), []
     for text, found in zip(texts.filter(is_cut).to_pylist(), passages.filter(is_cut)):
-        starts, ends = merge_intervals(*(found.values.field(n).to_numpy() for n in ("start", "end")))
+        bounds = (found.values.field(name).to_numpy() for name in ("start", "end"))
+        starts, ends = merge_intervals(*bounds)
         parts = re.split(word, text)
         for start, end in zip(starts[::-1], ends[::-1]):
             del parts[2 * start + 1 : 2 * end + 1]

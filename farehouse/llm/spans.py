@@ -85,7 +85,8 @@ def replaced(text: Column, spans: Column, mark: Callable[[Column], Column]) -> C
             return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
 
         def piece(span: Column, n: Column) -> Column:
-            return F.when(span.start >= reached[n], F.concat(between(reached[n], span.start), mark(span)))
+            marked = F.concat(between(reached[n], span.start), mark(span))
+            return F.when(span.start >= reached[n], marked)
 
         rest = between(F.element_at(reached, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, piece), ""), rest)

@@ -1,10 +1,11 @@
 """Toxicity scores from the nearest labelled examples, with those examples as the evidence.
 
 A few abusive words hardly move the cosine of two long texts, so the vectors are built only from the
-terms that tell the labels apart, chosen by a likelihood-ratio test. Terms are words and their stems,
-which lets a rare inflection meet its relatives. Over those terms the TF-IDF cosine is exact, found
-through a block-max index of the examples. The nearest vote with weights that fall with distance, and
-a logistic curve, fitted to leave-one-out votes, turns the share of toxic votes into a probability.
+terms that tell the labels apart, chosen by a likelihood-ratio test. Terms are words and their
+stems, which lets a rare inflection meet its relatives. Over those terms the TF-IDF cosine is exact,
+found through a block-max index of the examples. The nearest vote with weights that fall with
+distance, and a logistic curve, fitted to leave-one-out votes, turns the share of toxic votes into a
+probability.
 """
 
 import math
@@ -93,16 +94,18 @@ class ToxicityModel:
                 "neighbours": neighbours,
             }
             schema = "doc_id long, toxic boolean, terms array<int>, weights array<double>"
-            vectors = examples.mapInArrow(partial(_example_vectors, tables=tables), schema).toArrow()
+            vectorise = partial(_example_vectors, tables=tables)
+            vectors = examples.mapInArrow(vectorise, schema).toArrow()
         return cls(spark.sparkContext.broadcast(_indexed_and_calibrated(vectors, tables)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, and ``evidence``, in place of any columns of those names.
 
         The evidence lists the nearest examples as ``doc_id``, ``similarity`` and ``toxic``; equally
-        near ones come in a fixed order. Only the text is read, and all of it. A text without telling
-        terms, such as a null or empty one, has no evidence and scores like the examples that had
-        none. Rows are scored on their own, so repeated rows stay and an empty table stays empty.
+        near ones come in a fixed order. Only the text is read, and all of it. A text without
+        telling terms, such as a null or empty one, has no evidence and scores like the examples
+        that had none. Rows are scored on their own, so repeated rows stay and an empty table stays
+        empty.
         """
         verdict = self._verdict()
         return docs.withColumns({"score": verdict.score, "evidence": verdict.evidence})
@@ -195,7 +198,7 @@ def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms
     )
 
     def log_likelihood(n: Column, toxic: Column) -> Column:
-        parts = [F.when(part > 0, part * F.log(part / n)).otherwise(0) for part in (toxic, n - toxic)]
+        parts = [F.zeroifnull(part * F.log(F.try_divide(part, n))) for part in (toxic, n - toxic)]
         return parts[0] + parts[1]
 
     g_statistic = 2 * (
@@ -281,14 +284,16 @@ def _vote_features(rows: np.ndarray, similarities: np.ndarray, tables: dict) ->
     """Whether nobody votes, whether somebody does, and the log-odds of a toxic vote."""
     weights = similarities**2
     toxic_votes = (weights * np.append(tables["toxic"], False)[rows]).sum(axis=1)
-    share = (toxic_votes + _PRIOR_VOTES * tables["base_rate"]) / (weights.sum(axis=1) + _PRIOR_VOTES)
+    all_votes = weights.sum(axis=1)
+    share = (toxic_votes + _PRIOR_VOTES * tables["base_rate"]) / (all_votes + _PRIOR_VOTES)
     voted = weights.any(axis=1)
     return np.column_stack([~voted, voted, voted * logit(share)])
 
 
 def _judge(vectors: SparseRows, tables: dict) -> pa.StructArray:
     rows, similarities = BlockMaxIndex(*tables["index"]).nearest(vectors, tables["neighbours"])
-    scores = sigmoid((_vote_features(rows, similarities, tables) * tables["calibration"]).sum(axis=1))
+    features = _vote_features(rows, similarities, tables)
+    scores = sigmoid((features * tables["calibration"]).sum(axis=1))
     found = similarities > 0
     evidence = {
         "doc_id": tables["doc_ids"][rows[found]],

@@ -27,10 +27,10 @@ def judge_urls(
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the
     path starts with its own. The longest rule wins, then that with the longer host, then a block.
-    Where none fits, ``rule`` is null and the verdict is ``default``. Rules without a host or verdict
-    are ignored, and a null path fits every path. Every row is returned, repeated ones too, with
-    columns of the four names replaced; an empty table stays empty. ``prefix_digits`` is the length
-    of the join key in hexadecimal digits and changes no result.
+    Where none fits, ``rule`` is null and the verdict is ``default``. Rules without a host or
+    verdict are ignored, and a null path fits every path. Every row is returned, repeated ones too,
+    with columns of the four names replaced; an empty table stays empty. ``prefix_digits`` is the
+    length of the join key in hexadecimal digits and changes no result.
     """
     url = F.coalesce("url", F.lit(""))
     pages = pages.drop("rule", "verdict").withColumns(

@@ -21,6 +21,7 @@ from farehouse.llm.arrays import Batches, list_lengths, run_starts
 SHARD_SIZE = 8192
 BLOCK_SIZE = 4096
 _QUERIES_AT_ONCE = 128
+_ARRAYS = "map<string, array<int>>"
 
 Arrays = dict[str, np.ndarray]
 
@@ -98,7 +99,7 @@ def search_shards(
         def pack(rows: pa.Table) -> pa.Table:
             return _pack(rows, dimensions, build)
 
-        schema = f"part long, ids array<long>, matrix array<{number}>, index map<string, array<int>>"
+        schema = f"part long, ids array<long>, matrix array<{number}>, index {_ARRAYS}"
         part = F.pmod(F.xxhash64("vec_id"), parts)
         packs = vectors.rows.withColumn("part", part).groupBy("part").applyInArrow(pack, schema)
         copy = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1)))

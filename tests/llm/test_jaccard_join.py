@@ -61,7 +61,8 @@ def test_links_and_components_are_exact(spark, threshold, family_size):
 
 def test_the_lowest_id_of_each_group_stays_unchanged(spark):
     story = prose("story", 150)
-    docs = frame(spark, [(7, story), (-3, edited(story, 1, 1)), (5, None), (6, None), (2**40, story)])
+    rows = [(7, story), (-3, edited(story, 1, 1)), (5, None), (6, None), (2**40, story)]
+    docs = frame(spark, rows)
     kept = keep_one_per_group(docs)
     assert sorted(kept.collect()) == sorted(docs.where("doc_id IN (-3, 5, 6)").collect())
 

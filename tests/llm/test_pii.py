@@ -11,7 +11,8 @@ from tests.llm.texts import frame, prose, with_odd_ids
 
 
 def passes_luhn(digits: list[int]) -> bool:
-    return (sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])) % 10 == 0
+    doubled = sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+    return (sum(digits[::-2]) + doubled) % 10 == 0
 
 
 def base_spans(text: str) -> list[tuple]:
@@ -42,7 +43,8 @@ def untrained() -> PiiModel:
 
 
 def test_base_spans_are_those_of_the_plain_patterns(spark):
-    pieces = [*"@.. -+(é😀_a19", "a@b.c", "255.", "256.", "001.", "4111 1111 1111 1111", "+1 (555) 010"]
+    pieces = [*"@.. -+(é😀_a19", "a@b.c", "255.", "256.", "001."]
+    pieces += ["4111 1111 1111 1111", "+1 (555) 010"]
     texts = [
         *("".join(random.Random(number).choices(pieces, k=120)) for number in range(150)),
         "a@b.c_d@e.f 1.2.3.4.5.6.7.8 +37828224631000 5 1.2.3.4@x.y",
@@ -79,7 +81,8 @@ def test_votes_decide_on_the_other_kinds(spark, untrained):
         "to GB82 WEST 1234 5698 7654 32 please": "to <IBAN> please",
         "jo [at] example [dot] org": "<SPELLED_EMAIL>",
         "at 12 Elm Tree Road.": "at <ADDRESS>.",
-        "\ufeff😀 a@b.c\ufeff, +1 4111 1111 1111 9 and 1.2.3.4@x.y": "\ufeff😀 <EMAIL>\ufeff, <PHONE> and <EMAIL>",
+        "﻿😀 a@b.c﻿,": "﻿😀 <EMAIL>﻿,",
+        "+1 4111 1111 1111 9 and 1.2.3.4@x.y": "<PHONE> and <EMAIL>",
         prose(1, 200): prose(1, 200),
         "": "",
         None: None,

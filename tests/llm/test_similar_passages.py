@@ -12,11 +12,11 @@ from tests.llm.test_jaccard_join import shingles
 from tests.llm.texts import by_id, frame, prose, with_odd_ids
 
 
-@given(st.lists(st.lists(st.integers(0, 9), max_size=30), min_size=1, max_size=4), st.integers(1, 8))
+@given(st.lists(st.lists(st.integers(0, 9), max_size=30), min_size=1), st.integers(1, 8))
 def test_every_passage_lies_in_one_window_that_holds_its_min_hash(texts, width):
     hashes, offsets = scrambled(np.array(sum(texts, []))), offsets_of([*map(len, texts)])
     windows = zip(*compact_windows(hashes, offsets, width))
-    found = [(at, hashes[centre]) for first, last, centre in windows for at in range(first, last + 1)]
+    found = [(at, hashes[centre]) for low, high, centre in windows for at in range(low, high + 1)]
     starts = [at for low, high in zip(offsets, offsets[1:]) for at in range(low, high - width + 1)]
     assert sorted(found) == [(at, hashes[at : at + width].min()) for at in starts]
 
@@ -32,8 +32,9 @@ def test_the_interval_join_counts_cover(intervals, times):
 @given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=5), st.integers(1, 5))
 def test_sliding_jaccard_is_exact(pairs, width):
     left, right = np.array(pairs, np.uint32).T
-    sets = [(set(left[at:][:width]), set(right[at:][:width])) for at in range(len(left) - width + 1)]
-    assert sliding_jaccard(left, right, width).tolist() == [len(a & b) / len(a | b) for a, b in sets]
+    sets = [(set(left[at:][:width]), set(right[at:][:width])) for at in range(len(left))]
+    wanted = [len(a & b) / len(a | b) for a, b in sets[: len(left) - width + 1]]
+    assert sliding_jaccard(left, right, width).tolist() == wanted
 
 
 def around(seed: object, passage: str) -> str:
@@ -71,7 +72,8 @@ def found(spark) -> dict:
 
 
 def test_exactly_the_later_holders_lose_text(found):
-    sources = {name: {p.source_id for p in row.passages} for name, row in found.items() if row.passages}
+    cut = {name: row.passages for name, row in found.items() if row.passages}
+    sources = {name: {passage.source_id for passage in cut[name]} for name in cut}
     assert sources == {
         "exact": {IDS["source"]},
         "nothing else": {IDS["source"]},
@@ -97,7 +99,8 @@ def test_every_reported_passage_reaches_the_threshold(found):
     for row in found.values():
         for passage in row.passages:
             own = shingles(" ".join(row.text.split()[passage.start :][:50]))
-            other = shingles(" ".join(texts[passage.source_id].split()[passage.source_start :][:50]))
+            source = texts[passage.source_id].split()
+            other = shingles(" ".join(source[passage.source_start :][:50]))
             assert len(own & other) >= 0.75 * len(own | other)
 
 

@@ -71,7 +71,8 @@ def test_every_latin_character_is_treated_like_the_library(coder, library):
 
 def test_unknown_and_null_ids_are_skipped(spark, vocabulary):
     lists = frame(spark, [([0, None, -1, 10**6, 1],), (None,)], "tokens array<int>")
-    assert sorted(row.decoded for row in decode(lists, vocabulary, "tokens").collect()) == ["", '! "']
+    found = decode(lists, vocabulary, "tokens").collect()
+    assert sorted(row.decoded for row in found) == ["", '! "']
 
 
 def test_another_kind_of_vocabulary_is_refused(spark, tmp_path):
@@ -110,7 +111,8 @@ def test_the_seed_draws_its_best_unused_neighbours(spark, vocabulary, library):
         return np.log1p((18 - holders + 0.5) / (holders + 0.5)) * count * 2.2 / (count + damping)
 
     scores = [sum(bm25(doc, term) for term in set(docs[0])) for doc in docs[1:]]
-    assert [piece.relevance for piece in pieces[1:]] == pytest.approx(sorted(scores)[::-1], rel=1e-4)
+    best_first = sorted(scores, reverse=True)
+    assert [piece.relevance for piece in pieces[1:]] == pytest.approx(best_first, rel=1e-4)
     assert {piece.doc_id % 3 for piece in pieces[:6]} == {0}
 
 

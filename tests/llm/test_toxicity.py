@@ -56,7 +56,8 @@ def test_new_texts_are_scored_by_their_nearest_examples(spark):
 
 
 def test_held_out_labels_are_predicted(spark, city_data):
-    labelled = toxicity_scores(spark, city_data).join(read_input(spark, city_data, "labels"), "doc_id")
+    labels = read_input(spark, city_data, "labels")
+    labelled = toxicity_scores(spark, city_data).join(labels, "doc_id")
     toxic, predicted = np.array(labelled.where("held_out").select("toxic", "predicted").collect()).T
     assert predicted[toxic == 1].mean() > 0.75
     assert predicted[toxic == 0].mean() < 0.03

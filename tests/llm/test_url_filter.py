@@ -15,6 +15,7 @@ MORE_RULES = [
     (None, "/", "block"),
     ("org", "/", None),
 ]
+LONG_HOST, LONG_PATH = "a." * 5000 + "net", "/fr" * 5000
 CASES = [
     ("https://example.com/en/1?x=/de/", "example.com", "/en/1", "example.com/en/", "block"),
     ("http://WWW.Example.COM/en/#top", "www.example.com", "/en/", "www.example.com/en/", "allow"),
@@ -27,7 +28,7 @@ CASES = [
     ("https://shop.test/cartoon", "shop.test", "/cartoon", "shop.test/cart", "block"),
     ("https://a.b.test/abc", "a.b.test", "/abc", "a.b.test", "block"),
     ("https://example.org/", "example.org", "/", None, "review"),
-    (f"http://{'a.' * 5000}net{'/fr' * 5000}", f"{'a.' * 5000}net", "/fr" * 5000, "net/fr/", "block"),
+    (f"http://{LONG_HOST}{LONG_PATH}", LONG_HOST, LONG_PATH, "net/fr/", "block"),
     ("example.com/en/", "", "", None, "review"),
     ("", "", "", None, "review"),
     (None, "", "", None, "review"),

@@ -25,7 +25,8 @@ def vectors_of(count: int, dimensions: int) -> np.ndarray:
 def search(spark, method, matrix: np.ndarray, **options) -> list[tuple]:
     rows = [*enumerate(matrix.tolist()), (0, matrix[0].tolist()), *UNUSABLE]
     vectors = frame(spark, rows, SCHEMA)
-    return sorted(map(tuple, method(vectors, vectors.where("vec_id % 50 = 0"), 5, **options).collect()))
+    found = method(vectors, vectors.where("vec_id % 50 = 0"), 5, **options)
+    return sorted(map(tuple, found.collect()))
 
 
 def brute_force(scores: np.ndarray) -> list[tuple]:
@@ -62,7 +63,7 @@ def test_recall_is_high_and_scores_are_exact(spark, shard_size):
     wanted = brute_force(cosines)
     assert [row[:2] for row in found] == [row[:2] for row in wanted]
     assert len({row[::2] for row in found} & {row[::2] for row in wanted}) >= 0.95 * len(wanted)
-    assert [row[3] for row in found] == pytest.approx([cosines[row[::2]] for row in found], abs=1e-12)
+    assert all(abs(row[3] - cosines[row[::2]]) < 1e-12 for row in found)
     assert [row[2] for row in found[:5]] == list(range(3960, 3965))
 
 

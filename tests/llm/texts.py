@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farehouse.operators.frames import local_frame
 
 # Names that the operators use for their own columns.
-CLASHING = "score ids start count bytes digest shard row spans removed passages rule host vector".split()
+CLASHING = "score ids start count bytes digest shard row spans removed passages rule host".split()
 
 
 def prose(seed: object, words: int) -> str:
