@@ -2,7 +2,9 @@
 
 import json
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,6 @@ from pyspark.sql import types as T
 
 from farehouse.files.storage import Storage
 
-COMPLETE_BATCHES = "batch-*/_SUCCESS"
 SNAPSHOT_EVERY = 100
 _LAYOUT_FILE = "_layout.json"
 
@@ -18,11 +19,12 @@ _LAYOUT_FILE = "_layout.json"
 class BatchLog:
     """Writing a batch again replaces it, so a batch repeated after a stop is never doubled.
 
-    Readers see only batches whose write has finished.
+    Readers see only batches whose write has finished. Batches are numbered from 0 without gaps.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self._spark = spark
+        self._storage = Storage(spark)
         self._path = path
         self._schema = schema
 
@@ -30,19 +32,32 @@ class BatchLog:
         """Store the rows as this batch, in place of any earlier attempt at it."""
         rows.select(*self._schema.names).write.parquet(self._folder(batch), mode="overwrite")
 
+    def publish(self, rows: DataFrame, batch: int) -> None:
+        """Store the batch for readers that watch the folder: its files appear at once, and stay."""
+        if not self.has(batch):
+            draft = f"{self._path}/_draft"
+            rows.select(*self._schema.names).write.parquet(draft, mode="overwrite")
+            self._storage.move(draft, self._folder(batch))
+
+    @staticmethod
+    def has_begun(storage: Storage, path: str) -> bool:
+        """Whether there is a log with a complete batch at the path."""
+        return storage.exists(f"{path}/batch-{0:010d}/_SUCCESS")
+
     def has(self, batch: int) -> bool:
         """Whether this batch has been written completely."""
-        return Storage(self._spark).exists(f"{self._folder(batch)}/_SUCCESS")
+        return self._storage.exists(f"{self._folder(batch)}/_SUCCESS")
 
-    def batches(self, before: float = math.inf) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        markers = Storage(self._spark).matching(self._path, COMPLETE_BATCHES)
-        numbers = (int(marker.removeprefix("batch-").partition("/")[0]) for marker in markers)
-        return [number for number in numbers if number < before]
+    def length(self) -> int:
+        """The number of complete batches, found by bisection instead of listing them all."""
+        bound = 1
+        while self.has(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, key=lambda batch: not self.has(batch))
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        folders = map(self._folder, self.batches() if batches is None else batches)
+        folders = map(self._folder, range(self.length()) if batches is None else batches)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _folder(self, batch: int) -> str:
@@ -53,7 +68,8 @@ class UpdateLog:
     """A keyed table to which each batch adds only the rows that it changed, one per key.
 
     After every ``snapshot_every`` batches the whole table is written out once. A reader needs the
-    last snapshot and the batches after it, so old versions of a row are never read again.
+    last snapshot and the batches after it, so old versions of a row are never read again. A key
+    whose newest row fails the SQL condition ``alive`` has been deleted.
     """
 
     def __init__(
@@ -63,22 +79,25 @@ class UpdateLog:
         schema: T.StructType,
         keys: Sequence[str],
         snapshot_every: int = SNAPSHOT_EVERY,
+        alive: str = "true",
     ):
         numbered = T.StructType([*schema, T.StructField("_batch", T.LongType())])
         self._changes = BatchLog(spark, f"{path}/changes", numbered)
         self._snapshots = BatchLog(spark, f"{path}/snapshots", numbered)
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
+        self._alive = alive
 
     @classmethod
     def create(
-        cls, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]
+        cls, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], alive: str
     ) -> "UpdateLog":
         """A log whose columns and keys are stored with it, so that others can ``find`` it."""
         storage, layout = Storage(spark), f"{path}/{_LAYOUT_FILE}"
         if not storage.exists(layout):
-            storage.create_text(layout, json.dumps({"schema": schema.jsonValue(), "keys": keys}))
-        return cls(spark, path, schema, keys)
+            stored = {"schema": schema.jsonValue(), "keys": keys, "alive": alive}
+            storage.create_text(layout, json.dumps(stored))
+        return cls(spark, path, schema, keys, alive=alive)
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> "UpdateLog | None":
@@ -87,7 +106,8 @@ class UpdateLog:
         if not storage.exists(layout):
             return None
         stored = json.loads(storage.read_text(layout))
-        return cls(spark, path, T.StructType.fromJson(stored["schema"]), stored["keys"])
+        schema = T.StructType.fromJson(stored.pop("schema"))
+        return cls(spark, path, schema, **stored)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store the rows that this batch changed, in place of any earlier attempt at it."""
@@ -99,7 +119,7 @@ class UpdateLog:
 
     def append(self, rows: DataFrame) -> None:
         """Store changed rows as the batch after the last complete one."""
-        self.write(rows, max(self._changes.batches(), default=-1) + 1)
+        self.write(rows, self._changes.length())
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch changed."""
@@ -116,11 +136,13 @@ class UpdateLog:
         return self._newest(narrow(versions) if narrow else versions)
 
     def _versions(self, before: float) -> DataFrame:
-        snapshot = self._snapshots.batches(before)[-1:]
-        later = [n for n in self._changes.batches(before) if n > max(snapshot, default=-1)]
+        end, every = min(self._changes.length(), before), self._snapshot_every
+        due = reversed(range(every - 1, end, every))
+        snapshot = list(islice(filter(self._snapshots.has, due), 1))
+        later = range(max(snapshot, default=-1) + 1, end)
         return self._snapshots.read(snapshot).union(self._changes.read(later))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         columns = versions.drop("_batch").columns
         last = [F.max_by(name, "_batch").alias(name) for name in columns if name not in self._keys]
-        return versions.groupBy(*self._keys).agg(*last).select(*columns)
+        return versions.groupBy(*self._keys).agg(*last).select(*columns).where(self._alive)

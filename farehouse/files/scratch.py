@@ -32,6 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def allow_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut the lineage of a long fit, in the shared folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new empty folder that lasts as long as the application."""
     folder = OwnFolder(Storage(spark), shared_folder(spark), f"farehouse-{purpose}")

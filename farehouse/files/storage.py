@@ -38,6 +38,20 @@ class Storage:
         system, target = self._locate(path)
         return system.createNewFile(target)
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder and those above it, unless they are there already."""
+        system, target = self._locate(path)
+        system.mkdirs(target)
+
+    def move(self, path: str, new_path: str) -> None:
+        """Give a file or folder a new path, which must be free."""
+        system, target = self._locate(new_path)
+        if system.exists(target):
+            raise FileExistsError(new_path)
+        system.mkdirs(target.getParent())
+        if not system.rename(self._path(path), target):
+            raise OSError(f"could not move {path} to {new_path}")
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         system, target = self._locate(path)

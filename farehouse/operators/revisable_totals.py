@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from farehouse.files.batch_log import BatchLog, UpdateLog
 from farehouse.functions.numeric import reassembled_sum, reversible_parts
 from farehouse.operators.frames import named, summed, union_all
-from farehouse.operators.joins import fits_broadcast
-from farehouse.operators.selection import newest_revisions
+from farehouse.operators.selection import newest_revisions, rows_of_trips
 
 
 class RevisableTotals:
@@ -32,12 +31,13 @@ class RevisableTotals:
         self._accepted = UpdateLog(spark, f"{folder}/accepted", accepted.schema, ["trip_id"])
         self._totals = BatchLog(spark, f"{folder}/totals", self._split(layout).schema)
 
-    def steps(self) -> list[int]:
+    def steps(self) -> range:
         """The finished steps, ascending."""
-        return self._totals.batches()
+        return range(self._totals.length())
 
     def open_with(self, history: DataFrame) -> None:
         """Step 0: the totals of the trips that were on the books before the first report."""
+        self._accepted.write(self._accepted.read(before=0), 0)
         self._write_totals([self._split(history)], 0)
 
     def apply(self, reports: DataFrame, step: int, history: DataFrame | None = None) -> None:
@@ -46,7 +46,7 @@ class RevisableTotals:
         What the trip had added is taken back: its earlier report, or its rows in ``history`` if the
         totals were opened with one.
         """
-        booked = self._accepted.read(step, narrow=lambda stored: _narrowed_to(stored, reports))
+        booked = self._accepted.read(step, narrow=lambda stored: rows_of_trips(stored, reports))
         known = booked.select("trip_id", F.struct(*reports.columns).alias("replaced"))
         self._accepted.write(
             newest_revisions(reports)
@@ -59,7 +59,7 @@ class RevisableTotals:
         taken_back = [self._split(accepted.select("replaced.*").where("counts"))]
         if history is not None:
             first_reports = accepted.where("replaced IS NULL")
-            taken_back.append(self._split(_narrowed_to(history, first_reports)))
+            taken_back.append(self._split(rows_of_trips(history, first_reports)))
         negated = union_all(taken_back).withColumns({part: -F.col(part) for part in self._parts})
         added = self._split(accepted.where("counts"))
         carried = self._totals.read([step - 1] if step else [])
@@ -77,16 +77,3 @@ class RevisableTotals:
     def _write_totals(self, entries: Sequence[DataFrame], step: int) -> None:
         totals = union_all(entries).groupBy(*self._keys).agg(*summed(self._parts))
         self._totals.write(totals.where("trips > 0"), step)
-
-
-def _narrowed_to(stored: DataFrame, reports: DataFrame) -> DataFrame:
-    """The stored rows of the reported trips.
-
-    The range of ids lets the scan skip files, and few enough ids are broadcast, so that the stored
-    rows are not shuffled. More ids get a shuffle of their own, without which adaptive execution
-    could not split the stored rows of a hot id.
-    """
-    ids = reports.select("trip_id")
-    count, lowest, highest = ids.agg(F.count("*"), F.min("trip_id"), F.max("trip_id")).first()
-    ids = F.broadcast(ids) if fits_broadcast(count, columns=1) else ids.distinct().hint("rebalance")
-    return stored.where(F.col("trip_id").between(lowest, highest)).join(ids, "trip_id", "left_semi")

@@ -4,17 +4,25 @@ Random choices are hashes of the row, not draws from a generator. They do not de
 input is ordered or partitioned, and a task that is run again makes the same choices.
 """
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.files.scratch import materialize
+from farehouse.operators.joins import fits_broadcast
 from farehouse.operators.running import first_reaching
 
 DEFAULT_SEED = 42
 SAMPLE_FRACTION = 0.82
 TEST_SHARE = 0.2
 _DOUBLE_BITS = 53
+_ID_STRETCHES = 16
+# Spark spells the scheme of a file with one slash in some places and with three in others.
+_SCHEME = "^[^/]*/+"
 
 
 def uniform_draw(keys: Sequence[str], seed: int, purpose: str) -> Column:
@@ -52,20 +60,35 @@ def _check_share(share: float) -> None:
 
 
 def limit_scan(scan: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` rows of an unfiltered Parquet scan, in order of file and row.
+    """``limit`` rows of an unfiltered file scan: whole files in path order, and part of the last.
 
-    ``DataFrame.limit`` sends every surviving row through one task. This finds the file in which the
-    limit is reached and turns the limit into a filter, so the rows stay where they are.
+    ``DataFrame.limit`` sends every surviving row through one task. This counts the first file, then
+    twice as many each time, until the limit is reached, and turns the limit into a filter on files.
+    So the rows stay where they are, and the rest of the table is never opened.
     """
     if limit < 0:
         raise ValueError(f"a row limit cannot be negative: {limit}")
-    file, index = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    files = scan.groupBy(file.alias("file")).agg(F.count("*").alias("rows"))
-    last = first_reaching(files, "rows", "file", limit)
-    if last is None:
-        return scan
-    room = limit - last.running_total + last.rows
-    return scan.where((file <= last.file) & ((file < last.file) | (index < room)))
+    file = F.regexp_replace("_metadata.file_path", _SCHEME, "")
+    paths, counted = sorted(re.sub(_SCHEME, "", path) for path in scan.inputFiles()), 0
+    while ahead := paths[counted : 2 * counted + 1]:
+        opened = scan.where(file.between(ahead[0], ahead[-1]))
+        files = materialize(opened.groupBy(file.alias("file")).agg(F.count("*").alias("rows")))
+        rows = files.agg(F.sum("rows")).first()[0] or 0
+        if rows > limit:
+            last = first_reaching(files, "rows", "file", limit)
+            room = limit - last.running_total + last.rows
+            return scan.where(file < last.file).union(_head(scan.where(file == last.file), room))
+        if rows == limit:
+            return scan.where(file <= ahead[-1])
+        limit, counted = limit - rows, counted + len(ahead)
+    return scan
+
+
+def _head(one_file: DataFrame, rows: int) -> DataFrame:
+    """Parquet numbers its rows, which spares even the last file the way through one task."""
+    if "row_index" in one_file.select("_metadata").schema[0].dataType.names:
+        return one_file.where(F.col("_metadata.row_index") < rows)
+    return one_file.limit(rows)
 
 
 def top_rows(
@@ -83,3 +106,20 @@ def newest_revisions(reports: DataFrame) -> DataFrame:
     """One row per ``trip_id``: that of its highest ``revision``."""
     newest = F.max_by(F.struct(*reports.columns), "revision").alias("newest")
     return reports.groupBy("trip_id").agg(newest).select("newest.*")
+
+
+def rows_of_trips(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """The stored rows of the reported trips, at a cost that follows the reports.
+
+    The scan is told the stretches in which the ids lie, so that it skips the files between new
+    trips and a few corrected old ones. Few enough ids are broadcast, so that the stored rows are
+    not shuffled. More get a shuffle of their own, without which adaptive execution could not split
+    the stored rows of a hot id.
+    """
+    ids, trip_id = reports.select("trip_id"), F.col("trip_id")
+    count, lowest, highest = ids.agg(F.count("*"), F.min(trip_id), F.max(trip_id)).first()
+    stretch = F.width_bucket(trip_id, F.lit(lowest), F.lit(highest), _ID_STRETCHES)
+    stretches = ids.groupBy(stretch).agg(F.min(trip_id), F.max(trip_id)).collect()
+    inside = reduce(or_, (trip_id.between(low, high) for _, low, high in stretches), F.lit(False))
+    ids = F.broadcast(ids) if fits_broadcast(count, columns=1) else ids.distinct().hint("rebalance")
+    return stored.where(inside).join(ids, "trip_id", "left_semi")

@@ -1,8 +1,8 @@
 """Replacing some partitions of a table in a way that survives a stop at any moment.
 
 Spark swaps a partition by deleting it and then moving the new files in. A stop in between would
-lose rows that exist nowhere else. So the new partitions are first written in full beside the table,
-and a swap that did not finish is done again from that copy.
+lose rows that exist nowhere else. So the new partitions are written, once, beside the table, and a
+note says which they are. Each is then moved into place, and a swap that stopped is resumed.
 """
 
 import json
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from farehouse.files.storage import OwnFolder
+from farehouse.operators.frames import local_frame
 from farehouse.sources.warehouse import Warehouse
 
 Partition = Sequence[int]
@@ -44,35 +45,37 @@ class PartitionedTable:
         )
         plan = {
             "rows": f"{copy.path}/rows",
-            "schema": rows.schema.toDDL(),
-            "partitions": [list(partition) for partition in partitions],
+            "has_rows": {
+                folder: storage.exists(f"{copy.path}/rows/{folder}")
+                for folder in map(self._folder_of, partitions)
+            },
         }
         note = f"{self._notes}/{copy.path.rpartition('/')[2]}.json"
         storage.create_text(note, json.dumps(plan))
         self._swap(note)
         copy.remove()
 
+    def _folder_of(self, partition: Partition) -> str:
+        return "/".join(f"{key}={value:d}" for key, value in zip(self._partition_by, partition))
+
     def _swap(self, note: str) -> None:
-        warehouse = self._warehouse
-        plan = json.loads(warehouse.storage.read_text(note))
-        staged = warehouse.spark.read.load(plan["rows"], warehouse.file_format, plan["schema"])
-        staged.write.save(
-            warehouse.path_of(self._table),
-            warehouse.file_format,
-            mode="overwrite",
-            partitionBy=self._partition_by,
-            partitionOverwriteMode="dynamic",
-        )
-        if warehouse.has(self._table):
-            warehouse.spark.catalog.recoverPartitions(warehouse.name_of(self._table))
-            for partition in plan["partitions"]:
-                levels = [f"{key}={value:d}" for key, value in zip(self._partition_by, partition)]
-                if not warehouse.storage.exists("/".join([plan["rows"], *levels])):
-                    self._empty(", ".join(levels))
-        warehouse.storage.touch(f"{note}.done")
+        warehouse, storage = self._warehouse, self._warehouse.storage
+        plan, table_path = json.loads(storage.read_text(note)), warehouse.path_of(self._table)
+        if not warehouse.has(self._table):
+            raise LookupError(f"{warehouse.name_of(self._table)} has not been written")
+        for folder, has_rows in plan["has_rows"].items():
+            staged, place = f"{plan['rows']}/{folder}", f"{table_path}/{folder}"
+            if has_rows and not storage.exists(staged):
+                continue
+            if storage.exists(place):
+                self._empty(folder.replace("/", ", "))
+            if has_rows:
+                storage.move(staged, place)
+        warehouse.spark.catalog.recoverPartitions(warehouse.name_of(self._table))
+        storage.touch(f"{note}.done")
 
     def _empty(self, partition: str) -> None:
         spark, name = self._warehouse.spark, self._warehouse.name_of(self._table)
-        no_rows = spark.createDataFrame([], spark.table(name).drop(*self._partition_by).schema)
+        no_rows = local_frame(spark, [], spark.table(name).drop(*self._partition_by).schema)
         spark.sql(f"INSERT OVERWRITE {name} PARTITION ({partition}) TABLE {{rows}}", rows=no_rows)
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({partition})")

@@ -1,5 +1,6 @@
 """Named tables in one catalog schema, and the ways in which they may be replaced."""
 
+import json
 import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -8,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farehouse.files.batch_log import COMPLETE_BATCHES, UpdateLog
+from farehouse.files.batch_log import BatchLog, UpdateLog
 from farehouse.files.scratch import scratch_folder
 from farehouse.files.storage import Storage
 from farehouse.operators.frames import union_all
 
 DEFAULT_SCHEMA = "taxis"
+_SIDES = ("blue", "green")
 
 # For a stored type, the other types whose values it holds without loss.
 _NARROWER_TYPES = {
@@ -29,11 +31,14 @@ class SchemaMismatch(ValueError):
 
 
 class Warehouse:
-    """The tables ``<schema>.<table>``, each stored in the folder ``<location>/<table>``.
+    """The tables ``<schema>.<table>``, each stored below the folder ``<location>/<table>``.
 
-    A table that an earlier application finished writing is registered again on first use, so the
-    layers can run as separate applications without a permanent metastore. A table whose write was
-    cut short counts as missing.
+    A table is replaced by writing it in full to the idle one of two subfolders, and only then
+    marking that as the newer version. A write that fails or is cut short thus leaves the table as
+    it was, and queries that are still reading the version before can finish.
+
+    The newest version is put into the catalog on first use, so the layers can run as separate
+    applications without a permanent metastore.
     """
 
     def __init__(
@@ -51,6 +56,7 @@ class Warehouse:
         self.schema = schema
         self.source_name = source_name or schema.rpartition(".")[2]
         self.file_format = file_format
+        self._registered: dict[str, int] = {}
         spark.sql(
             "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION :location",
             {"schema": schema, "location": self.location},
@@ -70,16 +76,21 @@ class Warehouse:
         return f"{self.schema}.{table}"
 
     def path_of(self, table: str) -> str:
-        """The folder in which the table is stored."""
-        return f"{self.location}/{table}"
+        """The folder that holds the table's files now."""
+        return self._folder(table, self._version(table))
 
     def has(self, table: str) -> bool:
-        """Whether the catalog has the table, after looking for a complete one in storage."""
-        return self.spark.catalog.tableExists(self.name_of(table)) or self._register(table)
+        """Whether storage has a complete table, which the catalog then names too."""
+        version = self._version(table)
+        if not version:
+            return self.spark.catalog.tableExists(self.name_of(table)) or self._find_streamed(table)
+        if self._registered.get(table) != version:
+            self._register(table, version)
+        return True
 
     def was_replaced(self, table: str) -> bool:
-        """Whether the table was last written whole, rather than by a stream or not at all."""
-        return self.storage.exists(f"{self.path_of(table)}/_SUCCESS")
+        """Whether the table was written whole, rather than by a stream or not at all."""
+        return self._version(table) > 0
 
     def read(self, table: str) -> DataFrame:
         """The table as it is stored now: by its catalog name, or from a stream's log of updates."""
@@ -100,14 +111,18 @@ class Warehouse:
         if partition_by:
             # Unlike repartition, a rebalance splits a busy partition over several tasks.
             rows = rows.hint("rebalance", *partition_by)
-        rows.write.saveAsTable(
-            self.name_of(table),
-            format=self.file_format,
+        # This also takes the catalog off the idle side, if a stop had left it there.
+        version = self._version(table) + 1 if self.has(table) else 1
+        rows.write.save(
+            self._folder(table, version),
+            self.file_format,
             mode="overwrite",
             partitionBy=list(partition_by) or None,
-            path=self.path_of(table),
             partitionOverwriteMode="static",
         )
+        layout = {"columns": rows.schema.toNullable().toDDL(), "partition_by": list(partition_by)}
+        self.storage.create_text(self._marker(table, version), json.dumps(layout))
+        self._register(table, version)
 
     def replace_merging_columns(self, table: str, rows: DataFrame) -> None:
         """Replace the rows. Stored columns stay, as nulls if not offered; new ones are appended."""
@@ -136,17 +151,40 @@ class Warehouse:
             for table, rows in stored.items()
         )
 
-    def _register(self, table: str) -> bool:
-        """Put a table that is complete in storage into the catalog; false if there is none."""
+    def _version(self, table: str) -> int:
+        """How often the table has been replaced."""
+        markers = self.storage.matching(self._folder(table, 0), f"{{{','.join(_SIDES)}}}/_v*.json")
+        numbers = (marker.rpartition("_v")[2].removesuffix(".json") for marker in markers)
+        return max(map(int, numbers), default=0)
+
+    def _folder(self, table: str, version: int) -> str:
+        return f"{self.location}/{table}" + (f"/{_SIDES[version % 2]}" if version else "")
+
+    def _marker(self, table: str, version: int) -> str:
+        return f"{self._folder(table, version)}/_v{version}.json"
+
+    def _register(self, table: str, version: int) -> None:
+        """Point the catalog at a version. The table is external, so dropping it touches no file."""
+        name = self.name_of(table)
+        layout = json.loads(self.storage.read_text(self._marker(table, version)))
+        keys = ", ".join(layout["partition_by"])
+        folder = self._folder(table, version).replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({layout['columns']}) USING {self.file_format} "
+            f"{keys and f'PARTITIONED BY ({keys})'} LOCATION '{folder}'"
+        )
+        if keys:
+            self.spark.catalog.recoverPartitions(name)
+        self._registered[table] = version
+
+    def _find_streamed(self, table: str) -> bool:
+        """Put a table that a stream appends to into the catalog; false if there is none."""
         name, path = self.name_of(table), self.path_of(table)
-        if not self.storage.matching(path, "[^_.]*"):
-            return False
-        if self.storage.matching(path, "{_SUCCESS,_spark_metadata}"):
+        if self.storage.matching(path, "_spark_metadata") and self.storage.matching(path, "[^_.]*"):
             self.spark.catalog.createTable(name, path, self.file_format)
-            if self.storage.matching(path, "*=*"):
-                self.spark.catalog.recoverPartitions(name)
             return True
-        if self.storage.matching(path, COMPLETE_BATCHES):
+        if BatchLog.has_begun(self.storage, path):
             self.spark.catalog.createTable(name, path, "parquet", recursiveFileLookup="true")
             return True
         return False

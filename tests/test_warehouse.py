@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farehouse.files import scratch
 from farehouse.operators.frames import local_frame, temporary_view
+from farehouse.operators.selection import limit_scan
 from farehouse.plans import bronze, gold, queries, silver
 from farehouse.plans.refresh import refresh
 from farehouse.schemas import LINEAGE_COLUMNS
@@ -31,6 +32,17 @@ def test_a_bronze_load_replaces_rows_and_columns(spark, warehouse):
     assert len(stored.inputFiles()) == 2
 
 
+@pytest.mark.parametrize("kind", ["parquet", "orc"])
+def test_a_capped_load_never_opens_the_rest_of_the_table(spark, warehouse, tmp_path, kind):
+    source = tmp_path / "all trips é"
+    frame(spark, ordinary_trips(160)).repartition(20).write.save(str(source), kind)
+    for late_file in sorted(source.glob("part-*"))[3:-1]:
+        late_file.write_text("made-up damage, which fails any read")
+    schema = frame(spark, []).schema
+    capped = limit_scan(spark.read.load(str(source), kind, schema), 10)
+    assert bronze.write_bronze(warehouse, capped) == 10
+
+
 def test_other_formats_can_be_loaded_up_to_a_limit(spark, warehouse, tmp_path):
     source = str(tmp_path / "trips")
     frame(spark, ordinary_trips(20)).write.orc(source)
@@ -66,6 +78,23 @@ def test_a_failure_while_silver_is_read_leaves_the_gold_table_as_it_was(spark, w
     assert rows_of(warehouse.read(table)) == published
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+@pytest.mark.parametrize("write", ["replace", "replace_merging_columns", "replace_rows"])
+def test_a_failed_write_leaves_the_old_rows_and_columns(spark, warehouse, write, adaptive):
+    old = spark.sql("SELECT 7L AS id, 'kept' AS old")
+    rows = spark.range(0, 4000, numPartitions=4)
+    failing = rows.selectExpr("id", "if(id = 3500, raise_error('made-up fault'), 'new') AS old")
+    for _ in range(2):
+        warehouse.replace("t", old)
+        with overridden_settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+            with pytest.raises(Exception, match="made-up fault"):
+                getattr(warehouse, write)("t", failing)
+        assert rows_of(spark.table(warehouse.name_of("t"))) == [(7, "kept")]
+    reopened = Warehouse(spark, warehouse.location, f"{warehouse.schema}_again")
+    reopened.replace_merging_columns("t", spark.range(1))
+    assert rows_of(warehouse.read("t")) == [(0, None)]
+
+
 def test_no_stale_partition_remains_whatever_the_session_prefers(spark, warehouse):
     layout = "n int, month int"
     with overridden_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
@@ -82,7 +111,7 @@ def test_a_refresh_can_be_repeated_and_finishes_what_a_stopped_one_began(spark,
     assert [row[2] for row in first] == [21, 30, 10, 5, 7, 6, 5, 26]
 
     # Another schema name stands for a new application, whose catalog knows none of the tables.
-    (location / silver.SILVER / "_SUCCESS").unlink()
+    next((location / silver.SILVER).glob("*/_v1.json")).unlink()
     resumed = Warehouse(spark, str(location), "second_application")
     assert resumed.read(gold.FACT_TABLE).count() == 2
     with pytest.raises(LookupError, match="silver"):
