@@ -6,9 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.files.scratch import materialize
 from farehouse.operators.selection import limit_scan
-from farehouse.sources.deliveries import Delivery, FileSource, NoReadableFile, read_enough
+from farehouse.sources.deliveries import Delivery, FileSource, NoReadableFile, read_up_to
 from farehouse.sources.inputs import scan_path
 from farehouse.sources.warehouse import Warehouse
 
@@ -53,7 +52,7 @@ def ingest_table(
     """Load a columnar table, or its first ``row_limit`` rows, into bronze."""
     trips = scan_path(warehouse.spark, source_path, source_format)
     if row_limit is not None:
-        trips = limit_scan(trips if source_format == "parquet" else materialize(trips), row_limit)
+        trips = limit_scan(trips, row_limit)
     return write_bronze(warehouse, trips, max_files)
 
 
@@ -66,24 +65,21 @@ def ingest_files(
 ) -> int:
     """Load delivered files into bronze, or whole files in path order up to ``row_limit`` rows.
 
-    Unreadable files are reported and skipped, and malformed lines go to a table of their own.
+    Unreadable and damaged files are reported and skipped, and malformed lines are set aside.
     """
-    delivery = source.read() if row_limit is None else read_enough(source, row_limit)
-    files = report_files(warehouse, delivery)
-    if row_limit is not None:
-        delivery = delivery.up_to_limit(files, row_limit)
+    delivery = source.read().stored() if row_limit is None else read_up_to(source, row_limit)
+    report_files(warehouse, delivery)
     warehouse.replace(MALFORMED_LINES, delivery.malformed_lines())
     return write_bronze(warehouse, delivery.trips(), max_files)
 
 
-def report_files(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
-    """Store and return the verdict on every file; raise ``NoReadableFile`` if all are skipped."""
+def report_files(warehouse: Warehouse, delivery: Delivery) -> None:
+    """Store the verdict on every file; raise ``NoReadableFile`` if all are skipped."""
     warehouse.replace(DELIVERED_FILES, delivery.files())
     files, report = warehouse.read(DELIVERED_FILES), warehouse.name_of(DELIVERED_FILES)
     log_skipped_files(files, report)
     if files.where("readable").isEmpty():
         raise NoReadableFile(f"no delivered file is readable; see {report}")
-    return files
 
 
 def log_skipped_files(files: DataFrame, report: str) -> None:

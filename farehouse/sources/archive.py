@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.sources.deliveries import Delivery, paths_through
+from farehouse.sources.deliveries import Delivery
 
 
 @dataclass(frozen=True)
@@ -14,9 +14,12 @@ class FileArchive:
 
     table: DataFrame
 
-    def read(self, through: str | None = None) -> Delivery:
-        """All files, or those whose paths sort no later than ``through``."""
-        return Delivery.from_texts(paths_through(self.table, through))
+    def read(self, files: DataFrame | None = None) -> Delivery:
+        """All files, or only these rows of ``sizes``, which follow each other in path order."""
+        if files is None:
+            return Delivery.from_texts(self.table)
+        first, last = files.agg(F.min("file_path"), F.max("file_path")).first()
+        return Delivery.from_texts(self.table.where(F.col("file_path").between(first, last)))
 
     def sizes(self) -> DataFrame:
         """The ``file_path`` and ``bytes`` of every file."""

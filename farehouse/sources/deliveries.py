@@ -13,17 +13,15 @@ from pyspark.sql import types as T
 
 from farehouse.files.scratch import materialize
 from farehouse.functions.rules import all_of
-from farehouse.operators.frames import spread_over_cores
-from farehouse.operators.joins import look_up
+from farehouse.operators.frames import spread_over_cores, union_all
 from farehouse.operators.running import first_reaching, with_running_total, with_sorted_blocks
 from farehouse.schemas import TRIP_SCHEMA
 
 EMPTY_FILE = "the file is empty"
 # The lines of a text above this size are spread over all tasks before they are parsed.
 LARGE_TEXT_BYTES = 8 * 2**20
-# A generous guess at the length of a line, and how much further to look whenever it was too low.
-_LINE_BYTES = 256
-_WIDENING = 8
+# The commas and the end of a line whose fields are all empty.
+_SHORTEST_LINE_BYTES = len(TRIP_SCHEMA)
 
 # How a value of each type is written. Spark's casts alone would also let "1d" or " 7" through.
 _SPELLINGS = {
@@ -43,15 +41,15 @@ class NoReadableFile(ValueError):
 
 @dataclass(frozen=True)
 class Delivery:
-    """The parsed lines of a set of files.
+    """The parsed lines of a set of files, at least one for each file.
 
     A row of ``lines`` has an ``error`` if its file is unreadable. In readable files it has either a
-    ``trip`` or a ``malformed_line``, or neither if it is the header or blank. ``empty_files`` holds
-    the ``file_path`` of files without a single byte, for which a scan returns no line.
+    ``trip`` or a ``malformed_line``, or neither if it is the header or blank. ``not_reached`` holds
+    the ``file_path`` of the files that lie beyond a row limit.
     """
 
     lines: DataFrame
-    empty_files: DataFrame | None = None
+    not_reached: DataFrame | None = None
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "Delivery":
@@ -65,32 +63,21 @@ class Delivery:
         large = F.octet_length("file_text") > LARGE_TEXT_BYTES
         by_file = _split_texts(spread_over_cores(files.where(~large.eqNullSafe(True))))
         by_line = _split_texts(files.where(large)).repartition("file_path", "line_no")
-        return cls(_judged(_parsed(by_file.union(by_line)), is_header=F.col("line_no") == 0))
+        marks = {"is_header": F.col("line_no") == 0, "failure": F.lit(None).cast("string")}
+        return cls.from_lines(by_file.union(by_line).withColumns(marks))
 
     @classmethod
-    def from_scan(cls, scan: DataFrame, file_path: Column) -> "Delivery":
-        """From ``LandingFolder.scan``, where a large file is split over many tasks.
+    def from_lines(cls, lines: DataFrame) -> "Delivery":
+        """From rows of ``file_path``, ``line`` and ``is_header``.
 
-        Lines are numbered in reading order and parsed once. A file's header is the line with the
-        lowest number in the split that starts the file. ``file_path`` is an expression over
-        ``uri``, and is worked out once per file.
+        Each also has its file's ``header_fields``, null if the file is empty, and the ``failure``
+        that kept the file from being read, if there was one.
         """
-        lines = materialize(_parsed(scan.withColumn("line_no", F.monotonically_increasing_id())))
-        headers = (
-            lines.where("starts_file")
-            .groupBy("uri")
-            .agg(
-                file_path.alias("file_path"),
-                F.min("line_no").alias("header_no"),
-                F.min_by("field_count", "line_no").alias("header_fields"),
-            )
-        )
-        lines = look_up(lines, headers, ["uri"])
-        return cls(_judged(lines, is_header=F.col("line_no") == F.col("header_no")))
+        return cls(_judged(_parsed(lines)))
 
-    def with_empty_files(self, paths: DataFrame) -> "Delivery":
-        """Also account for these files, which have no content."""
-        return Delivery(self.lines, paths)
+    def stored(self) -> "Delivery":
+        """The same delivery, with every line parsed now and never again."""
+        return Delivery(materialize(self.lines), self.not_reached)
 
     def trips(self) -> DataFrame:
         """One row per well-formed line, with its ``file_path``."""
@@ -104,13 +91,12 @@ class Delivery:
         return self.lines.select("file_path", F.explode(found).alias("line"))
 
     def files(self) -> DataFrame:
-        """One row per file: whether it is readable, what it holds, or else the ``error``."""
-        lines = self.lines
-        if self.empty_files is not None:
-            empty = self.empty_files.select("file_path", F.lit(EMPTY_FILE).alias("error"))
-            lines = lines.unionByName(empty, allowMissingColumns=True)
-        return (
-            lines.groupBy("file_path", "error")
+        """One row per file: whether it is readable, what it holds or else the ``error``.
+
+        ``status`` is "loaded", "skipped" or "not_reached"; of the last nothing else is known.
+        """
+        files = (
+            self.lines.groupBy("file_path", "error")
             .agg(F.count("trip").alias("row_count"), F.count("malformed_line").alias("malformed"))
             .select(
                 "file_path",
@@ -118,47 +104,50 @@ class Delivery:
                 "row_count",
                 F.col("malformed").alias("malformed_lines"),
                 "error",
+                F.when(F.isnull("error"), "loaded").otherwise("skipped").alias("status"),
             )
         )
-
-    def up_to_limit(self, files: DataFrame, row_limit: int) -> "Delivery":
-        """Whole files in path order until they hold ``row_limit`` rows; the last may overshoot.
-
-        ``files`` is a stored copy of ``files()``, so that no line is parsed to find the last one.
-        """
-        last = first_reaching(files, "row_count", "file_path", row_limit)
-        return self if last is None else Delivery(paths_through(self.lines, last.file_path))
+        if self.not_reached is None:
+            return files
+        left = self.not_reached.selectExpr("file_path", "NULL", "0", "0", "NULL", "'not_reached'")
+        return files.union(left)
 
 
 class FileSource(Protocol):
     """A place where delivered files lie."""
 
-    def read(self, through: str | None = None) -> Delivery:
-        """All files, or those whose paths sort no later than ``through``."""
-
     def sizes(self) -> DataFrame:
         """The ``file_path`` and ``bytes`` of every file."""
 
-
-def paths_through(rows: DataFrame, last_path: str | None) -> DataFrame:
-    """The rows whose ``file_path`` sorts no later than ``last_path``; all if there is none."""
-    return rows if last_path is None else rows.where(F.col("file_path") <= last_path)
+    def read(self, files: DataFrame | None = None) -> Delivery:
+        """All files, or only these rows of ``sizes``, which follow each other in path order."""
 
 
-def read_enough(source: FileSource, rows: int) -> Delivery:
-    """Enough of the first files, in path order, to hold so many rows; or all if they hold fewer.
+def read_up_to(source: FileSource, row_limit: int) -> Delivery:
+    """Whole files in path order until they hold ``row_limit`` rows; the last may overshoot.
 
-    The sizes of the files tell how far to read, so a small load does not open a large backlog.
+    Files are read side by side in a few waves, each of them once. A wave is as long as the rows
+    still missing take at the density seen so far, so a small load does not open a large backlog.
+    What is loaded and reported does not depend on the waves.
     """
-    if rows < 1:
-        raise ValueError(f"a load of whole files needs a row limit of at least 1, not {rows}")
-    sizes, reach = materialize(source.sizes()), rows * _LINE_BYTES
-    while last := first_reaching(sizes, "bytes", "file_path", reach):
-        delivery = source.read(through=last.file_path)
-        if delivery.trips().count() >= rows:
-            return delivery
-        reach = last.running_total * _WIDENING
-    return source.read()
+    if row_limit < 1:
+        raise ValueError(f"a load of whole files needs a row limit of at least 1, not {row_limit}")
+    blocks, weight = with_sorted_blocks(source.sizes(), "file_path"), F.col("bytes") + 1
+    queue = materialize(with_running_total(blocks, weight, "file_path", F.col("block")))
+    end = F.col("running_total")
+    waves, rows, read = [Delivery.empty(queue.sparkSession).lines], 0, 0
+    reach = row_limit * _SHORTEST_LINE_BYTES
+    while last_end := queue.where((end > read) & (end - weight < reach)).agg(F.max(end)).first()[0]:
+        wave = source.read(queue.where(end.between(read + 1, last_end))).stored()
+        waves.append(wave.lines)
+        found = wave.lines.where("trip IS NOT NULL").count()
+        if rows + found >= row_limit:
+            last = first_reaching(wave.files(), "row_count", "file_path", row_limit - rows)
+            taken = F.col("file_path") <= last.file_path
+            return Delivery(union_all(waves).where(taken), queue.where(~taken))
+        rows, read = rows + found, last_end
+        reach = read * row_limit / rows if rows else 2 * read
+    return Delivery(union_all(waves))
 
 
 def manifest_of(files: DataFrame) -> DataFrame:
@@ -216,16 +205,16 @@ def _typed(text: Column, field: T.StructField) -> Column:
     return value.alias(field.name)
 
 
-def _judged(lines: DataFrame, is_header: Column) -> DataFrame:
+def _judged(lines: DataFrame) -> DataFrame:
     """Blank out headers and the lines of unreadable files, given each file's ``header_fields``."""
     found, wanted = F.col("header_fields"), len(TRIP_SCHEMA)
-    counts = (found == wanted) & ~is_header
+    counts = (found == wanted) & ~F.col("is_header")
     error = F.when(found.isNull(), EMPTY_FILE).when(
         found != wanted, F.format_string(f"the first line has %d fields instead of {wanted}", found)
     )
     return lines.select(
         "file_path",
-        error.alias("error"),
+        F.coalesce("failure", error).alias("error"),
         F.when(counts, F.col("trip")).alias("trip"),
         F.when(counts, F.col("malformed_line")).alias("malformed_line"),
     )

@@ -1,7 +1,9 @@
 """The folder in which trip files are delivered."""
 
+import math
 import uuid
 from collections.abc import Iterator
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -9,18 +11,19 @@ import pyarrow.fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.files.scratch import materialize
 from farehouse.files.storage import Storage
 from farehouse.operators.frames import local_frame
-from farehouse.session import listing_settings, overridden_settings
-from farehouse.sources.deliveries import Delivery, paths_through
+from farehouse.sources.deliveries import Delivery
+from farehouse.sources.file_tasks import COMPRESSED, LINES, open_folders, read_splits
 
-_TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+SPLIT_BYTES = 64 * 2**20
 # A stream ignores files that are much older than the newest it has seen, unless told otherwise.
 ANY_AGE = "36500d"
 # File systems that Hadoop and Arrow know under different schemes.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Folders down to this depth are shared out among tasks when the landing folder is listed.
-_LISTING_DEPTH = 2
+_LISTING_DEPTH = 3
 # The names that Spark passes over when it reads a folder.
 _HIDDEN_NAME = r"(^|/)[._]|\._COPYING_$"
 
@@ -38,50 +41,61 @@ class LandingFolder:
         self.root = Storage(spark).qualify(root)
         self.escaped_names = escaped_names
 
-    def read(self, through: str | None = None) -> Delivery:
-        """The files in the folder now. None whose path sorts after ``through`` is opened."""
-        lines = self.scan() if through is None else self.scan().where(self._uri_path() <= through)
-        return self.parse(lines).with_empty_files(paths_through(self.empty_files(), through))
+    def read(self, files: DataFrame | None = None) -> Delivery:
+        """The files in the folder now, or only these rows of ``sizes`` or ``watch``.
 
-    def parse(self, lines: DataFrame) -> Delivery:
-        """The files whose lines came from ``scan``, or from one batch of ``watch``."""
-        return Delivery.from_scan(lines, self._uri_path())
-
-    def scan(self) -> DataFrame:
-        """One row per ``line``, with its file's ``uri`` and whether its split ``starts_file``."""
-        with overridden_settings(self.spark, listing_settings(self.spark)):
-            return _lines(self.spark.read.load(self.root, "text", **_TEXT_OPTIONS))
+        Files ending in .gz, .bz2, .lz4 or .zst are decompressed, and skipped whole if damaged.
+        """
+        read = partial(read_splits, system=self._arrow_location()[0])
+        lines = self.splits(self.sizes() if files is None else files).mapInArrow(read, LINES)
+        return Delivery.from_lines(lines.withColumn("line", F.col("line").cast("string")))
+
+    def splits(self, files: DataFrame) -> DataFrame:
+        """The files shared out among tasks, with large uncompressed ones cut into stretches."""
+        files = materialize(files)
+        (total,) = files.agg(F.zeroifnull(F.sum("bytes"))).first()
+        tasks = max(math.ceil(total / SPLIT_BYTES), self.spark.sparkContext.defaultParallelism)
+        is_plain = ~F.col("path").rlike(COMPRESSED)
+        last_start = F.when(is_plain, files.bytes).otherwise(0)
+        starts = F.sequence(F.lit(0), last_start, F.lit(SPLIT_BYTES))
+        length = F.when(is_plain, SPLIT_BYTES).alias("length")
+        splits = files.select("file_path", "path", F.explode(starts).alias("start"), length)
+        return splits.repartition(tasks)
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of ``scan`` as a stream in which every path appears once."""
-        reader = self.spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=ANY_AGE)
+        """The rows of ``sizes`` as a stream, in which every file that is not empty appears once."""
+        reader = self.spark.readStream.options(recursiveFileLookup="true", maxFileAge=ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _lines(reader.format("text").load(self.root))
+        layout = "path string, modificationTime timestamp, length long, content binary"
+        levels = len([level for level in self.root.split("/") if level])
+        stored_path = F.regexp_replace("path", rf"^(?:[^/]+/+){{{levels}}}", "")
+        return reader.load(self.root, "binaryFile", layout).select(
+            self._file_path(stored_path).alias("file_path"),
+            F.col("length").alias("bytes"),
+            F.concat_ws("/", F.lit(self._arrow_location()[1]), stored_path).alias("path"),
+        )
 
     def sizes(self) -> DataFrame:
-        """The ``file_path`` and ``bytes`` of every file. The folder is listed inside tasks."""
+        """The ``file_path``, ``bytes`` and full ``path`` of every file.
+
+        Tasks list the folder level by level, and share out what they found after each.
+        """
         system, base = self._arrow_location()
         entries = local_frame(self.spark, [(base, None)], "path string, bytes long")
-        for _ in range(_LISTING_DEPTH):
-            entries = _opened(entries, system, recursive=False)
-        shared_out = entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
+        for level in range(_LISTING_DEPTH + 1):
+            descend = partial(open_folders, system=system, recursive=level == _LISTING_DEPTH)
+            entries = entries.mapInArrow(descend, entries.schema)
+            entries = entries.repartition(self.spark.sparkContext.defaultParallelism, "path")
         stored_path = F.substr("path", F.lit(len(base) + 2))
-        return (
-            _opened(shared_out, system, recursive=True)
-            .where(F.isnotnull("bytes") & ~stored_path.rlike(_HIDDEN_NAME))
-            .select(self._file_path(stored_path).alias("file_path"), "bytes")
-        )
+        files = entries.where(F.isnotnull("bytes") & ~stored_path.rlike(_HIDDEN_NAME))
+        return files.select(self._file_path(stored_path).alias("file_path"), "bytes", "path")
 
-    def empty_files(self) -> DataFrame:
-        """The ``file_path`` of every file of size zero."""
-        return self.sizes().where("bytes = 0").select("file_path")
-
-    def unpack(self, files: DataFrame) -> int:
+    def unpack(self, files: DataFrame, suffix: str = "") -> int:
         """Write each ``file_text`` of a table to its ``file_path``; returns the number of files.
 
         Tasks write under a hidden name and rename, so a reader never sees half a file and a task
-        that is run again only repeats its work.
+        that is run again only repeats its work. ``suffix``, such as ".gz", is added to every name.
         """
         if not self.escaped_names:
             raise ValueError("paths from a table can only be unpacked with escaped_names=True")
@@ -100,17 +114,11 @@ class LandingFolder:
                 yield pa.record_batch({"files": [batch.num_rows]})
 
         contents = files.select(
-            _escaped(F.col("file_path")).alias("path"),
+            F.concat(_escaped(F.col("file_path")), F.lit(suffix)).alias("path"),
             F.col("file_text").cast("binary").alias("content"),
         )
         return contents.mapInArrow(write_files, "files long").agg(F.sum("files")).first()[0] or 0
 
-    def _uri_path(self) -> Column:
-        """The ``file_path`` behind a ``uri``: what is left once the root's levels are dropped."""
-        levels = len([level for level in self.root.split("/") if level])
-        relative = F.regexp_replace("uri", rf"^(?:[^/]+/+){{{levels}}}", "")
-        return self._file_path(F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))))
-
     def _file_path(self, stored_path: Column) -> Column:
         return _unescaped(stored_path) if self.escaped_names else stored_path
 
@@ -120,30 +128,6 @@ class LandingFolder:
         return arrow_fs.FileSystem.from_uri(uri)
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    return texts.select(
-        F.col("_metadata.file_path").alias("uri"),
-        (F.col("_metadata.file_block_start") == 0).alias("starts_file"),
-        F.col("value").alias("line"),
-    )
-
-
-def _opened(entries: DataFrame, system: arrow_fs.FileSystem, recursive: bool) -> DataFrame:
-    """Replace each folder, which is an entry without ``bytes``, by the entries inside it."""
-
-    def inside(folder: str) -> list[dict]:
-        found = system.get_file_info(arrow_fs.FileSelector(folder, recursive=recursive))
-        return [{"path": info.path, "bytes": info.size if info.is_file else None} for info in found]
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.drop_null()
-            for folder in batch["path"].filter(batch["bytes"].is_null()).to_pylist():
-                yield pa.RecordBatch.from_pylist(inside(folder), batch.schema)
-
-    return entries.mapInArrow(list_folders, entries.schema)
-
-
 def _escaped(path: Column) -> Column:
     """Percent-encode a path, keeping single slashes between names as folder separators.
 

@@ -1,13 +1,16 @@
 """Loading delivered CSV files. The broken files here are made up for the tests."""
 
+import gzip
+
 import pytest
 
 from farehouse.catalog import all_sql
 from farehouse.plans import bronze, queries
 from farehouse.schemas import LINEAGE_COLUMNS, TRIP_SCHEMA
-from farehouse.session import overridden_settings
+from farehouse.sources import landing as landing_module
 from farehouse.sources.deliveries import NoReadableFile
 from farehouse.sources.landing import LandingFolder
+from farehouse.streaming.layers import bronze_job
 from farehouse.streaming.queries import stream_bronze_files
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.samples import HEADER, csv_text
@@ -40,12 +43,13 @@ def test_skipped_files_and_malformed_lines_are_reported(spark, warehouse, tmp_pa
         "day 1/.upload_in_progress": csv_text(9),
     }
     assert bronze.ingest_files(warehouse, landing_with(spark, tmp_path, files)) == 2
+    too_few_fields = "the first line has 1 fields instead of 18"
     assert_same_rows(
         warehouse.read(bronze.DELIVERED_FILES),
         [
-            ("day 1/good+1.csv", True, 2, 1, None),
-            ("day 1/error.csv", False, 0, 0, "the first line has 1 fields instead of 18"),
-            ("a/b/c/empty.csv", False, 0, 0, "the file is empty"),
+            ("day 1/good+1.csv", True, 2, 1, None, "loaded"),
+            ("day 1/error.csv", False, 0, 0, too_few_fields, "skipped"),
+            ("a/b/c/empty.csv", False, 0, 0, "the file is empty", "skipped"),
         ],
     )
     set_aside = warehouse.read(bronze.MALFORMED_LINES)
@@ -68,6 +72,24 @@ def test_a_limited_load_looks_past_junk_but_leaves_the_backlog_unopened(spark, w
         "4.csv.gz": "Opening this file fails, because it is not compressed.",
     }
     assert bronze.ingest_files(warehouse, landing_with(spark, tmp_path, files), row_limit=2) == 2
+    verdicts = warehouse.read(bronze.DELIVERED_FILES).orderBy("file_path").collect()
+    assert [file.status for file in verdicts] == ["skipped", "loaded", *["not_reached"] * 2]
+
+
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_a_damaged_file_is_reported_and_gives_no_rows(spark, warehouse, tmp_path, as_stream):
+    packed = gzip.compress(csv_text(*range(30_000)).encode())
+    for name, content in {"cut": packed[:-200], "plain": b"not gzip", "whole": packed}.items():
+        (tmp_path / f"{name}.csv.gz").write_bytes(content)
+    landing = LandingFolder(spark, str(tmp_path))
+    if as_stream:
+        bronze_job(warehouse, landing).catch_up()
+    else:
+        bronze.ingest_files(warehouse, landing)
+    loaded = warehouse.read(bronze.BRONZE).groupBy("file_path").count()
+    assert_same_rows(loaded, [("whole.csv.gz", 30_000)])
+    skipped = warehouse.read(bronze.DELIVERED_FILES).where("error LIKE '%cannot be read%'")
+    assert_same_rows(skipped.select("file_path"), [("cut.csv.gz",), ("plain.csv.gz",)])
 
 
 def test_a_load_without_a_readable_file_fails_and_keeps_bronze(spark, warehouse, tmp_path):
@@ -78,12 +100,13 @@ def test_a_load_without_a_readable_file_fails_and_keeps_bronze(spark, warehouse,
     assert warehouse.read(bronze.BRONZE).count() == 4
 
 
-def test_a_file_split_over_many_tasks_has_one_header(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [10_000, 97])
+def test_a_file_split_over_many_tasks_has_one_header(spark, tmp_path, monkeypatch, split_bytes):
     text = csv_text(*range(600))
     landing = landing_with(spark, tmp_path, {"large.csv": text, "bad.csv": "id,vendor\n" + text})
-    with overridden_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        assert landing.scan().rdd.getNumPartitions() > 10
-        delivery = landing.read()
+    monkeypatch.setattr(landing_module, "SPLIT_BYTES", split_bytes)
+    assert landing.splits(landing.sizes()).count() > 10
+    delivery = landing.read().stored()
     loaded = delivery.trips().select("file_path", "trip_id")
     assert_same_rows(loaded, [("large.csv", number) for number in range(600)])
     assert delivery.malformed_lines().isEmpty()
