@@ -4,7 +4,10 @@ In the feed a trip's highest ``revision`` is the truth. It replaces every stored
 ``trip_id``, or removes them if it fails the quality rules.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.files.batch_log import UpdateLog
@@ -13,8 +16,9 @@ from farehouse.functions.geo import PICKUP_ZONE, zone_columns
 from farehouse.functions.rules import is_rejected
 from farehouse.operators.joins import broadcast_if_small
 from farehouse.operators.revisable_totals import RevisableTotals
-from farehouse.operators.selection import newest_revisions
-from farehouse.plans.gold import ZONE_TABLE
+from farehouse.operators.selection import newest_revisions, rows_of_trips
+from farehouse.plans.gold import FACT_TABLE, ZONE_TABLE
+from farehouse.plans.months import in_months, months_of, publish_all_months, publish_months
 from farehouse.plans.silver import SILVER, clean_trips
 from farehouse.schemas import FACT_COLUMNS, FACT_PARTITIONS
 from farehouse.sources.partitions import Partition, PartitionedTable
@@ -24,15 +28,19 @@ KEYED_FACT_TABLE = "gold_fact_table_by_trip"
 KEYED_FACT_COLUMNS = ("trip_id", *FACT_COLUMNS)
 
 
-def apply_feed(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Apply a feed to the keyed facts and the zone table; both restart when silver is rebuilt."""
-    silver = warehouse.read(SILVER)
-    facts_written = _beside_silver(warehouse, "keyed_facts_written")
-    if not warehouse.storage.exists(facts_written):
-        write_keyed_facts(warehouse, silver)
-        warehouse.storage.touch(facts_written)
-    merge_into_facts(warehouse, feed)
-    update_zone_table(warehouse, silver, feed)
+def apply_feed(warehouse: Warehouse, feed: DataFrame, silver_table: str | None = None) -> None:
+    """Bring all six gold tables up to date from a feed, so that they agree with each other.
+
+    The first feed after silver was built or gold was published starts from silver, or from the
+    table or view ``silver_table``. After a stop, applying the same feed again finishes the work.
+    """
+    marks = [f"{warehouse.path_of(table)}/_takes_feeds" for table in (SILVER, FACT_TABLE)]
+    if not all(map(warehouse.storage.exists, marks)):
+        write_keyed_facts(warehouse, warehouse.read_upstream(SILVER, silver_table))
+        publish_all_months(warehouse, warehouse.read(KEYED_FACT_TABLE))
+        for table in (SILVER, FACT_TABLE):
+            warehouse.storage.touch(f"{warehouse.path_of(table)}/_takes_feeds")
+    merge_into_facts(warehouse, feed, partial(publish_months, warehouse))
 
 
 def write_keyed_facts(warehouse: Warehouse, silver: DataFrame) -> None:
@@ -41,13 +49,18 @@ def write_keyed_facts(warehouse: Warehouse, silver: DataFrame) -> None:
 
 
 @short_lived_scratch()
-def merge_into_facts(warehouse: Warehouse, feed: DataFrame) -> list[Partition]:
+def merge_into_facts(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    pass_on: Callable[[list[Partition], DataFrame], None] | None = None,
+) -> list[Partition]:
     """Insert, replace and delete trips by ``trip_id``; returns the (year, month) pairs rewritten.
 
-    Only ``trip_id`` is read from the whole table, and months without a reported trip keep their
-    files. Merged revisions are recorded with the table, so neither the same feed again nor a lower
-    revision in a later feed changes anything. They are recorded last: a merge that stops before
-    that is simply done once more.
+    Months without a reported trip keep their files. Merged revisions are recorded with the table,
+    so neither the same feed again nor a lower revision in a later feed changes anything.
+
+    ``pass_on`` gets the changed months and their new rows first, and the revisions are recorded
+    last, so a merge that stops anywhere is simply done once more.
     """
     table = PartitionedTable(warehouse, KEYED_FACT_TABLE, FACT_PARTITIONS)
     stored = table.read()
@@ -55,27 +68,31 @@ def merge_into_facts(warehouse: Warehouse, feed: DataFrame) -> list[Partition]:
     folder = f"{warehouse.path_of(KEYED_FACT_TABLE)}/_revisions"
     merged = UpdateLog(warehouse.spark, folder, revisions.schema, ["trip_id"])
 
+    known = merged.read(narrow=lambda recorded: rows_of_trips(recorded, feed))
     fresh = materialize(
         newest_revisions(feed)
-        .join(merged.read().toDF("trip_id", "merged_revision"), "trip_id", "left")
+        .join(known.toDF("trip_id", "merged_revision"), "trip_id", "left")
         .where("merged_revision IS NULL OR revision > merged_revision")
     )
-    reported = broadcast_if_small(fresh.select("trip_id"))
     incoming = clean_trips(fresh).select(*stored.columns)
-    changed = _months_of(incoming.unionByName(stored.join(reported, "trip_id", "left_semi")))
+    changed = months_of(incoming.unionByName(rows_of_trips(stored, fresh)))
     if changed:
-        kept = stored.where(_in_months(changed)).join(reported, "trip_id", "left_anti")
+        reported = broadcast_if_small(fresh.select("trip_id"))
+        kept = stored.where(in_months(changed)).join(reported, "trip_id", "left_anti")
+        if pass_on:
+            pass_on(changed, kept.unionByName(incoming))
         table.replace_partitions(changed, kept.unionByName(incoming))
     merged.append(fresh.select(*revisions.columns))
     return changed
 
 
 def update_zone_table(warehouse: Warehouse, history: DataFrame, feed: DataFrame) -> DataFrame:
-    """Apply a feed to the zone table and return the table with each cell's ``count_change``.
+    """Apply a feed to the zone table alone, and return it with each cell's ``count_change``.
 
-    ``history`` is the silver that the feed corrects. The first call after silver was built makes
-    the zone table from it; after that only the rows of reported trips are aggregated. Revisions
-    that were applied before change nothing, in whatever order feeds arrive.
+    This is for a warehouse that publishes no other gold table; ``apply_feed`` keeps all six in
+    step. ``history`` is the silver that the feed corrects. The first call after silver was built
+    makes the zone table from it; after that only the rows of reported trips are aggregated.
+    Revisions that were applied before change nothing, in whatever order feeds arrive.
     """
     amounts = ("trip_distance", "total_amount")
     booked = ("trip_id", *zone_columns(), *amounts)
@@ -100,15 +117,6 @@ def update_zone_table(warehouse: Warehouse, history: DataFrame, feed: DataFrame)
     )
 
 
-def _months_of(facts: DataFrame) -> list[Partition]:
-    """The partitions that the rows lie in; there are twelve to a year."""
-    return sorted(map(tuple, facts.select(*FACT_PARTITIONS).distinct().collect()))
-
-
-def _in_months(months: list[Partition]) -> Column:
-    return F.expr("pickup_year * 12 + pickup_month").isin([y * 12 + m for y, m in months])
-
-
 def _beside_silver(warehouse: Warehouse, name: str) -> str:
     """A path that readers of silver pass over, and that is gone once silver has been replaced."""
     return f"{warehouse.path_of(SILVER)}/_{name}"

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.geo import zone_columns
-from farehouse.functions.measures import measures
-from farehouse.operators.frames import union_all
+from farehouse.functions.geo import PICKUP_ZONE, zone_columns
+from farehouse.functions.measures import MEASURES, measures
+from farehouse.operators.frames import summed, union_all
 from farehouse.plans.silver import SILVER
 from farehouse.schemas import FACT_COLUMNS, FACT_PARTITIONS
 from farehouse.session import overridden_settings, side_by_side
@@ -19,44 +20,48 @@ ZONE_TABLE = "gold_by_zone"
 
 HOUR_SLOT = ("pickup_year", "pickup_month", "pickup_dayofweek", "pickup_hour")
 HOURLY_MEASURES = ("total_trips", "avg_distance", "avg_fare", "total_revenue", "avg_passengers")
+VENDOR_MEASURES = (*HOURLY_MEASURES[:3], "avg_passengers", "total_revenue", "avg_tip")
+# Without the year, so that the years are pooled.
+PATTERN_SLOT = ("pickup_month", "pickup_dayofweek", "time_period")
+_COMMON_MEASURES = ("trip_count", "revenue", "avg_amount")
 
 # Beyond 128 groups with a sketch, Spark sorts all rows of a task. A year has only 2,016 hour slots.
-_SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "25000"}
+SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "25000"}
 
 
-def by_hour(silver: DataFrame) -> DataFrame:
-    """Demand, revenue and median duration per year, month, day of week and hour."""
-    return silver.groupBy(*HOUR_SLOT).agg(*measures(*HOURLY_MEASURES, "median_duration"))
-
-
-def by_zone(silver: DataFrame) -> DataFrame:
-    """Pickups, mean distance and revenue per grid cell."""
-    return silver.groupBy(*zone_columns()).agg(
-        *measures("pickup_count", "avg_distance", "total_revenue")
-    )
-
-
-def by_vendor(silver: DataFrame) -> DataFrame:
-    """Trips, distance, fares, riders, revenue and tips per vendor, spelled as reported."""
-    return silver.groupBy("vendor_id").agg(
-        *measures(
-            "total_trips", "avg_distance", "avg_fare", "avg_passengers", "total_revenue", "avg_tip"
-        )
-    )
-
-
-def temporal_patterns(silver: DataFrame) -> DataFrame:
-    """Demand and revenue per month, day of week and time period, with the years pooled."""
-    return silver.groupBy("pickup_month", "pickup_dayofweek", "time_period").agg(
-        *measures("trip_count", "avg_fare", "revenue")
-    )
-
-
-def payment_analysis(silver: DataFrame) -> DataFrame:
-    """Payments, amounts and tips per payment type, spelled as reported."""
-    return silver.groupBy("payment_type").agg(
-        *measures("payment_count", "avg_amount", "avg_tip", "total_revenue")
-    )
+@dataclass(frozen=True)
+class Aggregate:
+    """A gold table of ``measures`` per ``keys``; the first measure counts the trips."""
+
+    keys: Sequence[str]
+    measures: Sequence[str]
+
+    def __call__(self, silver: DataFrame) -> DataFrame:
+        """The table for these trips, which may be a stream."""
+        groups = silver.select("*", *zone_columns()).groupBy(*self.keys)
+        return groups.agg(*measures(*self.measures))
+
+    def name_for(self, measure: str) -> str | None:
+        """What this table calls the given measure, if it has it."""
+        return next((own for own in self.measures if MEASURES[own] == MEASURES[measure]), None)
+
+
+by_hour = Aggregate(HOUR_SLOT, (*HOURLY_MEASURES, "median_duration"))
+by_zone = Aggregate(PICKUP_ZONE, ("pickup_count", "avg_distance", "total_revenue"))
+by_vendor = Aggregate(("vendor_id",), VENDOR_MEASURES)
+temporal_patterns = Aggregate(PATTERN_SLOT, ("trip_count", "avg_fare", "revenue"))
+payment_analysis = Aggregate(
+    ("payment_type",), ("payment_count", "avg_amount", "avg_tip", "total_revenue")
+)
+
+AGGREGATES = {
+    "gold_by_hour": by_hour,
+    ZONE_TABLE: by_zone,
+    "gold_by_vendor": by_vendor,
+    "gold_temporal_patterns": temporal_patterns,
+    "gold_payment_analysis": payment_analysis,
+}
+GOLD_TABLES = (*AGGREGATES, FACT_TABLE)
 
 
 def fact_rows(silver: DataFrame) -> DataFrame:
@@ -64,29 +69,9 @@ def fact_rows(silver: DataFrame) -> DataFrame:
     return silver.select(*FACT_COLUMNS)
 
 
-@dataclass(frozen=True)
-class GoldTable:
-    """How a table is built and laid out, and the SQL aggregates that reconcile it with silver."""
-
-    build: Callable[[DataFrame], DataFrame]
-    trips: str
-    revenue: str = "sum(total_revenue)"
-    partition_by: Sequence[str] = ()
-
-
-GOLD_TABLES = {
-    "gold_by_hour": GoldTable(by_hour, "sum(total_trips)"),
-    ZONE_TABLE: GoldTable(by_zone, "sum(pickup_count)"),
-    "gold_by_vendor": GoldTable(by_vendor, "sum(total_trips)"),
-    "gold_temporal_patterns": GoldTable(temporal_patterns, "sum(trip_count)", "sum(revenue)"),
-    "gold_payment_analysis": GoldTable(payment_analysis, "sum(payment_count)"),
-    FACT_TABLE: GoldTable(fact_rows, "count(*)", "sum(total_amount)", FACT_PARTITIONS),
-}
-
-
 def publish(
     warehouse: Warehouse,
-    tables: Sequence[str] = tuple(GOLD_TABLES),
+    tables: Sequence[str] = GOLD_TABLES,
     silver_table: str | None = None,
 ) -> None:
     """Replace the rows of the given gold tables, all from the same state of silver.
@@ -97,21 +82,45 @@ def publish(
     silver = warehouse.read_upstream(SILVER, silver_table)
 
     def write(name: str) -> None:
-        table = GOLD_TABLES[name]
-        warehouse.replace_rows(name, table.build(silver), table.partition_by)
+        if name == FACT_TABLE:
+            warehouse.replace_rows(name, fact_rows(silver), FACT_PARTITIONS)
+        else:
+            warehouse.replace_rows(name, AGGREGATES[name](silver))
 
-    with overridden_settings(warehouse.spark, _SKETCH_SETTINGS):
+    with overridden_settings(warehouse.spark, SKETCH_SETTINGS):
         side_by_side(warehouse.spark, write, tables)
 
 
 def published_summary(warehouse: Warehouse) -> DataFrame:
     """Rows, trips and revenue of each stored gold table. Trips and revenue agree in all of them."""
     return union_all(
-        warehouse.read(name).agg(
+        _in_common_terms(name, warehouse.read(name)).agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.zeroifnull(F.expr(table.trips)).alias("trip_count"),
-            F.zeroifnull(F.expr(table.revenue)).alias("revenue"),
+            F.zeroifnull(F.sum("trip_count")).alias("trip_count"),
+            F.zeroifnull(F.sum("revenue")).alias("revenue"),
         )
-        for name, table in GOLD_TABLES.items()
+        for name in GOLD_TABLES
+    )
+
+
+def published_rows(read: Callable[[str], DataFrame]) -> DataFrame:
+    """Every row of the stored aggregates and every month of the fact table, by ``table_name``."""
+    tables = {name: _in_common_terms(name, read(name)) for name in GOLD_TABLES}
+    months = tables[FACT_TABLE].groupBy(*FACT_PARTITIONS).agg(*summed(["trip_count", "revenue"]))
+    marked = (
+        rows.withColumn("table_name", F.lit(name))
+        for name, rows in (tables | {FACT_TABLE: months}).items()
     )
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
+    keys = [*HOUR_SLOT, "time_period", *PICKUP_ZONE, "vendor_id", "payment_type"]
+    others = ["avg_distance", "avg_passengers", "avg_tip", "median_duration"]
+    return together.select("table_name", *keys, *_COMMON_MEASURES, *others)
+
+
+def _in_common_terms(name: str, rows: DataFrame) -> DataFrame:
+    """A stored table in which the trips, revenue and mean amount have the same names as in all."""
+    if name == FACT_TABLE:
+        return rows.withColumns({"trip_count": F.lit(1), "revenue": F.col("total_amount")})
+    own_names = {AGGREGATES[name].name_for(common): common for common in _COMMON_MEASURES}
+    return rows.toDF(*(own_names.get(column, column) for column in rows.columns))

@@ -5,6 +5,7 @@ layer, the layer before it is handed over by name as a view, so no copy of that
 """
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from farehouse.plans.refresh import refresh
 from farehouse.plans.silver import read_clean_trips
 from farehouse.schemas import FACT_COLUMNS, FACT_PARTITIONS, LINEAGE_COLUMNS
 from farehouse.sources.archive import FileArchive
-from farehouse.sources.deliveries import manifest_of, read_enough
+from farehouse.sources.deliveries import manifest_of, read_up_to
 from farehouse.sources.inputs import input_path, read_input
 from farehouse.sources.landing import LandingFolder
 from farehouse.sources.warehouse import SchemaMismatch, Warehouse
@@ -60,13 +61,15 @@ def read_to_limit(
     row_limits: tuple[int, ...] = (bronze.FILE_ROW_LIMIT, TRIAL_ROW_LIMIT),
 ) -> DataFrame:
     """For each row limit, the trips of whole files taken in path order until it is reached."""
-    delivery = read_enough(_archive(spark, data_dir), max(row_limits))
-    files = bronze.report_files(Warehouse.scratch(spark), delivery)
-    loads = {limit: delivery.up_to_limit(files, limit).trips() for limit in row_limits}
-    return union_all(
-        trips.select(F.lit(limit).alias("row_limit"), "file_path", F.expr("* EXCEPT (file_path)"))
-        for limit, trips in loads.items()
-    )
+    warehouse, archive = Warehouse.scratch(spark), _archive(spark, data_dir)
+
+    def load(limit: int) -> DataFrame:
+        delivery = read_up_to(archive, limit)
+        bronze.report_files(warehouse, delivery)
+        marked = F.lit(limit).alias("row_limit")
+        return delivery.trips().select(marked, "file_path", F.expr("* EXCEPT (file_path)"))
+
+    return union_all(map(load, row_limits))
 
 
 def limit_rows(
@@ -177,6 +180,18 @@ def update_gold_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.update_zone_table(Warehouse.scratch(spark), history, feed)
 
 
+def apply_feed_to_gold(
+    spark: SparkSession, data_dir: str, second_delivery: date = date(2025, 2, 1)
+) -> DataFrame:
+    """All six gold tables after the feed has been applied to them in two deliveries."""
+    warehouse, feed = Warehouse.scratch(spark), read_input(spark, data_dir, "trip_feed")
+    is_early = F.to_date("received_at") < second_delivery
+    with temporary_view(read_clean_trips(spark, data_dir), "silver") as silver_table:
+        for delivery in (feed.where(is_early), feed.where(~is_early)):
+            corrections.apply_feed(warehouse, delivery, silver_table)
+    return gold.published_rows(warehouse.read)
+
+
 def _archive(spark: SparkSession, data_dir: str) -> FileArchive:
     return FileArchive(read_input(spark, data_dir, "trip_files"))
 

@@ -1,12 +1,15 @@
 """Applying feeds of corrections to stored tables."""
 
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from farehouse.plans import bronze, corrections, gold, silver
+from farehouse.catalog import all_sql
+from farehouse.plans import bronze, corrections, gold, months, queries, silver
 from farehouse.sources.partitions import PartitionedTable
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duckdb_over
 from tests.samples import frame, report, trip
 
 JANUARY, FEBRUARY, MARCH, APRIL = (datetime(2024, month, 5) for month in range(1, 5))
@@ -51,8 +54,8 @@ def test_a_merge_that_stops_inside_the_swap_loses_no_rows(warehouse, history, mo
         table._empty("pickup_year=2024, pickup_month=1")
         raise InterruptedError
 
-    with monkeypatch.context() as patch:
-        patch.setattr(PartitionedTable, "_swap", stop_after_clearing_january)
+    with monkeypatch.context() as stopping:
+        stopping.setattr(PartitionedTable, "_swap", stop_after_clearing_january)
         with pytest.raises(InterruptedError):
             merge(warehouse, FEED)
     assert_same_rows(facts(warehouse), [(3, 2), (4, 3)])
@@ -84,3 +87,29 @@ def test_corrections_start_afresh_from_a_rebuilt_silver(spark, warehouse):
     assert_same_rows(facts(warehouse), [*MERGED, (5, 3)])
     assert warehouse.read(gold.ZONE_TABLE).first().pickup_count == 4
     assert warehouse.read(silver.SILVER).count() == 6
+
+
+def test_all_gold_tables_agree_after_a_stop_and_after_the_same_feed_again(spark, warehouse):
+    bronze.write_bronze(warehouse, frame(spark, HISTORY))
+    silver.build_silver(warehouse)
+    feed = frame(spark, FEED, "trip_feed")
+    corrections.apply_feed(warehouse, feed.limit(0))
+    files_before = set(warehouse.read(gold.FACT_TABLE).inputFiles())
+    with patch.object(months, "_roll_up", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            corrections.apply_feed(warehouse, feed)
+    for _ in range(2):
+        corrections.apply_feed(warehouse, feed)
+        totals = gold.published_summary(warehouse).select("trip_count", "revenue")
+        assert_same_rows(totals, [(3, 37.5)] * 6)
+    [untouched] = files_before & set(warehouse.read(gold.FACT_TABLE).inputFiles())
+    assert "pickup_month=3" in untouched
+
+
+def test_corrected_gold_equals_gold_built_from_the_corrected_trips(spark, warehouse, awkward_data):
+    merged = duckdb_over(awkward_data).sql(all_sql()["upsert_fact_table"]).to_arrow_table()
+    layout = from_arrow_schema(merged.schema, prefer_timestamp_ntz=True)
+    warehouse.replace(silver.SILVER, spark.createDataFrame(merged, layout))
+    gold.publish(warehouse)
+    corrected = queries.apply_feed_to_gold(spark, awkward_data)
+    assert_same_rows(corrected, gold.published_rows(warehouse.read))
