@@ -61,6 +61,7 @@ COMMANDS: dict[Command, str] = {
     commands.score: f"{_IN_WAREHOUSE} --models --alias",
     commands.answer: f"{_IN_WAREHOUSE} --models --alias --input",
     commands.stream: f"job {_IN_WAREHOUSE} --input --model-from --alias --every --remember",
+    commands.stream_layers: f"{_IN_WAREHOUSE} --input --every",
     commands.query: "query --data --output",
 }
 

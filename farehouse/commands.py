@@ -61,10 +61,10 @@ def publish_lookup(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def apply_feed(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Merge new and corrected trips into the fact table by trip and into the zone table."""
+    """Merge new and corrected trips into all six gold tables."""
     warehouse = _warehouse(spark, options)
     corrections.apply_feed(warehouse, scan_path(spark, options.input))
-    return warehouse.summary([corrections.KEYED_FACT_TABLE, gold.ZONE_TABLE])
+    return gold.published_summary(warehouse)
 
 
 def show(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -129,6 +129,15 @@ def stream(spark: SparkSession, options: Namespace) -> DataFrame:
     return job.catch_up()
 
 
+def stream_layers(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Carry newly delivered CSV files through bronze and silver into the gold tables."""
+    warehouse = _warehouse(spark, options)
+    layers.landing_to_gold(warehouse, LandingFolder(spark, options.input), options.every)
+    if options.every:
+        spark.streams.awaitAnyTermination()
+    return gold.published_summary(warehouse)
+
+
 def query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named query over a data folder, without touching any warehouse."""
     result = all_queries()[options.query](spark, options.data)
@@ -145,9 +154,7 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 def _stream_job(warehouse: Warehouse, options: Namespace) -> StreamJob:
     spark, folder, remember = warehouse.spark, options.input, options.remember
     if options.job == "bronze":
-        landing = LandingFolder(spark, folder)
-        layers.report_empty_files(warehouse, landing)
-        return layers.bronze_job(warehouse, landing)
+        return layers.bronze_job(warehouse, LandingFolder(spark, folder))
     if options.job == "silver":
         return layers.silver_job(warehouse, watch_parquet(spark, folder, HISTORY_SCHEMA))
     if options.job == "hourly":

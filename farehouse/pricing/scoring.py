@@ -67,12 +67,12 @@ def score_records(requests: DataFrame, model: PricingModel) -> DataFrame:
 
 
 def classify_requests(requests: DataFrame, model: PricingModel) -> DataFrame:
-    """Replace ``payload`` by ``classes``, one per record. Works row by row, so also on a stream.
+    """Replace ``payload`` by ``classes``, one per record. A linear model works row by row.
 
     ``classes`` is null for an unreadable payload and holds a null for an incomplete record.
     """
     if not isinstance(model.classifier, LinearClassifier):
-        raise TypeError("only linear models can answer row by row; answer_requests takes any model")
+        return _classified_record_by_record(requests, model)
     classes = F.transform(
         parse_records(F.col("payload"), list(model.signature)),
         lambda record: model.classifier.predict([record[name] for name in model.signature]),
@@ -94,22 +94,21 @@ def worded_answers(classified: DataFrame, model: PricingModel) -> DataFrame:
 def answer_requests(requests: DataFrame, model: PricingModel) -> DataFrame:
     """One answer per ``request_id``. Copies are dropped while they are just a few classes."""
     payloads = spread_over_cores(requests.select("request_id", "payload"))
-    if isinstance(model.classifier, LinearClassifier):
-        return worded_answers(classify_requests(payloads, model).distinct(), model)
-    return worded_answers(_classified_record_by_record(payloads, model), model)
+    return worded_answers(classify_requests(payloads, model).distinct(), model)
 
 
 def _classified_record_by_record(payloads: DataFrame, model: PricingModel) -> DataFrame:
     """``classes`` per request from a model that scores rows. A group is one payload's records."""
     records = parse_records(F.col("payload"), list(model.signature)).alias("records")
-    requests = materialize(payloads.select("request_id", records).distinct())
-    listed = requests.select("request_id", F.posexplode("records").alias("position", "record"))
+    kept = payloads.drop("payload").columns
+    requests = materialize(payloads.select(*kept, records).distinct())
+    listed = requests.select(*kept, F.posexplode("records").alias("position", "record"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "prediction")))["prediction"]
     classified = (
-        model.classifier.transform(listed.select("request_id", "position", "record.*"))
-        .groupBy("request_id")
+        model.classifier.transform(listed.select(*kept, "position", "record.*"))
+        .groupBy(*kept)
         .agg(in_order.alias("classes"))
     )
     no_classes = F.when(F.isnotnull("records"), F.array().cast("array<int>"))
     without_records = requests.where("records IS NULL OR size(records) = 0")
-    return classified.union(without_records.select("request_id", no_classes))
+    return classified.union(without_records.select(*kept, no_classes))

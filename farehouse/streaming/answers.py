@@ -2,22 +2,38 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from farehouse.files.batch_log import BatchLog
+from farehouse.files.scratch import materialize, short_lived_scratch
 from farehouse.pricing.model import PricingModel
 from farehouse.pricing.scoring import classify_requests, worded_answers
 from farehouse.sources.warehouse import Warehouse
-from farehouse.streaming.job import StreamJob, appending, without_repeats
+from farehouse.streaming.job import StreamJob, refuse_batch_table, without_repeats
 
 ANSWERS_TABLE = "fare_answers"
+_ANSWER_COLUMNS = (
+    "request_id long, received_at timestamp_ntz, model_version long, status string, "
+    "predictions array<string>"
+)
 
 
 def answers_job(
     warehouse: Warehouse, requests: DataFrame, model: PricingModel, remember: str | None = None
 ) -> StreamJob:
-    """Append one answer per ``request_id``, with the version of the model that gave it."""
-    once = without_repeats(classify_requests(requests, model), ["request_id"], remember)
-    version = F.lit(model.version).cast("long").alias("model_version")
-    answers = worded_answers(once, model).select(
-        "request_id", "received_at", version, "status", "predictions"
-    )
-    return appending(warehouse, ANSWERS_TABLE, answers)
+    """Append one answer per ``request_id``, with the version of the model that gave it.
+
+    Each batch is scored like a request log, so the job may be resumed with any kind of model.
+    """
+    refuse_batch_table(warehouse, ANSWERS_TABLE)
+    layout = T.StructType.fromDDL(_ANSWER_COLUMNS)
+    stored = BatchLog(warehouse.spark, warehouse.path_of(ANSWERS_TABLE), layout)
+
+    @short_lived_scratch()
+    def answer(arrived: DataFrame, batch: int) -> None:
+        answers = worded_answers(classify_requests(materialize(arrived), model), model)
+        version = F.lit(model.version).cast("long")
+        stored.publish(answers.withColumn("model_version", version), batch)
+
+    once = without_repeats(requests, ["request_id"], remember)
+    return StreamJob(warehouse, ANSWERS_TABLE, once.writeStream.foreachBatch(answer), stored.read)

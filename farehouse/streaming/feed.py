@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from farehouse.functions.clock import hour_start, seconds_between
 from farehouse.functions.geo import PICKUP_ZONE, zone_columns
 from farehouse.functions.measures import measures
+from farehouse.functions.numeric import reassembled_sum, reversible_parts
 from farehouse.functions.rules import is_rejected, passes_rules
-from farehouse.operators.revisable_totals import RevisableTotals
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming.job import StreamJob, updating, without_repeats
+from farehouse.streaming.revisions import booking_entries
 
 VENDOR_TOTALS_TABLE = "live_vendor_totals"
 ZONE_DEMAND_TABLE = "live_zone_demand"
@@ -25,26 +26,22 @@ def vendor_totals_job(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
         (~is_rejected()).alias("counts"),
         "vendor_id",
         F.to_date("pickup_datetime").alias("pickup_date"),
-        (F.col("revision") > 0).cast("double").alias("corrected"),
         "total_amount",
     )
-    folder = warehouse.path_of(f"_state/{VENDOR_TOTALS_TABLE}")
-    totals = RevisableTotals(folder, reports, keys, ["corrected", "total_amount"])
-
-    def published(batch: int | None = None) -> DataFrame:
-        return totals.read(batch).selectExpr(
-            *keys,
-            "trips AS trip_count",
-            "bigint(corrected) AS corrected_trips",
-            "total_amount AS revenue",
+    sign, parts = F.col("sign"), reversible_parts("total_amount")
+    totals = (
+        booking_entries(reports)
+        .where("counts")
+        .groupBy(*keys)
+        .agg(
+            F.sum(sign).alias("trip_count"),
+            F.sum(F.when(F.col("revision") > 0, sign).otherwise(0)).alias("corrected_trips"),
+            *(F.sum(sign * part).alias(name) for name, part in parts.items()),
         )
-
-    def book(batch_reports: DataFrame, batch: int) -> None:
-        totals.apply(batch_reports, batch)
-        warehouse.replace(VENDOR_TOTALS_TABLE, published(batch))
-
-    writer = reports.writeStream.foreachBatch(book)
-    return StreamJob(warehouse, VENDOR_TOTALS_TABLE, writer, published)
+        .withColumn("revenue", reassembled_sum("total_amount"))
+        .drop(*parts)
+    )
+    return updating(warehouse, VENDOR_TOTALS_TABLE, totals, keys, alive="trip_count > 0")
 
 
 def zone_demand_job(

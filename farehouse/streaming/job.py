@@ -1,8 +1,11 @@
 """What all streaming jobs share: starting, resuming, and dropping resent rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -44,12 +47,18 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
-        spark = self.warehouse.spark
-        with overridden_settings(spark, listing_settings(spark)):
-            self.start(availableNow=True).awaitTermination()
+        catch_up_together([self])
         return self.read()
 
 
+def catch_up_together(jobs: Sequence[StreamJob]) -> None:
+    """Let independent jobs process everything that has arrived, side by side."""
+    spark = jobs[0].warehouse.spark
+    with overridden_settings(spark, listing_settings(spark)), ExitStack() as running:
+        for job in jobs:
+            running.callback(job.start(availableNow=True).awaitTermination)
+
+
 def refuse_batch_table(warehouse: Warehouse, table: str) -> None:
     """Raise if a batch job wrote the table, because appending to it would hide or double rows."""
     if warehouse.was_replaced(table):
@@ -57,39 +66,59 @@ def refuse_batch_table(warehouse: Warehouse, table: str) -> None:
         raise ValueError(f"{name} belongs to a batch job; stream into another warehouse")
 
 
-def appending(warehouse: Warehouse, table: str, rows: DataFrame) -> StreamJob:
+def appending(
+    warehouse: Warehouse, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
+) -> StreamJob:
     """A job that adds a stream's rows to a table, exactly once, through Spark's file sink."""
     refuse_batch_table(warehouse, table)
     path, file_format = warehouse.path_of(table), warehouse.file_format
-    writer = rows.writeStream.format(file_format).option("path", path)
+    writer = rows.writeStream.format(file_format).option("path", path).partitionBy(*partition_by)
     return StreamJob(
         warehouse, table, writer, lambda: warehouse.spark.read.load(path, file_format, rows.schema)
     )
 
 
-def updating(warehouse: Warehouse, table: str, totals: DataFrame, keys: Sequence[str]) -> StreamJob:
-    """A job that stores, after each batch, only the rows of an aggregation that it changed."""
-    stored = UpdateLog.create(warehouse.spark, warehouse.path_of(table), totals.schema, keys)
+def updating(
+    warehouse: Warehouse, table: str, totals: DataFrame, keys: Sequence[str], alive: str = "true"
+) -> StreamJob:
+    """A job that stores, after each batch, only the rows of an aggregation that it changed.
+
+    A group is in the table for as long as it meets the SQL condition ``alive``.
+    """
+    refuse_batch_table(warehouse, table)
+    stored = UpdateLog.create(warehouse.spark, warehouse.path_of(table), totals.schema, keys, alive)
     writer = totals.writeStream.outputMode("update").foreachBatch(stored.write)
     return StreamJob(warehouse, table, writer, stored.read)
 
 
+def thinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row with each key in every Arrow batch. Nothing is shuffled or remembered.
+
+    A stateful step gets all rows of a key in one task. Thinning them first keeps a storm of retries
+    of one report from stalling that task.
+    """
+
+    # Nested, so that it is sent to the workers by value and they need not import this package.
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({key: batch[key] for key in keys} | {"_row": np.arange(len(batch))})
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def without_repeats(rows: DataFrame, keys: Sequence[str], remember: str | None = None) -> DataFrame:
     """The first row with each key, however many batches later a copy arrives.
 
     With ``remember``, such as "30 days", a key is forgotten that long after it was first processed.
     That bounds the state. A copy that comes later still counts again, but no row is ever lost.
-
-    A streaming ``dropDuplicates`` sends all copies of a key to one task. Thinning them first per
-    input partition keeps a storm of retries of one report from stalling that task.
     """
-    marked = rows.withColumn("_partition", F.spark_partition_id())
-    if remember:
-        marked = marked.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", remember)
-    for same in ([*keys, "_partition"], list(keys)):
-        drop_copies = marked.dropDuplicatesWithinWatermark if remember else marked.dropDuplicates
-        marked = drop_copies(same)
-    return marked.select(*rows.columns)
+    rows = thinned(rows, keys)
+    if not remember:
+        return rows.dropDuplicates(list(keys))
+    marked = rows.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", remember)
+    return marked.dropDuplicatesWithinWatermark(list(keys)).drop("_seen")
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:

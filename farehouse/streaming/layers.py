@@ -1,18 +1,27 @@
-"""Bronze, silver and the hourly gold figures, kept current as trips arrive."""
+"""Bronze, silver and gold, kept current as trips arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.files.batch_log import BatchLog
-from farehouse.files.scratch import short_lived_scratch
+from farehouse.files.scratch import materialize, short_lived_scratch
 from farehouse.functions.measures import measures
 from farehouse.plans import bronze
-from farehouse.plans.gold import HOUR_SLOT, HOURLY_MEASURES
+from farehouse.plans.gold import AGGREGATES, FACT_TABLE, HOUR_SLOT, HOURLY_MEASURES, fact_rows
 from farehouse.plans.silver import SILVER, clean_trips
+from farehouse.schemas import FACT_PARTITIONS
 from farehouse.session import side_by_side
 from farehouse.sources.deliveries import Delivery
 from farehouse.sources.landing import LandingFolder
 from farehouse.sources.warehouse import Warehouse
-from farehouse.streaming.job import StreamJob, appending, refuse_batch_table, updating
+from farehouse.streaming.job import (
+    StreamJob,
+    appending,
+    catch_up_together,
+    refuse_batch_table,
+    updating,
+)
+from farehouse.streaming.replay import watch_parquet
 
 LIVE_HOURLY_TABLE = "live_by_hour"
 EMPTY_FILES = "bronze_empty_files"
@@ -24,7 +33,7 @@ def bronze_job(
     """Append every newly landed file to bronze, once.
 
     Each batch also appends its verdict on every file and its malformed lines to their own tables.
-    Files of size zero never reach a batch; ``report_empty_files`` lists those.
+    A file of size zero starts a batch but is not in it, so every batch lists those files anew.
     """
     refuse_batch_table(warehouse, bronze.BRONZE)
     outputs = {
@@ -39,29 +48,56 @@ def bronze_job(
     }
 
     @short_lived_scratch()
-    def load(lines: DataFrame, batch: int) -> None:
-        delivery = landing.parse(lines)
+    def load(files: DataFrame, batch: int) -> None:
+        delivery = landing.read(files).stored()
 
         def append_to(table: str) -> None:
-            # When a batch is repeated after a stop, what readers may have seen already stays.
-            if not logs[table].has(batch):
-                logs[table].write(outputs[table](delivery), batch)
+            logs[table].publish(outputs[table](delivery), batch)
 
         side_by_side(warehouse.spark, append_to, logs)
         verdicts = logs[bronze.DELIVERED_FILES].read([batch])
         bronze.log_skipped_files(verdicts, warehouse.name_of(bronze.DELIVERED_FILES))
+        _report_empty_files(warehouse, landing)
 
     writer = landing.watch(files_per_batch).writeStream.foreachBatch(load)
     return StreamJob(warehouse, bronze.BRONZE, writer, logs[bronze.BRONZE].read)
 
 
-def report_empty_files(warehouse: Warehouse, landing: LandingFolder) -> None:
-    """Replace the list of the files in the landing folder that have no content."""
-    empty = Delivery.empty(warehouse.spark).with_empty_files(landing.empty_files())
-    warehouse.replace(EMPTY_FILES, empty.files())
+def _report_empty_files(warehouse: Warehouse, landing: LandingFolder) -> None:
+    empty = landing.sizes().where("bytes = 0").select("file_path", F.lit("").alias("file_text"))
+    warehouse.replace(EMPTY_FILES, Delivery.from_texts(materialize(empty)).files())
     bronze.log_skipped_files(warehouse.read(EMPTY_FILES), warehouse.name_of(EMPTY_FILES))
 
 
+def layer_jobs(warehouse: Warehouse, landing: LandingFolder) -> list[list[StreamJob]]:
+    """The jobs of bronze, of silver and of gold. Each reads the table that the one before wrote.
+
+    Every job keeps its own progress, so each resumes by itself after a stop.
+    """
+    spark = warehouse.spark
+    no_rows = bronze.stamp_lineage(Delivery.empty(spark).trips(), warehouse.source_name)
+    batches = watch_parquet(spark, f"{warehouse.path_of(bronze.BRONZE)}/batch-*", no_rows.schema)
+    to_silver = appending(warehouse, SILVER, clean_trips(batches))
+
+    warehouse.storage.make_folder(f"{warehouse.path_of(SILVER)}/_spark_metadata")
+    silver = watch_parquet(spark, warehouse.path_of(SILVER), clean_trips(no_rows).schema)
+    to_gold = [
+        *(updating(warehouse, name, of(silver), of.keys) for name, of in AGGREGATES.items()),
+        appending(warehouse, FACT_TABLE, fact_rows(silver), FACT_PARTITIONS),
+    ]
+    return [[bronze_job(warehouse, landing)], [to_silver], to_gold]
+
+
+def landing_to_gold(warehouse: Warehouse, landing: LandingFolder, every: str | None = None) -> None:
+    """Carry the landed files through all layers, and go on ``every`` so often if that is given."""
+    for jobs in layer_jobs(warehouse, landing):
+        if every:
+            for job in jobs:
+                job.start(processingTime=every)
+        else:
+            catch_up_together(jobs)
+
+
 def silver_job(warehouse: Warehouse, trips: DataFrame) -> StreamJob:
     """Stamp, clean and enrich arriving trips, and append them to silver."""
     stamped = bronze.stamp_lineage(trips, warehouse.source_name)

@@ -1,12 +1,16 @@
 """Every streaming job as a query: a stored table is replayed through it in several batches."""
 
 import math
-from itertools import pairwise
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.files.scratch import scratch_folder
+from farehouse.operators.frames import union_all
+from farehouse.plans.bronze import BRONZE
+from farehouse.plans.gold import published_rows
+from farehouse.plans.silver import SILVER
 from farehouse.pricing.model import PRODUCTION, model_by_alias
 from farehouse.schemas import LINEAGE_COLUMNS
 from farehouse.sources.inputs import input_path, read_input
@@ -19,15 +23,28 @@ from farehouse.streaming.replay import REPLAY_BATCHES, replay
 def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the archived files land in waves, with the stream resumed after each wave."""
     landing = LandingFolder(spark, scratch_folder(spark, "landing"), escaped_names=True)
-    warehouse = Warehouse.scratch(spark)
-    job = layers.bronze_job(warehouse, landing)
+    job = layers.bronze_job(Warehouse.scratch(spark), landing)
     for wave in _in_order_of_delivery(read_input(spark, data_dir, "trip_files")):
         landing.unpack(wave)
         job.catch_up()
-    layers.report_empty_files(warehouse, landing)
     return job.read()
 
 
+def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold tables, and the sizes of bronze and silver, after the files land in waves."""
+    landing = LandingFolder(spark, scratch_folder(spark, "landing"), escaped_names=True)
+    warehouse = Warehouse.scratch(spark)
+    for wave in _in_order_of_delivery(read_input(spark, data_dir, "trip_files")):
+        landing.unpack(wave)
+        layers.landing_to_gold(warehouse, landing)
+    tables = {job.table: job.read() for job in chain(*layers.layer_jobs(warehouse, landing))}
+    sizes = union_all(
+        tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("trip_count"))
+        for name in (BRONZE, SILVER)
+    )
+    return published_rows(tables.get).unionByName(sizes, allowMissingColumns=True)
+
+
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table, built by cleaning and appending the trips batch by batch."""
     trips = _replayed(spark, data_dir, "trips")

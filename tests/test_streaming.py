@@ -11,10 +11,15 @@ from farehouse.files.batch_log import UpdateLog
 from farehouse.files.scratch import shared_folder
 from farehouse.operators.frames import local_frame
 from farehouse.plans import bronze, gold, silver
+from farehouse.plans.refresh import refresh
+from farehouse.pricing.classifiers import Forest
 from farehouse.pricing.model import model_by_alias
+from farehouse.pricing.scoring import answer_requests
+from farehouse.pricing.training import train
 from farehouse.schemas import FEED_SCHEMA, HISTORY_SCHEMA, LINEAGE_COLUMNS
 from farehouse.sources.inputs import read_input
 from farehouse.sources.landing import LandingFolder
+from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming import answers, feed, layers
 from farehouse.streaming.job import StreamJob
 from farehouse.streaming.replay import replay, watch_parquet
@@ -66,6 +71,7 @@ def test_late_files_reach_bronze_once_and_leave_no_scratch_behind(spark, warehou
     waves = [
         {"b.csv": samples.csv_text(1, 1) + "made-up broken line\n", "c.csv": "made-up error page"},
         {"a.csv": samples.csv_text(1, 2), "d.csv": ""},
+        {"e.csv": ""},
     ]
     stored_files = []
     for wave in waves:
@@ -74,17 +80,58 @@ def test_late_files_reach_bronze_once_and_leave_no_scratch_behind(spark, warehou
         job = layers.bronze_job(warehouse, landing)
         stored_files.append(set(job.catch_up().inputFiles()))
         forget_last_commit(job)
-    layers.report_empty_files(warehouse, landing)
 
     loaded = warehouse.read(bronze.BRONZE).select("file_path", "trip_id")
     assert_same_rows(loaded, [("b.csv", 1), ("b.csv", 1), ("a.csv", 1), ("a.csv", 2)])
     assert_same_rows(warehouse.read(bronze.MALFORMED_LINES), [("b.csv", "made-up broken line")])
     files = warehouse.read(bronze.DELIVERED_FILES).union(warehouse.read(layers.EMPTY_FILES))
-    assert_same_rows(files.where("NOT readable").select("file_path"), [("c.csv",), ("d.csv",)])
+    skipped = files.where("NOT readable").select("file_path")
+    assert_same_rows(skipped, [("c.csv",), ("d.csv",), ("e.csv",)])
     assert stored_files[0] < stored_files[1]
     assert set(scratch.iterdir()) == scratch_before
 
 
+def test_landed_files_reach_silver_and_gold_as_in_a_batch_run(spark, warehouse, tmp_path):
+    landing, trips = LandingFolder(spark, str(tmp_path)), samples.ordinary_trips(40, days=70)
+    trips += [samples.trip(passenger_count=0), samples.trip(vendor_id=None, tip_amount=None)] * 2
+    for wave in range(2):
+        lines = [samples.csv_line(**row) for row in trips[wave::2]]
+        (tmp_path / f"{wave}.csv").write_text("\n".join([samples.HEADER, *lines]))
+        layers.landing_to_gold(warehouse, landing)
+        for jobs in layers.layer_jobs(warehouse, landing):
+            for job in jobs:
+                forget_last_commit(job)
+
+    batch = Warehouse.scratch(spark)
+    bronze.ingest_files(batch, landing)
+    refresh(batch, None, ["silver", "gold"])
+    for table in (silver.SILVER, *gold.GOLD_TABLES):
+        streamed, built = (side.read(table).drop("_ingested_at") for side in (warehouse, batch))
+        assert streamed.dtypes == built.dtypes
+        assert_same_rows(streamed, built)
+    assert warehouse.read(silver.SILVER).count() == 42
+
+
+def test_the_answer_stream_serves_a_forest(spark, warehouse, awkward_data):
+    forest = train(silver.read_clean_trips(spark, awkward_data), Forest(trees=3)).model
+    requests = replay(spark, f"{awkward_data}/fare_requests.parquet", batches=2)
+    streamed = answers.answers_job(warehouse, requests, forest).catch_up()
+    expected = answer_requests(read_input(spark, awkward_data, "fare_requests"), forest)
+    assert_same_rows(streamed.select(*expected.columns), expected)
+
+
+@pytest.mark.parametrize("make_job", [feed.vendor_totals_job, feed.zone_demand_job])
+def test_a_batch_touches_only_the_state_of_its_own_trips(spark, warehouse, tmp_path, make_job):
+    history = [samples.report(**row) for row in samples.ordinary_trips(1000)]
+    for number, rows in enumerate([history, [samples.report(5000)] * 300]):
+        samples.write_table(tmp_path / f"{number}.parquet", rows, "trip_feed")
+        job = make_job(warehouse, watch_parquet(spark, str(tmp_path), FEED_SCHEMA))
+        running = job.start(availableNow=True)
+        running.awaitTermination()
+    totals, ids = running.lastProgress.stateOperators
+    assert ids.numRowsUpdated == 1 and totals.numRowsUpdated <= 4
+
+
 def test_gold_can_be_published_from_a_streamed_silver(spark, warehouse, tmp_path):
     for number in range(2):
         samples.write_table(tmp_path / f"{number}.parquet", [samples.trip(number)])
