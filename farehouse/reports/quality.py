@@ -8,13 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farehouse.files.scratch import materialize
 from farehouse.functions import rules
 from farehouse.functions.clock import month_start
 from farehouse.functions.measures import measures
 from farehouse.functions.numeric import is_finite, rounded_steps
 from farehouse.operators.frames import as_rows, local_frame, named
-from farehouse.operators.joins import is_small
 from farehouse.schemas import CHARGE_COLUMNS
 
 # The profile stacks all columns into one frame. A value goes into the slot that holds it exactly.
@@ -116,14 +114,17 @@ def _slots(index: int, field: T.StructField) -> dict[str, Column | int]:
 def repeated_trips(trips: DataFrame) -> DataFrame:
     """Ids with several valid rows: how many differ, and the revenue that is counted too often.
 
-    Repeated ids are found by shuffling the id alone. If they fit a broadcast, only their rows are
-    compared in full. Otherwise all rows are, because a join would gather a hot id in one task.
+    Only the id, the amount and a 128-bit fingerprint of each row are shuffled. The first shuffle is
+    by all three, so the differing rows of a hot id stay spread, and its copies are counted early.
     """
-    valid = trips.where(rules.passes_rules())
-    repeated = materialize(valid.groupBy("trip_id").count().where("count > 1").select("trip_id"))
-    if is_small(repeated):
-        valid = valid.join(F.broadcast(repeated), "trip_id", "left_semi")
-    variants = valid.groupBy(*trips.columns).agg(F.count("*").alias("copies"))
+    # A hash passes over nulls, so which columns are null is hashed as well.
+    content = [*trips.columns, *map(F.isnull, trips.columns)]
+    fingerprint = [F.xxhash64(F.lit(half), *content).alias(f"half_{half}") for half in range(2)]
+    variants = (
+        trips.where(rules.passes_rules())
+        .groupBy("trip_id", "total_amount", *fingerprint)
+        .agg(F.count("*").alias("copies"))
+    )
     amount, copies = F.col("total_amount"), F.col("copies")
     figures = {
         "row_count": F.sum(copies),

@@ -51,6 +51,13 @@ def test_leaders_are_picked_before_the_shuffle(spark, city_data, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_the_audit_shuffles_no_whole_trips_and_spreads_a_hot_id(spark, city_data, plan_of):
+    plan = plan_of(QUERIES["repeated_trips_audit"](spark, city_data), "formatted")
+    shuffles = re.findall(r"\) Exchange\nInput \[(\d+)\].*\nArguments: (.*)", plan)
+    assert len(shuffles) == 2 and int(shuffles[0][0]) == 5
+    assert re.match(r"hashpartitioning\(trip_id\S+, total_amount\S+, \S+, \S+, ", shuffles[0][1])
+
+
 @pytest.mark.parametrize(
     "name",
     [
