@@ -1,8 +1,9 @@
 """Scoring trips for meter faults and overcharging that the fixed quality rules let through."""
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from farehouse.functions.geo import straight_miles
@@ -15,7 +16,9 @@ from farehouse.operators.quantiles import exact_quantiles
 # A trip is flagged when a check finds it this many robust standard deviations from its peers.
 ANOMALY_THRESHOLD = 6.0
 
-_MIN_PEERS = 30
+# Beside a peer group's own trips, the norm of all trips weighs as much as this many.
+_PRIOR_PEERS = 5
+_READINGS = {"fare": "fare_amount", "total": "total_amount", "distance": "trip_distance"}
 _RESOLUTION = 0.01
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_SPAN = 1.349
@@ -58,7 +61,9 @@ def anomaly_scores(silver: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
 
     Normal is learned from the trips themselves, as the median and quartiles of each peer group, so
     the faults being looked for do not shift it. ``reasons`` names every check beyond the threshold
-    with its direction, such as "high_fare", and is null for a normal trip.
+    with its direction, such as "high_fare", and is null for a normal trip. A fare, total or
+    distance that is missing or no finite number is a fault in itself, such as "unusable_fare", and
+    scores twice the threshold.
     """
     wanted = checks()
     described = silver.select(
@@ -82,12 +87,15 @@ def anomaly_scores(silver: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
         for name in wanted
         for sign, direction in ((1, "high"), (-1, "low"))
     }
+    unusable = {f"unusable_{name}": ~is_finite(F.col(column)) for name, column in _READINGS.items()}
+    floor = F.when(F.greatest(*unusable.values()), 2 * threshold).otherwise(0.0)
+    reasons = names_where(unusable | beyond)
     flagged = F.col("anomaly_score") > threshold
     return (
         described.withColumns(deviations)
         .drop(*(f"{name}_{part}" for name in wanted for part in ("measure", "peers")))
-        .withColumn("anomaly_score", F.greatest(*map(F.abs, deviations), F.lit(0.0)))
-        .withColumns({"is_anomaly": flagged, "reasons": F.when(flagged, names_where(beyond))})
+        .withColumn("anomaly_score", F.greatest(*map(F.abs, deviations), floor))
+        .withColumns({"is_anomaly": flagged, "reasons": F.when(flagged, reasons)})
     )
 
 
@@ -108,15 +116,24 @@ def _learn_norms(described: DataFrame, names: list[str]) -> dict[str, Norms]:
     quartiles = {"lower": 0.25, "median": 0.5, "upper": 0.75}
     groups = exact_quantiles(histogram, "value", quartiles, ["check", "peers"], weight="count")
     norms = {name: {} for name in names}
-    for group in groups.collect():
-        if group.row_count >= _MIN_PEERS or group.peers == _ALL_TRIPS:
-            spread = (group.upper - group.lower) / _QUARTILE_SPAN
-            norms[names[group.check]][group.peers] = group.median, spread
+    found = groups.collect()
+    overall = {group.check: group for group in found if group.peers == _ALL_TRIPS}
+    for group in found:
+        norms[names[group.check]][group.peers] = _blended(group, overall[group.check])
     return norms
 
 
+def _blended(group: Row, overall: Row) -> tuple[float, float]:
+    """A group's median and spread, which lean the more on those of all trips the smaller it is."""
+    own = group.row_count / (group.row_count + _PRIOR_PEERS)
+    spreads = [(norm.upper - norm.lower) / _QUARTILE_SPAN for norm in (group, overall)]
+    shift = (1 - own) * (overall.median - group.median)
+    variance = own * spreads[0] ** 2 + (1 - own) * spreads[1] ** 2 + shift**2
+    return group.median + shift, math.sqrt(variance)
+
+
 def _deviation(name: str, norms: Norms, least_spread: float) -> Column:
-    """Robust standard deviations from the peers, or from all trips where peers are too few."""
+    """Robust standard deviations from the peers; null where the measure is no finite number."""
     fallback = norms.get(_ALL_TRIPS, (0.0, least_spread))
     table = [norms.get(peers, fallback) for peers in range(max(norms, default=0) + 1)] + [fallback]
     peers, measure = F.least(f"{name}_peers", F.lit(len(table) - 1)), F.col(f"{name}_measure")

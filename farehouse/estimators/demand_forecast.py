@@ -1,8 +1,9 @@
 """Forecasting pickups per cell, day and time period.
 
 A forecast is the cell's usual pickups in that slot of the week, times a citywide factor for the
-day. Thinly used cells borrow the weekly rhythm of the whole city, and the citywide factor carries
-last year's season forward by this year's growth.
+day. Thinly used cells borrow the weekly rhythm of the whole city. The factor comes from a robust
+regression of the city's daily pickups on growth, weekday and season. Both learn from all earlier
+trips: for a cell, older ones weigh gradually less; for the season, all years weigh alike.
 """
 
 from datetime import date, timedelta
@@ -15,20 +16,24 @@ from farehouse.files.scratch import materialize
 from farehouse.functions.geo import PICKUP_ZONE, zone_columns
 from farehouse.functions.numeric import doubles
 from farehouse.functions.trips import TIME_PERIODS, picked_up_before
-from farehouse.operators.frames import as_rows
+from farehouse.operators.frames import as_rows, local_frame
 
 WEEKS = 52
 YEAR = 7 * WEEKS
 
-# Growth is measured over this many days, against the same days a year earlier.
-_GROWTH_DAYS = 84
-# The season of a day is read from this many days to either side of it a year earlier.
-_SEASON_REACH = 10
-# A day counts as at most this many median days, so that one stuck clock cannot pass for demand.
-_BUSIEST_DAY = 3
-# How many trips of evidence it takes to halve the trust in the city's rhythm and in a flat year.
+_DAYS_A_YEAR = 365.25
+# After this many days a trip says half as much about its cell.
+_HALF_LIFE_DAYS = 365
+# How many trips of evidence it takes to halve the trust in the city's rhythm.
 _RHYTHM_PRIOR_TRIPS = 150
-_FACTOR_PRIOR_TRIPS = 300
+_SEASONAL_WAVES = 12
+# Expected sizes of effects on the logarithm of a day's pickups.
+_WEEKDAY, _GROWTH, _CHANGE_OF_GROWTH, _SEASON, _CHANCE = 0.3, 0.3, 0.05, 0.15, 0.1
+# A day this many standard deviations off, say from a stuck clock or an outage, counts half.
+_SURPRISE = 4.0
+_ROBUST_PASSES = 10
+# A silence in which this many trips were due is as likely an outage as not.
+_MISSED_TRIPS = 20
 
 
 def forecast_demand(silver: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -36,30 +41,31 @@ def forecast_demand(silver: DataFrame, start: date, days: int = 28) -> DataFrame
 
     Nothing from ``start`` on reaches the forecast.
     """
-    first_day, end = start - timedelta(YEAR + _GROWTH_DAYS), start + timedelta(days)
+    day = F.col("day")
     counts = materialize(
-        silver.where(~picked_up_before(first_day) & picked_up_before(end))
+        silver.where(picked_up_before(start + timedelta(days)))
         .withColumn("day", F.datediff("pickup_datetime", F.lit(start)))
         .groupBy(*zone_columns(), "day", "time_period")
         .agg(F.count("*").alias("pickups"))
     )
-    daily = _daily_totals(counts)
-    capped = np.minimum(daily, _BUSIEST_DAY * np.median(daily[daily > 0]) if daily.any() else 0)
-    day_weights = np.divide(capped, daily, out=np.ones_like(daily), where=daily > 0)
+    daily = counts.where(day < 0).groupBy("day").sum("pickups").collect()
+    past, pickups = np.array(daily or [(-1, 1)]).T
+    weights, factors = _city_model(past, pickups, days)
 
-    day = F.col("day")
-    history = counts.where(day.between(-YEAR, -1)).select(
+    calendar = local_frame(silver.sparkSession, zip(past, weights), "day long, weight double")
+    history = counts.join(F.broadcast(calendar), "day").select(
         *PICKUP_ZONE,
+        "day",
         F.pmod(day, 7).alias("weekday"),
         "time_period",
-        (F.col("pickups") * F.try_element_at(doubles(day_weights), day)).alias("trips"),
+        F.expr("pickups * weight AS trips"),
     )
     return (
         _usual_week(history)
         .withColumn("day", F.explode(F.sequence("weekday", F.lit(days + 6), F.lit(7))))
         .where(day < days)
         .join(counts.where(day >= 0), [*PICKUP_ZONE, "day", "time_period"], "left")
-        .withColumn("factor", F.get(doubles(_day_factors(capped, days)), day))
+        .withColumn("factor", F.get(doubles(factors), day))
         .select(
             *PICKUP_ZONE,
             F.date_add(F.lit(start), day).alias("pickup_date"),
@@ -70,29 +76,48 @@ def forecast_demand(silver: DataFrame, start: date, days: int = 28) -> DataFrame
     )
 
 
-def _daily_totals(counts: DataFrame) -> np.ndarray:
-    """Citywide pickups on each of the 448 days before the start; index -1 is the last of them."""
-    daily = np.zeros(YEAR + _GROWTH_DAYS)
-    for day, trips in counts.where("day < 0").groupBy("day").sum("pickups").collect():
-        daily[day] = trips
-    return daily
-
-
-def _day_factors(daily: np.ndarray, days: int) -> np.ndarray:
-    """For each day ahead, the expected citywide demand over the mean of the past year."""
-    mean = daily[-YEAR:].mean()
-    recent, year_before = daily[-_GROWTH_DAYS:], daily[:_GROWTH_DAYS]
-    if not year_before[:7].any() or not year_before[-7:].any():
-        # Without a whole earlier year the season is unknown, so the recent level is carried on.
-        return np.full(days, _tempered(recent.sum(), mean * len(recent)))
-    growth = _tempered(recent.sum(), year_before.sum())
-    centres = _GROWTH_DAYS + np.arange(days) % YEAR
-    seasons = (daily[centre - _SEASON_REACH : centre + _SEASON_REACH + 1] for centre in centres)
-    return growth * np.array([_tempered(near.sum(), mean * len(near)) for near in seasons])
+def _city_model(past: np.ndarray, pickups: np.ndarray, days: int) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of a trip on each past day, and each coming day's demand over that of last year.
 
-
-def _tempered(trips: float, expected: float) -> float:
-    return (trips + _FACTOR_PRIOR_TRIPS) / (expected + _FACTOR_PRIOR_TRIPS)
+    The weighted trips add up to those of the last year, without its freak excesses.
+    """
+    terms, spreads = _terms(np.concatenate([past, np.arange(-YEAR, days)]))
+    known, logs = terms[: len(past)], np.log(pickups)
+    fitted = np.full(len(past), np.median(logs))
+    for _ in range(_ROBUST_PASSES):
+        variance = np.exp(-np.maximum(logs, fitted)) + _CHANCE**2
+        trust = 1 / (1 + (logs - fitted) ** 2 / (variance * _SURPRISE**2))
+        weighted = known.T * trust / (1 / pickups + _CHANCE**2)
+        effects = np.linalg.solve(weighted @ known + np.diag(spreads**-2.0), weighted @ logs)
+        fitted = known @ effects
+
+    believed = np.exp(logs - (1 - trust) ** 2 * np.maximum(logs - fitted, 0))
+    aged = believed * 0.5 ** ((past.max() - past) / _HALF_LIFE_DAYS)
+    weights = aged / pickups * believed[past >= -YEAR].sum() / aged.sum()
+    # The weekdays are left out here, because every cell has its own.
+    course = np.exp(terms[len(past) :, 7:] @ effects[7:])
+    return weights, course[YEAR:] / np.mean(course[:YEAR] * _recorded(past, believed))
+
+
+def _recorded(past: np.ndarray, pickups: np.ndarray) -> np.ndarray:
+    """For each day of the last year, near 0 in a silence too long for chance, and else near 1."""
+    edges = np.concatenate([[-YEAR - 1], past[past >= -YEAR], [0]])
+    days = np.arange(-YEAR, 0)
+    silence = np.where(np.isin(days, past), 0, np.diff(edges)[edges.searchsorted(days) - 1] - 1)
+    return 1 / (1 + (silence * pickups[past >= -YEAR].sum() / YEAR / _MISSED_TRIPS) ** 4)
+
+
+def _terms(days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of regressors for each day, the seven weekdays first, and the prior spread of each."""
+    years = days / _DAYS_A_YEAR
+    terms = [(days % 7 == weekday, _WEEKDAY) for weekday in range(7)]
+    terms += [(np.ones(len(days)), np.inf), (years, _GROWTH)]
+    for year in np.unique(np.floor(years[years < 0])):
+        terms.append(((years - year).clip(0, 1), _CHANGE_OF_GROWTH))
+    for waves in range(1, _SEASONAL_WAVES + 1):
+        terms += [(wave(2 * np.pi * waves * years), _SEASON / waves) for wave in (np.sin, np.cos)]
+    columns, spreads = zip(*terms)
+    return np.column_stack(columns), np.array(spreads)
 
 
 def _usual_week(history: DataFrame) -> DataFrame:
@@ -105,7 +130,11 @@ def _usual_week(history: DataFrame) -> DataFrame:
         for d in range(7)
         for period in TIME_PERIODS
     ]
-    cells = history.groupBy(*PICKUP_ZONE).agg(F.sum("trips").alias("cell_trips"))
+    cells = (
+        history.groupBy(*PICKUP_ZONE)
+        .agg(F.sum("trips").alias("cell_trips"), F.max("day").alias("last_used"))
+        .where(F.col("last_used") >= -YEAR)
+    )
     seen = history.groupBy(*PICKUP_ZONE, *slot).agg(F.sum("trips").alias("trips"))
     blended = F.zeroifnull("trips") + F.col("city_share") * _RHYTHM_PRIOR_TRIPS
     share = blended / (F.col("cell_trips") + _RHYTHM_PRIOR_TRIPS)

@@ -1,8 +1,9 @@
 """Quoting a fare in dollars from what is known before the ride."""
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -15,20 +16,9 @@ from farehouse.functions.trips import TARIFFS, distance_band, picked_up_before,
 from farehouse.operators.frames import named
 
 _DISTANCE_BANDS = 24
-_LONGEST_MILES = 250.0
-_MONTHS = 24
 _HOUR_SLOTS = 48
+_LARGEST_LOGARITHM = 700.0
 
-# The terms of the regression on log fare: an input that picks one of so many coefficients, and the
-# expression that this coefficient multiplies.
-_TERMS = (
-    ("0", 1, "log_miles"),
-    ("band", _DISTANCE_BANDS, "1D"),
-    ("tariff", TARIFFS, "1D"),
-    ("tariff", TARIFFS, "log_miles"),
-    ("months_back", _MONTHS, "1D"),
-    ("hour_slot", _HOUR_SLOTS, "1D"),
-)
 # Every coefficient is pulled towards zero with the weight of this many trips.
 _PRIOR_TRIPS = 1.0
 # In the second fit a fare counts as at most this far, in logarithms, from its first quote.
@@ -39,22 +29,23 @@ _LARGEST_RESIDUAL = 0.3
 class FareQuoter:
     """A ridge regression of log fare on distance, tariff, hour of the week and month.
 
-    Trips after ``last_day`` are priced at the level of that day's month, so quotes follow the
-    latest fare rise. Unknown rate codes share one tariff, and every input gives a finite quote.
+    Each of the ``months`` that was learned from has a price level of its own. Any other month is
+    priced like the last of them before it, so quotes follow the latest fare rise. Unknown rate
+    codes share one tariff, and every input gives a finite quote.
     """
 
-    last_day: date
+    months: Sequence[int]
     intercept: float
     coefficients: Sequence[float]
 
     def with_quotes(self, trips: DataFrame) -> DataFrame:
         """Add ``quoted_fare`` to trips that have a distance, a rate code and a pickup time."""
         coefficients, offset, log_fare = doubles(self.coefficients), 0, F.lit(self.intercept)
-        for index, size, value in _TERMS:
+        for index, size, value in _terms(self.months):
             log_fare += F.get(coefficients, F.expr(index) + offset) * F.expr(value)
             offset += size
-        described = trips.withColumns(_inputs(self.last_day))
-        return described.select(*trips.columns, F.exp(log_fare).alias("quoted_fare"))
+        quote = F.exp(F.least(log_fare, F.lit(_LARGEST_LOGARITHM))).alias("quoted_fare")
+        return trips.withColumns(_inputs(self.months)).select(*trips.columns, quote)
 
 
 def priced_trips(silver: DataFrame) -> DataFrame:
@@ -63,37 +54,57 @@ def priced_trips(silver: DataFrame) -> DataFrame:
     return silver.where(is_finite(F.col("trip_distance")) & is_finite(fare) & (fare > 0))
 
 
-def fit_quoter(trips: DataFrame, last_day: date) -> FareQuoter:
-    """Fit to ``priced_trips`` up to ``last_day``; a second fit tames the pull of mistyped fares."""
-    first = _fit(trips, F.ln("fare_amount"), last_day)
+def fit_quoter(trips: DataFrame) -> FareQuoter:
+    """Fit to ``priced_trips``; a second fit tames the pull of mistyped fares."""
+    months = sorted(month for (month,) in trips.select(_month()).distinct().collect())
+    if not months:
+        raise ValueError("there are no priced trips to learn from")
+    first = _fit(trips, F.ln("fare_amount"), months)
     expected = F.ln("quoted_fare")
-    residual = clamp(F.ln("fare_amount") - expected, -_LARGEST_RESIDUAL, _LARGEST_RESIDUAL)
-    return _fit(first.with_quotes(trips), expected + residual, last_day)
+    residual = _LARGEST_RESIDUAL * F.tanh((F.ln("fare_amount") - expected) / _LARGEST_RESIDUAL)
+    return _fit(first.with_quotes(trips), expected + residual, months)
 
 
 def quote_later_trips(silver: DataFrame, cut_over: date) -> DataFrame:
     """Learn from the trips before ``cut_over`` and quote all others, beside their real fares."""
     trips, earlier = priced_trips(silver), picked_up_before(cut_over)
-    quoter = fit_quoter(trips.where(earlier), cut_over - timedelta(days=1))
+    quoter = fit_quoter(trips.where(earlier))
     return quoter.with_quotes(trips.where(~earlier)).select(
         "trip_id", "pickup_datetime", "trip_distance", "fare_amount", "quoted_fare"
     )
 
 
-def _inputs(last_day: date) -> dict[str, Column]:
-    pickup, miles = F.col("pickup_datetime"), F.least("trip_distance", F.lit(_LONGEST_MILES))
-    months_back = (last_day.year - F.year(pickup)) * 12 + last_day.month - F.month(pickup)
+def _terms(months: Sequence[int]) -> list[tuple[str, int, str]]:
+    """Per term: the input that picks one of so many coefficients, and what that one multiplies."""
+    return [
+        ("0", 1, "log_miles"),
+        ("band", _DISTANCE_BANDS, "1D"),
+        ("tariff", TARIFFS, "1D"),
+        ("tariff", TARIFFS, "log_miles"),
+        ("price_level", len(months), "1D"),
+        ("hour_slot", _HOUR_SLOTS, "1D"),
+    ]
+
+
+def _month() -> Column:
+    return F.year("pickup_datetime") * 12 + F.month("pickup_datetime")
+
+
+def _inputs(months: Sequence[int]) -> dict[str, Column]:
+    pickup, miles = F.col("pickup_datetime"), F.col("trip_distance")
+    calendar = range(months[0], months[-1] + 1)
+    levels = doubles(bisect_right(months, month) - 1 for month in calendar).cast("array<int>")
     return {
         "log_miles": F.log1p(miles),
         "band": distance_band(miles, per_doubling=3, bands=_DISTANCE_BANDS),
         "tariff": tariff(),
-        "months_back": clamp(months_back, 0, _MONTHS - 1),
+        "price_level": F.get(levels, clamp(_month(), months[0], months[-1]) - months[0]),
         "hour_slot": F.hour(pickup) + F.when(F.weekday(pickup) >= 5, 24).otherwise(0),
     }
 
 
-def _fit(trips: DataFrame, log_fare: Column, last_day: date) -> FareQuoter:
-    inputs = _inputs(last_day)
+def _fit(trips: DataFrame, log_fare: Column, months: Sequence[int]) -> FareQuoter:
+    inputs = _inputs(months)
     figures = {
         "log_miles": F.avg(inputs.pop("log_miles")),
         "label": F.avg(log_fare),
@@ -101,13 +112,11 @@ def _fit(trips: DataFrame, log_fare: Column, last_day: date) -> FareQuoter:
     }
     cases = materialize(trips.groupBy(*named(inputs)).agg(*named(figures)))
     (total,) = cases.agg(F.sum("trips")).first()
-    if not total:
-        raise ValueError(f"there are no priced trips up to {last_day} to learn from")
     blocks = (
         F.expr(f"transform(sequence(0, {size - 1}), slot -> if(slot = {index}, {value}, 0D))")
-        for index, size, value in _TERMS
+        for index, size, value in _terms(months)
     )
     fitted = LinearRegression(
-        weightCol="trips", solver="normal", standardization=False, regParam=_PRIOR_TRIPS / total
+        weightCol="trips", standardization=False, regParam=_PRIOR_TRIPS / total
     ).fit(cases.withColumn("features", array_to_vector(F.concat(*blocks))))
-    return FareQuoter(last_day, fitted.intercept, fitted.coefficients.toArray().tolist())
+    return FareQuoter(months, fitted.intercept, fitted.coefficients.toArray().tolist())

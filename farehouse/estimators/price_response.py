@@ -1,135 +1,152 @@
 """How demand answers to price, and which fare changes should therefore raise revenue.
 
-Fares differ between trips mostly because of traffic, which also goes with demand, so those
-differences say nothing about price. The evidence used here is the change of the meter's price level
-from month to month. It is observational: treat the result as a plan for a trial.
-"""
+Fares differ between trips mostly because of traffic, which also goes with demand, so trips say
+little about price. The evidence is the trials, in which a lot decides what price riders are shown.
+Prices are only ever compared within one cell and hour, because the lot is not the same in all.
 
-from dataclasses import dataclass
+The chance of a booking is taken to be proportional to ``exp(elasticity * price_factor)``. Revenue
+is then highest at a factor of ``-1 / elasticity``.
+"""
 
-import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.estimators.fare_quotes import priced_trips
 from farehouse.files.scratch import materialize
-from farehouse.functions.geo import PICKUP_ZONE, zone_columns
-from farehouse.functions.numeric import doubles
-from farehouse.functions.trips import METERED_TARIFF, distance_band, tariff
+from farehouse.functions.geo import PICKUP_ZONE, has_fix, zone_columns
+from farehouse.functions.numeric import clamp, doubles
+from farehouse.functions.trips import time_period
 from farehouse.operators.frames import summed
 
-# At this elasticity a fare change leaves revenue as it is, so no evidence means no change.
+# At this elasticity the normal fare is the best one.
 NEUTRAL_ELASTICITY = -1.0
+SEGMENT = (*PICKUP_ZONE, "pickup_hour")
+
+# How far elasticities are expected to lie apart: an hour's from neutral, a cell's from the city's,
+# and a segment's from what its hour and its cell suggest.
+_HOUR_SPREAD, _CELL_SPREAD, _SEGMENT_SPREAD = 1.0, 0.5, 0.2
 
-# How far the city's elasticity is expected to lie from neutral, and a segment's from the city's.
-_CITY_PRIOR_SPREAD = 1.0
-_SEGMENT_PRIOR_SPREAD = 0.5
-# A month with less than this share of the mean month's trips comes from wrong clocks.
-_STRAY_MONTH_SHARE = 0.1
 
+def sound_trials(trials: DataFrame) -> DataFrame:
+    """Each complete and plausible trial once, summed per cell, hour and price."""
+    plausible = (
+        F.col("price_factor").between(0.5, 2)
+        & (F.col("quotes") > 0)
+        & F.col("bookings").between(0, F.col("quotes"))
+        & F.col("pickup_hour").between(0, 23)
+        & ((F.col("pickup_zone_lat") != 0) | (F.col("pickup_zone_lng") != 0))
+    )
+    once = trials.dropna().where(plausible).distinct()
+    return once.groupBy(*SEGMENT, "price_factor").agg(
+        F.count("*").alias("trial_count"), *summed(["quotes", "bookings"])
+    )
 
-@dataclass(frozen=True)
-class CityResponse:
-    """The citywide elasticity, and each month's price signal.
 
-    The signal is the part of the month's log price that trend and season do not explain.
-    """
+def trial_lift(trials: DataFrame) -> DataFrame:
+    """Per time period and price: the change in bookings and revenue against the normal fare.
 
-    elasticity: float
-    variance: float
-    signals: dict[int, float]
-    signal_variance: float
+    A trial is held against the trials at the normal fare in its own cell and hour, and does not
+    count if there are none. The error allows for chance in both.
+    """
+    tried, is_control = materialize(sound_trials(trials)), F.col("price_factor") == 1
+    controls = tried.where(is_control).selectExpr(
+        *SEGMENT, "quotes AS control_quotes", "bookings AS control_bookings"
+    )
+    scale = F.col("quotes") / F.col("control_quotes")
+    ratio, factor = F.try_divide("bookings", "expected_bookings"), F.col("price_factor")
+    doubt = F.expr("try_divide(1, bookings) + try_divide(noise, pow(expected_bookings, 2))")
+    return (
+        tried.where(~is_control)
+        .join(controls, list(SEGMENT))
+        .groupBy(time_period(F.col("pickup_hour")).alias("time_period"), "price_factor")
+        .agg(
+            *summed(["trial_count", "quotes", "bookings"]),
+            F.sum(scale * F.col("control_bookings")).alias("expected_bookings"),
+            F.sum(scale**2 * F.col("control_bookings")).alias("noise"),
+        )
+        .withColumn("booking_lift", ratio - 1)
+        .withColumn("revenue_lift", factor * ratio - 1)
+        .withColumn("revenue_lift_error", factor * ratio * F.sqrt(doubt))
+        .drop("noise")
+    )
 
 
-def recommend_adjustments(silver: DataFrame, largest_change: float = 0.1) -> DataFrame:
+def recommend_adjustments(
+    silver: DataFrame, trials: DataFrame, largest_change: float = 0.1
+) -> DataFrame:
     """Per pickup cell and hour: its elasticity, a fare change, and the revenue expected from it.
 
-    A segment is more elastic than the city if fewer of its trips fall into the dear months; the
-    fewer trips it has, the closer it stays to the city. The change follows the slope of revenue,
-    scaled down by the doubt about it, and never exceeds ``largest_change`` either way.
+    A segment with few trials leans on the other hours of its cell and on its hour in all cells.
+    ``own_share`` is the part of the estimate that comes from its own trials. Where not even those
+    others tried two prices, the elasticity is null and no change is advised. The change moves
+    towards the best price as far as the estimate can be trusted, and never beyond
+    ``largest_change``. Trips without a position get no advice.
     """
-    trips = priced_trips(silver).withColumn("month", F.expr("pickup_year * 12 + pickup_month - 1"))
-    day = F.dayofmonth("pickup_datetime")
-    demand = materialize(
-        trips.groupBy(*zone_columns(), "pickup_hour", "month").agg(
-            F.count("*").alias("trip_count"),
-            F.sum("fare_amount").alias("fare_revenue"),
-            F.min(day).alias("first_day"),
-            F.max(day).alias("last_day"),
-        )
+    segments = (
+        priced_trips(silver)
+        .where(has_fix("pickup"))
+        .groupBy(*zone_columns(), "pickup_hour")
+        .agg(F.count("*").alias("trip_count"), F.sum("fare_amount").alias("fare_revenue"))
     )
-    city = fit_city_response(_city_months(demand, trips))
-
-    months = F.lit(list(city.signals)).cast("array<int>")
-    signal = F.try_element_at(F.map_from_arrays(months, doubles(city.signals.values())), "month")
-    evidence = F.zeroifnull(F.sum(signal * F.col("trip_count")))
-    observed = F.zeroifnull(F.sum(F.when(signal.isNotNull(), F.col("trip_count"))))
-    precision = observed * city.signal_variance + _SEGMENT_PRIOR_SPREAD**-2
-    segments = demand.groupBy(*PICKUP_ZONE, "pickup_hour").agg(
-        *summed(["trip_count", "fare_revenue"]),
-        # Dearer rides are never taken to attract riders.
-        F.least(city.elasticity + evidence / precision, F.lit(0.0)).alias("elasticity"),
-        F.sqrt(city.variance + 1 / precision).alias("elasticity_error"),
-    )
-
-    slope = F.col("elasticity") - NEUTRAL_ELASTICITY
-    trust = slope**2 / (slope**2 + F.col("elasticity_error") ** 2)
-    price = 1 + F.col("fare_change")
+    estimated = _with_elasticities(segments, materialize(_evidence(trials)))
+    elasticity, change = F.col("elasticity"), F.col("fare_change")
+    # Dearer rides are never taken to attract riders.
+    best = F.when(elasticity < 0, -1 / elasticity - 1).otherwise(largest_change)
+    gap = (elasticity - NEUTRAL_ELASTICITY) ** 2
+    trust = F.zeroifnull(gap / (gap + F.col("elasticity_error") ** 2))
+    demand = F.exp(F.zeroifnull(elasticity) * change)
     return (
-        segments.withColumn("fare_change", F.greatest(slope, F.lit(-1.0)) * trust * largest_change)
-        .withColumn("expected_trips", F.col("trip_count") * price ** F.col("elasticity"))
-        .withColumn("expected_revenue", F.col("fare_revenue") * price**slope)
+        estimated.withColumn("fare_change", trust * clamp(best, -largest_change, largest_change))
+        .withColumn("expected_trips", F.col("trip_count") * demand)
+        .withColumn("expected_revenue", F.col("fare_revenue") * (1 + change) * demand)
         .withColumn("revenue_gain", F.col("expected_revenue") - F.col("fare_revenue"))
     )
 
 
-def _city_months(demand: DataFrame, trips: DataFrame) -> list[Row]:
-    """One row per month: ``trips``, the ``days`` they span, and the meter's ``log_price``.
+def _evidence(trials: DataFrame) -> DataFrame:
+    """Per segment, slope (``pull``) and curvature (``weight``) of the log-likelihood at neutral.
 
-    The price is the mean log fare of metered trips against all trips of the same length.
+    Their ratio is how far the segment's own trials put its elasticity from neutral.
     """
-    band = distance_band(F.col("trip_distance"), per_doubling=8, bands=48)
-    same_length = Window.partitionBy("band")
-    usual = F.sum("log_fares").over(same_length) / F.sum("fares").over(same_length)
-    prices = (
-        trips.where(tariff() == METERED_TARIFF)
-        .groupBy("month", band.alias("band"))
-        .agg(F.sum(F.ln("fare_amount")).alias("log_fares"), F.count("*").alias("fares"))
-        .withColumn("excess", F.col("log_fares") - usual * F.col("fares"))
-        .groupBy("month")
-        .agg((F.sum("excess") / F.sum("fares")).alias("log_price"))
-    )
-    volumes = demand.groupBy("month").agg(
-        F.sum("trip_count").alias("trips"),
-        (F.max("last_day") - F.min("first_day") + 1).alias("days"),
+    step = F.col("price_factor") - 1
+    exposure = F.col("quotes") * F.exp(NEUTRAL_ELASTICITY * step)
+    mean, square = (F.sum(exposure * step**power) / F.sum(exposure) for power in (1, 2))
+    return (
+        sound_trials(trials)
+        .groupBy(*SEGMENT)
+        .agg(
+            (F.sum(F.col("bookings") * step) - F.sum("bookings") * mean).alias("pull"),
+            (F.sum("bookings") * (square - mean**2)).alias("weight"),
+            F.count("*").alias("prices"),
+        )
+        .where("prices > 1")
+        .drop("prices")
     )
-    return volumes.join(prices, "month").select("month", "trips", "days", "log_price").collect()
-
-
-def fit_city_response(months: list[Row]) -> CityResponse:
-    """Regress log trips per day on log price, allowing for a trend and a yearly wave."""
-    table = np.array(months, dtype=float).reshape(-1, 4)
-    busy = table[:, 1] * len(table) >= _STRAY_MONTH_SHARE * table[:, 1].sum()
-    month, trips, days, log_price = table[busy].T
-    trend, angle = month - month[:1], month * 2 * np.pi / 12
-    controls = np.column_stack([np.ones_like(month), trend, np.sin(angle), np.cos(angle)])
-    freedom = len(month) - controls.shape[1] - 1
-    if freedom < 1:
-        return CityResponse(NEUTRAL_ELASTICITY, _CITY_PRIOR_SPREAD**2, {}, 0.0)
-
-    series = np.column_stack([log_price, np.log(trips / days)])
-    signal, surprise = (series - controls @ np.linalg.lstsq(controls, series, rcond=None)[0]).T
-    slope = np.linalg.lstsq(signal[:, None], surprise, rcond=None)[0]
-    # The scatter of monthly demand is never taken to be below that of counting alone.
-    noise = max(np.sum((surprise - slope * signal) ** 2) / freedom, np.mean(1 / trips))
-
-    prior = _CITY_PRIOR_SPREAD**-2
-    precision = signal @ signal / noise + prior
-    elasticity = (signal @ surprise / noise + NEUTRAL_ELASTICITY * prior) / precision
-    signal = signal - np.average(signal, weights=trips)
-    return CityResponse(
-        float(elasticity),
-        float(1 / precision),
-        dict(zip(month.astype(int).tolist(), signal.tolist(), strict=True)),
-        float(np.average(signal**2, weights=trips)),
+
+
+def _with_elasticities(segments: DataFrame, evidence: DataFrame) -> DataFrame:
+    by_hour = evidence.groupBy("pickup_hour").sum("pull", "weight").collect()
+    hours = {hour: (0.0, 0.0) for hour in range(24)} | {row[0]: row[1:] for row in by_hour}
+    hour_pull, hour_weight = (F.get(doubles(sums), "pickup_hour") for sums in zip(*hours.values()))
+    hour_variance = 1 / (hour_weight + _HOUR_SPREAD**-2)
+    pull, weight = F.zeroifnull("pull"), F.zeroifnull("weight")
+
+    def in_other_hours(amount: Column) -> Column:
+        return F.sum(amount).over(Window.partitionBy(*PICKUP_ZONE)) - amount
+
+    cell_variance = 1 / (in_other_hours(weight) + _CELL_SPREAD**-2)
+    cell_shift = in_other_hours(pull - weight * hour_pull * hour_variance) * cell_variance
+    prior = hour_pull * hour_variance + cell_shift
+    precision = weight + 1 / (hour_variance + cell_variance + _SEGMENT_SPREAD**2)
+    elasticity = NEUTRAL_ELASTICITY + prior + (pull - weight * prior) / precision
+    is_known = hour_weight + in_other_hours(weight) > 0
+    return (
+        segments.join(evidence, list(SEGMENT), "full")
+        .select(
+            *segments.columns,
+            F.when(is_known, elasticity).alias("elasticity"),
+            F.when(is_known, precision**-0.5).alias("elasticity_error"),
+            (weight / precision).alias("own_share"),
+        )
+        .where("trip_count IS NOT NULL")
     )

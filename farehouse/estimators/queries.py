@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.estimators import anomalies, clusters, demand_forecast, fare_quotes, price_response
 from farehouse.plans.silver import read_clean_trips
+from farehouse.sources.inputs import read_input
 
 
 def fit_fare_estimator(
@@ -34,4 +35,10 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_fare_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell and hour: the price elasticity of demand and a fare change that raises revenue."""
-    return price_response.recommend_adjustments(read_clean_trips(spark, data_dir))
+    trials = read_input(spark, data_dir, "price_trials")
+    return price_response.recommend_adjustments(read_clean_trips(spark, data_dir), trials)
+
+
+def price_trial_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each tried price changed bookings and revenue in each time period, with its error."""
+    return price_response.trial_lift(read_input(spark, data_dir, "price_trials"))

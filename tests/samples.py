@@ -2,8 +2,8 @@
 
 import json
 import random
-from datetime import datetime, timedelta
-from math import inf, nan
+from datetime import date, datetime, timedelta
+from math import exp, inf, nan
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,6 +19,11 @@ SCHEMAS = {
     "trip_feed": to_arrow_schema(FEED_SCHEMA),
     "trip_files": pa.schema({"file_path": "string", "delivered_at": _TIME, "file_text": "string"}),
     "fare_requests": to_arrow_schema(REQUEST_SCHEMA),
+    "price_trials": pa.schema(
+        {"trial_id": "int64", "trial_date": "date32", "pickup_hour": "int32"}
+        | dict.fromkeys(["pickup_zone_lat", "pickup_zone_lng", "price_factor"], "double")
+        | {"quotes": "int32", "bookings": "int32"}
+    ),
 }
 
 SUNDAY_MORNING = datetime(2024, 1, 7, 8)
@@ -55,6 +60,22 @@ def report(trip_id: int, revision: int = 0, **changes) -> dict:
     return trip(trip_id, **changes) | {"revision": revision, "received_at": received}
 
 
+def trial(trial_id: int, price_factor: float, quotes: int, bookings: int, **changes) -> dict:
+    """A price trial in the cell and hour of the usual trip."""
+    place = {"pickup_hour": 8, "pickup_zone_lat": 38.6, "pickup_zone_lng": -41.25}
+    outcome = {"price_factor": price_factor, "quotes": quotes, "bookings": bookings}
+    return {"trial_id": trial_id, "trial_date": date(2025, 3, 1)} | place | outcome | changes
+
+
+def trials_with(elasticity: float, quotes: int, first_id: int, **place) -> list[dict]:
+    """One trial at each of five prices, booked exactly as the elasticity has it."""
+    return [
+        trial(first_id + n, price, quotes, round(quotes * exp(elasticity * (price - 1)) / 2))
+        | place
+        for n, price in enumerate([0.8, 0.9, 1.0, 1.1, 1.2])
+    ]
+
+
 def frame(spark: SparkSession, rows: list[dict], table: str = "trips") -> DataFrame:
     arrow = pa.Table.from_pylist(rows, SCHEMAS[table])
     return spark.createDataFrame(arrow, from_arrow_schema(arrow.schema, prefer_timestamp_ntz=True))
@@ -263,6 +284,22 @@ def awkward_payloads() -> list[str | None]:
     ]
 
 
+def awkward_trials() -> list[dict]:
+    sound = [*trials_with(-0.5, 400, 0), *trials_with(-2.0, 90, 10, pickup_hour=9)]
+    return [
+        *sound,
+        *sound[:3],
+        *(trial(20 + n, 1.1, 10, 5) | {name: None} for n, name in enumerate(list(sound[0])[1:])),
+        *(trial(30 + n, price, 10, 5) for n, price in enumerate([0.0, 0.5, 2.0, 110.0, nan])),
+        *(trial(40 + n, 1.1, *counts) for n, counts in enumerate([(0, 0), (5, -1), (5, 6)])),
+        *trials_with(-1.0, 50, 50, pickup_hour=24),
+        *trials_with(-1.0, 50, 60, pickup_zone_lat=0.0, pickup_zone_lng=0.0),
+        trial(70, 1.2, 10, 5, pickup_hour=7),
+        *(trial(71, 1.0, 10, 0, pickup_hour=2), trial(72, 0.9, 10, 3, pickup_hour=2)),
+        *(trial(73, 1.0, 10, 4, pickup_hour=12), trial(74, 1.2, 10, 0, pickup_hour=12)),
+    ]
+
+
 def awkward_tables() -> dict[str, list[dict]]:
     files = [
         {"file_path": path, "delivered_at": SUNDAY_MORNING - timedelta(age), "file_text": text}
@@ -274,6 +311,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "trip_feed": awkward_feed(),
         "trip_files": files,
         "fare_requests": requests + requests[::3] + requests[:1] * 30,
+        "price_trials": awkward_trials(),
     }
 
 
@@ -320,7 +358,7 @@ def documented_codes() -> list[dict]:
 
 
 def write_data_folder(folder: Path, **tables: list[dict]) -> str:
-    """Write all six input tables; those of trips, files and requests are empty unless given."""
+    """Write all input tables; those of trips, files, requests and trials are empty unless given."""
     fixed = {"pricing_models": saved_models(), "request_codes": documented_codes()}
     for name, rows in (dict.fromkeys(SCHEMAS, []) | fixed | tables).items():
         write_table(folder / f"{name}.parquet", rows, name)

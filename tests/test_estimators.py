@@ -1,6 +1,5 @@
 """The estimators against held-out trips, plain baselines and planted effects."""
 
-import random
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -12,11 +11,12 @@ from farehouse.estimators import queries
 from farehouse.estimators.anomalies import anomaly_scores
 from farehouse.estimators.clusters import pickup_clusters
 from farehouse.estimators.demand_forecast import forecast_demand
-from farehouse.estimators.price_response import recommend_adjustments
+from farehouse.estimators.fare_quotes import fit_quoter
+from farehouse.estimators.price_response import recommend_adjustments, trial_lift
 from farehouse.functions.trips import picked_up_before
 from farehouse.plans.silver import clean_trips, read_clean_trips
 from tests.compare import assert_same_rows, in_pandas, rounded
-from tests.samples import frame, ordinary_trips, trip
+from tests.samples import frame, ordinary_trips, trial, trials_with, trip
 
 CUT_OVER, FORECAST_START = pd.Timestamp(2024, 10, 1), pd.Timestamp(2024, 12, 4)
 SLOT = ["pickup_zone_lat", "pickup_zone_lng", "time_period"]
@@ -65,6 +65,27 @@ def test_the_forecast_covers_every_slot_and_is_no_worse_than_the_mean(spark, dat
     assert errors.forecast_pickups <= 1.02 * errors.plain
 
 
+def test_a_season_that_only_older_years_show_is_forecast(spark):
+    days = [datetime(2021, 1, 1, 8) + timedelta(day) for day in range(1433)]
+    recorded = [at for at in days if not datetime(2023, 11, 1) < at < datetime(2024, 2, 1)]
+    trips = [trip(at=at) for at in recorded for _ in range(30 if at.month == 12 else 20)]
+    # A stuck clock, which must not pass for demand.
+    trips += [trip(at=datetime(2024, 6, 1, 8))] * 9000
+    forecast = forecast_demand(clean_trips(frame(spark, trips)), date(2024, 12, 4), days=21)
+    assert forecast.agg(F.sum("forecast_pickups")).first()[0] == pytest.approx(21 * 30, rel=0.07)
+
+
+def test_old_months_and_long_rides_are_priced_on_their_own(spark):
+    trips = [
+        trip(at=datetime(year, 1, 7, 8), trip_distance=miles, fare_amount=rate * (1 + miles))
+        for year, rate in [(2015, 1.0), (2019, 2.0), (2024, 4.0)]
+        for miles in [1.0, 9.0, 99.0, 900.0] * 200
+    ]
+    silver = clean_trips(frame(spark, trips))
+    quoted = in_pandas(fit_quoter(silver).with_quotes(silver.distinct()))
+    assert list(quoted.quoted_fare) == pytest.approx(list(quoted.fare_amount), rel=0.02)
+
+
 def test_later_trips_do_not_reach_the_forecast(spark, awkward_data):
     trips, start = read_clean_trips(spark, awkward_data), date(2024, 11, 1)
     seeing, blind = (
@@ -105,6 +126,9 @@ def test_planted_faults_are_flagged_for_the_right_reason_and_normal_trips_are_no
         "high_speed": {"dropoff_datetime": usual["pickup_datetime"] + timedelta(seconds=20)},
         "high_detour": {"dropoff_latitude": usual["pickup_latitude"]},
         "high_surcharge": {"total_amount": 95.0},
+        "unusable_fare": {"fare_amount": None},
+        "unusable_total": {"total_amount": np.inf},
+        "unusable_distance": {"trip_distance": np.nan},
     }
     planted = [usual | fault | {"vendor_id": reason} for reason, fault in faults.items()]
     scored = anomaly_scores(clean_trips(frame(spark, normal + planted)))
@@ -116,6 +140,8 @@ def test_every_clean_trip_gets_a_finite_anomaly_score(spark, data, silver):
     scored = in_pandas(queries.trip_anomaly_scores(spark, data))
     assert sorted(scored.trip_id) == sorted(silver.trip_id)
     assert np.isfinite(scored.anomaly_score).all()
+    without_fare = scored[scored.fare_amount.isna()]
+    assert len(without_fare) and all("unusable_fare" in reasons for reasons in without_fare.reasons)
 
 
 def test_scores_can_be_filtered_although_rejected_rows_would_divide_by_zero(spark, awkward_data):
@@ -123,24 +149,39 @@ def test_scores_can_be_filtered_although_rejected_rows_would_divide_by_zero(spar
     assert scored.where("array_contains(reasons, 'high_fare') AND size(reasons) = 1").count() > 0
 
 
-@pytest.mark.parametrize("elasticity, direction", [(-0.3, 1), (-2.0, -1)])
-def test_fares_are_raised_only_where_riders_stayed_after_a_rise(spark, elasticity, direction):
-    rng, trips = random.Random(2), []
-    for day in range(540):
-        price = 1.2 if day >= 305 else 1.0
-        at = datetime(2023, 7, 1, 8) + timedelta(day)
-        riders = round(40 * price**elasticity + rng.random())
-        trips += [trip(at=at, fare_amount=10 * price)] * riders
-    [advice] = recommend_adjustments(clean_trips(frame(spark, trips))).collect()
-    assert advice.elasticity == pytest.approx(elasticity, abs=0.2)
-    assert 0 < advice.fare_change * direction <= 0.1
-    assert advice.revenue_gain > 0
+def test_cells_on_either_side_of_neutral_get_opposite_advice_that_pays(spark):
+    planted = {38.6: -0.3, 38.7: -2.0}
+    trials = [*trials_with(-0.3, 50_000, 0), *trials_with(-2.0, 50_000, 5, pickup_zone_lat=38.7)]
+    trips = [trip(pickup_latitude=lat) for lat in (*planted, 38.8)]
+    trips += [trip(pickup_latitude=38.7, at=datetime(2024, 1, 7, 15))]
+    trips += [trip(pickup_latitude=0.0, pickup_longitude=0.0)]
+    found = recommend_adjustments(
+        clean_trips(frame(spark, trips)), frame(spark, trials, "price_trials")
+    )
+    advice = {(row.pickup_zone_lat, row.pickup_hour): row for row in found.collect()}
+    assert set(advice) == {(38.6, 8), (38.7, 8), (38.8, 8), (38.7, 15)}
+    for (lat, elasticity), direction in zip(planted.items(), (1, -1)):
+        row = advice[lat, 8]
+        assert row.elasticity == pytest.approx(elasticity, abs=0.05) and row.own_share > 0.99
+        assert 0 < row.fare_change * direction <= 0.1
+        true_gain = 10 * ((1 + row.fare_change) * np.exp(elasticity * row.fare_change) - 1)
+        assert row.revenue_gain == pytest.approx(true_gain, rel=0.05) and true_gain > 0
+    assert advice[38.8, 8].own_share == advice[38.7, 15].own_share == 0
+    assert advice[38.7, 15].elasticity < -1.5
 
 
 def test_without_a_price_change_no_fare_change_is_advised(spark):
-    trips = [trip(at=datetime(2023, 7, 1, 8) + timedelta(day)) for day in range(540)]
-    [advice] = recommend_adjustments(clean_trips(frame(spark, trips))).collect()
-    assert advice.fare_change == pytest.approx(0, abs=1e-9)
+    one_price = frame(spark, [trial(1, 1.1, 900, 400)], "price_trials")
+    [advice] = recommend_adjustments(clean_trips(frame(spark, [trip()])), one_price).collect()
+    assert (advice.elasticity, advice.fare_change, advice.revenue_gain) == (None, 0, 0)
+
+
+def test_a_trial_is_held_against_the_controls_of_its_own_hour(spark):
+    trials = [trial(1, 1.0, 100, 50), trial(2, 1.2, 50, 20), trial(2, 1.2, 50, 20)]
+    trials += [trial(3, 1.0, 10, 10, pickup_hour=9), trial(4, 1.2, 70, 70, pickup_hour=7)]
+    error = 1.2 * 0.8 * (1 / 20 + 50 * 0.5**2 / 25**2) ** 0.5
+    expected = [("Morning_Rush", 1.2, 1, 50, 20, 25.0, -0.2, -0.04, error)]
+    assert_same_rows(trial_lift(frame(spark, trials, "price_trials")), expected)
 
 
 def test_advised_changes_are_bounded_and_never_expected_to_lose(spark, data):
