@@ -71,17 +71,18 @@ class BlockMaxIndex(NamedTuple):
         rows, scores, active = np.full((count, k), -1), np.zeros((count, k)), np.arange(count)
         for blocks in np.argsort(-bounds, axis=1, kind="stable").T:
             bound, first_row = bounds[active, blocks[active]], blocks[active] * BLOCK_ROWS
-            wins_tie = (bound == scores[active, -1]) & (first_row < rows[active, -1])
-            active = active[(bound > scores[active, -1]) | wins_tie]
+            active = active[_beats(bound, first_row, scores[active, -1], rows[active, -1])]
             if not len(active):
                 break
             found = self._score_blocks(queries.take(active), blocks[active])
             visited = blocks[active, None] * BLOCK_ROWS + np.arange(BLOCK_ROWS)
-            met = np.hstack([rows[active], visited])
-            found = np.hstack([scores[active], found])
+            enters = _beats(found, visited, scores[active, -1:], rows[active, -1:]).any(axis=1)
+            changed = active[enters]
+            met = np.hstack([rows[changed], visited[enters]])
+            found = np.hstack([scores[changed], found[enters]])
             best = np.lexsort((met, -found), axis=1)[:, :k]
-            rows[active] = np.take_along_axis(met, best, axis=1)
-            scores[active] = np.take_along_axis(found, best, axis=1)
+            rows[changed] = np.take_along_axis(met, best, axis=1)
+            scores[changed] = np.take_along_axis(found, best, axis=1)
         return rows, scores
 
     def _score_blocks(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
@@ -93,3 +94,7 @@ class BlockMaxIndex(NamedTuple):
         slots = np.repeat(owners, lengths) * BLOCK_ROWS + self.places[postings]
         gains = np.repeat(queries.weights, lengths) * self.weights[postings]
         return np.bincount(slots, gains, len(blocks) * BLOCK_ROWS).reshape(-1, BLOCK_ROWS)
+
+
+def _beats(score: np.ndarray, row: np.ndarray, other_score: np.ndarray, other_row: np.ndarray):
+    return (score > other_score) | ((score == other_score) & (row < other_row))
