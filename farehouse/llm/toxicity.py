@@ -56,6 +56,9 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 _WORD_END = "$"
 _STEM_LETTERS = range(3, 10)
 _MIN_HASHES = 4
+# With many examples even "in" and "that" differ significantly between the labels. A term tells them
+# apart only if texts with it are this many times as often toxic as texts without.
+_LEAST_RISK_RATIO = 2
 # Besides the neighbours, the share of toxic examples votes with this weight.
 _PRIOR_VOTES = 1.0
 
@@ -190,7 +193,7 @@ def _count_terms_by_label(batches: Batches) -> Batches:
 
 
 def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms: int) -> pa.Array:
-    """The terms that toxic examples hold significantly more often than clean ones."""
+    """The terms that toxic examples hold significantly and markedly more often than clean ones."""
     counted = (
         examples.mapInArrow(_count_terms_by_label, "term string, n long, toxic long")
         .groupBy("term")
@@ -208,9 +211,9 @@ def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms
     )
     # More examples bring more terms that can look telling by chance.
     least = 2 * math.log(n_examples + 1)
-    telling = counted.withColumn("g", g_statistic).where(
-        (counted.toxic * n_examples > counted.n * n_toxic) & (F.col("g") >= least)
-    )
+    rate_without = F.try_divide(n_toxic - counted.toxic, n_examples - counted.n)
+    matters = counted.toxic / counted.n > _LEAST_RISK_RATIO * rate_without
+    telling = counted.withColumn("g", g_statistic).where(matters & (F.col("g") >= least))
     strongest = telling.orderBy(F.desc("g"), "term").limit(max_terms).collect()
     return pa.array([row.term for row in strongest], pa.string())
 
