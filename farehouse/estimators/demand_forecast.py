@@ -29,7 +29,7 @@ _RHYTHM_PRIOR_TRIPS = 150
 _SEASONAL_WAVES = 12
 # Expected sizes of effects on the logarithm of a day's pickups.
 _WEEKDAY, _GROWTH, _CHANGE_OF_GROWTH, _SEASON, _CHANCE = 0.3, 0.3, 0.05, 0.15, 0.1
-# A day this many standard deviations off, say from a stuck clock or an outage, counts half.
+# A day this many standard deviations off, say from a stuck clock or an outage, is half trusted.
 _SURPRISE = 4.0
 _ROBUST_PASSES = 10
 # A silence in which this many trips were due is as likely an outage as not.
@@ -49,7 +49,7 @@ def forecast_demand(silver: DataFrame, start: date, days: int = 28) -> DataFrame
         .agg(F.count("*").alias("pickups"))
     )
     daily = counts.where(day < 0).groupBy("day").sum("pickups").collect()
-    past, pickups = np.array(daily or [(-1, 1)]).T
+    past, pickups = np.array(sorted(daily) or [(-1, 1)]).T
     weights, factors = _city_model(past, pickups, days)
 
     calendar = local_frame(silver.sparkSession, zip(past, weights), "day long, weight double")
@@ -87,7 +87,7 @@ def _city_model(past: np.ndarray, pickups: np.ndarray, days: int) -> tuple[np.nd
     for _ in range(_ROBUST_PASSES):
         variance = np.exp(-np.maximum(logs, fitted)) + _CHANCE**2
         trust = 1 / (1 + (logs - fitted) ** 2 / (variance * _SURPRISE**2))
-        weighted = known.T * trust / (1 / pickups + _CHANCE**2)
+        weighted = known.T * trust**2 / (np.exp(-np.minimum(logs, fitted)) + _CHANCE**2)
         effects = np.linalg.solve(weighted @ known + np.diag(spreads**-2.0), weighted @ logs)
         fitted = known @ effects
 
