@@ -8,6 +8,7 @@ fit never touch the trips again.
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
@@ -21,6 +22,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.files.scratch import allow_checkpoints
 from farehouse.functions.bands import FARE_LABELS
 from farehouse.functions.rules import all_of
 from farehouse.operators.joins import look_up
@@ -44,6 +46,10 @@ class LinearClassifier:
     intercepts: Sequence[float]
     weights: Sequence[Sequence[float]]
 
+    def outcome(self) -> dict[str, object]:
+        """What is recorded about the fit itself; the coefficients say it all."""
+        return {}
+
     def predict(self, features: Sequence[Column]) -> Column:
         """The class for features given in weight order; null if one of them is null."""
         complete = all_of(value.isNotNull() for value in features)
@@ -71,6 +77,10 @@ class TreeClassifier:
 
     ensembles: PipelineModel
 
+    def outcome(self) -> dict[str, object]:
+        """What is recorded about the fit itself."""
+        return {"trees_built": [ensemble.getNumTrees for ensemble in self.ensembles.stages]}
+
     def transform(self, rows: DataFrame, cases: DataFrame | None = None) -> DataFrame:
         """Add ``prediction`` to rows that have the seven coded features.
 
@@ -95,7 +105,7 @@ class Learner(ABC):
     """The settings of one kind of classifier.
 
     ``shards`` is the number of random parts into which the trips of each case are divided, for
-    learners that draw or hold back rows.
+    learners that draw rows.
     """
 
     name: str
@@ -172,43 +182,46 @@ class Forest(Learner):
 class Boosted(Learner):
     """Gradient-boosted trees, one ensemble per class because MLlib boosts two classes at a time.
 
-    One shard of the training trips is held back, and boosting ends before ``max_trees`` once
-    another tree no longer lowers the loss there by ``min_gain`` of its value.
+    Every ensemble is fitted to all training trips, of which each tree draws ``row_share``. How long
+    to go on is found beforehand: a pilot run without ``pilot_shards`` of the five shards continues
+    until its loss on those stops falling at all. The ensemble then gets twice as many rounds and
+    ``patience`` more, up to ``max_rounds``. With no pilot shards, or no trips for them, it gets all.
     """
 
     name = "GradientBoostedTrees"
-    shards = 10
-    max_trees: int = 200
+    shards = 5
+    max_rounds: int = 200
     learning_rate: float = 0.1
     max_depth: int = 6
     min_leaf_weight: int = 3
     row_share: float = 0.8
     feature_share: float = 0.8
-    min_gain: float = 0.01
+    pilot_shards: int = 1
+    patience: int = 20
     seed: int = DEFAULT_SEED
 
     def fit(self, cases: DataFrame) -> TreeClassifier:
-        held_back = F.col("shard") == 0
-        if cases.select(held_back).distinct().count() < 2:
-            # Too few trips to spare any: all of them serve both to learn and to tell when to stop.
-            held_back = F.explode(F.lit([False, True]))
-        cases = _with_vector(cases).withColumn("held_back", held_back)
-        leaf_share = _weight_share(self.min_leaf_weight, cases.where("NOT held_back"))
+        allow_checkpoints(cases.sparkSession)
+        cases = _with_vector(cases).withColumn("judges", F.col("shard") < self.pilot_shards)
+        has_pilot = cases.select("judges").distinct().count() == 2
+        boosting = partial(
+            GBTClassifier,
+            stepSize=self.learning_rate,
+            maxDepth=self.max_depth,
+            minWeightFractionPerNode=_weight_share(self.min_leaf_weight, cases),
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(self.feature_share),
+            seed=self.seed,
+            **_COLUMNS,
+        )
 
         def against_the_rest(label: int) -> Ensemble:
-            ensemble = GBTClassifier(
-                maxIter=self.max_trees,
-                stepSize=self.learning_rate,
-                maxDepth=self.max_depth,
-                minWeightFractionPerNode=leaf_share,
-                subsamplingRate=self.row_share,
-                featureSubsetStrategy=str(self.feature_share),
-                validationIndicatorCol="held_back",
-                validationTol=self.min_gain,
-                seed=self.seed,
-                **_COLUMNS,
-            ).fit(cases.withColumn("fare_label", (F.col("fare_label") == label).cast("int")))
-            return _voting_only(ensemble, f"_votes_{label}")
+            sides = cases.withColumn("fare_label", (F.col("fare_label") == label).cast("int"))
+            rounds = self.max_rounds
+            if has_pilot:
+                pilot = boosting(maxIter=rounds, validationIndicatorCol="judges", validationTol=0.0)
+                rounds = min(2 * pilot.fit(sides).getNumTrees + self.patience, rounds)
+            return _voting_only(boosting(maxIter=rounds).fit(sides), f"_votes_{label}")
 
         ensembles = side_by_side(cases.sparkSession, against_the_rest, FARE_LABELS)
         return TreeClassifier(PipelineModel(ensembles))

@@ -121,7 +121,7 @@ def train(
         codes,
         bands,
         examples=[row.asDict() for row in commonest],
-        parameters=learner.parameters() | settings,
+        parameters=learner.parameters() | classifier.outcome() | settings,
         metrics=metrics,
     )
     return TrainingRun(model, trips, cases)

@@ -1,9 +1,12 @@
 """The classifiers against exact optima and plain baselines."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from farehouse.operators.frames import local_frame
 from farehouse.plans.bronze import write_bronze
 from farehouse.plans.silver import SILVER, build_silver, clean_trips, read_clean_trips
 from farehouse.pricing import codes, queries, training
@@ -119,7 +122,7 @@ def test_a_class_without_rows_is_an_error(spark):
         training.train(same_fare, Logistic())
 
 
-@pytest.mark.parametrize("learner", [Forest(min_leaf_weight=1), Boosted()])
+@pytest.mark.parametrize("learner", [Forest(min_leaf_weight=1), Boosted(max_rounds=5)])
 def test_trees_learn_from_a_silver_of_one_trip_id_and_two_classes(spark, warehouse, learner):
     short, long = trip(trip_distance=0.5), trip(trip_distance=10.0)
     trips = [row | {"passenger_count": riders} for row in (short, long) for riders in range(1, 9)]
@@ -129,6 +132,21 @@ def test_trees_learn_from_a_silver_of_one_trip_id_and_two_classes(spark, warehou
     assert run.predictions().where("prediction = fare_label").count() == len(trips)
 
 
+def test_boosting_goes_on_to_learn_what_four_trees_cannot(spark):
+    # Seven small effects add up to the class, and a tree of this depth sees two of them.
+    bits = np.array(list(product((0, 1), repeat=7)))
+    corners = [(*row, int(np.digitize(sum(row), [3, 5])), 50) for row in bits.tolist()]
+    layout = ", ".join(f"{name} int" for name in (*FEATURES, "fare_label", "weight"))
+    shards = "explode(sequence(0, 4)) AS shard"
+    cases = local_frame(spark, corners, layout).coalesce(1).selectExpr("*", shards)
+    right = {}
+    for rounds in (4, 40):
+        classifier = Boosted(max_rounds=rounds, max_depth=2, learning_rate=0.3).fit(cases)
+        assert classifier.outcome() == {"trees_built": [rounds] * 3}
+        right[rounds] = classifier.transform(cases).where("prediction = fare_label").count() / 640
+    assert right[4] < 0.8 and right[40] > 0.95
+
+
 def test_a_flood_of_categories_gets_the_same_codes_from_a_table(spark, awkward_data, monkeypatch):
     rows = training.training_rows(read_clean_trips(spark, awkward_data))
     listed = rows_of(codes.fit_codes(rows).encode(rows))
