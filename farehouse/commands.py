@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.catalog import all_queries
+from farehouse.files.batch_log import BatchLog
 from farehouse.plans import bronze, corrections, gold, silver
 from farehouse.plans.refresh import refresh as refresh_layers
 from farehouse.pricing import lookup, promotion, scoring, training
@@ -155,6 +156,8 @@ def _stream_job(warehouse: Warehouse, options: Namespace) -> StreamJob:
     spark, folder, remember = warehouse.spark, options.input, options.remember
     if options.job == "bronze":
         return layers.bronze_job(warehouse, LandingFolder(spark, folder))
+    if options.job == "silver" and BatchLog.has_begun(warehouse.storage, folder):
+        return layers.silver_from_bronze_job(warehouse, folder)
     if options.job == "silver":
         return layers.silver_job(warehouse, watch_parquet(spark, folder, HISTORY_SCHEMA))
     if options.job == "hourly":

@@ -74,13 +74,11 @@ def layer_jobs(warehouse: Warehouse, landing: LandingFolder) -> list[list[Stream
 
     Every job keeps its own progress, so each resumes by itself after a stop.
     """
-    spark = warehouse.spark
-    no_rows = bronze.stamp_lineage(Delivery.empty(spark).trips(), warehouse.source_name)
-    batches = watch_parquet(spark, f"{warehouse.path_of(bronze.BRONZE)}/batch-*", no_rows.schema)
-    to_silver = appending(warehouse, SILVER, clean_trips(batches))
-
+    to_silver = silver_from_bronze_job(warehouse, warehouse.path_of(bronze.BRONZE))
+    # With this folder in place, readers go by silver's list of finished files from the start.
     warehouse.storage.make_folder(f"{warehouse.path_of(SILVER)}/_spark_metadata")
-    silver = watch_parquet(spark, warehouse.path_of(SILVER), clean_trips(no_rows).schema)
+    layout = clean_trips(_no_bronze_rows(warehouse)).schema
+    silver = watch_parquet(warehouse.spark, warehouse.path_of(SILVER), layout)
     to_gold = [
         *(updating(warehouse, name, of(silver), of.keys) for name, of in AGGREGATES.items()),
         appending(warehouse, FACT_TABLE, fact_rows(silver), FACT_PARTITIONS),
@@ -98,6 +96,17 @@ def landing_to_gold(warehouse: Warehouse, landing: LandingFolder, every: str | N
             catch_up_together(jobs)
 
 
+def silver_from_bronze_job(warehouse: Warehouse, bronze_folder: str) -> StreamJob:
+    """Clean the finished batches of a ``bronze_job`` into silver, keeping their lineage."""
+    layout = _no_bronze_rows(warehouse).schema
+    batches = watch_parquet(warehouse.spark, f"{bronze_folder}/batch-*", layout)
+    return appending(warehouse, SILVER, clean_trips(batches))
+
+
+def _no_bronze_rows(warehouse: Warehouse) -> DataFrame:
+    return bronze.stamp_lineage(Delivery.empty(warehouse.spark).trips(), warehouse.source_name)
+
+
 def silver_job(warehouse: Warehouse, trips: DataFrame) -> StreamJob:
     """Stamp, clean and enrich arriving trips, and append them to silver."""
     stamped = bronze.stamp_lineage(trips, warehouse.source_name)

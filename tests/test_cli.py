@@ -16,8 +16,9 @@ def target(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "trip warehouse"), f"cli_{uuid.uuid4().hex}")
 
 
-def run_in(warehouse: Warehouse, command: str) -> None:
-    main([*command.split(), "--warehouse", warehouse.location, "--schema", warehouse.schema])
+def run_in(warehouse: Warehouse, command: str, *more: str) -> None:
+    place = ["--warehouse", warehouse.location, "--schema", warehouse.schema]
+    main([*command.split(), *more, *place])
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -66,3 +67,13 @@ def test_files_are_loaded_and_then_corrected(target, tmp_path):
     ):
         run_in(target, command)
     assert_same_rows(target.read("gold_by_zone"), [(38.6, -41.25, 3, 2.0, 37.5)])
+
+
+def test_a_streamed_bronze_feeds_the_silver_stream_and_then_gold(target, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.csv").write_text(samples.csv_text(1, 2))
+    run_in(target, f"stream bronze --input {tmp_path}/landing")
+    run_in(target, "stream silver --input", target.path_of("bronze"))
+    assert target.read("silver").count() == 2
+    run_in(target, f"stream-layers --input {tmp_path}/landing")
+    assert_same_rows(target.read("gold_by_zone"), [(38.6, -41.25, 2, 2.0, 25.0)])
