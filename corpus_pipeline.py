@@ -5,6 +5,8 @@ columns they came with; ``n_chars`` follows the text. Empty tables pass through.
 ``doc_id`` and further rows of the same ``doc_id`` end at the first stage that relates documents.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from farehouse.llm.jaccard_join import keep_one_per_group
 from farehouse.llm.pii import PiiModel
 from farehouse.llm.queries import pack_documents, toxicity_model
 from farehouse.llm.repeated_strings import remove_repeated_strings
+from farehouse.session import start_session
 from farehouse.sources.inputs import read_input
 
 
@@ -65,7 +68,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="a folder with documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(start_session(), options.data).write.parquet(options.output)
+
+
 def _with_lengths(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
