@@ -185,7 +185,8 @@ class Boosted(Learner):
     Every ensemble is fitted to all training trips, of which each tree draws ``row_share``. How long
     to go on is found beforehand: a pilot run without ``pilot_shards`` of the five shards continues
     until its loss on those stops falling at all. The ensemble then gets twice as many rounds and
-    ``patience`` more, up to ``max_rounds``. With no pilot shards, or no trips for them, it gets all.
+    ``patience`` more, up to ``max_rounds``. With no pilot shards, or no trips for them, it gets
+    all.
     """
 
     name = "GradientBoostedTrees"
