@@ -34,7 +34,8 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without a repeat, null and empty ones among them, stay as they are.
     """
-    cut = remove_repeated_strings(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = remove_repeated_strings(docs.select("doc_id", "text", other_columns))
     text = F.when(F.size("removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     is_gone = F.exists("removed", lambda run: run.end - run.start == F.octet_length("text"))
     rows = cut.where(~is_gone).select(F.col("row").withField("text", text).alias("row"))
