@@ -37,7 +37,7 @@ from farehouse.llm.arrays import (
     small_batches,
 )
 from farehouse.llm.block_max import BlockMaxIndex, SparseRows
-from farehouse.llm.corpus import text_or_empty
+from farehouse.llm.corpus import Corpus, text_or_empty
 from farehouse.llm.logistic import fit_logistic, logit, sigmoid
 from farehouse.llm.words import (
     SHINGLE_WORDS,
@@ -146,6 +146,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
     min_hashes = F.arrow_udf(_min_hashes, "array<long>")("text")
     labelled = materialize(texts.join(F.broadcast(drawn), "doc_id").withColumn("marks", min_hashes))
+    labelled = Corpus.of(labelled).docs
     marks = labelled.select("doc_id", "toxic", F.explode("marks").alias("mark"))
     firsts = marks.groupBy("toxic", "mark").agg(F.min("doc_id").alias("first"))
     copies = marks.join(F.broadcast(firsts), ["toxic", "mark"]).where("doc_id > first")
