@@ -184,18 +184,15 @@ class _ShardIndex:
 
 def _fill_windows(index: _ShardIndex, lengths: np.ndarray, window: int) -> Iterator[tuple]:
     """The documents in the order in which they are drawn, each with its score for the seed."""
-    used, seed, scores, filled = np.zeros(len(lengths), bool), 0, None, lengths[0] % window
-    used[seed] = True
+    unused, seed, filled = np.arange(1, len(lengths)), 0, lengths[0]
     yield seed, None
-    for _ in range(len(lengths) - 1):
-        if scores is None:
-            scores = np.where(used, -1, index.scores(seed))
-        best = int(scores.argmax())
-        yield best, float(scores[best])
-        used[best], scores[best] = True, -1
-        filled += lengths[best]
-        if filled >= window:
-            seed, scores, filled = best, None, filled % window
+    while len(unused):
+        scores, filled = index.scores(seed)[unused], filled % window
+        ranking = np.argsort(-scores, kind="stable")[:window]
+        levels = filled + np.cumsum(lengths[unused[ranking]])
+        drawn = ranking[: np.searchsorted(levels, window) + 1]
+        yield from zip(unused[drawn].tolist(), scores[drawn].tolist())
+        seed, filled, unused = unused[drawn[-1]], levels[len(drawn) - 1], np.delete(unused, drawn)
 
 
 def _pack_shard(shard: pa.Table, dtype: np.dtype, bm25: _Bm25, window: int) -> pa.Table:
