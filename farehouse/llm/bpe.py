@@ -27,7 +27,6 @@ from farehouse.llm.arrays import (
     as_lists,
     bounded_slices,
     byte_lengths,
-    list_lengths,
     offsets_of,
     ranges,
     unpacked,
@@ -78,26 +77,17 @@ def decode(docs: DataFrame, vocabulary: "Vocabulary", ids: str = "ids") -> DataF
     That is what the tokenizers library gives for a file without a decoder. Null and unknown ids are
     skipped, and a null or empty list gives the empty text. A column ``decoded`` is replaced.
     """
-
-    @F.arrow_udf("string")
-    def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spellings = vocabulary.tables.value["spellings"]
-        for lists in batches:
-            for rows in bounded_slices(list_lengths(lists), SLICE_BYTES // 4):
-                numbers = lists[rows].flatten().fill_null(-1).to_numpy()
-                offsets = offsets_of(list_lengths(lists[rows]))
-                unknown = np.flatnonzero((numbers < 0) | (numbers >= len(spellings)))
-                tokens = spellings.take(np.delete(numbers, unknown))
-                yield pc.binary_join(as_lists(tokens, offsets - unknown.searchsorted(offsets)), " ")
-
-    return docs.withColumn("decoded", text_of(ids))
+    # No spelling holds a line break. Spark folds this into one constant array.
+    spellings = F.split(F.lit("\n".join(vocabulary.spellings)), "\n")
+    tokens = F.transform(ids, lambda token: F.get(spellings, token))
+    return docs.withColumn("decoded", F.concat_ws(" ", tokens))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A vocabulary of ``size`` tokens, with its tables broadcast to the executors."""
+    """The tokens in order of their ids, and the encoder's tables, broadcast to the executors."""
 
-    size: int
+    spellings: list[str]
     tables: Broadcast
 
     @classmethod
@@ -105,7 +95,12 @@ class Vocabulary:
         """Read a lower-casing byte-level BPE with word ends; other kinds raise ``ValueError``."""
         with open(path, encoding="utf-8") as file:
             tables = _tables_of(json.load(file))
-        return cls(len(tables["spellings"]), spark.sparkContext.broadcast(tables))
+        return cls(tables.pop("spellings"), spark.sparkContext.broadcast(tables))
+
+    @property
+    def size(self) -> int:
+        """The number of tokens."""
+        return len(self.spellings)
 
     def coder(self) -> WordCoder:
         """For use in a task: a function from an Arrow array of texts to ids and their offsets."""
@@ -122,7 +117,8 @@ def _tables_of(file: dict) -> dict:
     letters = [chr(byte if byte in _PRINTABLE_BYTES else next(stand_ins)) for byte in range(256)]
     merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
     return {
-        "spellings": pa.array(sorted(ids, key=ids.get)),
+        "spellings": sorted(ids, key=ids.get),
+        "size": len(ids),
         "specials": specials,
         "letters": letters,
         "inner_ids": np.array([ids[letter] for letter in letters]),
@@ -138,7 +134,7 @@ class _WordEncoder:
 
     def __init__(self, tables: dict):
         self._tables = tables
-        self._merger = _Merger(tables["pairs"], tables["merged_ids"], len(tables["spellings"]))
+        self._merger = _Merger(tables["pairs"], tables["merged_ids"], tables["size"])
         self._splitter = Tokenizer.from_str(tables["splitter"])
         split = json.loads(tables["splitter"])["pre_tokenizer"]["pretokenizers"][0]
         self._word_pattern = split["pattern"]["Regex"]
