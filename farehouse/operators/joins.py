@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farehouse.files.scratch import materialize
 
@@ -18,21 +17,11 @@ def fits_broadcast(rows: int, columns: int, text_bytes: int = 0) -> bool:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Measure whether a table fits a broadcast. It is read for this, so pass a stored one."""
-    sizes = (_variable_bytes(table[field.name], field.dataType) for field in table.schema)
-    totals = [F.zeroifnull(F.sum(size)) for size in sizes if size is not None]
-    rows, *variable_bytes = table.agg(F.count("*"), *totals).first()
-    return fits_broadcast(rows, len(table.columns), sum(variable_bytes))
-
-
-def _variable_bytes(value: Column, kind: T.DataType) -> Column | None:
-    """What a text, or a list of numbers or flat records, takes beyond its own field."""
-    if isinstance(kind, T.StringType | T.BinaryType):
-        return F.octet_length(value)
-    if isinstance(kind, T.ArrayType):
-        fields = len(kind.elementType) + 2 if isinstance(kind.elementType, T.StructType) else 1
-        return F.array_size(value).cast("long") * fields * _FIELD_BYTES
-    return None
+    """Measure whether a flat table fits a broadcast. It is read for this, so pass a stored one."""
+    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    lengths = [F.zeroifnull(F.sum(F.octet_length(name))) for name in texts]
+    rows, *text_bytes = table.agg(F.count("*"), *lengths).first()
+    return fits_broadcast(rows, len(table.columns), sum(text_bytes))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -40,11 +40,10 @@ class RevisableTotals:
         self._accepted.write(self._accepted.read(before=0), 0)
         self._write_totals([self._split(history)], 0)
 
-    def apply(self, reports: DataFrame, step: int, history: DataFrame | None = None) -> None:
+    def apply(self, reports: DataFrame, step: int, history: DataFrame) -> None:
         """Book each trip's highest revision, unless an equal or higher one is booked already.
 
-        What the trip had added is taken back: its earlier report, or its rows in ``history`` if the
-        totals were opened with one.
+        What the trip had added is taken back: its earlier report, or its rows in ``history``.
         """
         booked = self._accepted.read(step, narrow=lambda stored: rows_of_trips(stored, reports))
         known = booked.select("trip_id", F.struct(*reports.columns).alias("replaced"))
@@ -56,13 +55,13 @@ class RevisableTotals:
         )
 
         accepted = self._accepted.changes(step)
-        taken_back = [self._split(accepted.select("replaced.*").where("counts"))]
-        if history is not None:
-            first_reports = accepted.where("replaced IS NULL")
-            taken_back.append(self._split(rows_of_trips(history, first_reports)))
+        taken_back = [
+            self._split(accepted.select("replaced.*").where("counts")),
+            self._split(rows_of_trips(history, accepted.where("replaced IS NULL"))),
+        ]
         negated = union_all(taken_back).withColumns({part: -F.col(part) for part in self._parts})
         added = self._split(accepted.where("counts"))
-        carried = self._totals.read([step - 1] if step else [])
+        carried = self._totals.read([step - 1])
         self._write_totals([carried, added, negated], step)
 
     def read(self, step: int | None = None) -> DataFrame:

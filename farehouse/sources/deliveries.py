@@ -22,6 +22,7 @@ EMPTY_FILE = "the file is empty"
 LARGE_TEXT_BYTES = 8 * 2**20
 # The commas and the end of a line whose fields are all empty.
 _SHORTEST_LINE_BYTES = len(TRIP_SCHEMA)
+_FASTEST_GROWTH = 16
 
 # How a value of each type is written. Spark's casts alone would also let "1d" or " 7" through.
 _SPELLINGS = {
@@ -127,8 +128,8 @@ def read_up_to(source: FileSource, row_limit: int) -> Delivery:
     """Whole files in path order until they hold ``row_limit`` rows; the last may overshoot.
 
     Files are read side by side in a few waves, each of them once. A wave is as long as the rows
-    still missing take at the density seen so far, so a small load does not open a large backlog.
-    What is loaded and reported does not depend on the waves.
+    still missing take at the density of the wave before, so a small load does not open a large
+    backlog. What is loaded and reported does not depend on the waves.
     """
     if row_limit < 1:
         raise ValueError(f"a load of whole files needs a row limit of at least 1, not {row_limit}")
@@ -145,8 +146,9 @@ def read_up_to(source: FileSource, row_limit: int) -> Delivery:
             last = first_reaching(wave.files(), "row_count", "file_path", row_limit - rows)
             taken = F.col("file_path") <= last.file_path
             return Delivery(union_all(waves).where(taken), queue.where(~taken))
-        rows, read = rows + found, last_end
-        reach = read * row_limit / rows if rows else 2 * read
+        rows += found
+        growth = min((row_limit - rows) / found, _FASTEST_GROWTH) if found else 2
+        read, reach = last_end, last_end + (last_end - read) * growth
     return Delivery(union_all(waves))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farehouse.files.batch_log import BatchLog
-from farehouse.files.scratch import materialize, short_lived_scratch
+from farehouse.files.scratch import short_lived_scratch
 from farehouse.pricing.model import PricingModel
 from farehouse.pricing.scoring import classify_requests, worded_answers
 from farehouse.sources.warehouse import Warehouse
@@ -31,9 +31,9 @@ def answers_job(
 
     @short_lived_scratch()
     def answer(arrived: DataFrame, batch: int) -> None:
-        answers = worded_answers(classify_requests(materialize(arrived), model), model)
+        answers = worded_answers(classify_requests(arrived, model), model)
         version = F.lit(model.version).cast("long")
-        stored.publish(answers.withColumn("model_version", version), batch)
+        stored.write(answers.withColumn("model_version", version), batch)
 
     once = without_repeats(requests, ["request_id"], remember)
     return StreamJob(warehouse, ANSWERS_TABLE, once.writeStream.foreachBatch(answer), stored.read)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.operators import joins, selection
-from farehouse.operators.components import merge_connected
+from farehouse.operators.components import lowest_connected, merge_connected
 from farehouse.operators.frames import local_frame, summed, union_all
 from farehouse.operators.quantiles import exact_quantiles
 from farehouse.operators.running import with_running_total, with_sorted_blocks
@@ -122,3 +122,21 @@ def test_random_choices_depend_on_the_seed_and_not_on_the_layout(spark):
         assert set(rows_of(choose(rows, seed=7))) != chosen
         with pytest.raises(ValueError, match="between 0 and 1"):
             choose(rows, 1.5)
+
+
+def test_every_linked_node_learns_the_lowest_one_of_its_component(spark):
+    chain = random.Random(1).sample(range(1000, 1600), 600)
+    edges = [*zip(chain, chain[1:]), *((7, leaf) for leaf in range(-3, 300))]
+    with overridden_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        found = lowest_connected(local_frame(spark, edges, "node long, neighbour long"))
+    assert_same_rows(found, [*((n, 1000) for n in chain), *((n, -3) for n in range(-3, 300))])
+
+
+def test_one_old_trip_among_new_ones_does_not_open_the_whole_history(spark, tmp_path, capsys):
+    spark.range(10_000).toDF("trip_id").write.parquet(str(tmp_path / "log"))
+    reports = local_frame(spark, [(3,), (9990,), (9995,)], "trip_id long")
+    found = selection.rows_of_trips(spark.read.parquet(str(tmp_path / "log")), reports)
+    assert_same_rows(found, reports)
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "LessThanOrEqual(trip_id,3)" in plan and "GreaterThanOrEqual(trip_id,9990)" in plan

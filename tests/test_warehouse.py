@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.files import scratch
+from farehouse.files.storage import Storage
 from farehouse.operators.frames import local_frame, temporary_view
 from farehouse.operators.selection import limit_scan
 from farehouse.plans import bronze, gold, queries, silver
@@ -149,3 +150,11 @@ def test_scratch_results_go_to_the_shared_folder_and_only_they_are_removed(spark
                 assert all(str(tmp_path) in file for file in stored.inputFiles())
                 assert stored.count() == 3
     assert list(tmp_path.iterdir()) == [tmp_path / "someone_elses"]
+
+
+def test_only_the_kept_result_outlasts_a_working_space(spark):
+    with scratch.working_space(spark) as keep:
+        step = scratch.materialize(spark.range(3))
+        step_files, result = step.inputFiles(), keep(step.groupBy().count())
+    assert not any(map(Storage(spark).exists, step_files))
+    assert rows_of(result) == [(3,)]
