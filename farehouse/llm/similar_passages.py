@@ -7,7 +7,7 @@ then finds the passages whose windows matched under enough hash functions, and e
 its exact Jaccard similarity with the aligned passage of every source that was proposed for it.
 
 A passage that matched under all hash functions may still fail, if it is pieced together from parts
-of older documents. Such passages are finally compared with each other word for word.
+that occur elsewhere too. Such passages are finally compared with each other word for word.
 """
 
 import re
@@ -63,7 +63,8 @@ class Likeness:
     """When two passages of ``words`` words are near duplicates, and how they are looked for.
 
     A pair is verified if at least ``agreeing`` of ``hashes`` min-hashes match. With the defaults
-    that happens to 97% of the pairs right at the threshold, and to all exact repeats.
+    that happens to 97% of the pairs right at the threshold, and to every exact repeat. Only a
+    passage that repeats a shingle within itself can then still be aligned wrongly and missed.
     """
 
     words: int = 50
@@ -135,7 +136,7 @@ def _windows(doc_ids: np.ndarray, texts: pa.Array, likeness: Likeness):
 
 
 def _join_intervals(repeats: np.ndarray, likeness: Likeness) -> pa.Table:
-    repeats = repeats.take(np.flatnonzero(repeats["own"]["doc_id"] != repeats["first"]["doc_id"]))
+    repeats = repeats.take(np.flatnonzero(repeats["own"] != repeats["first"]))
     own, source = repeats["own"], repeats["first"]
     centre = own["centre"].astype(np.int64)
     starts, ends = centre - own["first"], centre - own["last"] + 1
@@ -202,9 +203,11 @@ def _verify(batches: Batches, likeness: Likeness) -> Batches:
     for batch in small_batches(batches, "tokens"):
         tokens, offsets = unpacked(batch["tokens"], np.uint32)
         source_tokens, _ = unpacked(batch["source_tokens"], np.uint32)
-        starts = ranges(offsets[:-1], batch["count"].to_numpy())
+        counts = batch["count"].to_numpy()
+        starts = ranges(offsets[:-1], counts)
         similarities = sliding_jaccard(tokens, source_tokens, likeness.width)
-        passes = similarities[starts] >= likeness.threshold
+        is_foreign = np.not_equal(*columns_of(batch, "doc_id", "source_id")).repeat(counts)
+        passes = (similarities[starts] >= likeness.threshold) & is_foreign
         verified = np.zeros(len(tokens), bool)
         verified[starts] = passes
         low, high = true_runs(verified)
