@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,24 +20,24 @@ class Corpus:
     """What the operators that relate documents to each other work on."""
 
     docs: DataFrame
-    n_bytes: int
 
     @classmethod
     def of(cls, docs: DataFrame) -> "Corpus":
-        """Measure a table with ``doc_id`` and ``text``, and make its ids unique.
+        """Make the ids of a table with ``doc_id`` and ``text`` unique.
 
         Rows without an id are left out. Of the rows that share an id, the one with the greatest
         text stands for all. Texts are shuffled only if some id does repeat.
         """
         docs = docs.where(F.col("doc_id").isNotNull())
-        per_id = docs.groupBy("doc_id").agg(
-            F.count("*").alias("rows"), F.max(F.octet_length("text")).alias("bytes")
-        )
-        most_rows, n_bytes = per_id.agg(F.max("rows"), F.sum("bytes")).first()
-        if (most_rows or 0) > 1:
+        if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
             greatest = F.max_by(F.struct("*"), text_or_empty()).alias("row")
             docs = materialize(docs.groupBy("doc_id").agg(greatest).select("row.*"))
-        return cls(docs, n_bytes or 0)
+        return cls(docs)
+
+    @cached_property
+    def n_bytes(self) -> int:
+        """The size of all texts."""
+        return self.docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     @property
     def texts(self) -> DataFrame:
