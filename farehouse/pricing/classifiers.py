@@ -185,13 +185,13 @@ class Boosted(Learner):
     Every ensemble is fitted to all training trips, of which each tree draws ``row_share``. How long
     to go on is found beforehand: a pilot run without ``pilot_shards`` of the five shards continues
     until its loss on those stops falling at all. The ensemble then gets twice as many rounds and
-    ``patience`` more, up to ``max_rounds``. With no pilot shards, or no trips for them, it gets
+    ``patience`` more, up to ``max_trees``. With no pilot shards, or no trips for them, it gets
     all.
     """
 
     name = "GradientBoostedTrees"
     shards = 5
-    max_rounds: int = 200
+    max_trees: int = 200
     learning_rate: float = 0.1
     max_depth: int = 6
     min_leaf_weight: int = 3
@@ -218,7 +218,7 @@ class Boosted(Learner):
 
         def against_the_rest(label: int) -> Ensemble:
             sides = cases.withColumn("fare_label", (F.col("fare_label") == label).cast("int"))
-            rounds = self.max_rounds
+            rounds = self.max_trees
             if has_pilot:
                 pilot = boosting(maxIter=rounds, validationIndicatorCol="judges", validationTol=0.0)
                 rounds = min(2 * pilot.fit(sides).getNumTrees + self.patience, rounds)

@@ -56,7 +56,6 @@ class Warehouse:
         self.schema = schema
         self.source_name = source_name or schema.rpartition(".")[2]
         self.file_format = file_format
-        self._registered: dict[str, int] = {}
         spark.sql(
             "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION :location",
             {"schema": schema, "location": self.location},
@@ -81,10 +80,10 @@ class Warehouse:
 
     def has(self, table: str) -> bool:
         """Whether storage has a complete table, which the catalog then names too."""
-        version = self._version(table)
+        catalog, name, version = self.spark.catalog, self.name_of(table), self._version(table)
         if not version:
-            return self.spark.catalog.tableExists(self.name_of(table)) or self._find_streamed(table)
-        if self._registered.get(table) != version:
+            return catalog.tableExists(name) or self._find_streamed(table)
+        if not catalog.tableExists(name) or catalog.getTable(name).description != f"v{version}":
             self._register(table, version)
         return True
 
@@ -172,11 +171,10 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
             f"CREATE TABLE {name} ({layout['columns']}) USING {self.file_format} "
-            f"{keys and f'PARTITIONED BY ({keys})'} LOCATION '{folder}'"
+            f"{keys and f'PARTITIONED BY ({keys})'} COMMENT 'v{version}' LOCATION '{folder}'"
         )
         if keys:
             self.spark.catalog.recoverPartitions(name)
-        self._registered[table] = version
 
     def _find_streamed(self, table: str) -> bool:
         """Put a table that a stream appends to into the catalog; false if there is none."""

@@ -122,7 +122,7 @@ def test_a_class_without_rows_is_an_error(spark):
         training.train(same_fare, Logistic())
 
 
-@pytest.mark.parametrize("learner", [Forest(min_leaf_weight=1), Boosted(max_rounds=5)])
+@pytest.mark.parametrize("learner", [Forest(min_leaf_weight=1), Boosted(max_trees=5)])
 def test_trees_learn_from_a_silver_of_one_trip_id_and_two_classes(spark, warehouse, learner):
     short, long = trip(trip_distance=0.5), trip(trip_distance=10.0)
     trips = [row | {"passenger_count": riders} for row in (short, long) for riders in range(1, 9)]
@@ -141,7 +141,7 @@ def test_boosting_goes_on_to_learn_what_four_trees_cannot(spark):
     cases = local_frame(spark, corners, layout).coalesce(1).selectExpr("*", shards)
     right = {}
     for rounds in (4, 40):
-        classifier = Boosted(max_rounds=rounds, max_depth=2, learning_rate=0.3).fit(cases)
+        classifier = Boosted(max_trees=rounds, max_depth=2, learning_rate=0.3).fit(cases)
         assert classifier.outcome() == {"trees_built": [rounds] * 3}
         right[rounds] = classifier.transform(cases).where("prediction = fare_label").count() / 640
     assert right[4] < 0.8 and right[40] > 0.95
