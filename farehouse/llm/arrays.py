@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 ODD = 0x9E3779B97F4A7C15
 
 
@@ -108,6 +108,13 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Batches:
     for batch in batches:
         for rows in bounded_slices(byte_lengths(batch[column]), SLICE_BYTES):
             yield batch[rows]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back; a worker outlives its task and would otherwise keep its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:

@@ -31,6 +31,7 @@ from farehouse.llm.arrays import (
     ranges,
     unpacked,
 )
+from farehouse.llm.corpus import use_small_batches
 from farehouse.llm.words import WordCoder, lower_case_matches
 
 _SHORT_WORD_BYTES = 128
@@ -68,6 +69,7 @@ def encode(docs: DataFrame, vocabulary: "Vocabulary", text: str = "text") -> Dat
             for rows in bounded_slices(byte_lengths(texts), SLICE_BYTES):
                 yield as_lists(*coder(texts[rows]))
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("ids", ids_of(F.col(text).cast("string")))
 
 

@@ -4,11 +4,23 @@ import math
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.files.scratch import materialize
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session has chosen a size.
+
+    Both sides hold several copies of a batch, and by default a batch of texts can have 64 MB. The
+    setting stays, because results are computed only when the caller uses them.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
 
 def text_or_empty() -> Column:
     """The column ``text``, in which null counts as the empty text."""
@@ -28,6 +40,7 @@ class Corpus:
         Rows without an id are left out. Of the rows that share an id, the one with the greatest
         text stands for all. Texts are shuffled only if some id does repeat.
         """
+        use_small_batches(docs.sparkSession)
         docs = docs.where(F.col("doc_id").isNotNull())
         if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
             greatest = F.max_by(F.struct("*"), text_or_empty()).alias("row")

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from farehouse.files.scratch import materialize
 from farehouse.llm.arrays import (
+    SLICE_BYTES,
     Batches,
+    bounded_slices,
     columns_of,
     count_pairs,
     offsets_of,
@@ -148,17 +150,22 @@ class _Bm25:
         idf = np.log1p((n_docs - holders + 0.5) / (holders + 0.5))
         return _Bm25(idf.astype(np.float32), topics.tokens.sum() / n_docs)
 
-    def weights(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        damping = _K1 * (1 - _B + _B * lengths / self.mean_length)
-        return (self.idf[terms] * counts * (_K1 + 1) / (counts + damping)).astype(np.float32)
+    def postings(self, ids: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Document, term and weight of every distinct term, for a few documents at a time."""
+        offsets = offsets_of(lengths)
+        for part in bounded_slices(lengths, SLICE_BYTES // 8):
+            tokens = ids[offsets[part.start] : offsets[part.stop]]
+            docs, terms, counts = count_pairs(part.start + owners_of(lengths[part]), tokens)
+            damping = _K1 * (1 - _B + _B * lengths[docs] / self.mean_length)
+            weights = self.idf[terms] * counts * (_K1 + 1) / (counts + damping)
+            yield docs.astype(np.int32), terms.astype(ids.dtype), weights.astype(np.float32)
 
 
 class _ShardIndex:
     """An inverted index over one shard. The lists of common terms are stored as dense rows."""
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray, bm25: _Bm25):
-        docs, terms, counts = count_pairs(owners_of(lengths), ids)
-        weights = bm25.weights(terms, counts, lengths[docs])
+        docs, terms, weights = map(np.concatenate, zip(*bm25.postings(ids, lengths)))
         self._terms, self._term_offsets = terms, offsets_of(np.bincount(docs))
 
         holders = np.bincount(terms)
@@ -168,7 +175,7 @@ class _ShardIndex:
         dense, sparse = np.flatnonzero(is_common[terms]), np.flatnonzero(~is_common[terms])
         self._rows[self._row_of[terms[dense]], docs[dense]] = weights[dense]
 
-        sparse = sparse[np.argsort(terms[sparse].astype(ids.dtype), kind="stable")]
+        sparse = sparse[np.argsort(terms[sparse], kind="stable")]
         self._list_sizes = np.where(is_common, 0, holders)
         self._list_starts = offsets_of(self._list_sizes)
         self._docs, self._weights = docs[sparse], weights[sparse]

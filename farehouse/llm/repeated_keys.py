@@ -9,7 +9,7 @@ There is about one feature per word, too many to shuffle as rows. They travel as
 
 So a key that is in a third of all documents reaches its bucket once per batch, like a map-side
 combine, and features that occur once, which are most, make only the first trip. A bucket tells keys
-apart by 32 bits. About one unique key in 4,000 is therefore reported too; no repeated key is
+apart by 32 bits. About one unique key in 8,000 is therefore reported too; no repeated key is
 missed.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from farehouse.llm.arrays import Batches, packed, run_starts, small_batches, unpacked
 from farehouse.llm.corpus import Corpus
 
-_KEYS_PER_BUCKET = 2**20
+_KEYS_PER_BUCKET = 2**19
 _PARCEL = "bucket long, batch long, is_local boolean, records binary"
 
 

@@ -37,7 +37,7 @@ from farehouse.llm.arrays import (
     small_batches,
 )
 from farehouse.llm.block_max import BlockMaxIndex, SparseRows
-from farehouse.llm.corpus import Corpus, text_or_empty
+from farehouse.llm.corpus import Corpus, text_or_empty, use_small_batches
 from farehouse.llm.logistic import fit_logistic, logit, sigmoid
 from farehouse.llm.words import (
     SHINGLE_WORDS,
@@ -86,6 +86,7 @@ class ToxicityModel:
         labelled both ways is toxic. Without examples every score is one half.
         """
         spark = docs.sparkSession
+        use_small_batches(spark)
         with working_space(spark):
             examples = _examples(docs, labels, max_examples)
             n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()

@@ -22,7 +22,7 @@ from farehouse.llm.arrays import (
 
 SHINGLE_WORDS = 5
 WORD = r"[^\x20\x09-\x0D]+"
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 200_000
 
 
 class Words(NamedTuple):
