@@ -31,15 +31,15 @@ SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold":
 
 @dataclass(frozen=True)
 class Aggregate:
-    """A gold table of ``measures`` per ``keys``; the first measure counts the trips."""
+    """A gold table of ``measures`` per ``keys``. Vendors and payment types stay as spelled."""
 
     keys: Sequence[str]
     measures: Sequence[str]
 
     def __call__(self, silver: DataFrame) -> DataFrame:
         """The table for these trips, which may be a stream."""
-        groups = silver.select("*", *zone_columns()).groupBy(*self.keys)
-        return groups.agg(*measures(*self.measures))
+        keys = zone_columns() if self.keys == PICKUP_ZONE else self.keys
+        return silver.groupBy(*keys).agg(*measures(*self.measures))
 
     def name_for(self, measure: str) -> str | None:
         """What this table calls the given measure, if it has it."""
