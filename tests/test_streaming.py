@@ -17,11 +17,13 @@ from farehouse.pricing.model import model_by_alias
 from farehouse.pricing.scoring import answer_requests
 from farehouse.pricing.training import train
 from farehouse.schemas import FEED_SCHEMA, HISTORY_SCHEMA, LINEAGE_COLUMNS
+from farehouse.sources.deliveries import Delivery
 from farehouse.sources.inputs import read_input
 from farehouse.sources.landing import LandingFolder
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming import answers, feed, layers
 from farehouse.streaming.job import StreamJob
+from farehouse.streaming.queries import stream_landing_to_gold
 from farehouse.streaming.replay import replay, watch_parquet
 from tests import samples
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -112,6 +114,13 @@ def test_landed_files_reach_silver_and_gold_as_in_a_batch_run(spark, warehouse,
     assert warehouse.read(silver.SILVER).count() == 42
 
 
+def test_every_gold_table_of_the_layer_stream_adds_up_to_silver(spark, awkward_data):
+    found = stream_landing_to_gold(spark, awkward_data).groupBy("table_name").sum("trip_count")
+    lines = Delivery.from_texts(read_input(spark, awkward_data, "trip_files")).trips()
+    sizes = dict.fromkeys([silver.SILVER, *gold.GOLD_TABLES], silver.clean_trips(lines).count())
+    assert dict(found.collect()) == sizes | {bronze.BRONZE: lines.count()}
+
+
 def test_the_answer_stream_serves_a_forest(spark, warehouse, awkward_data):
     forest = train(silver.read_clean_trips(spark, awkward_data), Forest(trees=3)).model
     requests = replay(spark, f"{awkward_data}/fare_requests.parquet", batches=2)
