@@ -24,6 +24,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from farehouse.llm.arrays import offsets_of, ranges
 
 BLOCK = 2**15
+# In periodic text a pop frees only a few tuples. Up to this many are quicker to take one by one.
+_FEW = 12
 
 
 class Suffixes(NamedTuple):
@@ -109,6 +111,12 @@ class _Queue:
         if common is not None:
             self.tuples.common[slots] = common
 
+    def push_one(self, key: int, suffix: int, common: int) -> None:
+        """Add a single tuple."""
+        slot = self._tails.item(key)
+        self._tails[key] = slot + 1
+        self.tuples.starts[slot], self.tuples.common[slot] = suffix + 1, common
+
     def pops(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Rank, suffixes and common prefixes of runs of tuples that no later push can precede."""
         rank, reach = 0, BLOCK
@@ -155,8 +163,14 @@ class _RangeMinima:
         self._pushed_at[keys.distinct] = pushers[keys.firsts + keys.counts - 1] + rank
         return least
 
-    def note(self, rank: int, common: np.ndarray) -> None:
-        self._popped_at[common] = np.arange(rank, rank + len(common))
+    def since_last_push_of(self, key: int, rank: int) -> int:
+        """The same for one pusher, which must have been noted already."""
+        least = int((self._popped_at > self._pushed_at.item(key)).argmax())
+        self._pushed_at[key] = rank
+        return least
+
+    def note(self, ranks: np.ndarray | int, common: np.ndarray | int) -> None:
+        self._popped_at[common] = ranks
 
 
 class _Level:
@@ -234,7 +248,7 @@ class _Level:
 
     def _induce(self, valleys: Suffixes, carry: bool) -> Suffixes:
         """All suffixes from the valleys. Without ``carry``, common prefixes are left at 0."""
-        kinds, top = self._kinds, len(self._sizes) - 1
+        kinds = self._kinds
         queue = _Queue(self._ascending_sizes, self._prefixes)
         queue.push(_Keys(kinds[-1:]), np.array([len(kinds) - 1]), None)
         for block in blocks(len(valleys.starts)):
@@ -250,7 +264,8 @@ class _Level:
             found = kinds[descending.starts[block]]
             falling = np.flatnonzero(found & 1 == 0)
             common = descending.common[block][falling] if carry else None
-            queue.push(_Keys(top - found[falling]), descending.starts[block][falling], common)
+            keys = _Keys(self._key(found[falling], descending=True))
+            queue.push(keys, descending.starts[block][falling], common)
         del descending
         self._sweep(queue, rising=True, carry=carry)
         return _reversed(queue.tuples, carry)
@@ -258,21 +273,44 @@ class _Level:
     def _sweep(self, queue: _Queue, rising: bool, carry: bool) -> None:
         """Empty the queue; each suffix popped pushes the one before it, if of the wanted slope."""
         minima = _RangeMinima(len(self._sizes), self._prefixes) if carry else None
-        top, previous = len(self._sizes) - 1, np.zeros(1, np.int64)
+        previous = np.zeros(1, np.int64)
         for rank, suffixes, common in queue.pops():
-            before = self._kinds[suffixes - 1]
-            pushers = ((before & 1 == rising) & (suffixes > 0)).nonzero()[0]
-            keys = _Keys(top - before[pushers] if rising else before[pushers])
-            pushers = pushers[keys.order]
-            induced, shared = suffixes[pushers] - 1, None
             if carry:
                 self._compare_at_seams(np.concatenate([previous, suffixes]), common)
                 previous = suffixes[-1:]
-                shared = minima.since_last_push(rank, common, keys, pushers)
-                shared += self._bytes_at(induced + 1) - self._bytes_at(induced)
-                np.minimum(shared, self._prefixes.depth, out=shared)
-                minima.note(rank, common)
-            queue.push(keys, induced, shared)
+            induce = self._induce_each if len(suffixes) <= _FEW else self._induce_together
+            induce(queue, minima, rising, rank, Suffixes(suffixes, common))
+
+    def _induce_together(self, queue: _Queue, minima, rising: bool, rank: int, popped: Suffixes):
+        before = self._kinds[popped.starts - 1]
+        pushers = ((before & 1 == rising) & (popped.starts > 0)).nonzero()[0]
+        keys = _Keys(self._key(before[pushers], rising))
+        pushers = pushers[keys.order]
+        induced, shared = popped.starts[pushers] - 1, None
+        if minima:
+            shared = minima.since_last_push(rank, popped.common, keys, pushers)
+            shared = np.minimum(shared + self._widths(induced), self._prefixes.depth)
+            minima.note(np.arange(rank, rank + len(before)), popped.common)
+        queue.push(keys, induced, shared)
+
+    def _induce_each(self, queue: _Queue, minima, rising: bool, rank: int, popped: Suffixes):
+        for number, suffix in enumerate(popped.starts.tolist()):
+            if minima:
+                minima.note(rank + number, popped.common.item(number))
+            before = self._kinds.item(suffix - 1)
+            if suffix and before & 1 == rising:
+                key, shared = self._key(before, rising), 0
+                if minima:
+                    shared = minima.since_last_push_of(key, rank + number)
+                    shared = min(shared + self._widths(suffix - 1), self._prefixes.depth)
+                queue.push_one(key, suffix - 1, shared)
+
+    def _key(self, kinds: np.ndarray | int, descending: bool) -> np.ndarray | int:
+        return len(self._sizes) - 1 - kinds if descending else kinds
+
+    def _widths(self, suffixes: np.ndarray | int) -> np.ndarray | int:
+        """The bytes of the first symbol of each suffix."""
+        return self._bytes_at(suffixes + 1) - self._bytes_at(suffixes)
 
     def _compare_at_seams(self, suffixes: np.ndarray, common: np.ndarray) -> None:
         """A tuple knows its neighbour under the same key; the first of a key has to look."""

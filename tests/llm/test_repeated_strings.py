@@ -17,7 +17,8 @@ from tests.llm.texts import by_id, edited, frame, prose, with_odd_ids
 
 
 def sorted_suffixes(text: bytes, depth: int, block: int) -> induced_sort.Suffixes:
-    with induced_sort.spill_file() as file, patch.object(induced_sort, "BLOCK", block):
+    sizes = {"BLOCK": block, "_FEW": min(block // 8, 12)}
+    with induced_sort.spill_file() as file, patch.multiple(induced_sort, **sizes):
         file.write(text)
         return induced_sort.sort_suffixes(file, depth)
 
