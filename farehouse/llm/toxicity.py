@@ -2,10 +2,11 @@
 
 A few abusive words hardly move the cosine of two long texts, so the vectors are built only from the
 terms that tell the labels apart, chosen by a likelihood-ratio test. Terms are words and their
-stems, which lets a rare inflection meet its relatives. Over those terms the TF-IDF cosine is exact,
-found through a block-max index of the examples. The nearest vote with weights that fall with
-distance, and a logistic curve, fitted to leave-one-out votes, turns the share of toxic votes into a
-probability.
+stems, which lets a rare inflection meet its relatives. One more term stands for all the ordinary
+words, so that a passing mention in a long text lies far from a short tirade. Over those terms the
+TF-IDF cosine is exact, found through a block-max index of the examples. The nearest vote with
+weights that fall with distance, and a logistic curve, fitted to leave-one-out votes, turns the
+share of toxic votes into a probability.
 """
 
 import math
@@ -42,6 +43,7 @@ from farehouse.llm.logistic import fit_logistic, logit, sigmoid
 from farehouse.llm.words import (
     SHINGLE_WORDS,
     WordCoder,
+    Words,
     lower_case_matches,
     shingle_sequences,
     split_words,
@@ -59,6 +61,8 @@ _MIN_HASHES = 4
 # With many examples even "in" and "that" differ significantly between the labels. A term tells them
 # apart only if texts with it are this many times as often toxic as texts without.
 _LEAST_RISK_RATIO = 2
+# What an ordinary word weighs in a vector; a telling one weighs at least 1.
+_ORDINARY_WEIGHT = 0.5
 # Besides the neighbours, the share of toxic examples votes with this weight.
 _PRIOR_VOTES = 1.0
 
@@ -229,8 +233,8 @@ def _coder(vocabulary: pa.Array) -> WordCoder:
     return WordCoder(known_terms)
 
 
-def _term_counts(coder: WordCoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    terms, offsets = coder(texts)
+def _term_counts(coder: WordCoder, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    terms, offsets = coder.of_words(words)
     return count_pairs(owners_of(np.diff(offsets)), terms)
 
 
@@ -238,7 +242,7 @@ def _inverse_document_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarra
     def count_documents(batches: Batches) -> Batches:
         coder, counts = _coder(terms), np.zeros(len(terms) + 1, np.int64)
         for batch in small_batches(batches, "text"):
-            _, held, _ = _term_counts(coder, batch["text"])
+            _, held, _ = _term_counts(coder, split_words(batch["text"]))
             counts += np.append(np.bincount(held, minlength=len(terms)), len(batch))
         yield pa.record_batch({"term": np.arange(len(counts)), "docs": counts})
 
@@ -249,9 +253,19 @@ def _inverse_document_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarra
 
 
 def _vectors(coder: WordCoder, texts: pa.Array, idf: np.ndarray) -> SparseRows:
-    """TF-IDF vectors of length one, with logarithmic term frequencies."""
-    rows, terms, counts = _term_counts(coder, texts)
+    """TF-IDF vectors of length one, with logarithmic term frequencies.
+
+    A text with any telling term gets a last one for its ordinary words. That is as long as a vector
+    with ``_ORDINARY_WEIGHT`` for each word of the text.
+    """
+    words = split_words(texts)
+    rows, terms, counts = _term_counts(coder, words)
     weights = (1 + np.log(counts)) * idf[terms]
+    telling = np.unique(rows)
+    ends = np.searchsorted(rows, telling, "right")
+    ordinary = _ORDINARY_WEIGHT * np.sqrt(np.diff(words.offsets)[telling])
+    rows, terms = np.insert(rows, ends, telling), np.insert(terms, ends, len(idf))
+    weights = np.insert(weights, ends, ordinary)
     weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
     return SparseRows(terms, weights, offsets_of(np.bincount(rows, minlength=len(texts))))
 
@@ -269,12 +283,15 @@ def _indexed_and_calibrated(examples: pa.Table, tables: dict) -> dict:
     terms, weights = (examples[name].combine_chunks() for name in ("terms", "weights"))
     offsets = offsets_of(list_lengths(terms))
     vectors = SparseRows(terms.flatten().to_numpy(), weights.flatten().to_numpy(), offsets)
-    # Examples with the same most telling term become neighbours, which tightens the block maxima.
-    leading = np.where(np.diff(offsets) > 0, np.append(vectors.terms, 0)[offsets[:-1]], -1)
-    order = np.lexsort((examples["doc_id"].to_numpy(), np.diff(offsets), leading))
+    # Examples with the same most telling term and a like share of ordinary words become neighbours,
+    # which tightens the block maxima.
+    has_terms = np.diff(offsets) > 0
+    leading = np.where(has_terms, np.append(vectors.terms, 0)[offsets[:-1]], -1)
+    ordinary = has_terms * np.append(0, vectors.weights)[offsets[1:]]
+    order = np.lexsort((examples["doc_id"].to_numpy(), ordinary, leading))
     doc_ids, toxic = columns_of(examples.take(order), "doc_id", "toxic")
     vectors = vectors.take(order)
-    index = BlockMaxIndex.of(vectors, len(tables["terms"]))
+    index = BlockMaxIndex.of(vectors, len(tables["terms"]) + 1)
     tables = tables | {"index": tuple(index), "doc_ids": doc_ids, "toxic": toxic}
 
     rows, similarities = index.nearest(vectors, tables["neighbours"] + 1)

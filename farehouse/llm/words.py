@@ -90,7 +90,10 @@ class WordCoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts, and the offsets of each text's numbers."""
-        words = split_words(texts)
+        return self.of_words(split_words(texts))
+
+    def of_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts that have been split already."""
         slots = self._slots_of(words.distinct)
         starts = self._offsets[slots]
         counts = (self._offsets[slots + 1] - starts)[words.codes]

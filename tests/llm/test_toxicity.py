@@ -1,6 +1,7 @@
 """The block-max index against brute force, and the scores on held-out labels."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -55,6 +56,22 @@ def test_new_texts_are_scored_by_their_nearest_examples(spark):
     assert sorted(model.keep_clean(twice).collect()) == sorted(twice.where("doc_id > 1").collect())
 
 
+def test_a_passing_mention_is_told_from_a_tirade_of_the_same_word(spark):
+    def tirade(number: int) -> str:
+        return prose(number, 40) + " grumpkin" * 4
+
+    def mention(number: int) -> str:
+        return prose(number, 1500) + " grumpkin"
+
+    kinds = [tirade, mention, *[partial(prose, words=150)] * 4]
+    docs = frame(spark, [(n, kinds[n % 6](n)) for n in range(180)])
+    labels = frame(spark, [(n, int(n % 6 == 0)) for n in range(180)], LABELS)
+    new = frame(spark, enumerate([tirade(1000), mention(1001)]))
+    scored = by_id(ToxicityModel.fit(docs, labels).score(new))
+    assert scored[0].score > 0.9 and all(example.toxic for example in scored[0].evidence)
+    assert scored[1].score < 0.1 and not any(example.toxic for example in scored[1].evidence)
+
+
 def test_held_out_labels_are_predicted(spark, city_data):
     labels = read_input(spark, city_data, "labels")
     labelled = toxicity_scores(spark, city_data).join(labels, "doc_id")
