@@ -1,5 +1,7 @@
 """Compact windows against every passage's min-hash, and passage removal against planted cases."""
 
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -8,6 +10,7 @@ from hypothesis import strategies as st
 from farehouse.llm.arrays import offsets_of, scrambled
 from farehouse.llm.compact_windows import compact_windows, covered_at_least, sliding_jaccard
 from farehouse.llm.similar_passages import remove_similar_passages
+from farehouse.sources.inputs import read_input
 from tests.llm.test_jaccard_join import shingles
 from tests.llm.texts import by_id, frame, prose, with_odd_ids
 
@@ -104,5 +107,33 @@ def test_every_reported_passage_reaches_the_threshold(found):
             assert len(own & other) >= 0.75 * len(own | other)
 
 
+def repeated_words(texts: dict[int, str]) -> set[tuple[int, int]]:
+    """Document and place of each word in a near repeat, by trying every earlier holder."""
+    numbers, holders, tokens, repeated = {}, defaultdict(list), {}, set()
+    for doc, text in sorted(texts.items()):
+        words = text.encode().lower().split()
+        grams = zip(*(words[skip:] for skip in range(5)))
+        own = tokens[doc] = np.uint32([numbers.setdefault(gram, len(numbers)) for gram in grams])
+        met = ((source, there - at) for at, n in enumerate(own) for source, there in holders[n])
+        is_start = np.zeros(len(own), bool)
+        for (source, shift), aligned in Counter(met).items():
+            low, high = max(0, -shift), min(len(own), len(tokens[source]) - shift)
+            if aligned >= 10 and high - low >= 46:
+                other = tokens[source][low + shift : high + shift]
+                is_start[low : high - 45] |= sliding_jaccard(own[low:high], other, 46) >= 0.75
+        repeated |= {(doc, at + n) for at in np.flatnonzero(is_start).tolist() for n in range(50)}
+        for at, number in enumerate(own):
+            holders[number].append((doc, at))
+    return repeated
+
+
+def test_nearly_all_repeated_words_of_a_real_corpus_go(spark, city_data):
+    rows = by_id(remove_similar_passages(read_input(spark, city_data, "documents")))
+    wanted = repeated_words({doc: row.text or "" for doc, row in rows.items()})
+    passages = [(doc, passage) for doc, row in rows.items() for passage in row.passages]
+    removed = {(doc, at) for doc, passage in passages for at in range(passage.start, passage.end)}
+    assert len(removed & wanted) > 0.99 * max(len(wanted), len(removed))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_similar_passages(frame(spark, [])).collect() == []
