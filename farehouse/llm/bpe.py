@@ -2,7 +2,7 @@
 
 A word is held as a contiguous array of parts with the merge rank of each adjacent pair beside it.
 The least rank is found by a scan, that boundary is deleted, and the two neighbouring ranks are
-looked up again. Words with equally many parts are rows of one matrix and take each step together.
+looked up again. Words with equally many parts are columns of a matrix and take each step together.
 Nothing is shuffled, and the vocabulary is the only broadcast.
 """
 
@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -47,6 +48,7 @@ _NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
+_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -113,6 +115,8 @@ def _tables_of(file: dict) -> dict:
     model, normalizers = file["model"], (file["normalizer"] or {}).get("normalizers")
     if normalizers != _NORMALIZERS or not model.get("end_of_word_suffix") or file["decoder"]:
         raise ValueError("expected a lower-casing BPE with word ends and without a decoder")
+    if file["pre_tokenizer"]["pretokenizers"][0].get("pattern") != {"Regex": _WORD}:
+        raise ValueError(f"expected a BPE whose words are the matches of {_WORD}")
     specials = {token["content"]: token["id"] for token in file["added_tokens"]}
     ids = model["vocab"] | specials
     stand_ins = iter(range(256, 512))
@@ -123,10 +127,10 @@ def _tables_of(file: dict) -> dict:
         "size": len(ids),
         "specials": specials,
         "letters": letters,
-        "inner_ids": np.array([ids[letter] for letter in letters]),
-        "final_ids": np.array([ids[letter + model["end_of_word_suffix"]] for letter in letters]),
+        "inner_ids": np.int32([ids[letter] for letter in letters]),
+        "final_ids": np.int32([ids[letter + model["end_of_word_suffix"]] for letter in letters]),
         "pairs": np.array([ids[left] * len(ids) + ids[right] for left, right in merges]),
-        "merged_ids": np.array([ids[left + right] for left, right in merges]),
+        "merged_ids": np.int32([ids[left + right] for left, right in merges]),
         "splitter": json.dumps(file | {"model": model | {"vocab": {}, "merges": []}}),
     }
 
@@ -138,14 +142,12 @@ class _WordEncoder:
         self._tables = tables
         self._merger = _Merger(tables["pairs"], tables["merged_ids"], tables["size"])
         self._splitter = Tokenizer.from_str(tables["splitter"])
-        split = json.loads(tables["splitter"])["pre_tokenizer"]["pretokenizers"][0]
-        self._word_pattern = split["pattern"]["Regex"]
         self._special = re.compile(f"({'|'.join(map(re.escape, tables['specials'])) or '(?!)'})")
         self._byte_of = {letter: byte for byte, letter in enumerate(tables["letters"])}
 
     def __call__(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         is_unusual = self._unusual(pa.array(runs, pa.binary()))
-        words, word_offsets = lower_case_matches(self._word_pattern, runs[~is_unusual])
+        words, word_offsets = lower_case_matches(_WORD, runs[~is_unusual])
         split = [self._words_of(run.decode(errors="replace")) for run in runs[is_unusual]]
         others = pa.array([word for found in split for word in found], pa.binary())
         words = pa.concat_arrays([words.cast(pa.binary()), others]).dictionary_encode()
@@ -203,38 +205,41 @@ class _Merger:
             ids[starts[word] :][: len(tokens)], counts[word] = tokens, len(tokens)
 
         longest = lengths.max(where=lengths <= _SHORT_WORD_BYTES, initial=1)
-        words, parts = np.zeros(0, int), np.zeros((0, longest), int)
-        ranks = np.zeros((0, longest - 1), int)
+        words, parts = np.zeros(0, int), np.zeros((longest, 0), np.int32)
+        ranks = parts[1:]
         for width in range(longest, 1, -1):
+            places = np.arange(width)[:, None]
             if len(new := np.flatnonzero(lengths == width)):
-                fresh = ids[starts[new, None] + np.arange(width)]
-                words, parts = np.append(words, new), np.vstack([parts, fresh])
-                ranks = np.vstack([ranks, self._ranks(fresh[:, :-1], fresh[:, 1:])])
-            boundary = ranks.argmin(axis=1)
-            done = ranks[np.arange(len(words)), boundary] == _NO_MERGE
-            ids[starts[words[done], None] + np.arange(width)] = parts[done]
+                fresh = ids[starts[new] + places]
+                words, parts = np.append(words, new), np.hstack([parts, fresh])
+                ranks = np.hstack([ranks, self._ranks(fresh[:-1], fresh[1:])])
+            least = ranks.min(axis=0)
+            done, going = np.flatnonzero(least == _NO_MERGE), np.flatnonzero(least != _NO_MERGE)
+            ids[starts[words[done]] + places] = parts.take(done, axis=1)
             counts[words[done]] = width
-            words = words[~done]
-            parts, ranks = self._delete_boundary(parts[~done], ranks[~done], boundary[~done])
-        ids[starts[words]], counts[words] = parts[:, 0], 1
+            words, parts, ranks = words[going], parts.take(going, axis=1), ranks.take(going, axis=1)
+            parts, ranks = self._delete_boundary(parts, ranks, least[going])
+        ids[starts[words]], counts[words] = parts[0], 1
         return counts
 
-    def _delete_boundary(self, parts: np.ndarray, ranks: np.ndarray, boundary: np.ndarray):
-        rows = np.arange(len(parts))
-        merged = self._merged_ids[ranks[rows, boundary]]
-        stays = np.arange(ranks.shape[1]) < boundary[:, None]
-        parts = np.where(stays, parts[:, :-1], parts[:, 1:])
-        ranks = np.where(stays[:, :-1], ranks[:, :-1], ranks[:, 1:])
-        parts[rows, boundary] = merged
-        for neighbour in (boundary - 1, boundary):
-            row = np.flatnonzero((neighbour >= 0) & (neighbour < ranks.shape[1]))
-            at = neighbour[row]
-            ranks[row, at] = self._ranks(parts[row, at], parts[row, at + 1])
+    def _delete_boundary(self, parts: np.ndarray, ranks: np.ndarray, least: np.ndarray):
+        """Merge at each word's first boundary of rank ``least``; what follows it moves up."""
+        stays = ranks != least
+        for before, here in pairwise(stays):
+            here &= before
+        n_words = len(least)
+        merged = stays.sum(axis=0) * n_words + np.arange(n_words)
+        parts = parts[1:] + stays * (parts[:-1] - parts[1:])
+        ranks = ranks[1:] + stays[:-1] * (ranks[:-1] - ranks[1:])
+        parts.put(merged, self._merged_ids.take(least))
+        pairs = np.concatenate([merged[merged >= n_words] - n_words, merged[merged < ranks.size]])
+        ranks.put(pairs, self._ranks(parts.take(pairs), parts.take(pairs + n_words)))
         return parts, ranks
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        ranks = self._pairs.get_indexer((left * self._size + right).ravel())
-        return np.where(ranks < 0, _NO_MERGE, ranks).reshape(left.shape)
+        ranks = self._pairs.get_indexer((left * np.int64(self._size) + right).ravel())
+        # A pair that is not found has -1, all of whose bits are set.
+        return (ranks.astype(np.int32) & _NO_MERGE).reshape(left.shape)
 
     def _merge_long(self, word: np.ndarray) -> list[int]:
         """The same merges through a heap, because scanning a long word each time is quadratic."""

@@ -18,6 +18,7 @@ from farehouse.llm.arrays import (
     run_starts,
     scrambled,
     sliding_hashes,
+    unpacked,
 )
 
 SHINGLE_WORDS = 5
@@ -69,12 +70,22 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def lower_case_matches(pattern: str, words: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """All matches of a pattern in the lower-cased words, and the offsets of each word's matches."""
+    """All matches of a pattern in the lower-cased words, and the offsets of each word's matches.
+
+    The pattern must take a word of nothing but letters whole. Most are such, and are not searched.
+    """
     lines = b"\n".join([*words, b""]).decode(errors="replace").lower()
+    lowered = pc.split_pattern(pa.array([lines]), "\n").flatten()[:-1]
+    is_plain = np.asarray(pc.utf8_is_alpha(lowered))
+    others = pc.binary_join_element_wise(lowered.filter(~is_plain), "\n", "")
+    lines = unpacked(others, np.uint8)[0].tobytes().decode()
     found = pa.array(regex.findall(f"\n|{pattern}", lines), pa.string())
-    is_break = pc.equal(found, "\n")
-    breaks = np.flatnonzero(is_break)
-    return found.filter(pc.invert(is_break)), np.append(0, breaks - np.arange(len(breaks)))
+    breaks = np.flatnonzero(pc.equal(found, "\n"))
+
+    starts, counts = np.arange(len(lowered)), np.ones(len(lowered), np.int64)
+    counts[~is_plain] = np.diff(breaks, prepend=-1) - 1
+    starts[~is_plain] = len(lowered) + breaks - counts[~is_plain]
+    return pa.concat_arrays([lowered, found]).take(ranges(starts, counts)), offsets_of(counts)
 
 
 class WordCoder:
