@@ -88,11 +88,11 @@ def merge_within(groups: tuple[np.ndarray, ...], starts: np.ndarray, ends: np.nd
 
 def sliding_jaccard(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
     """The exact Jaccard similarity of two sequences of 32-bit tokens in each ``width`` places."""
-    union = _sliding_distinct(_interleaved(left, right), 2 * width)[::2]
-    return (_sliding_distinct(left, width) + _sliding_distinct(right, width) - union) / union
+    union = sliding_distinct(_interleaved(left, right), 2 * width)[::2]
+    return (sliding_distinct(left, width) + sliding_distinct(right, width) - union) / union
 
 
-def _sliding_distinct(tokens: np.ndarray, width: int) -> np.ndarray:
+def sliding_distinct(tokens: np.ndarray, width: int) -> np.ndarray:
     """A window has one distinct token fewer for each two consecutive equal tokens inside it."""
     keys = np.sort(tokens.astype(np.uint64) << 32 | np.arange(len(tokens), dtype=np.uint64))
     near = np.flatnonzero(np.diff(keys) < width)

@@ -1,13 +1,13 @@
 """Removal of passages that nearly repeat a passage of an earlier document.
 
 Tokens are word shingles. Under each of several hash functions, the compact windows of a document
-group its passages by min-hash. Windows with the same min-hash are matched with the earliest of them
-only, so a passage in a million documents costs a million matches, not all pairs. An interval join
-then finds the passages whose windows matched under enough hash functions, and each is verified by
-its exact Jaccard similarity with the aligned passage of every source that was proposed for it.
+group its passages by min-hash. An interval join finds the passages whose min-hashes occur earlier
+under enough hash functions. Each is first verified by its exact Jaccard similarity with the aligned
+passage in the earliest holder of each min-hash. That settles most, and a passage in a million
+documents costs a million matches, not all pairs.
 
-A passage that matched under all hash functions may still fail, if it is pieced together from parts
-that occur elsewhere too. Such passages are finally compared with each other word for word.
+The earliest holders may have only parts of a passage, or have them at another alignment. Whatever
+they do not confirm is therefore searched for among all passages of all earlier holders.
 """
 
 import re
@@ -34,10 +34,10 @@ from farehouse.llm.arrays import (
     packed,
     ranges,
     scrambled,
-    sliding_hashes,
     small_batches,
     true_runs,
     unpacked,
+    whole_groups,
 )
 from farehouse.llm.compact_windows import (
     compact_windows,
@@ -47,15 +47,16 @@ from farehouse.llm.compact_windows import (
     sliding_jaccard,
 )
 from farehouse.llm.corpus import Corpus, text_or_empty
+from farehouse.llm.passage_search import find_sources
 from farehouse.llm.repeated_keys import Features, map_repeats
 from farehouse.llm.words import SHINGLE_WORDS, WORD, shingle_sequences
 
 _WINDOW = np.dtype([("doc_id", "i8"), ("centre", "i4"), ("first", "u2"), ("last", "u2")])
 _MATCH = "doc_id long, start long, count long, source_id long, source_start long"
-_CANDIDATE = f"{_MATCH}, unanimous binary"
-_CHECKED = f"{_MATCH}, words long"
+_CANDIDATE_OR_WINDOW = f"{_MATCH}, key long"
 _PASSAGES = "array<struct<start: long, end: long, source_id: long, source_start: long>>"
 _STARTS_PER_CANDIDATE = 1024
+_RUNS_PER_TILE_SIDE = 2**14
 
 
 @dataclass(frozen=True)
@@ -78,6 +79,11 @@ class Likeness:
         """The tokens of a passage."""
         return self.words - self.shingle_words + 1
 
+    @property
+    def searched_hashes(self) -> int:
+        """Passages that agree in enough min-hashes do so in at least one of any so many."""
+        return self.hashes - self.agreeing + 1
+
 
 def remove_similar_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Remove the passages that nearly repeat one in a document with a smaller ``doc_id``.
@@ -95,8 +101,9 @@ def remove_similar_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
     """
     corpus = Corpus.of(docs)
     with working_space(docs.sparkSession) as keep:
-        checked = _verified(corpus, _candidates(corpus, likeness), likeness)
-        matches = checked.where("words IS NULL").drop("words").unionByName(_exact_repeats(checked))
+        candidates, windows = _candidates_and_windows(corpus, likeness)
+        verified = _verified(corpus, candidates, likeness)
+        matches = verified.unionByName(_searched(corpus, windows, verified, likeness))
         listed = F.collect_list(F.struct("start", "count", "source_id", "source_start"))
         passages = keep(
             matches.groupBy("doc_id")
@@ -112,22 +119,35 @@ def remove_similar_passages(docs: DataFrame, likeness: Likeness = Likeness()) ->
     return marked.withColumn("kept_text", kept_text.cast("string"))
 
 
-def _candidates(corpus: Corpus, likeness: Likeness) -> DataFrame:
-    """Runs of ``count`` passages from ``start`` on, each aligned with a run in a source."""
+def _candidates_and_windows(corpus: Corpus, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
+    """Two tables of runs of ``count`` passages from ``start`` on.
+
+    A candidate is aligned with a run in a source. A window has a min-hash that recurs, as ``key``,
+    and the earliest holder of that as ``source_id``.
+    """
     per_byte = 2 * likeness.hashes / likeness.width / 6
     features = Features(partial(_windows, likeness=likeness), _WINDOW, per_byte)
-    join = partial(_join_intervals, likeness=likeness)
-    return materialize(map_repeats(corpus, features, join, _CANDIDATE))
+
+    def join(repeats: np.ndarray) -> pa.Table:
+        tables = [_join_intervals(repeats, likeness), _recurring_windows(repeats)]
+        return pa.concat_tables(tables, promote_options="default")
+
+    runs = materialize(map_repeats(corpus, features, join, _CANDIDATE_OR_WINDOW))
+    return runs.where("key IS NULL").drop("key"), runs.where("key IS NOT NULL").drop("source_start")
 
 
 def _windows(doc_ids: np.ndarray, texts: pa.Array, likeness: Likeness):
-    """Every window's min-hash and record; ``first`` and ``last`` count back from the centre."""
+    """Every window's min-hash and record; ``first`` and ``last`` count back from the centre.
+
+    The min-hashes of the first ``searched_hashes`` hash functions are odd, the others even.
+    """
     tokens, offsets = shingle_sequences(texts, likeness.shingle_words)
     found = []
-    for factor in scrambled(np.arange(likeness.hashes)) | 1:
+    for number, factor in enumerate(scrambled(np.arange(likeness.hashes)) | 1):
         hashes = tokens * factor
         windows = compact_windows(hashes, offsets, likeness.width)
-        found.append((scrambled(hashes[windows.centre]), *windows))
+        keys = scrambled(hashes[windows.centre]) << 1 | (number < likeness.searched_hashes)
+        found.append((keys, *windows))
     keys, first, last, centre = map(np.concatenate, zip(*found))
     rows = owners_of(np.diff(offsets))[centre]
     fields = [doc_ids[rows], centre - offsets[rows], centre - first, centre - last]
@@ -135,6 +155,20 @@ def _windows(doc_ids: np.ndarray, texts: pa.Array, likeness: Likeness):
     return keys[order], np.rec.fromarrays(fields, dtype=_WINDOW).take(order)
 
 
+def _recurring_windows(repeats: np.ndarray) -> pa.Table:
+    repeats = repeats.take(np.argsort(repeats["own"]["doc_id"], kind="stable"))
+    own = repeats["own"]
+    return pa.table(
+        {
+            "doc_id": own["doc_id"].copy(),
+            "start": own["centre"].astype(np.int64) - own["first"],
+            "count": own["first"].astype(np.int64) - own["last"] + 1,
+            "source_id": repeats["first"]["doc_id"].copy(),
+            "key": repeats["key"].copy(),
+        }
+    )
+
+
 def _join_intervals(repeats: np.ndarray, likeness: Likeness) -> pa.Table:
     repeats = repeats.take(np.flatnonzero(repeats["own"] != repeats["first"]))
     own, source = repeats["own"], repeats["first"]
@@ -144,7 +178,6 @@ def _join_intervals(repeats: np.ndarray, likeness: Likeness) -> pa.Table:
     # Each document gets a stretch of its own on one line.
     origins = np.unique(own["doc_id"], return_inverse=True)[1] << 32
     enough = covered_at_least(origins + starts, origins + ends, likeness.agreeing)
-    every = covered_at_least(origins + starts, origins + ends, likeness.hashes)
 
     rows, starts, ends = merge_within((origins, source["doc_id"], shifts), starts, ends)
     proposals, starts, ends = intersections(origins[rows] + starts, origins[rows] + ends, enough)
@@ -152,11 +185,6 @@ def _join_intervals(repeats: np.ndarray, likeness: Likeness) -> pa.Table:
     rows, ends = rows[proposals].repeat(pieces), ends.repeat(pieces)
     starts = starts.repeat(pieces) + _STARTS_PER_CANDIDATE * ranges(np.zeros_like(pieces), pieces)
     counts = np.minimum(ends - starts, _STARTS_PER_CANDIDATE)
-
-    offsets = offsets_of(counts)
-    unanimous = np.zeros(offsets[-1], bool)
-    candidate, low, high = intersections(starts, starts + counts, every)
-    unanimous[ranges(offsets[candidate] + low - starts[candidate], high - low)] = True
     return pa.table(
         {
             "doc_id": own["doc_id"][rows],
@@ -164,22 +192,26 @@ def _join_intervals(repeats: np.ndarray, likeness: Likeness) -> pa.Table:
             "count": counts,
             "source_id": source["doc_id"][rows],
             "source_start": starts - origins[rows] + shifts[rows],
-            "unanimous": packed(unanimous, offsets),
         }
     )
 
 
 def _verified(corpus: Corpus, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """Runs of verified passages, and unanimous ones that failed, with a hash of their ``words``."""
+    """The runs of passages that reach the threshold as the candidates align them."""
     own, source = ["doc_id", "start", "count"], ["source_id", "source_start", "count"]
     wanted = candidates.select(own).union(candidates.select(source))
-    runs = F.collect_set(F.struct("start", "count"))
-    per_doc = wanted.groupBy("doc_id").agg(runs.alias("wanted"))
-    cut = partial(_cut_excerpts, likeness=likeness)
-    schema = "doc_id long, start long, count long, tokens binary"
-    excerpts = materialize(corpus.texts_with(materialize(per_doc)).mapInArrow(cut, schema))
-    pairs = candidates.join(excerpts.toDF(*source, "source_tokens"), source).join(excerpts, own)
-    return materialize(pairs.mapInArrow(partial(_verify, likeness=likeness), _CHECKED))
+    with working_space(candidates.sparkSession) as keep:
+        excerpts = materialize(_with_tokens(corpus, wanted, likeness))
+        pairs = candidates.join(excerpts.toDF(*source, "source_tokens"), source).join(excerpts, own)
+        return keep(pairs.mapInArrow(partial(_verify, likeness=likeness), _MATCH))
+
+
+def _with_tokens(corpus: Corpus, runs: DataFrame, likeness: Likeness) -> DataFrame:
+    """The distinct runs, whose first column is ``doc_id``, with their ``tokens`` as the last."""
+    listed = F.collect_set(F.struct(*runs.columns[1:]))
+    per_doc = materialize(runs.groupBy("doc_id").agg(listed.alias("wanted")))
+    schema = runs.withColumn("tokens", F.lit(None).cast("binary")).schema
+    return corpus.texts_with(per_doc).mapInArrow(partial(_cut_excerpts, likeness=likeness), schema)
 
 
 def _cut_excerpts(batches: Batches, likeness: Likeness) -> Batches:
@@ -195,8 +227,8 @@ def _cut_excerpts(batches: Batches, likeness: Likeness) -> Batches:
             inside = places.clip(offsets[row].repeat(length), (offsets[row + 1] - 1).repeat(length))
             excerpts = tokens[inside].astype(np.uint32) + (places - inside).astype(np.uint32)
             cut = packed(excerpts, offsets_of(length))
-            columns = [batch["doc_id"].take(row), starts[part], counts[part], cut]
-            yield pa.record_batch(columns, ["doc_id", "start", "count", "tokens"])
+            columns = [batch["doc_id"].take(row), *wanted[part].columns, cut]
+            yield pa.record_batch(columns, ["doc_id", *wanted.column_names, "tokens"])
 
 
 def _verify(batches: Batches, likeness: Likeness) -> Batches:
@@ -211,38 +243,81 @@ def _verify(batches: Batches, likeness: Likeness) -> Batches:
         verified = np.zeros(len(tokens), bool)
         verified[starts] = passes
         low, high = true_runs(verified)
-        yield _checked(batch, offsets, low, high - low, pa.nulls(len(low), pa.int64()))
-
-        doubtful = starts[unpacked(batch["unanimous"], bool)[0] & ~passes]
-        words = sliding_hashes(scrambled(tokens), likeness.width)[doubtful].view(np.int64)
-        yield _checked(batch, offsets, doubtful, np.ones_like(doubtful), words)
+        rows = np.searchsorted(offsets, low, "right") - 1
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(rows),
+                "start": batch["start"].to_numpy()[rows] + low - offsets[rows],
+                "count": high - low,
+                "source_id": batch["source_id"].take(rows),
+                "source_start": batch["source_start"].to_numpy()[rows] + low - offsets[rows],
+            }
+        )
 
 
-def _checked(batch: pa.RecordBatch, offsets: np.ndarray, places: np.ndarray, counts, words):
-    rows = np.searchsorted(offsets, places, "right") - 1
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"].take(rows),
-            "start": batch["start"].to_numpy()[rows] + places - offsets[rows],
-            "count": counts,
-            "source_id": batch["source_id"].take(rows),
-            "source_start": batch["source_start"].to_numpy()[rows] + places - offsets[rows],
-            "words": words,
-        }
+def _searched(
+    corpus: Corpus, windows: DataFrame, verified: DataFrame, likeness: Likeness
+) -> DataFrame:
+    """A match for each passage not yet verified, if it has one with enough equal min-hashes."""
+    run = ["doc_id", "start", "count"]
+    later = windows.where("doc_id > source_id").select(*run, "key")
+    asking = materialize(
+        later.unionByName(verified.select(run), allowMissingColumns=True)
+        .repartition("doc_id")
+        .sortWithinPartitions("doc_id")
+        .mapInArrow(partial(_unverified, agreeing=likeness.agreeing), later.schema)
+        .where("key % 2 = 1")
     )
-
-
-def _exact_repeats(checked: DataFrame) -> DataFrame:
-    doubtful = checked.where("words IS NOT NULL").select("doc_id", "start", "count", "words")
-    places = doubtful.groupBy("words", "doc_id").agg(F.min("start").alias("start"))
-    earliest = places.groupBy("words").agg(
-        F.min("doc_id").alias("source_id"),
-        F.min_by("start", "doc_id").alias("source_start"),
-        F.count("*").alias("holders"),
+    asked = materialize(asking.groupBy("key").agg(F.max("doc_id").alias("last_id")))
+    holding = windows.join(asked.hint("shuffle_hash"), "key").where("doc_id < last_id")
+    runs = materialize(
+        asking.withColumn("asks", F.lit(True)).union(holding.select(*run, "key", F.lit(False)))
+    )
+    search = partial(find_sources, width=likeness.width, threshold=likeness.threshold)
+    found = (
+        _with_tokens(corpus, _in_tiles(runs), likeness)
+        .repartition(corpus.shards_for(runs.count(), 8 * _RUNS_PER_TILE_SIDE), "tile")
+        .sortWithinPartitions("tile", "doc_id", "start", "asks")
+        .mapInArrow(search, "doc_id long, start long, source_id long, source_start long")
+    )
+    earliest = F.min(F.struct("source_id", "source_start")).alias("source")
+    matches = found.groupBy("doc_id", "start").agg(earliest)
+    return matches.select("doc_id", "start", F.lit(1).cast("long").alias("count"), "source.*")
+
+
+def _unverified(batches: Batches, agreeing: int) -> Batches:
+    """The parts of windows that enough windows cover, but no verified run, which has no ``key``."""
+    for batch in whole_groups(batches, "doc_id"):
+        doc_ids, starts, counts = columns_of(batch, "doc_id", "start", "count")
+        origins = np.unique(doc_ids, return_inverse=True)[1] << 32
+        starts, ends = origins + starts, origins + starts + counts
+        is_verified = np.asarray(batch["key"].is_null())
+        low, high = merge_intervals(starts[is_verified], ends[is_verified])
+        gaps = np.append(-1, high), np.append(low, ends.max() + 1)
+        rows = np.flatnonzero(~is_verified)
+        starts, ends = starts[rows], ends[rows]
+        for wanted in (gaps, covered_at_least(starts, ends, agreeing)):
+            kept, starts, ends = intersections(starts, ends, wanted)
+            rows = rows[kept]
+        columns = [doc_ids[rows], starts - origins[rows], ends - starts, batch["key"].take(rows)]
+        yield pa.record_batch(columns, ["doc_id", "start", "count", "key"])
+
+
+def _in_tiles(runs: DataFrame) -> DataFrame:
+    """Deal out each ``key`` so that every run that asks meets every other in one bounded tile."""
+    asks = F.col("asks")
+    sides = runs.groupBy("key").agg(
+        F.ceil(F.count_if(asks) / _RUNS_PER_TILE_SIDE).alias("rows"),
+        F.ceil(F.count_if(~asks) / _RUNS_PER_TILE_SIDE).alias("columns"),
     )
-    repeated = materialize(earliest.where("holders > 1").drop("holders"))
-    later = doubtful.join(repeated.hint("merge"), "words").where("doc_id > source_id")
-    return later.drop("words")
+    large = sides.where((F.col("rows") > 1) | (F.col("columns") > 1))
+    tiled = runs.join(materialize(large), "key", "left").fillna(1, ["rows", "columns"])
+    for side, is_dealt in (("rows", asks), ("columns", ~asks)):
+        one = F.array(F.pmod(F.xxhash64("doc_id", "start"), side))
+        places = F.when(is_dealt, one).otherwise(F.sequence(F.lit(0), F.col(side) - 1))
+        tiled = tiled.withColumn(side, F.explode(places))
+    tile = F.xxhash64("key", "rows", "columns").alias("tile")
+    return tiled.select("doc_id", "start", "count", "asks", tile)
 
 
 def _passages(batches: Batches, words: int) -> Batches:

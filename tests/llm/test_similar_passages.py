@@ -3,12 +3,15 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from farehouse.llm import similar_passages
 from farehouse.llm.arrays import offsets_of, scrambled
 from farehouse.llm.compact_windows import compact_windows, covered_at_least, sliding_jaccard
+from farehouse.llm.passage_search import find_sources
 from farehouse.llm.similar_passages import remove_similar_passages
 from farehouse.sources.inputs import read_input
 from tests.llm.test_jaccard_join import shingles
@@ -40,6 +43,32 @@ def test_sliding_jaccard_is_exact(pairs, width):
     assert sliding_jaccard(left, right, width).tolist() == wanted
 
 
+RUNS = st.tuples(
+    st.integers(0, 1), st.integers(0, 4), st.booleans(), st.lists(st.integers(0, 9), min_size=8)
+)
+
+
+@given(st.lists(RUNS, min_size=1), st.integers(1, 8), st.sampled_from([0.3, 0.6, 0.75, 1.0]))
+def test_the_search_finds_a_source_for_exactly_the_passages_that_have_one(runs, width, threshold):
+    rows, sets = [], {True: {}, False: {}}
+    for number, (tile, doc, asks, tokens) in enumerate(sorted(runs)):
+        start, count = 10_000 * number, len(tokens) - width + 1
+        row = {"tile": tile, "doc_id": doc, "start": start, "count": count, "asks": asks}
+        rows.append(row | {"tokens": np.uint32(tokens).tobytes()})
+        for at in range(count):
+            sets[asks][doc, start + at] = {(tile, token) for token in tokens[at:][:width]}
+    pairs = {
+        (*own, *source)
+        for own, a in sets[True].items()
+        for source, b in sets[False].items()
+        if source[0] < own[0] and len(a & b) / len(a | b) >= threshold
+    }
+    batches = find_sources(pa.Table.from_pylist(rows).to_batches(3), width, threshold)
+    found = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+    assert set(found) <= pairs
+    assert sorted(pair[:2] for pair in found) == sorted({pair[:2] for pair in pairs})
+
+
 def around(seed: object, passage: str) -> str:
     return f"{prose((seed, 'before'), 70)} {passage} {prose((seed, 'after'), 70)}"
 
@@ -107,6 +136,22 @@ def test_every_reported_passage_reaches_the_threshold(found):
             assert len(own & other) >= 0.75 * len(own | other)
 
 
+@pytest.mark.parametrize("small_tiles", [False, True])
+def test_a_near_copy_is_found_behind_earlier_holders_of_its_parts(spark, monkeypatch, small_tiles):
+    if small_tiles:
+        monkeypatch.setattr(similar_passages, "_RUNS_PER_TILE_SIDE", 8)
+    texts, sources = [], {}
+    for place in (0, 12, 25, 49):
+        words = prose(("patchwork", place), 50).split()
+        texts += [around((place, n), " ".join(words[n:][:30])) for n in range(21)]
+        texts += [" ".join(words), " ".join([*words[:place], "new", *words[place + 1 :]])]
+        sources[len(texts) - 1] = len(texts) - 2
+    rows = by_id(remove_similar_passages(frame(spark, enumerate(texts))))
+    cut = {doc: [*map(tuple, row.passages)] for doc, row in rows.items() if row.passages}
+    assert cut == {doc: [(0, 50, source, 0)] for doc, source in sources.items()}
+    assert all(rows[doc].kept_text == "" for doc in sources)
+
+
 def repeated_words(texts: dict[int, str]) -> set[tuple[int, int]]:
     """Document and place of each word in a near repeat, by trying every earlier holder."""
     numbers, holders, tokens, repeated = {}, defaultdict(list), {}, set()
