@@ -64,8 +64,8 @@ class Likeness:
     """When two passages of ``words`` words are near duplicates, and how they are looked for.
 
     A pair is verified if at least ``agreeing`` of ``hashes`` min-hashes match. With the defaults
-    that happens to 97% of the pairs right at the threshold, and to every exact repeat. Only a
-    passage that repeats a shingle within itself can then still be aligned wrongly and missed.
+    that happens to 97% of the pairs right at the threshold, and to every exact repeat. That holds
+    too for a passage that repeats shingles within itself, because every alignment is tried.
     """
 
     words: int = 50

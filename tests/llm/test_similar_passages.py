@@ -152,6 +152,24 @@ def test_a_near_copy_is_found_behind_earlier_holders_of_its_parts(spark, monkeyp
     assert all(rows[doc].kept_text == "" for doc in sources)
 
 
+def test_a_passage_that_repeats_its_own_line_goes_at_every_offset(spark):
+    texts = []
+    for offset in range(150):
+        refrain = " ".join((prose(("line", offset), 12).split() * 5)[:52])
+        for copy, before in enumerate([7 * offset % 61, offset]):
+            after = prose((offset, copy, "after"), 30)
+            texts.append(f"{prose((offset, copy), before)} {refrain} {after}")
+    rows = by_id(remove_similar_passages(frame(spark, enumerate(texts))))
+    missed = []
+    for offset in range(150):
+        passages = [run for run in rows[2 * offset + 1].passages if run.source_id == 2 * offset]
+        removed = {at for run in passages for at in range(run.start, run.end)}
+        if not removed >= set(range(offset, offset + 52)):
+            missed.append(offset)
+        assert rows[2 * offset].passages == []
+    assert missed == []
+
+
 def repeated_words(texts: dict[int, str]) -> set[tuple[int, int]]:
     """Document and place of each word in a near repeat, by trying every earlier holder."""
     numbers, holders, tokens, repeated = {}, defaultdict(list), {}, set()
