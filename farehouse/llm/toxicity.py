@@ -52,7 +52,6 @@ from farehouse.llm.words import (
 THRESHOLD = 0.7
 NEIGHBOURS = 15
 MAX_EXAMPLES = 30_000
-MAX_TERMS = 4096
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _WORD_END = "$"
@@ -80,13 +79,12 @@ class ToxicityModel:
         labels: DataFrame,
         neighbours: int = NEIGHBOURS,
         max_examples: int = MAX_EXAMPLES,
-        max_terms: int = MAX_TERMS,
     ) -> "ToxicityModel":
         """Learn from the documents that have a ``toxic`` of 0 or 1 in ``labels``.
 
-        At most ``max_examples`` of them are drawn, by a hash of their ids, and at most
-        ``max_terms`` terms are kept; the two bound the model. Document frequencies come from all
-        of ``docs``. Near copies count as one example. Null ids and labels are ignored, and an id
+        At most ``max_examples`` of them are drawn, by a hash of their ids, which bounds the model.
+        Every term that tells their labels apart is kept. Document frequencies come from all of
+        ``docs``. Near copies count as one example. Null ids and labels are ignored, and an id
         labelled both ways is toxic. Without examples every score is one half.
         """
         spark = docs.sparkSession
@@ -94,7 +92,7 @@ class ToxicityModel:
         with working_space(spark):
             examples = _examples(docs, labels, max_examples)
             n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-            terms = _telling_terms(examples, n_examples, n_toxic, max_terms)
+            terms = _telling_terms(examples, n_examples, n_toxic)
             tables = {
                 "terms": terms,
                 "idf": _inverse_document_frequencies(docs, terms),
@@ -198,7 +196,7 @@ def _count_terms_by_label(batches: Batches) -> Batches:
         yield pa.record_batch({"term": terms.dictionary, "n": np.bincount(held), "toxic": in_toxic})
 
 
-def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms: int) -> pa.Array:
+def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int) -> pa.Array:
     """The terms that toxic examples hold significantly and markedly more often than clean ones."""
     counted = (
         examples.mapInArrow(_count_terms_by_label, "term string, n long, toxic long")
@@ -220,8 +218,8 @@ def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms
     rate_without = F.try_divide(n_toxic - counted.toxic, n_examples - counted.n)
     matters = counted.toxic / counted.n > _LEAST_RISK_RATIO * rate_without
     telling = counted.withColumn("g", g_statistic).where(matters & (F.col("g") >= least))
-    strongest = telling.orderBy(F.desc("g"), "term").limit(max_terms).collect()
-    return pa.array([row.term for row in strongest], pa.string())
+    terms = telling.select("term", "g").toArrow()
+    return terms.sort_by([("g", "descending"), ("term", "ascending")])["term"].combine_chunks()
 
 
 def _coder(vocabulary: pa.Array) -> WordCoder:

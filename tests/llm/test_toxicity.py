@@ -72,6 +72,17 @@ def test_a_passing_mention_is_told_from_a_tirade_of_the_same_word(spark):
     assert scored[1].score < 0.1 and not any(example.toxic for example in scored[1].evidence)
 
 
+def test_every_telling_term_counts_however_many_there_are(spark):
+    # Made-up insults of three characters, which are too short to have stems.
+    insults = [f"{letter}{n:02x}" for letter in "bcdfghjklmnpqrstvwxz" for n in range(256)]
+    tirades = [" ".join(random.Random(n).sample(insults, len(insults))) for n in range(8)]
+    texts = [*tirades, *(prose(n, 150) for n in range(40))]
+    labels = frame(spark, [(n, int(n < len(tirades))) for n in range(len(texts))], LABELS)
+    model = ToxicityModel.fit(frame(spark, enumerate(texts)), labels)
+    scored = model.score(frame(spark, enumerate(insults)))
+    assert scored.where("size(evidence) > 0 AND evidence[0].toxic").count() == 5120
+
+
 def test_held_out_labels_are_predicted(spark, city_data):
     labels = read_input(spark, city_data, "labels")
     labelled = toxicity_scores(spark, city_data).join(labels, "doc_id")
