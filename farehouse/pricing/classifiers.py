@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from math import ceil
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
@@ -186,7 +187,8 @@ class Boosted(Learner):
     to go on is found beforehand: a pilot run without ``pilot_shards`` of the five shards continues
     until its loss on those stops falling at all. The ensemble then gets twice as many rounds and
     ``patience`` more, up to ``max_trees``. With no pilot shards, or no trips for them, it gets
-    all.
+    all. The more trips there are, the longer the loss falls, so the pilot also ends as soon as the
+    ensemble is certain to get all rounds.
     """
 
     name = "GradientBoostedTrees"
@@ -204,7 +206,8 @@ class Boosted(Learner):
     def fit(self, cases: DataFrame) -> TreeClassifier:
         allow_checkpoints(cases.sparkSession)
         cases = _with_vector(cases).withColumn("judges", F.col("shard") < self.pilot_shards)
-        has_pilot = cases.select("judges").distinct().count() == 2
+        pilot_rounds = ceil((self.max_trees - self.patience) / 2)
+        has_pilot = pilot_rounds > 1 and cases.select("judges").distinct().count() == 2
         boosting = partial(
             GBTClassifier,
             stepSize=self.learning_rate,
@@ -220,7 +223,9 @@ class Boosted(Learner):
             sides = cases.withColumn("fare_label", (F.col("fare_label") == label).cast("int"))
             rounds = self.max_trees
             if has_pilot:
-                pilot = boosting(maxIter=rounds, validationIndicatorCol="judges", validationTol=0.0)
+                pilot = boosting(
+                    maxIter=pilot_rounds, validationIndicatorCol="judges", validationTol=0.0
+                )
                 rounds = min(2 * pilot.fit(sides).getNumTrees + self.patience, rounds)
             return _voting_only(boosting(maxIter=rounds).fit(sides), f"_votes_{label}")
 

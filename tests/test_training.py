@@ -5,6 +5,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
 from farehouse.operators.frames import local_frame
 from farehouse.plans.bronze import write_bronze
@@ -147,6 +148,29 @@ def test_boosting_goes_on_to_learn_what_four_trees_cannot(spark):
     assert right[4] < 0.8 and right[40] > 0.95
 
 
+@pytest.mark.parametrize(("patience", "pilot_trees"), [(2, [3] * 3), (3, [2] * 3), (5, [])])
+def test_a_pilot_ends_once_all_rounds_are_certain(spark, monkeypatch, patience, pilot_trees):
+    # The first feature gives the class away, so the held-out loss falls in every round.
+    rows = [(label, *[0] * 6, label, shard, 50) for label in range(3) for shard in range(5)]
+    layout = ", ".join(f"{name} int" for name in (*FEATURES, "fare_label", "shard", "weight"))
+    cases = local_frame(spark, rows, layout).coalesce(1)
+    fit, piloted = GBTClassifier.fit, []
+
+    def counted_fit(boosting, sides):
+        ensemble = fit(boosting, sides)
+        if boosting.isSet("validationIndicatorCol"):
+            piloted.append(ensemble.getNumTrees)
+        return ensemble
+
+    def trees(**settings) -> list[list[str]]:
+        ensembles = Boosted(max_trees=7, max_depth=2, **settings).fit(cases).ensembles
+        return [ensemble.toDebugString.splitlines()[1:] for ensemble in ensembles.stages]
+
+    monkeypatch.setattr(GBTClassifier, "fit", counted_fit)
+    assert trees(patience=patience) == trees(pilot_shards=0)
+    assert piloted == pilot_trees
+
+
 def test_a_flood_of_categories_gets_the_same_codes_from_a_table(spark, awkward_data, monkeypatch):
     rows = training.training_rows(read_clean_trips(spark, awkward_data))
     listed = rows_of(codes.fit_codes(rows).encode(rows))
